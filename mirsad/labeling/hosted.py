@@ -23,9 +23,10 @@ class HostedModel:
     """Label texts through a remote model, with at most ``concurrency`` calls in flight on the whole cluster.
 
     Calls cost money, so every response is written to the call ``log`` before it is read, and a review that
-    the log already holds is not asked about again. The work goes in waves of about ``calls_per_thread``
-    calls for each thread, and each wave is logged before the next starts. A lost executor or a stopped run
-    therefore repeats part of one wave and no more. Speculative execution would repeat calls; leave it off.
+    the log already holds is not asked about again unless ``ask_again`` is set, as it is to retry failures.
+    The work goes in waves of about ``calls_per_thread`` calls for each thread, and each wave is logged
+    before the next starts. A lost executor or a stopped run therefore repeats at most one wave.
+    Speculative execution would repeat calls too; leave it off.
     """
 
     send: Send
@@ -33,23 +34,26 @@ class HostedModel:
     concurrency: int = 2
     timeout: float = 180.0
     calls_per_thread: int = 1_000
+    ask_again: bool = False
 
     def __post_init__(self) -> None:
         if self.concurrency < 1 or self.calls_per_thread < 1:
             raise ValueError("concurrency and calls_per_thread must be at least 1")
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        asked = narrow_to_keys(self.calls().select("review_id"), texts, "review_id").distinct()
-        self.ask(texts.join(asked, "review_id", "left_anti"))
-        return RecordedReplies(self.calls())(texts)
+        self._ask(texts if self.ask_again else self._never_asked(texts))
+        return RecordedReplies(self.calls(), latest=True)(texts)
 
     def calls(self) -> DataFrame:
         """The call log as it is now."""
         self.log.make_folder()
         return self.log.spark.read.schema(schemas.MODEL_REPLIES).parquet(self.log.pattern)
 
-    def ask(self, texts: DataFrame) -> None:
-        """Call the model for every row, whether or not its review was asked about before."""
+    def _never_asked(self, texts: DataFrame) -> DataFrame:
+        asked = narrow_to_keys(self.calls().select("review_id"), texts, "review_id").distinct()
+        return texts.join(asked, "review_id", "left_anti")
+
+    def _ask(self, texts: DataFrame) -> None:
         with scratch_scope():
             pending = materialize(texts.select("review_id", "normalized_text"), "pending-calls")
             waves = math.ceil(pending.count() / (self.concurrency * self.calls_per_thread))

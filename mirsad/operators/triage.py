@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mirsad.functions.columns import evaluated_once
 from mirsad.functions.notices import match_key
 from mirsad.operators.relational import broadcast_if_small, union_all
-from mirsad.operators.triage_rules import PortalPrior, TriageRules, phrase_hits
+from mirsad.operators.triage_rules import TENDER_KEY, PortalPrior, TriageRules, phrase_hits
 from mirsad.sources.tables import small_table
 
 NONTECHNOLOGY, TECHNOLOGY, REVIEW = 0, 1, 2
@@ -198,7 +198,8 @@ def changed_decisions(old: DataFrame, new: DataFrame) -> DataFrame:
     names = ("label", "method", "reason")
     before, after = ([F.col(name).alias(f"{run}_{name}") for name in names] for run in ("old", "new"))
     same = F.struct(*(f"old_{name}" for name in names)) == F.struct(*(f"new_{name}" for name in names))
-    return old.select("tender_id", "source", *before).join(new.select("tender_id", *after), "tender_id").where(~same)
+    both = old.select(*TENDER_KEY, *before).join(new.select(*TENDER_KEY, *after), TENDER_KEY)
+    return both.where(~same)
 
 
 def audit_phrases(tenders: DataFrame, rules: TriageRules) -> DataFrame:
@@ -208,8 +209,8 @@ def audit_phrases(tenders: DataFrame, rules: TriageRules) -> DataFrame:
     the share of its audited hits in which people agreed with its list.
     """
     phrases = rules.keyed_phrases("tech", "nontech")
-    titles = rules.notices(tenders, "title_key").select("tender_id", "audit_label", "title_key")
-    first_rule = F.min("rule_id").over(Window.partitionBy("tender_id", "list_name"))
+    titles = rules.notices(tenders, "title_key").select(*TENDER_KEY, "audit_label", "title_key")
+    first_rule = F.min("rule_id").over(Window.partitionBy(*TENDER_KEY, "list_name"))
     claimed = F.when(F.col("list_name") == "tech", TECHNOLOGY).otherwise(NONTECHNOLOGY)
     audited = F.count_if(F.col("audit_label").isin(TECHNOLOGY, NONTECHNOLOGY))
     tallies = (

@@ -25,6 +25,9 @@ from mirsad.sources.scratch import materialize
 # Up to this many rules are compiled into the query plan. More are matched by a join.
 INLINE_RULES = 2_000
 
+# A tender_id need only be unique within its source.
+TENDER_KEY = ["tender_id", "source"]
+
 _FIELD_LISTS = ("title_field", "context_field")
 
 # Each match column, with the text that it searches and the list that it searches for.
@@ -117,15 +120,15 @@ class TriageRules:
             is_relevant = (F.col("text") == text) & (F.col("list_name") == listed)
             return F.min_by("phrase", F.when(is_relevant, F.col("rule_id")))
 
-        texts = notices.unpivot("tender_id", ["title_key", "context_key"], "text", "text_key")
+        texts = notices.unpivot(TENDER_KEY, ["title_key", "context_key"], "text", "text_key")
         matches = (
             phrase_hits(texts, "text_key", self.keyed_phrases(*{listed for _, listed in MATCHES.values()}))
-            .groupBy("tender_id")
+            .groupBy(TENDER_KEY)
             .agg(*(first_hit(*search).alias(name) for name, search in MATCHES.items()))
         )
         vague_titles = self.keyed_phrases("exact_title").select(F.col("key").alias("vague_title")).distinct()
         return (
-            notices.join(matches, "tender_id", "left")
+            notices.join(matches, TENDER_KEY, "left")
             .join(broadcast_if_small(vague_titles), F.col("title_key") == F.col("vague_title"), "left")
             .withColumn("exact_title", F.col("vague_title").isNotNull())
             .drop("vague_title")

@@ -180,7 +180,7 @@ audits AS (
     WHERE labels IS NOT NULL
     ORDER BY audit_id DESC
 ),
-by_people AS (SELECT DISTINCT review_id, sarcastic, unnest(labels, recursive := true) FROM audits),
+by_people AS (SELECT DISTINCT * FROM (SELECT review_id, sarcastic, unnest(labels, recursive := true) FROM audits)),
 by_model AS (SELECT DISTINCT review_id, aspect, polarity FROM mentions SEMI JOIN audits USING (review_id))"""
 
 

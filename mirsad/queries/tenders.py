@@ -65,7 +65,7 @@ def tender_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_tender_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first phrase of each list that a tender's title or context contains."""
     tenders, rules = triage_input(spark, data_dir)
-    notices = rules.notices(tenders, "title_key", "context_key").select("tender_id", "title_key", "context_key")
+    notices = rules.notices(tenders, "title_key", "context_key").drop("record")
     return rules.with_matches(notices).select("tender_id", *MATCHES, "exact_title")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mirsad.functions.paths import from_folder_name, to_folder_name
 from mirsad.sources.files import Location, replacing_partitions
+from mirsad.sources.tables import small_table
 
 WRITTEN_ROUTES = ("accepted", "review")
 
@@ -52,7 +53,8 @@ def write_routes(routed: DataFrame, output: Location) -> None:
 
 def read_routes(output: Location) -> DataFrame:
     """The written ``tender_id``, ``source``, ``route`` and ``record``."""
-    lines = output.spark.read.schema("line string, source string, route string").text(output.pattern)
+    spark, schema = output.spark, "line string, source string, route string"
+    lines = spark.read.schema(schema).text(output.pattern) if output.names() else small_table(spark, [], schema)
     return lines.where(F.col("line") != "").select(
         F.regexp_extract("line", _LINE, 1).cast("long").alias("tender_id"),
         from_folder_name("source").alias("source"),

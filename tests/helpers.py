@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from mirsad import schemas
+from mirsad.sources.staging import StagingArea
+from mirsad.sources.tables import small_table
 
 
 def _arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
@@ -25,6 +29,12 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(name, rows), schemas.TABLES[name])
 
 
+def apply(spark: SparkSession, expression: Column, values: Iterable[str | None], name: str = "value") -> list:
+    """What an expression gives for each value of a text column, in order."""
+    rows = small_table(spark, enumerate(values), f"position int, {name} string").repartition(2)
+    return [result for _, result in sorted(tuples(rows.select("position", expression.alias("result"))))]
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every known table to a folder, empty unless rows are given."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -33,6 +43,14 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def stage_file(staging: StagingArea, name: str, rows: list[dict], encoding: str = "utf-8", **dialect: object) -> None:
+    """Deliver one CSV file to a staging area, as a tool other than Spark would."""
+    path = Path(staging.root.path, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", encoding=encoding, newline="") as file:
+        csv.writer(file, **dialect).writerows([rows[0].keys(), *(row.values() for row in rows)])
+
+
 def read_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of a table, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
@@ -88,6 +106,19 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_rows(tuples(got), tuples(wanted))
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as it ran, after adaptive execution has had its say."""
     result.collect()
