@@ -22,6 +22,11 @@ _PLAIN_ANNOTATION = rf"\A\[{_PLAIN_PAIR}(?:, ?{_PLAIN_PAIR})*+\]\z"
 _NUMERIC_LABEL = r'("(?:aspect|polarity)"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
+def is_plain_annotation(column: str) -> Column:
+    """Whether the text is a list of plain pairs, and so is known to be valid without being parsed."""
+    return F.col(column).rlike(_PLAIN_ANNOTATION)
+
+
 def _plain_pairs_sql() -> str:
     aspects, polarities = (
         f"""regexp_extract_all(result_json, r'"{key}": ?"([^"]*)')""" for key in ("aspect", "polarity")
@@ -107,8 +112,9 @@ def labels_text() -> Column:
     def shown(element: Column, path: str) -> Column:
         return F.coalesce(string_at(element, path), F.to_json(value_at(element, path)))
 
-    pairs = F.transform(
+    plain = F.transform(F.expr(_plain_pairs_sql()), lambda pair: F.concat_ws(":", pair["aspect"], pair["polarity"]))
+    parsed = F.transform(
         elements_at(F.try_parse_json("result_json"), "$"),
         lambda element: F.concat_ws(":", shown(element, "$.aspect"), shown(element, "$.polarity")),
     )
-    return F.array_join(pairs, "|")
+    return F.array_join(F.when(is_plain_annotation("result_json"), plain).otherwise(parsed), "|")

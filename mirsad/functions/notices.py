@@ -26,9 +26,15 @@ PORTAL_FIELD = "_source"
 RAW_FIELDS = "Raw Fields"
 
 # Punctuation that separates words in a match key. Full stops and ampersands belong to their word.
-_SEPARATORS = re.compile(r"[_\-/\\|(),:;]")
-_MAYBE_COMBINING = re.compile("[^\x00-\x7fؠ-ي]")
-_HALF_OF_A_PAIR = re.compile("[\ud800-\udfff]")
+_SEPARATORS = "_-/\\|(),:;"
+_ALEF_MAQSURA, _YA, _TATWEEL = "\u0649", "\u064a", "\u0640"
+
+# Anything but ASCII and the Arabic letters, which are most of any text and never combine.
+_MAYBE_COMBINING = re.compile(r"[^\x00-\x7f\u0620-\u064a]")
+
+# JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+_HALF_OF_A_PAIR = re.compile(r"[\ud800-\udfff]")
+_ESCAPED_LETTERS = re.compile(r"\\\\|(?:\\u[0-9a-fA-F]{4})+")
 
 _PART_TYPES = {
     "title": "string",
@@ -41,16 +47,24 @@ _PART_TYPES = {
     "portal": "string",
     "evidence": "string",
     "evidence_key": "string",
+    "unescaped": "string",
 }
 
 
 def match_key(text: str) -> str:
     """The form in which texts are compared: no case, accents, ligatures, hamza or separators."""
     if not text.isascii():
-        text = unicodedata.normalize("NFKD", text).replace("ى", "ي").replace("ـ", "")
+        text = unicodedata.normalize("NFKD", text).replace(_ALEF_MAQSURA, _YA).replace(_TATWEEL, "")
         for mark in filter(unicodedata.combining, set(_MAYBE_COMBINING.findall(text))):
             text = text.replace(mark, "")
-    return " ".join(_SEPARATORS.sub(" ", text.casefold()).split())
+    for separator in _SEPARATORS:
+        text = text.replace(separator, " ")
+    return " ".join(text.casefold().split())
+
+
+def _spelled_out(escapes: re.Match) -> str:
+    letters = json.dumps(json.loads(f'"{escapes[0]}"'), ensure_ascii=False)[1:-1]
+    return escapes[0] if _HALF_OF_A_PAIR.search(letters) else letters
 
 
 class _Number(str):
@@ -91,7 +105,8 @@ class RecordLayout:
 class _Notice:
     """The parts of one record, each worked out only if it is asked for."""
 
-    def __init__(self, fields: dict, layout: RecordLayout):
+    def __init__(self, record: str, fields: dict, layout: RecordLayout):
+        self.record = record
         self.fields = fields
         self.layout = layout
         self.title_field, self.title = None, ""
@@ -143,6 +158,10 @@ class _Notice:
     def evidence_key(self) -> str:
         return match_key(self.evidence)
 
+    @property
+    def unescaped(self) -> str | None:
+        return _ESCAPED_LETTERS.sub(_spelled_out, self.record) if "\\u" in self.record else None
+
 
 def notice_parts(record: Column | str, layout: RecordLayout, parts: Sequence[str]) -> Column:
     """A struct of ``is_object`` and the named parts of a record, which are null unless it is a JSON object.
@@ -152,6 +171,7 @@ def notice_parts(record: Column | str, layout: RecordLayout, parts: Sequence[str
     * ``portal``: the case-folded name of the portal; ``evidence`` is the field that should confirm it.
     * ``title_key``, ``context_key``, ``evidence_key``: the :func:`match_key` of those.
     * ``text_key``: the key of the title or else of the context, which is what a classifier reads.
+    * ``unescaped``: the record with its escaped letters spelled out, or null if it has none.
     """
 
     def read(decoder: json.JSONDecoder, text: str | None) -> tuple:
@@ -161,11 +181,10 @@ def notice_parts(record: Column | str, layout: RecordLayout, parts: Sequence[str
             fields = None
         if not isinstance(fields, dict):
             return (False, *[None] * len(parts))
-        notice = _Notice(fields, layout)
+        notice = _Notice(text, fields, layout)
         values = [getattr(notice, part) for part in parts]
         if "\\ud" in text or "\\uD" in text:
-            # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
-            values = [_HALF_OF_A_PAIR.sub("�", value) if type(value) is str else value for value in values]
+            values = [_HALF_OF_A_PAIR.sub("\ufffd", value) if type(value) is str else value for value in values]
         return (True, *values)
 
     @F.pandas_udf(", ".join(["is_object boolean", *(f"{part} {_PART_TYPES[part]}" for part in parts)]))

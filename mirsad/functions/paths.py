@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mirsad.functions.columns import or_empty
-from mirsad.sources.files import Location
 
 
 def to_folder_name(text: Column | str) -> Column:
@@ -19,8 +18,8 @@ def from_folder_name(name: Column | str) -> Column:
     return F.url_decode(or_empty(name))
 
 
-def input_path(root: Location) -> Column:
-    """The path of the file that a row was read from, relative to ``root``."""
+def input_path(root_uri: str) -> Column:
+    """The path of the file that a row was read from, relative to a folder that holds it."""
     # Spark gives the path as a URI, in which a plus sign is not a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root.uri) + 2))
+    return F.substr(path, F.lit(len(root_uri) + 2))

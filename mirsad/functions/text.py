@@ -30,7 +30,8 @@ def collapse_whitespace(text: Column | str) -> Column:
 
 def strip_whitespace(text: Column | str) -> Column:
     """Trim white space of any kind from both ends; Spark's ``trim`` removes only spaces."""
-    return F.regexp_replace(text, rf"\A{WHITESPACE}+|(?<!{WHITESPACE}){WHITESPACE}+\z", "")
+    visible = f"[^{WHITESPACE}]"
+    return F.regexp_extract(text, f"(?s){visible}(?:.*{visible})?", 0)
 
 
 def fold_spelling(text: Column | str) -> Column:

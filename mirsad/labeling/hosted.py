@@ -58,11 +58,8 @@ class HostedModel:
             pending = materialize(texts.select("review_id", "normalized_text"), "pending-calls")
             waves = math.ceil(pending.count() / (self.concurrency * self.calls_per_thread))
             folder = scratch_folder(texts.sparkSession, "call-waves")
-            (
-                pending.withColumn("wave", F.pmod(F.xxhash64("review_id"), F.lit(max(waves, 1))))
-                .hint("rebalance", "wave")
-                .write.parquet(folder.path, mode="append", partitionBy="wave")
-            )
+            numbered = pending.withColumn("wave", F.pmod(F.xxhash64("review_id"), F.lit(max(waves, 1))))
+            numbered.repartitionByRange("wave", "review_id").write.parquet(folder.path, "append", "wave")
             for name in folder.names():
                 self._send_wave(texts.sparkSession.read.schema(pending.schema).parquet((folder / name).pattern))
 

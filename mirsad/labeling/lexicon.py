@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from mirsad.functions.text import CLAUSE_MARKS, fold_for_lookup, words_and_marks
 from mirsad.labeling.service import answers_from_labels
-from mirsad.operators.relational import broadcast_if_small, union_all
+from mirsad.operators.relational import broadcast_if_small, lookup_join, union_all
 from mirsad.sources.tables import small_table
 from mirsad.taxonomy import NEGATIVE, NEUTRAL, POSITIVE
 
@@ -50,7 +50,7 @@ def score_aspects(reviews: DataFrame, terms: DataFrame, keys: Sequence[str], tex
     negated = F.lag(F.when(F.col("negates"), F.col("position"))).over(in_text) == F.col("position") - 1
     score = F.sum("total")
     return (
-        tokens.join(broadcast_if_small(_vocabulary(terms)), "token")
+        lookup_join(tokens, broadcast_if_small(_vocabulary(terms)), ["token"])
         .withColumns(
             {
                 "clause": F.count_if("ends_clause").over(in_text),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirsad import taxonomy
-from mirsad.functions.annotations import failure_annotation, labels_text
+from mirsad.functions.annotations import failure_annotation, is_plain_annotation, labels_text
 from mirsad.functions.columns import evaluated_once
 from mirsad.functions.json_text import elements_at, has_object_at, parse_json, string_at, value_at
 from mirsad.functions.text import WHITESPACE, strip_whitespace
@@ -14,14 +14,13 @@ from mirsad.functions.text import WHITESPACE, strip_whitespace
 _TEXT_PATH = "$.candidates[0].content.parts[0].text"
 _EMPTY_JSON = ("null", "[]", "{}", '""', "0", "false")
 
-# What models wrap around their JSON, as (pattern, replacement) in the order in which it comes off.
-# With (?d), lines end at LF only.
-_WRAPPINGS = (
-    (rf"(?mdiu)^```json{WHITESPACE}*", ""),
-    (rf"(?md)^```{WHITESPACE}*", ""),
-    (rf"(?md)(?:\G|(?<!{WHITESPACE})){WHITESPACE}*```{WHITESPACE}*$", ""),
-    (r'(?s)\A"(?:(.*)")?\z', "$1"),
+# Code fences, in the order in which they come off. With (?d), lines end at LF only.
+_FENCES = (
+    rf"(?mdiu)^```json{WHITESPACE}*",
+    rf"(?md)^```{WHITESPACE}*",
+    rf"(?md)(?=[`{WHITESPACE}])(?:\G|(?<!{WHITESPACE})){WHITESPACE}*```{WHITESPACE}*$",
 )
+_QUOTED = r'(?s)\A"(?:(.*)")?\z'
 _ESCAPES = (('\\"', '"'), ("\\n", "\n"), ("\\\\", "\\"))
 _OUTERMOST_BRACKETS = r"(?s)\A[^\[]*(\[.*\]).*\z"
 
@@ -37,8 +36,9 @@ def once_per_call(results: DataFrame) -> DataFrame:
 def repair_text(reply: Column | str) -> Column:
     """Strip code fences, quoting and chatter from a model's text. The result need not be JSON."""
     text = strip_whitespace(reply)
-    for pattern, replacement in _WRAPPINGS:
-        text = F.regexp_replace(text, pattern, replacement)
+    for fence in _FENCES:
+        text = F.regexp_replace(text, fence, "")
+    text = F.regexp_replace(text, _QUOTED, "$1")
     for escaped, plain in _ESCAPES:
         text = F.replace(text, F.lit(escaped), F.lit(plain))
     return strip_whitespace(F.regexp_replace(text, _OUTERMOST_BRACKETS, "$1"))
@@ -78,18 +78,21 @@ def validate_replies(calls: DataFrame) -> DataFrame:
         return value_at(element, "$.aspect").isNotNull() & value_at(element, "$.polarity").isNotNull()
 
     outcome = (
-        F.when(F.col("parsed").isNull(), taxonomy.JSON_ERROR)
+        F.when(F.col("is_plain"), taxonomy.OK)
+        .when(F.col("parsed").isNull(), taxonomy.JSON_ERROR)
         .when(F.col("kept").isNull(), taxonomy.NOT_ARRAY)
         .when(F.size("kept") == 0, taxonomy.NO_VALID_ASPECTS)
         .otherwise(taxonomy.OK)
     )
+    annotation = F.when(F.col("is_plain"), F.col("repaired")).otherwise(F.to_json("kept"))
     return (
         unwrap_replies(calls)
         .withColumn("repaired", repair_text("reply_text"))
-        .withColumn("parsed", parse_json("repaired"))
+        .withColumn("is_plain", is_plain_annotation("repaired"))
+        .withColumn("parsed", F.when(~F.col("is_plain"), parse_json("repaired")))
         .withColumn("kept", F.filter(elements_at("parsed", "$"), has_both_keys))
         .withColumn("outcome", F.coalesce("code", outcome))
-        .select(*calls.columns, "outcome", annotation_or_marker(F.to_json("kept")).alias("result_json"))
+        .select(*calls.columns, "outcome", annotation_or_marker(annotation).alias("result_json"))
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from mirsad import taxonomy
 from mirsad.labeling.prompts import require_text
 from mirsad.labeling.replies import annotation_or_marker
+from mirsad.operators.relational import lookup_join
 
 
 class Backend(Protocol):
@@ -33,9 +34,9 @@ def label_reviews(reviews: DataFrame, backend: Backend) -> DataFrame:
     askable = F.col("review_id").isNotNull() & F.col("normalized_text").isNotNull()
     texts = reviews.where(askable).groupBy("review_id").agg(F.min("normalized_text").alias("normalized_text"))
     outcome = F.when(askable, F.coalesce("outcome", F.lit(taxonomy.TIMEOUT))).otherwise(taxonomy.INTERNAL_ERROR)
+    answers = backend(texts).select("review_id", "outcome", "result_json")
     return (
-        reviews.drop("outcome", "result_json")
-        .join(backend(texts).select("review_id", "outcome", "result_json"), "review_id", "left")
+        lookup_join(reviews.drop("outcome", "result_json"), answers, ["review_id"], "left")
         .withColumn("outcome", outcome)
         .withColumn("result_json", annotation_or_marker(F.col("result_json")))
     )

@@ -18,7 +18,7 @@ from mirsad.labeling.service import answers_from_labels
 from mirsad.models.features import text_terms
 from mirsad.operators.label_quality import audited_texts
 from mirsad.operators.mentions import with_mentions
-from mirsad.operators.relational import broadcast_if_small
+from mirsad.operators.relational import broadcast_if_small, lookup_join
 from mirsad.sources.files import Location
 from mirsad.sources.scratch import materialize
 from mirsad.taxonomy import ASPECTS, POLARITIES
@@ -97,9 +97,9 @@ class LearnedLabeler:
 
     def predict(self, texts: DataFrame) -> DataFrame:
         """One row per ``review_id`` and aspect that a reliable cue names, with its purest cue's polarity."""
+        terms = texts.select("review_id", F.explode(text_terms("normalized_text")).alias("term"))
         return (
-            texts.select("review_id", F.explode(text_terms("normalized_text")).alias("term"))
-            .join(broadcast_if_small(self.cues), "term")
+            lookup_join(terms, broadcast_if_small(self.cues), ["term"])
             .groupBy("review_id", "aspect")
             .agg(
                 F.max("reliability").alias("reliability"),
@@ -119,7 +119,8 @@ def train_and_evaluate(reviews: DataFrame, audits: DataFrame, model: Location) -
     There is one row per audited review and aspect; a null polarity means that the aspect is not mentioned.
     """
     audited_ids = audits.where(F.col("labels").isNotNull()).select("review_id").distinct()
-    unaudited = reviews.dropna(subset="review_id").join(broadcast_if_small(audited_ids), "review_id", "left_anti")
+    identified = reviews.dropna(subset="review_id")
+    unaudited = lookup_join(identified, broadcast_if_small(audited_ids), ["review_id"], "left_anti")
     labeler = LearnedLabeler.train(unaudited, model)
 
     audited = materialize(audited_texts(reviews, audits, "labels"), "audited-texts")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mirsad.functions.columns import or_empty, or_zero
 from mirsad.functions.text import collapse_whitespace
 from mirsad.functions.times import millisecond_text
+from mirsad.operators.relational import lookup_join
 
 # The places service shows five reviews of a listing, and a run takes no more than that.
 REVIEWS_PER_BRANCH = 5
@@ -16,9 +17,6 @@ DEFAULT_LANGUAGE = "ar"
 # A listing without reviews is "empty", which is neither a success nor a failure.
 FAILED_STATUSES = ("not_found", "no_details")
 
-# Branches are dealt into this many blocks to be laid out over the runs.
-_BLOCKS = 256
-
 
 def collection_runs(searches: DataFrame) -> DataFrame:
     """The distinct runs. A run is known by the time at which it started."""
@@ -26,9 +24,14 @@ def collection_runs(searches: DataFrame) -> DataFrame:
 
 
 def _attempts(branches: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row for each branch in each run, matched block by block so that no task holds either side."""
-    blocks = runs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
-    return branches.withColumn("block", F.pmod(F.hash("branch_id"), F.lit(_BLOCKS))).join(blocks, "block")
+    """One row for each branch in each run, which is what a run has to account for.
+
+    The branches are dealt into blocks, one for each core, and every block meets its own copy of the runs.
+    Neither side is assumed to be small, and the rows are spread over the cluster before they multiply.
+    """
+    blocks = branches.sparkSession.sparkContext.defaultParallelism
+    dealt = branches.withColumn("block", F.pmod(F.hash("branch_id"), F.lit(blocks))).repartitionById(blocks, "block")
+    return dealt.join(runs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
 
 
 def resolve_branches(branches: DataFrame, searches: DataFrame, details: DataFrame) -> DataFrame:
@@ -51,19 +54,15 @@ def resolve_branches(branches: DataFrame, searches: DataFrame, details: DataFram
         .when(F.col("shown") == 0, "empty")
         .otherwise("ok")
     )
-    return (
-        _attempts(branches, collection_runs(searches))
-        .join(first_hits, ["run_at", "query"], "left")
-        .join(results, ["run_at", "place_id"], "left")
-        .select(
-            "run_at",
-            "branch_id",
-            F.col("name").alias("branch_name"),
-            "place_id",
-            status.alias("status"),
-            F.least(or_zero("shown"), F.lit(REVIEWS_PER_BRANCH)).alias("reviews_taken"),
-            "result",
-        )
+    located = lookup_join(_attempts(branches, collection_runs(searches)), first_hits, ["run_at", "query"], "left")
+    return lookup_join(located, results, ["run_at", "place_id"], "left").select(
+        "run_at",
+        "branch_id",
+        F.col("name").alias("branch_name"),
+        "place_id",
+        status.alias("status"),
+        F.least(or_zero("shown"), F.lit(REVIEWS_PER_BRANCH)).alias("reviews_taken"),
+        "result",
     )
 
 
@@ -94,21 +93,25 @@ def branch_reviews(resolved: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(runs: DataFrame, resolved: DataFrame) -> DataFrame:
+def _has_failed() -> Column:
+    return F.col("status").isin(*FAILED_STATUSES)
+
+
+def run_counts(runs: DataFrame, resolved: DataFrame, *aggregates: Column) -> DataFrame:
     """Per run, the reviews collected and the number of branches that succeeded, were tried and failed."""
     counts = resolved.groupBy("run_at").agg(
         F.sum("reviews_taken").alias("reviews_collected"),
         F.count_if(F.col("status") == "ok").alias("branches_successful"),
         F.count("*").alias("branches_total"),
-        F.count_if(F.col("status").isin(*FAILED_STATUSES)).alias("branches_failed"),
+        F.count_if(_has_failed()).alias("branches_failed"),
+        *aggregates,
     )
     return runs.join(counts, "run_at", "left").fillna(0)
 
 
 def failed_branches(resolved: DataFrame) -> DataFrame:
     """One row per run and branch that failed, with the reason."""
-    failed = resolved.where(F.col("status").isin(*FAILED_STATUSES))
-    return failed.select("run_at", "branch_id", "branch_name", "status")
+    return resolved.where(_has_failed()).select("run_at", "branch_id", "branch_name", "status")
 
 
 def run_summary(runs: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -116,13 +119,8 @@ def run_summary(runs: DataFrame, resolved: DataFrame) -> DataFrame:
 
     The line is a single value and is meant for people. Jobs should read :func:`failed_branches`.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("branch_id", "branch_name")))
-    names = (
-        failed_branches(resolved)
-        .groupBy("run_at")
-        .agg(F.array_join(in_order["branch_name"], "|").alias("failed_branches"))
-    )
-    return run_counts(runs, resolved).join(names, "run_at", "left").fillna("")
+    failures = F.sort_array(F.collect_list(F.when(_has_failed(), F.struct("branch_id", "branch_name"))))
+    return run_counts(runs, resolved, F.array_join(failures["branch_name"], "|").alias("failed_branches")).fillna("")
 
 
 def cleaned_review_fields(details: DataFrame) -> DataFrame:

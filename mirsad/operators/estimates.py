@@ -9,7 +9,7 @@ from mirsad.functions.annotations import criticized_aspects
 from mirsad.functions.columns import evaluated_once, or_empty, or_zero
 from mirsad.functions.text import words
 from mirsad.functions.times import processed_timestamp, utc_date, written_seconds
-from mirsad.operators.relational import broadcast_if_small
+from mirsad.operators.relational import broadcast_if_small, lookup_join
 from mirsad.sources.scratch import materialize
 
 # 2^14 HyperLogLog buckets give a standard error of 0.8%. Sketches of small sets are sparse and near exact.
@@ -80,8 +80,7 @@ def complaint_terms(reviews: DataFrame, min_percent: int = 5) -> DataFrame:
     )
     totals = counts.where(F.col("word") == "").select("aspect", F.col("count").alias("complaint_rows"))
     return (
-        counts.where(F.col("word") != "")
-        .join(broadcast_if_small(totals), "aspect")
+        lookup_join(counts.where(F.col("word") != ""), broadcast_if_small(totals), ["aspect"])
         .where(F.col("count") * 100 >= F.col("complaint_rows") * min_percent)
         .select("aspect", "word", "complaint_rows", F.col("count").alias("approx_rows"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mirsad.operators.collection import REVIEWS_PER_BRANCH
 from mirsad.operators.components import connected_components
-from mirsad.operators.relational import last_per_key
+from mirsad.operators.relational import last_per_key, lookup_join
 from mirsad.sources.scratch import materialize
 
 PROFILE_SCHEMA = (
@@ -79,9 +79,9 @@ def link_branches(reviews: DataFrame) -> DataFrame:
     A group is named after its smallest branch. Branches are tied only to the smallest branch of each
     listing, and not to each other, so a listing that many branches share adds one edge for each.
     """
-    links = materialize(reviews.select("branch_id", "place_id").dropna().groupBy("branch_id", "place_id").count(), "links")
+    links = materialize(reviews.groupBy("branch_id", "place_id").count().dropna(), "links")
     anchors = links.groupBy("place_id").agg(F.min("branch_id").alias("anchor"))
-    anchored = links.join(anchors, "place_id")
+    anchored = lookup_join(links, anchors, ["place_id"])
     components = connected_components(anchored.select("branch_id", "anchor")).withColumnRenamed("node", "branch_id")
 
     # Each listing is counted at its anchor, so the listings of a group are a plain sum.
@@ -98,4 +98,4 @@ def link_branches(reviews: DataFrame) -> DataFrame:
         F.sum("listings").alias("listing_count"),
         F.sum("rows").alias("review_rows"),
     )
-    return branches.select("branch_id", "component").join(groups, "component").drop("component")
+    return lookup_join(branches.select("branch_id", "component"), groups, ["component"]).drop("component")

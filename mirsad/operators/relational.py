@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mirsad.functions.columns import or_zero
@@ -13,6 +13,7 @@ from mirsad.sources.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 1024 * 1024
+FILTER_WORDS = 2**21
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -32,7 +33,7 @@ def _one_per_key(
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column
 ) -> DataFrame:
     """The whole row that sorts first in each group, with any further aggregates over the group.
 
@@ -41,33 +42,51 @@ def first_per_key(
     return _one_per_key(rows, keys, lambda row: F.min_by(row, F.struct(*order)), aggregates)
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column
+) -> DataFrame:
     """Like :func:`first_per_key`, for the row that sorts last. Null sorts before any value."""
     return _one_per_key(rows, keys, lambda row: F.max_by(row, F.struct(*order)), aggregates)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether the rows are few and small enough to be sent to every executor."""
-    count, size = rows.agg(F.count("*"), or_zero(F.sum(F.octet_length(F.to_json(F.struct("*")))))).first()
+    # Spark spends eight bytes on each field of a row, apart from its content.
+    width = sum(8 + or_zero(F.octet_length(F.col(name).cast("string"))) for name in rows.columns)
+    count, size = rows.agg(F.count("*"), or_zero(F.sum(width))).first()
     return count <= BROADCAST_ROWS and size <= BROADCAST_BYTES
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if it is measured to fit.
+    """Mark the table of a :func:`lookup_join` for broadcast if it is measured to fit."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
 
-    Otherwise the join is shuffled, and adaptive execution splits the hot keys of the other side.
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows in which one key may be hot to a table that has few rows for each key.
+
+    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from a
+    shuffle. A table that was just aggregated by the join keys does not: Spark would reuse its partitioning
+    and leave the hot key to one task. Joining on a hash of the keys as well rules that out.
     """
-    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+    fingerprint = {"key_hash": F.xxhash64(*keys)}
+    joined = rows.withColumns(fingerprint).join(lookup.withColumns(fingerprint), [*keys, "key_hash"], how)
+    return joined.drop("key_hash")
 
 
 def narrow_to_keys(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Drop the rows of a long history that cannot match a small batch, without shuffling the history.
+    """Drop most rows of a long history that cannot match a batch, without shuffling the history.
 
-    This only saves work for a join that follows. If the batch is too large to broadcast, the history
-    comes back whole.
+    This only saves work for an exact join that follows. The keys of the batch go into a blocked Bloom
+    filter, a table of at most ``FILTER_WORDS`` 64-bit words, so what is broadcast is bounded however large
+    the batch is. Every match passes; so do about 1% of the other rows at ten million keys, and more beyond.
     """
-    keys = batch.select(key)
-    return history.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else history
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 24), F.lit(FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {by}) & 63))" for by in (0, 6, 12, 18)))
+    words = batch.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    could_match = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return history.join(F.broadcast(words), could_match, "left_semi")
 
 
 def with_offset(rows: DataFrame, group: str, order: Sequence[str], size: Column) -> DataFrame:
@@ -79,7 +98,7 @@ def with_offset(rows: DataFrame, group: str, order: Sequence[str], size: Column)
     ranges = rows.repartitionByRange(group, *order).withColumns({"range": F.spark_partition_id(), "size": size})
     ranges = materialize(ranges, "ranges")
 
-    def preceding(window: Window) -> Column:
+    def preceding(window: WindowSpec) -> Column:
         return or_zero(F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
     starts = (

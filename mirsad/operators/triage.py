@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mirsad.functions.columns import evaluated_once
 from mirsad.functions.notices import match_key
-from mirsad.operators.relational import broadcast_if_small, union_all
+from mirsad.operators.relational import broadcast_if_small, lookup_join, union_all
 from mirsad.operators.triage_rules import TENDER_KEY, PortalPrior, TriageRules, phrase_hits
 from mirsad.sources.tables import small_table
 
@@ -35,7 +35,7 @@ MODEL_METHODS = ("model", "model_review")
 
 
 class Classifier(Protocol):
-    """Anything that can judge the notices that the rules leave open."""
+    """Anything that can score the notices that the rules leave open."""
 
     def score(self, rows: DataFrame, text: str) -> DataFrame:
         """From a text column, add ``predicted`` (0 or 1) and ``score``, a signed margin or null."""
@@ -71,44 +71,51 @@ def _general_verdict() -> Column:
     )
 
 
-def _prior_verdict(prior: PortalPrior) -> Column:
-    """The portal is trusted last, after everything in the title that could speak against it."""
+def _by_prior(prior: PortalPrior) -> Column:
     evidence = F.col("evidence_key")
     confirmed = evidence.contains(match_key(prior.evidence_term)) | (F.lit(prior.trust_blank) & (evidence == ""))
-    doubt = F.replace(F.lit(prior.doubt_reason), F.lit("{value}"), "evidence")
+    accepted = _verdict(TECHNOLOGY, "source_rule", prior.accept_reason)
+    doubted = _verdict(REVIEW, "source_review", F.replace(F.lit(prior.doubt_reason), F.lit("{value}"), "evidence"))
+    return F.when(F.col("portal") == prior.portal, F.when(confirmed, accepted).otherwise(doubted))
+
+
+def _narrowed_verdict(priors: Sequence[PortalPrior]) -> Column:
+    """The portal is trusted last, after everything in the title that could speak against it."""
     return F.coalesce(
         F.when(F.col("exact_title"), _verdict(REVIEW, "source_review", "ambiguous_exact_title")),
         _on_match("title_mixed", REVIEW, "source_review"),
         _on_match("title_nontech", NONTECHNOLOGY, "source_guard"),
         _on_match("title_tech", TECHNOLOGY, "source_tech_rule"),
-        F.when(confirmed, _verdict(TECHNOLOGY, "source_rule", prior.accept_reason)),
-        _verdict(REVIEW, "source_review", doubt),
+        *map(_by_prior, priors),
     )
 
 
-def decide_by_rules(tenders: DataFrame, rules: TriageRules) -> DataFrame:
+def decide_by_rules(tenders: DataFrame, rules: TriageRules, *more_parts: str) -> DataFrame:
     """Add the ``label``, ``method`` and ``reason`` that the rules give each tender.
 
     What the rules leave open has a null label and the method ``undecided``, and keeps its ``text_key`` for
     a classifier. All three are null where ``is_object`` is false. ``has_prior`` and ``missing_title`` are
-    added for reports.
+    added for reports, as are any further parts of the record that the caller names.
     """
     parts = ("title_field", "title_key", "context_key", "piece_count", "portal", "evidence", "evidence_key")
+    has_prior = F.col("portal").isin([prior.portal for prior in rules.priors])
+    needs_context = ~has_prior & F.coalesce("title_tech", "title_nontech", "title_review").isNull()
     verdict = F.coalesce(
         F.when(F.col("piece_count") == 0, _verdict(REVIEW, "missing_text")),
-        *(F.when(F.col("portal") == prior.portal, _prior_verdict(prior)) for prior in rules.priors),
+        F.when(has_prior, _narrowed_verdict(rules.priors)),
         _general_verdict(),
     )
     missing_title = F.col("title_field").isNull()
     text_key = F.when(missing_title, F.col("context_key")).otherwise(F.col("title_key"))
     return (
-        rules.with_matches(rules.read(tenders, *parts))
+        rules.with_matches(rules.read(tenders, *parts, *more_parts), needs_context)
         .withColumn("verdict", evaluated_once(F.when(F.col("is_object"), verdict)))
         .select(
             *tenders.columns,
+            *more_parts,
             "is_object",
             "verdict.*",
-            F.col("portal").isin([prior.portal for prior in rules.priors]).alias("has_prior"),
+            has_prior.alias("has_prior"),
             missing_title.alias("missing_title"),
             F.when(F.col("verdict.method") == UNDECIDED, text_key).alias("text_key"),
         )
@@ -140,7 +147,7 @@ def failed_sources(decided: DataFrame) -> DataFrame:
 
 def without_failed_sources(decided: DataFrame) -> DataFrame:
     """The tenders of the sources whose records are all JSON objects. Reads ``decided`` more than once."""
-    return decided.join(broadcast_if_small(failed_sources(decided)), "source", "left_anti")
+    return lookup_join(decided, broadcast_if_small(failed_sources(decided)), ["source"], "left_anti")
 
 
 def route() -> Column:
@@ -156,7 +163,7 @@ def route() -> Column:
 def routed_records(decided: DataFrame) -> DataFrame:
     """Each tender's ``route`` and ``record``. A record for review gains keys that say why it is there.
 
-    The keys are spliced into the text, so the rest of the record stays exactly as it was scraped.
+    The keys are spliced into the text, so the order of keys and the form of numbers stay as they were.
     """
     notes = [F.col("method").alias("_review_method"), F.col("reason").alias("_review_reason")]
     if "score" in decided.columns:
@@ -181,13 +188,14 @@ def summarize(decided: DataFrame, methods: Sequence[str] = RULE_METHODS) -> Data
     }
     is_sound = F.bool_and("is_object")
     per_source = decided.groupBy("source").agg(
-        F.when(is_sound, F.array(F.lit("ok"), F.lit("total"))).otherwise(F.array(F.lit("failed"))).alias("rows"),
+        F.when(is_sound, F.lit(["ok", "total"])).otherwise(F.lit(["failed"])).alias("counts_under"),
         *(F.when(is_sound, F.count_if(condition)).alias(name) for name, condition in conditions.items()),
     )
     # The row of zeros keeps the total when every source has failed.
     zeros = small_table(decided.sparkSession, [("total",)], "status string")
+    zeros = zeros.withColumns(dict.fromkeys(conditions, F.lit(0)))
     return (
-        union_all([per_source.withColumn("status", F.explode("rows")), zeros.withColumns(dict.fromkeys(conditions, F.lit(0)))])
+        union_all([per_source.withColumn("status", F.explode("counts_under")), zeros])
         .groupBy(F.when(F.col("status") != "total", F.col("source")).alias("source"), "status")
         .agg(*(F.sum(name).alias(name) for name in conditions))
     )

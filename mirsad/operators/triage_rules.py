@@ -2,7 +2,7 @@
 
 The rules are a table of ``rule_id``, ``list_name`` and ``phrase``; within a list, the smallest id comes
 first. The lists ``title_field`` and ``context_field`` name record keys, ``exact_title`` holds titles too
-vague to judge, and ``tech``, ``nontech``, ``mixed`` and ``global_review`` hold phrases.
+vague to decide, and ``tech``, ``nontech``, ``mixed`` and ``global_review`` hold phrases.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from mirsad.functions.columns import constant, evaluated_once
 from mirsad.functions.notices import RecordLayout, match_key, notice_parts
 from mirsad.functions.phrases import first_phrase
 from mirsad.functions.text import word_runs
-from mirsad.operators.relational import broadcast_if_small
+from mirsad.operators.relational import broadcast_if_small, lookup_join
 from mirsad.sources.scratch import materialize
 
 # Up to this many rules are compiled into the query plan. More are matched by a join.
@@ -97,13 +97,24 @@ class TriageRules:
         """Like :meth:`read`, for just the tenders whose record is a JSON object."""
         return self.read(tenders, *parts).where("is_object").drop("is_object")
 
-    def with_matches(self, notices: DataFrame) -> DataFrame:
-        """Add the :data:`MATCHES` and ``exact_title`` to notices that have their title and context keys."""
+    def with_matches(self, notices: DataFrame, needs_context: Column | None = None) -> DataFrame:
+        """Add the :data:`MATCHES` and ``exact_title`` to notices that have their title and context keys.
+
+        Contexts are long. Where ``needs_context``, which can read the title's matches, is false, they
+        need not be searched.
+        """
         if not self._inline:
             return self._with_joined_matches(materialize(notices, "notices"))
         vague_titles = constant([match_key(title) for title in self._lists["exact_title"]], "array<string>")
-        matches = {name: first_phrase(text, self._lists[listed]) for name, (text, listed) in MATCHES.items()}
-        return notices.withColumns({**matches, "exact_title": F.array_contains(vague_titles, F.col("title_key"))})
+        titled = notices.withColumns(self._first_phrases("title_key"))
+        if needs_context is not None:
+            titled = titled.withColumn("context_key", F.when(needs_context, F.col("context_key")))
+        exact_title = F.array_contains(vague_titles, F.col("title_key"))
+        return titled.withColumns({**self._first_phrases("context_key"), "exact_title": exact_title})
+
+    def _first_phrases(self, text: str) -> dict[str, Column]:
+        searches = ((name, listed) for name, (searched, listed) in MATCHES.items() if searched == text)
+        return {name: first_phrase(text, self._lists[listed]) for name, listed in searches}
 
     def keyed_phrases(self, *list_names: str) -> DataFrame:
         """The rules of these lists, with the match ``key`` of their phrase."""
@@ -126,13 +137,10 @@ class TriageRules:
             .groupBy(TENDER_KEY)
             .agg(*(first_hit(*search).alias(name) for name, search in MATCHES.items()))
         )
-        vague_titles = self.keyed_phrases("exact_title").select(F.col("key").alias("vague_title")).distinct()
-        return (
-            notices.join(matches, TENDER_KEY, "left")
-            .join(broadcast_if_small(vague_titles), F.col("title_key") == F.col("vague_title"), "left")
-            .withColumn("exact_title", F.col("vague_title").isNotNull())
-            .drop("vague_title")
-        )
+        vague_titles = self.keyed_phrases("exact_title").select(F.col("key").alias("title_key")).distinct()
+        flags = broadcast_if_small(vague_titles.withColumn("exact_title", F.lit(True)))
+        flagged = lookup_join(notices, flags, ["title_key"], "left").fillna(False, ["exact_title"])
+        return flagged.join(matches, TENDER_KEY, "left")
 
 
 def phrase_hits(rows: DataFrame, text_key: str, phrases: DataFrame) -> DataFrame:
@@ -142,4 +150,4 @@ def phrase_hits(rows: DataFrame, text_key: str, phrases: DataFrame) -> DataFrame
     """
     lengths = phrases.agg(F.collect_set(F.size(F.split("key", " ")))).first()[0] or [1]
     runs = F.array_distinct(F.concat(*(word_runs(text_key, length) for length in sorted(lengths))))
-    return rows.withColumn("key", F.explode(runs)).drop(text_key).join(broadcast_if_small(phrases), "key")
+    return lookup_join(rows.withColumn("key", F.explode(runs)).drop(text_key), broadcast_if_small(phrases), ["key"])

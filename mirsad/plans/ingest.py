@@ -48,7 +48,7 @@ def ingest(unified: DataFrame, store: ReviewStore, backend: Backend, run_time: d
     """Label and store those of the unified staged rows that the open store does not hold.
 
     Reviews are checked against the whole store, because a listing can show the same old review for years.
-    That check reads only the store's id column, and does not shuffle it unless the batch is very large.
+    That check reads only the store's id column, and shuffles only the ids that a filter of the batch lets by.
     A review seen in several batches is taken from the one with the earliest stamp.
     """
     sighted = materialize(intake.with_review_id(unified).withColumn("stamp", file_stamp()), "sighted")

@@ -66,7 +66,9 @@ def run_triage(
     Without a classifier, whatever the rules leave open goes to review. A source with a record that is not
     a JSON object fails: it is reported, its earlier output stays, and the other sources go on.
     """
-    ruled = triage.decide_by_rules(tenders.select("tender_id", "source", "record"), rules)
+    ruled = triage.decide_by_rules(tenders.select("tender_id", "source", "record"), rules, "unescaped")
+    # People read the outputs, so Arabic that a scraper wrote as escapes is spelled out.
+    ruled = ruled.withColumn("record", F.coalesce("unescaped", "record")).drop("unescaped")
     decided, methods = materialize(ruled, "rule-decisions"), triage.RULE_METHODS
     if classifier is not None:
         decided, methods = triage.decide_by_classifier(decided, classifier, margin), methods + triage.MODEL_METHODS

@@ -33,7 +33,7 @@ def daily_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews")
     copy = PrivateCopy(spark).restore(reviews, read_staged_tables(spark, data_dir))
     run_daily_ingest(copy.staging, copy.store, recorded_backend(spark, data_dir), run_time=RUN_TIME)
-    return copy.added_since(reviews)
+    return copy.added_to(reviews, RUN_TIME.date())
 
 
 DAILY_REVIEW_INGEST_SQL = f"""
@@ -93,9 +93,9 @@ def collect_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = read_table(spark, data_dir, "reviews")
     copy = PrivateCopy(spark).restore(reviews)
     run_collection(*collection_input(spark, data_dir), copy.staging, copy.reports)
-    run_backfill(copy.staging, copy.store, recorded_backend(spark, data_dir), copy.reports, "gmaps")
+    run_backfill(copy.staging, copy.store, recorded_backend(spark, data_dir), copy.reports, "gmaps", RUN_TIME)
     columns = ("review_id", "branch_id", "place_id", "collected_at", "normalized_text", "labels")
-    return copy.added_since(reviews).select(*columns)
+    return copy.added_to(reviews, RUN_TIME.date()).select(*columns)
 
 
 COLLECT_AND_INGEST_SQL = f"""

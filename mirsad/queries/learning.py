@@ -1,4 +1,4 @@
-"""Training the models, each with the rows on which it can be judged."""
+"""Training the models, each with the rows on which it can be evaluated."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def learn_review_labeler(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_sarcasm_detector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to spot sarcasm from people's audits, and judge the held-out reviews."""
+    """Learn to spot sarcasm from people's audits, and score the held-out reviews."""
     reviews, audits = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_audits")
     return sarcasm.train_and_evaluate(reviews, audits, scratch_folder(spark, "models") / "sarcasm_detector")
 

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mirsad.functions.annotations import labels_text
 from mirsad.operators.intake import processed_ids
+from mirsad.operators.relational import lookup_join, narrow_to_keys
 from mirsad.plans.concurrency import run_together
-from mirsad.sources.review_store import ReviewStore
+from mirsad.sources.review_store import DAY, ReviewStore
 from mirsad.sources.scratch import scratch_folder
 from mirsad.sources.staging import StagingArea
 
@@ -33,10 +36,11 @@ class PrivateCopy:
         run_together(self.store.spark, steps)
         return self
 
-    def added_since(self, reviews: DataFrame) -> DataFrame:
-        """The stored rows whose id is not among ``reviews``, with ``labels`` in place of the annotation."""
-        stored = self.store.read().drop("processing_date").dropna(subset="review_id")
-        return show_labels(stored.join(processed_ids(reviews), "review_id", "left_anti"))
+    def added_to(self, reviews: DataFrame, first_day: date) -> DataFrame:
+        """The rows that runs from ``first_day`` on have stored beside the restored ``reviews``, with labels."""
+        recent = self.store.read().where(F.col(DAY) >= first_day).drop(DAY).dropna(subset="review_id")
+        restored = processed_ids(narrow_to_keys(reviews, recent, "review_id"))
+        return show_labels(lookup_join(recent, restored, ["review_id"], "left_anti"))
 
 
 def show_labels(reviews: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ def stage_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
         for source in schemas.SOURCES
     )
     author = F.coalesce("author_name", "author_username").alias("author")
-    return rows.select("data_source", "file_name", author, "place_name", "rating", "raw_review", "created_at").fillna("")
+    texts = rows.select("data_source", "file_name", author, "place_name", "rating", "raw_review", "created_at")
+    return texts.fillna("")
 
 
 STAGE_CSV_FILES_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mirsad.operators.triage_rules import TriageRules
@@ -24,9 +26,10 @@ def stream_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = {source: rows.drop("row_id") for source, rows in read_staged_tables(spark, data_dir).items()}
     copy = PrivateCopy(spark).restore(stored, staged)
     backend = recorded_backend(spark, data_dir)
+    started = datetime.now(timezone.utc)
     reviews.stream_ingest(copy.staging, copy.store, backend, _from_the_start(spark)).awaitTermination()
-    identity = ("review_id", "data_source", "author_name", "time", "raw_review")
-    return copy.added_since(stored).select(*identity, "normalized_text", "labels", "place_name", "collected_at")
+    identity = ("review_id", "data_source", "author_name", "time", "raw_review", "normalized_text")
+    return copy.added_to(stored, started.date()).select(*identity, "labels", "place_name", "collected_at")
 
 
 # A review's place and collection time may come from any of its sightings, so this states all other columns.

@@ -119,4 +119,5 @@ def triage_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     classifier = TextClassifier.load(root / "classifier")
     run = run_triage(tender_zones.read_raw_zone(root / "raw"), rules, root / "routes", root / "reports", classifier)
-    return run.decisions.select("tender_id", "source", "rule_label", "rule_method", "reason", "label", "method", "score")
+    by_rules = ("rule_label", "rule_method", "reason")
+    return run.decisions.select("tender_id", "source", *by_rules, "label", "method", "score")

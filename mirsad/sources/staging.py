@@ -142,7 +142,7 @@ class StagingArea:
         )
 
     def _file_name(self, source: str) -> Column:
-        entry = F.substring_index(input_path(self.root / source), "/", 1)
+        entry = F.substring_index(input_path((self.root / source).uri), "/", 1)
         foreign = from_folder_name(F.substr(entry, F.lit(len(_FOREIGN_NAME) + 1)))
         return F.when(entry.startswith(_FOREIGN_NAME), foreign).otherwise(F.concat(F.lit(f"{source}/"), entry))
 

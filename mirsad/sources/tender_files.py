@@ -78,7 +78,7 @@ def read_tender_lists(root: Location, expected_sources: Collection[str] = ()) ->
         return contents.map(_list_elements)
 
     scan = spark.read.format("binaryFile").load(root.pattern, recursiveFileLookup=True)
-    lists = scan.select(input_path(root).alias("path"), list_elements("content").alias("records"))
+    lists = scan.select(input_path(root.uri).alias("path"), list_elements("content").alias("records"))
     lists = materialize(
         lists.withColumns({"source": _source(F.col("path")), "length": F.array_size("records")}), "tender-lists"
     )

@@ -40,7 +40,7 @@ def write_routes(routed: DataFrame, output: Location) -> None:
     """
     # In valid JSON a line break can only be white space between values.
     one_line = F.translate("record", "\r\n", "  ")
-    line = F.concat(F.lit('{"tender_id": '), F.col("tender_id").cast("string"), F.lit(', "record": '), one_line, F.lit("}"))
+    line = F.format_string('{"tender_id": %s, "record": %s}', "tender_id", one_line)
     records = routed.where(F.col("route").isin(*WRITTEN_ROUTES)).select("source", "route", line.alias("line"))
     blanks = (
         routed.select("source")

@@ -25,7 +25,8 @@ def stream_triage(tenders: DataFrame, rules: TriageRules, output: Location, prog
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        decisions = triage.decide_by_rules(batch, rules).select(
+        # Gathering each source gives few files however small the batch is; a large source is split again.
+        decisions = triage.decide_by_rules(batch.hint("rebalance", "source"), rules).select(
             "tender_id",
             "method",
             "reason",
@@ -34,7 +35,7 @@ def stream_triage(tenders: DataFrame, rules: TriageRules, output: Location, prog
             triage.route().alias("route"),
             F.lit(number).alias("batch"),
         )
-        replacing_partitions(decisions.hint("rebalance", "source", "route"), "source", "route", "batch").parquet(output.path)
+        replacing_partitions(decisions, "source", "route", "batch").parquet(output.path)
 
     output.make_folder()
     return progress.for_each_batch(tenders.select("tender_id", "source", "record"), write)

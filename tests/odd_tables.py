@@ -64,7 +64,7 @@ ANNOTATIONS = [
 TEXTS = [
     "الأرضية نظيفة لكن المدرب غير متعاون",
     'He said "no", twice\\\r\nand left\r',
-    " السعر غالٍ، والمدرب   ممتاز ",
+    " السعر غالٍ،\u00a0والمدرب   ممتاز ",
     "null",
     "",
     "The FLOOR is not clean but price floor fine. not, clean floor",
@@ -151,7 +151,7 @@ REVIEWS += REVIEWS[:12] + [{"review_id": "only", "place_name": "Quiet"}]
 REPLY_TEXTS = [
     GOOD,
     f"```json\n{GOOD}\n```",
-    f"```JSON\r\n{GOOD}\r\n``` ",
+    f"```JSON\r\n{GOOD}\r\n```\u00a0",
     f"Here it is:\n```\n{GOOD}\n```  \n\nAnything else?",
     json.dumps(GOOD, ensure_ascii=False),
     f'{{"items": {GOOD}}}',
@@ -240,10 +240,10 @@ def _fetch(fetch_id: int, run: int, place_id: str, result: dict | None) -> dict:
 
 def _listing(total: int | None, numbers: range) -> dict:
     reviews = [
-        {"author_name": f" Sam {number}", "text": f"Line 1\n\x1fLine​ {number} ", "time": number, "rating": 4}
+        {"author_name": f" Sam\u2003{number}", "text": f"Warm\n\x1fpool\u200b {number} ", "time": number, "rating": 4}
         for number in numbers
     ]
-    return {"name": "North gym", "formatted_address": "1\tMain\r\nRoad", "user_ratings_total": total, "reviews": reviews}
+    return {"name": "Gym", "formatted_address": "1\tMain\r\nRoad", "user_ratings_total": total, "reviews": reviews}
 
 
 PLACE_SEARCHES = [
@@ -261,7 +261,7 @@ PLACE_SEARCHES = [
 PLACE_DETAILS = [
     _fetch(9, 0, "p1", _listing(10, range(7))),
     _fetch(1, 0, "p1", _listing(1, range(1))),
-    _fetch(2, 0, "p2", {"rating": 0.0001, "reviews": [{}, None, {"language": "", "text": " "}]}),
+    _fetch(2, 0, "p2", {"rating": 0.0001, "reviews": [{}, None, {"language": "", "text": "\u00a0"}]}),
     _fetch(3, 0, "p3", {"name": "Empty", "reviews": []}),
     _fetch(4, 0, "p4", _listing(3, range(2))),
     _fetch(5, 0, "p4", None),
@@ -316,11 +316,12 @@ RECORDS = [
     '{"title": "x", "Title": " Stormwater Network "}',
     '{"Title": "Meeting-Room fit-out", "Description": "laptop"}',
     '{"Title": "Annual data", "Description": "center lease"}',
-    '{"Title": "Annual contract", "Description": ["laptop", {"a": "toner", "b": null, "a2": 1.50}]}',
+    '{"Title": "Yearly order", "Description": ["laptop", {"a": "toner", "b": null, "a2": 1.50}]}',
     '{"Title": null, "title": {"a": "laptop"}, "Raw Fields": {"z": [["X_RAY"]], "a": true, "z": "cctv"}}',
     '{"Title": "new laptop.", "Raw Fields": ["software"]}',
     '{"Title": "first", "Title": "ＣＥＮＤＲＯ Suite"}',
     '{"\\u0627\\u0633\\u0645 المناقصة": "توريد خـوادمَ وإحبار", "Reference": "R-\\u0031"}',
+    '{"Title": "laptop", "Note": "\\\\u0627 \\u0022\\u000a \\ud83d\\ude00"}',
     '{"Title": 1e3, "Reference": 12}',
     '{"Title": false,\n "Description": "C++ a.k.a."}',
     '{"Title": " -- "}',
@@ -331,17 +332,17 @@ RECORDS = [
     '{"_source": "open_market", "Title": "Attendance system software"}',
     '{"_source": "open_market", "Title": "CCTV network"}',
     '{"_source": "open_market", "Title": "Laptop supply"}',
-    '{"_source": "open_market", "Title": "Annual contract", "Description": "toner"}',
+    '{"_source": "open_market", "Title": "Yearly order", "Description": "toner"}',
     '{"_source": "open_market"}',
-    '{"_source": "central_bids", "Title": "Annual contract", "Activity": " - "}',
-    '{"_source": "central_bids", "Title": "Annual contract", "Activity": " Catering "}',
-    '{"_source": "central_bids", "Title": "Annual contract", "Activity": "وتقنية-المعلومات"}',
-    '{"_source": "central_bids", "Title": "Annual contract", "Activity": 7}',
-    '{"_source": "coastal_board", "Title": "Annual contract"}',
-    '{"_source": "coastal_board", "Title": "Annual contract", "المجال_والدرجة": "خدمات تقنية المعلومات (1)"}',
-    '{"_source": ["open_market"], "Title": "Annual contract"}',
+    '{"_source": "central_bids", "Title": "Yearly order", "Activity": " - "}',
+    '{"_source": "central_bids", "Title": "Yearly order", "Activity": " Catering "}',
+    '{"_source": "central_bids", "Title": "Yearly order", "Activity": "وتقنية-المعلومات"}',
+    '{"_source": "central_bids", "Title": "Yearly order", "Activity": 7}',
+    '{"_source": "coastal_board", "Title": "Yearly order"}',
+    '{"_source": "coastal_board", "Title": "Yearly order", "المجال_والدرجة": "خدمات تقنية المعلومات (1)"}',
+    '{"_source": ["open_market"], "Title": "Yearly order"}',
 ]
-BROKEN_RECORDS = ['{"Title": "cut', '[{"Title": "laptop"}]', "null", '{"a": NaN}', "{} {}", '{}, {"a": 1}', "{'a': 1}", ""]
+BROKEN_RECORDS = ['{"Title": "cut', '[{"Title": "x"}]', "null", '{"a": NaN}', "{} {}", '{}, {"a": 1}', "{'a': 1}", ""]
 
 TENDERS = [
     {"tender_id": number, "source": source, "record": record, "audit_label": [1, 0, None][number % 3]}

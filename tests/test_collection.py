@@ -26,7 +26,8 @@ def write_collector_input(folder: Path) -> list[Path]:
     branches = [{**branch, "id": branch["branch_id"]} for branch in BRANCHES]
     paths[0].write_text(json.dumps({"branches": branches, "note": "kept by hand"}, indent=2))
     for path, responses in zip(paths[1:], (PLACE_SEARCHES, PLACE_DETAILS)):
-        path.write_text("\n".join([*(json.dumps(row, default=datetime.isoformat) for row in responses), "", *UNREADABLE]))
+        lines = [json.dumps(response, default=datetime.isoformat) for response in responses]
+        path.write_text("\n".join([*lines, "", *UNREADABLE]))
     return paths
 
 

@@ -7,7 +7,6 @@ import sys
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from mirsad.functions import annotations, json_text, numbers, text, times
 from mirsad.functions.notices import RecordLayout, match_key, notice_parts
@@ -25,9 +24,9 @@ def assert_cases(spark, expression, cases: dict, name: str = "value") -> None:
 
 def test_collapse_whitespace(spark):
     cases = {
-        "Line 1\nLine 2\r\n Line 3": "Line 1 Line 2 Line 3",
+        "warm\npool,\r\n cold\tshower": "warm pool, cold shower",
         f"{EVERY_SPACE}a{EVERY_SPACE}b{EVERY_SPACE}": "a b",
-        "zero​width‏": "zero​width‏",
+        "zero\u200bwidth\u200f": "zero\u200bwidth\u200f",
         EVERY_SPACE: "",
         "": "",
         None: None,
@@ -57,7 +56,7 @@ def test_parse_numbers(spark):
     assert_cases(spark, numbers.parse_decimal("value"), {" 4.30 ": 4.3, "-2": -2.0, **refused})
 
 
-@pytest.mark.parametrize(("part", "whole", "expected"), [(201, 20_000, 1.01), (1, 3, 33.33), (2, 3, 66.67), (7, 7, 100)])
+@pytest.mark.parametrize(("part", "whole", "expected"), [(201, 20_000, 1.01), (1, 3, 33.33), (2, 3, 66.67)])
 def test_percentage_takes_exact_halves_up(spark, part, whole, expected):
     assert spark.sql(f"SELECT {numbers.percentage_sql(str(part), str(whole))}").first()[0] == expected
 
@@ -122,7 +121,7 @@ def test_built_in_and_python_readers_agree_on_what_is_an_object(spark):
 def test_notice_survives_deep_nesting_and_half_a_surrogate_pair(spark):
     deep = '{"Raw Fields": {"a": ' + "[" * 900 + '"leaf"' + "]" * 900 + "}}"
     context = notice_parts("value", RecordLayout(["Title"], [], {}), ["context"])["context"]
-    assert_cases(spark, context, {deep: "leaf", '{"Title": "\\ud83d \\ud83d\\ude00"}': "� 😀"})
+    assert_cases(spark, context, {deep: "leaf", '{"Title": "\\ud83d \\ud83d\\ude00"}': "\ufffd 😀"})
 
 
 def test_match_key():

@@ -68,7 +68,7 @@ def test_reviews_without_a_text_column_are_refused(spark):
 
 def test_repair(spark):
     cases = {
-        f"```JSON \n{PAIR}\n``` ": PAIR,
+        f"```JSON \n{PAIR}\n```\u00a0": PAIR,
         json.dumps(PAIR): PAIR,
         f"Result: {PAIR} see [1].": f"{PAIR} see [1]",
         "a ```  \n\nb": "a\nb",

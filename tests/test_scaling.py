@@ -22,6 +22,15 @@ from tests.odd_tables import PLACE_DETAILS, PLACE_SEARCHES
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Many tasks of a few kilobytes each, so that small tables are planned as large ones are on a cluster.
+MINIATURE_CLUSTER = {
+    **NO_AUTOMATIC_BROADCAST,
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+}
+
 
 @pytest.mark.parametrize(
     ("query", "columns"),
@@ -54,20 +63,23 @@ def test_rule_triage_reads_each_record_once_and_does_not_shuffle(spark, small_di
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_a_search_that_most_branches_share_is_split_over_tasks(spark):
+def test_a_hot_key_is_split_even_against_a_table_that_was_just_aggregated(spark):
+    rows = spark.range(200_000, numPartitions=8).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    lookup = spark.range(1_000).groupBy((F.col("id") % 100).alias("key")).count()
+    with settings(spark, MINIATURE_CLUSTER):
+        assert "skew=true" not in executed_plan(rows.join(lookup, "key", "left"))
+        assert "skew=true" in executed_plan(relational.lookup_join(rows, lookup, ["key"], "left"))
+
+
+def test_a_search_and_a_listing_that_most_branches_share_are_split_over_tasks(spark):
     name = F.col("id").cast("string")
-    branches = spark.range(60_000, numPartitions=8).select(
-        F.col("id").alias("branch_id"), name.alias("name"), F.lit("north").alias("query")
-    )
+    query = F.when(F.col("id") % 10 > 0, "north").otherwise(name)
+    branches = spark.range(60_000, numPartitions=8).select("id", name, query).toDF("branch_id", "name", "query")
     searches = table(spark, "place_searches", PLACE_SEARCHES[:1])
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with settings(spark, {**NO_AUTOMATIC_BROADCAST, **small_tasks}):
+    with settings(spark, MINIATURE_CLUSTER):
         resolved = resolve_branches(branches, searches, table(spark, "place_details", PLACE_DETAILS))
         plan = executed_plan(resolved.drop("result"))
-    assert plan.count("skew=true") >= 2 and not re.search("Cartesian|NestedLoop", plan)
+    assert plan.count("skew=true") == 2 and not re.search("Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize(
@@ -85,10 +97,21 @@ def test_a_search_that_most_branches_share_is_split_over_tasks(spark):
 )
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, monkeypatch, query, statement):
     monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(relational, "FILTER_WORDS", 1)
     with settings(spark, NO_AUTOMATIC_BROADCAST):
         result = query(spark, odd_dir)
         assert_matches_sql(result, odd_dir, statement)
-        assert "Broadcast" not in executed_plan(result)
+        broadcast_joins = re.findall("Broadcast.*Join .*", executed_plan(result))
+    assert all("filter_word" in join for join in broadcast_joins)
+
+
+def test_narrowing_keeps_every_match_and_few_other_rows(spark, monkeypatch):
+    # As many keys for each word as ten million give in the filter at its real size.
+    monkeypatch.setattr(relational, "FILTER_WORDS", 2_097)
+    history = spark.range(210_000).withColumn("key", F.md5(F.col("id").cast("string")))
+    kept = relational.narrow_to_keys(history, history.where("id < 10000"), "key")
+    assert kept.where("id < 10000").count() == 10_000
+    assert kept.where("id >= 10000").count() < 0.012 * 200_000
 
 
 def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch):

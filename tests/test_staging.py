@@ -17,7 +17,7 @@ def read_all(staging: StagingArea, source: str = "manual"):
 
 def test_any_text_survives_the_staging_area(spark, staging):
     generator = random.Random(1)
-    pieces = ["a", '"', '""', "\\", ",", "\r", "\n", "\r\n", " ", "\t", "\0", "#", "﻿", "ع", "😀", "null"]
+    pieces = ["a", '"', '""', "\\", ",", "\r", "\n", "\r\n", " ", "\t", "\0", "#", "\ufeff", "ع", "😀", "null"]
 
     def garble() -> str:
         return "".join(generator.choices(pieces, k=generator.randint(1, 5)))

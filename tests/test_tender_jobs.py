@@ -17,7 +17,7 @@ from tests.odd_tables import TRIAGE_RULES
 
 
 def titled(title: str) -> str:
-    return json.dumps({"Title": title}, ensure_ascii=False)
+    return json.dumps({"Title": title})
 
 
 def tenders(spark, **records_by_source: list):
@@ -126,7 +126,7 @@ def test_priors_are_the_callers_to_set(spark, folder):
     prior = PortalPrior("my_portal", "listed", "Sector", "Information Technology", "sector was {value}")
     rules = TriageRules(table(spark, "triage_rules", TRIAGE_RULES), [prior])
     records = [
-        json.dumps({"_source": portal, "Title": "Contract", "Sector": sector})
+        json.dumps({"_source": portal, "Title": "Order", "Sector": sector})
         for portal, sector in [("My_Portal", "INFORMATION-technology"), ("my_portal", "Food"), ("open_market", "")]
     ]
     run = run_triage(tenders(spark, a=records), rules, folder / "routes", folder / "reports")

@@ -109,10 +109,11 @@ def test_streamed_routes(spark, data_dir, expected):
 
 def test_classifier_settles_exactly_what_the_rules_leave_open(spark, data_dir, expected):
     result = tenders.triage_tenders(spark, data_dir).collect()
-    assert_rows([row[:5] for row in result], [(tender.id, tender.source, *tender.decision()) for tender in expected.sound])
+    by_rules = [(tender.id, tender.source, *tender.decision()) for tender in expected.sound]
+    assert_rows([row[:5] for row in result], by_rules)
     for row in result:
         if row.rule_method != "undecided":
             assert (row.label, row.method, row.score) == (row.rule_label, row.rule_method, None)
         else:
-            assert math.isfinite(row.score)
-            assert (row.label, row.method) == ((2, "model_review") if abs(row.score) < 0.15 else (row.score > 0, "model"))
+            settled = (2, "model_review") if abs(row.score) < 0.15 else (row.score > 0, "model")
+            assert math.isfinite(row.score) and (row.label, row.method) == settled
