@@ -113,16 +113,18 @@ class LearnedLabeler:
         return answers_from_labels(texts, self.predict(texts))
 
 
+def unaudited(reviews: DataFrame, audits: DataFrame) -> DataFrame:
+    """The reviews that nobody has labelled, on which a labeller can be trained and still be evaluated."""
+    audited_ids = audits.where(F.col("labels").isNotNull()).select("review_id").distinct()
+    return lookup_join(reviews.dropna(subset="review_id"), broadcast_if_small(audited_ids), ["review_id"], "left_anti")
+
+
 def train_and_evaluate(reviews: DataFrame, audits: DataFrame, model: Location) -> DataFrame:
     """Train on the reviews that nobody audited, and set its labels beside people's for all that were.
 
     There is one row per audited review and aspect; a null polarity means that the aspect is not mentioned.
     """
-    audited_ids = audits.where(F.col("labels").isNotNull()).select("review_id").distinct()
-    identified = reviews.dropna(subset="review_id")
-    unaudited = lookup_join(identified, broadcast_if_small(audited_ids), ["review_id"], "left_anti")
-    labeler = LearnedLabeler.train(unaudited, model)
-
+    labeler = LearnedLabeler.train(unaudited(reviews, audits), model)
     audited = materialize(audited_texts(reviews, audits, "labels"), "audited-texts")
     first_label = F.get(F.filter("labels", lambda label: label["aspect"] == F.col("aspect")), 0)
     return (

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirsad.functions.annotations import first_failure_code, mentions
@@ -11,7 +13,7 @@ from mirsad.functions.json_text import integer_at, parse_json
 from mirsad.functions.numbers import percentage_within
 from mirsad.functions.times import processing_date, utc_date
 from mirsad.operators.mentions import mention_rows
-from mirsad.operators.relational import last_per_key, narrow_to_keys
+from mirsad.operators.relational import last_per_key, narrow_to_keys, union_all
 from mirsad.taxonomy import ASPECTS, OK, POLARITIES
 
 # Dollars for one model call: 15 dollars for 100,000 reviews.
@@ -127,3 +129,26 @@ def polarity_accuracy(reviews: DataFrame, audits: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("pair_count"))
         .withColumn("share", F.col("pair_count") / row_total)
     )
+
+
+def compare_labelers(annotations: Mapping[str, DataFrame], audits: DataFrame) -> DataFrame:
+    """One row for each named table of ``review_id`` and ``result_json``: how well it agrees with people.
+
+    ``aspect_f1`` is the pooled F1 for finding aspects, and ``label_f1`` that for aspect and polarity together.
+    """
+
+    def pooled_f1(by_model: Column, by_people: Column) -> Column:
+        both = F.sum(F.size(F.array_intersect(by_model, by_people)))
+        return F.try_divide(2 * both, both + F.sum(F.size(F.array_union(by_model, by_people))))
+
+    labels = F.filter("labels", lambda label: label["aspect"].isNotNull())
+    audited = (_audited_mentions(rows, audits).withColumn("labeler", F.lit(name)) for name, rows in annotations.items())
+    return (
+        union_all(audited)
+        .groupBy("labeler")
+        .agg(
+            F.count("*").alias("reviews"),
+            pooled_f1(F.col("found.aspect"), labels["aspect"]).alias("aspect_f1"),
+            pooled_f1(F.col("found"), labels).alias("label_f1"),
+        )
+    )

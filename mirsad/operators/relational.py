@@ -95,6 +95,7 @@ def with_offset(rows: DataFrame, group: str, order: Sequence[str], size: Column)
     A window over the group would put all of it in one task. Instead the rows are cut into sorted ranges,
     each range is summed by itself, and only the totals of the ranges meet.
     """
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = rows.repartitionByRange(group, *order).withColumns({"range": F.spark_partition_id(), "size": size})
     ranges = materialize(ranges, "ranges")
 
@@ -107,6 +108,9 @@ def with_offset(rows: DataFrame, group: str, order: Sequence[str], size: Column)
         .select(group, "range", preceding(Window.partitionBy(group).orderBy("range")).alias("start"))
     )
     within_range = preceding(Window.partitionBy(group, "range").orderBy(*order))
-    return ranges.join(starts, [group, "range"]).select(
-        *rows.columns, (F.col("start") + within_range).alias("offset")
+    return (
+        ranges.repartitionById(count, "range")
+        .withColumn("offset", within_range)
+        .join(starts, [group, "range"])
+        .select(*rows.columns, (F.col("start") + F.col("offset")).alias("offset"))
     )

@@ -1,4 +1,4 @@
-"""The ingest jobs and the upkeep of the store, each run on a private copy with the recorded model calls."""
+"""The ingest jobs and the upkeep of the store, each run on a private copy and without a model call."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mirsad.functions.annotations import mentions
 from mirsad.functions.times import processed_timestamp
+from mirsad.labeling.lexicon import Lexicon
 from mirsad.labeling.recorded import RecordedReplies
 from mirsad.operators.relational import broadcast_if_small
 from mirsad.plans import upkeep
@@ -48,6 +49,22 @@ ORDER BY row_id
 """
 
 
+def daily_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the daily run with the word list as its backend, and return what it reports for each source."""
+    copy = PrivateCopy(spark).restore(read_table(spark, data_dir, "reviews"), read_staged_tables(spark, data_dir))
+    return run_daily_ingest(copy.staging, copy.store, Lexicon(read_table(spark, data_dir, "aspect_terms")))
+
+
+DAILY_INGEST_REPORT_SQL = f"""
+WITH {STAGED},
+unseen AS (SELECT * FROM latest ANTI JOIN reviews USING (review_id))
+SELECT data_source, if(count(review_id) > 0, 'success', 'no_new_data') AS status,
+       nullif(count(DISTINCT review_id), 0) AS records
+FROM (SELECT unnest(['gmaps', 'twitter', 'manual']) AS data_source) LEFT JOIN unseen USING (data_source)
+GROUP BY data_source
+"""
+
+
 def first_ingest_of_one_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run for tweets alone where no store exists yet, and return the new table."""
     copy = PrivateCopy(spark).restore(staged={"twitter": read_table(spark, data_dir, "staged_tweets")})

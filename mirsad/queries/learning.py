@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirsad.labeling.lexicon import Lexicon
 from mirsad.models import review_labeler, sarcasm, tender_classifier
 from mirsad.models.aspect_weights import aspect_weights
+from mirsad.operators.label_quality import audited_texts, compare_labelers
 from mirsad.queries.tenders import triage_input
-from mirsad.sources.scratch import scratch_folder
+from mirsad.sources.scratch import materialize, scratch_folder
 from mirsad.sources.tables import read_table
 
 
@@ -28,6 +30,17 @@ def learn_review_labeler(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_labeler.train_and_evaluate(reviews, audits, scratch_folder(spark, "models") / "review_labeler")
 
 
+def compare_label_backends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored labels of the paid model against the two free backends, on the same audited reviews."""
+    reviews = read_table(spark, data_dir, "reviews", spread=True).dropna(subset="normalized_text")
+    audits = read_table(spark, data_dir, "review_audits")
+    texts = materialize(audited_texts(reviews, audits, "labels").select("review_id", "normalized_text"), "audited")
+    model = scratch_folder(spark, "models") / "review_labeler"
+    learned = review_labeler.LearnedLabeler.train(review_labeler.unaudited(reviews, audits), model)
+    word_list = Lexicon(read_table(spark, data_dir, "aspect_terms"))
+    return compare_labelers({"stored": reviews, "word_list": word_list(texts), "learned": learned(texts)}, audits)
+
+
 def learn_sarcasm_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to spot sarcasm from people's audits, and score the held-out reviews."""
     reviews, audits = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_audits")

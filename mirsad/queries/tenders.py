@@ -6,6 +6,8 @@ queries with a brute-force version instead.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from mirsad.models.text_classifier import TextClassifier
 from mirsad.operators import triage
 from mirsad.operators.relational import broadcast_if_small
 from mirsad.operators.triage_rules import MATCHES, TriageRules
-from mirsad.plans.tenders import land_tenders, run_triage
+from mirsad.plans.concurrency import run_together
+from mirsad.plans.tenders import Triaged, land_tenders, run_triage
 from mirsad.queries.common_sql import strict_json
 from mirsad.sources import tender_zones
 from mirsad.sources.scratch import scratch_folder
@@ -110,14 +113,25 @@ def route_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def triage_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def _hybrid_triage(spark: SparkSession, data_dir: str) -> Triaged:
     """Train and save a classifier, land the tenders, and triage them by the rules and then the classifier."""
     tenders, rules = triage_input(spark, data_dir)
     root = scratch_folder(spark, "tenders")
-    tender_classifier.train(tender_classifier.examples(tenders, rules), root / "classifier")
-    tender_zones.write_raw_zone(read_table(spark, data_dir, "tenders"), root / "raw")
-
+    preparations = [
+        partial(tender_classifier.train, tender_classifier.examples(tenders, rules), root / "classifier"),
+        partial(tender_zones.write_raw_zone, tenders, root / "raw"),
+    ]
+    run_together(spark, preparations)
     classifier = TextClassifier.load(root / "classifier")
-    run = run_triage(tender_zones.read_raw_zone(root / "raw"), rules, root / "routes", root / "reports", classifier)
-    by_rules = ("rule_label", "rule_method", "reason")
-    return run.decisions.select("tender_id", "source", *by_rules, "label", "method", "score")
+    return run_triage(tender_zones.read_raw_zone(root / "raw"), rules, root / "routes", root / "reports", classifier)
+
+
+def triage_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision on every tender by the rules and then a trained classifier, after routing it."""
+    columns = ("tender_id", "source", "rule_label", "rule_method", "reason", "label", "method", "score")
+    return _hybrid_triage(spark, data_dir).decisions.select(*columns)
+
+
+def hybrid_triage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of a triage by rules and classifier: labels and all eleven methods, per source and in total."""
+    return _hybrid_triage(spark, data_dir).summary

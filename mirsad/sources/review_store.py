@@ -27,6 +27,11 @@ def _day_name() -> Column:
     return F.coalesce(F.col(DAY).cast("string"), F.lit(_NO_DAY))
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Arrange rows for writing, so that a small day is one file and a large day is split over many tasks."""
+    return rows.hint("rebalance", DAY)
+
+
 def days_of(rows: DataFrame) -> list[str]:
     """The partitions that stored rows lie in. The calendar bounds their number."""
     return [day for (day,) in rows.select(_day_name()).distinct().collect()]
@@ -111,8 +116,15 @@ class ReviewStore:
         self._register_files()
 
     def load(self, reviews: DataFrame) -> None:
-        """Copy in a flat table. Its days replace those of the store, so loading again doubles nothing."""
-        self._overwrite_days(self._conform(reviews))
+        """Copy in a flat table, repeated rows included.
+
+        Only the copies of a row that the store lacks are added. Loading again therefore doubles nothing,
+        and completes a load that was stopped.
+        """
+        rows = self._conform(reviews)
+        if self.files.names():
+            rows = rows.exceptAll(self.read(days_of(rows)))
+        appending(_by_day(rows)).partitionBy(DAY).parquet(self.files.path)
         self._register_files()
 
     def rewrite(self, days: Collection[str], reviews: DataFrame) -> None:
@@ -143,8 +155,7 @@ class ReviewStore:
         return complete.to(schemas.REVIEWS).withColumn(DAY, processing_date())
 
     def _overwrite_days(self, rows: DataFrame) -> None:
-        # Rebalancing gives a small day one file and splits a large day over many tasks.
-        replacing_partitions(rows.hint("rebalance", DAY), DAY).parquet(self.files.path)
+        replacing_partitions(_by_day(rows), DAY).parquet(self.files.path)
 
     def _register_files(self) -> None:
         self.spark.catalog.recoverPartitions(self.name)

@@ -13,8 +13,8 @@ from mirsad import schemas
 from mirsad.session import allow_repeated_json_keys
 from mirsad.sources.files import Location
 
-# A single file in this range is worth several cores, yet is usually one row group and so one task.
-_SPREAD_BYTES = range(256 * 1024, 128 * 1024 * 1024)
+# A smaller file is not worth a shuffle, and a larger one has enough row groups.
+_SPREAD_BYTES = range(256 * 1024, 1024**3)
 
 
 def read_table(
@@ -22,15 +22,16 @@ def read_table(
 ) -> DataFrame:
     """Read a table with its declared schema. With ``missing_ok``, a table that does not exist is empty.
 
-    Pass ``spread`` ahead of costly work on every row: a table that is one small file is then dealt out to
-    all cores. Larger tables split by themselves and are never shuffled for this.
+    Pass ``spread`` ahead of costly work on every row: a table that is one file, with too few row groups to
+    keep most cores busy, is then dealt out to all of them. No other table is shuffled for this.
     """
     table = Location(allow_repeated_json_keys(spark), f"{data_dir}/{name}.parquet")
     if missing_ok and not table.exists():
         return small_table(spark, [], schemas.TABLES[name])
     rows = spark.read.schema(schemas.TABLES[name]).parquet(table.pattern)
-    if spread and not table.is_folder() and table.size() in _SPREAD_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    if spread and not table.is_folder() and table.size() in _SPREAD_BYTES and 2 * table.row_groups() <= cores:
+        return rows.repartition(cores)
     return rows
 
 

@@ -16,10 +16,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirsad.functions.columns import or_zero
 from mirsad.functions.json_text import string_at
 from mirsad.functions.notices import strict_decoder
 from mirsad.functions.paths import from_folder_name, input_path
-from mirsad.operators.relational import broadcast_if_small, union_all, with_offset
+from mirsad.operators.relational import broadcast_if_small, lookup_join, union_all, with_offset
 from mirsad.sources.files import Location
 from mirsad.sources.scratch import materialize
 from mirsad.sources.tables import small_table
@@ -65,58 +66,54 @@ def _source(path: Column) -> Column:
     )
 
 
+def _listed_paths(scan: DataFrame, root: Location) -> DataFrame:
+    """The files under the root, from the listing that the scan has made. The scan itself skips empty ones."""
+    prefix = len(root.uri.partition(":")[2].lstrip("/")) + 1
+    paths = ((unquote(uri).partition(":")[2].lstrip("/")[prefix:],) for uri in scan.inputFiles())
+    return small_table(root.spark, paths, "path string")
+
+
 def read_tender_lists(root: Location, expected_sources: Collection[str] = ()) -> DataFrame:
     """Rows of ``source``, ``record_index`` (from 0 through the source's files) and ``record``.
 
     A source fails, by itself, if one of its files is not a JSON list or if it is expected and has no file.
     It then has a single row, whose index and record are null.
     """
-    spark = root.spark
 
     @F.pandas_udf("array<string>")
     def list_elements(contents: pd.Series) -> pd.Series:
         return contents.map(_list_elements)
 
-    scan = spark.read.format("binaryFile").load(root.pattern, recursiveFileLookup=True)
+    scan = root.spark.read.format("binaryFile").load(root.pattern, recursiveFileLookup=True)
     lists = scan.select(input_path(root.uri).alias("path"), list_elements("content").alias("records"))
-    lists = materialize(
-        lists.withColumns({"source": _source(F.col("path")), "length": F.array_size("records")}), "tender-lists"
+    elements = materialize(
+        lists.withColumn("length", F.array_size("records")).select(
+            "path", "length", F.posexplode_outer("records").alias("position", "record")
+        ),
+        "list-elements",
     )
 
-    # A scan skips files of no bytes, so those are found by holding the listing against what was read.
-    prefix = len(root.uri.partition(":")[2].lstrip("/")) + 1
-    listed = small_table(
-        spark, [(unquote(uri).partition(":")[2].lstrip("/")[prefix:],) for uri in scan.inputFiles()], "path string"
-    )
-    readable = lists.where(F.col("length").isNotNull())
-    expected = small_table(spark, [(source,) for source in expected_sources], "source string")
-    failed = union_all(
-        [
-            listed.join(readable, "path", "left_anti").select(_source(F.col("path")).alias("source")),
-            expected.join(readable.select("source").distinct(), "source", "left_anti"),
-        ]
-    ).distinct()
-    failed = materialize(failed, "failed-sources")
-
-    sizes = readable.select("source", "path", "length").join(failed, "source", "left_anti")
-    offsets = with_offset(sizes, "source", ["path"], F.col("length")).select("path", "offset")
-    records = (
-        lists.join(broadcast_if_small(offsets), "path")
-        .select("source", "offset", F.posexplode("records").alias("position", "record"))
-        .select("source", (F.col("offset") + F.col("position")).alias("record_index"), "record")
-    )
-    return union_all([records, failed])
+    # One row per file and per expected source without files. The length is null unless it is a list.
+    lengths = elements.where(or_zero("position") == 0).select("path", "length")
+    expected = small_table(root.spark, [(source,) for source in set(expected_sources)], "source string")
+    files = _listed_paths(scan, root).join(lengths, "path", "left").withColumn("source", _source(F.col("path")))
+    files = materialize(union_all([files, expected.subtract(files.select("source"))]), "list-files")
+
+    failed = files.where(F.col("length").isNull()).select("source").distinct()
+    sound = with_offset(lookup_join(files, failed, ["source"], "left_anti"), "source", ["path"], F.col("length"))
+    records = lookup_join(elements.drop("length").dropna(), broadcast_if_small(sound), ["path"])
+    record_index = (F.col("offset") + F.col("position")).alias("record_index")
+    return union_all([records.select("source", record_index, "record"), failed])
 
 
 def describe_records(records: DataFrame) -> DataFrame:
     """An inventory of what :func:`read_tender_lists` read: each record's kind, keys and ``Reference``."""
     is_object = F.col("record").startswith("{")
     status = F.when(F.col("record").isNull(), "failed").when(is_object, "object").otherwise("not_object")
-    listed_as = F.from_json("record", "Reference variant")["Reference"]
-    return records.select(
+    return records.withColumn("keyed", F.when(is_object, F.from_json("record", "Reference variant"))).select(
         "source",
         "record_index",
         status.alias("status"),
         F.when(is_object, F.size(F.array_distinct(F.json_object_keys("record")))).alias("field_count"),
-        F.when(is_object, listed_as).alias("reference"),
-    ).withColumn("reference", string_at("reference", "$"))
+        string_at("keyed.Reference", "$").alias("reference"),
+    )

@@ -25,8 +25,8 @@ def stream_triage(tenders: DataFrame, rules: TriageRules, output: Location, prog
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        # Gathering each source gives few files however small the batch is; a large source is split again.
-        decisions = triage.decide_by_rules(batch.hint("rebalance", "source"), rules).select(
+        # Deciding costs far more than shuffling, and a batch may be a single file.
+        decisions = triage.decide_by_rules(batch.hint("rebalance"), rules).select(
             "tender_id",
             "method",
             "reason",

@@ -33,11 +33,12 @@ def files_of_day(store: ReviewStore, day: int) -> list[Path]:
     return sorted(Path(store.files.path).glob(f"processing_date=2025-01-{day:02}/*.parquet"))
 
 
-def test_loading_keeps_every_value_and_loading_again_doubles_nothing(spark, store):
-    reviews = table(spark, "reviews", REVIEWS)
+def test_loading_keeps_every_value_completes_a_partial_load_and_doubles_nothing(spark, store):
+    stored_meanwhile = review("newer", 31)
+    store.open().load(table(spark, "reviews", [*REVIEWS[:5], stored_meanwhile]))
     for _ in range(2):
-        store.open().load(reviews)
-    assert_rows(content(store), reviews)
+        store.open().load(table(spark, "reviews", REVIEWS))
+    assert_rows(content(store), table(spark, "reviews", [*REVIEWS, stored_meanwhile]))
 
 
 def test_reading_one_day_does_not_open_the_files_of_another(spark, store):

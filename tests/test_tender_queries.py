@@ -117,3 +117,13 @@ def test_classifier_settles_exactly_what_the_rules_leave_open(spark, data_dir, e
         else:
             settled = (2, "model_review") if abs(row.score) < 0.15 else (row.score > 0, "model")
             assert math.isfinite(row.score) and (row.label, row.method) == settled
+
+
+def test_hybrid_report_moves_only_the_undecided_counts(spark, data_dir):
+    by_rules = tenders.triage_summary(spark, data_dir)
+    hybrid = tenders.hybrid_triage_report(spark, data_dir)
+    same = ("source", "status", "total", "missing_title", *triage.RULE_METHODS)
+    assert_rows(
+        hybrid.selectExpr(*same, "model + model_review", "technology + review + nontechnology"),
+        by_rules.select(*same, "undecided", "total"),
+    )
