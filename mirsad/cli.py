@@ -8,7 +8,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from mirsad import schemas
 from mirsad.labeling.hosted import HostedModel
 from mirsad.labeling.lexicon import Lexicon
 from mirsad.labeling.recorded import RecordedReplies
-from mirsad.labeling.service import Backend
+from mirsad.labeling.service import Backend, within_taxonomy
 from mirsad.labeling.transport import http_endpoint
 from mirsad.models import tender_classifier
 from mirsad.models.review_labeler import LearnedLabeler
@@ -28,6 +28,7 @@ from mirsad.operators.views import VIEWS
 from mirsad.plans import collect, ingest, publish, tenders, upkeep
 from mirsad.session import build_session
 from mirsad.sources.files import Location
+from mirsad.sources.place_responses import read_details
 from mirsad.sources.review_store import DAY, ReviewStore
 from mirsad.sources.staging import StagingArea
 from mirsad.sources.tender_files import read_tender_lists
@@ -57,21 +58,51 @@ def _rules(spark: SparkSession, args: Namespace) -> TriageRules:
     return TriageRules(_table(spark, args.rules, "triage_rules"))
 
 
-def _backend(spark: SparkSession, args: Namespace, retrying: bool = False) -> Backend:
+def _chosen_backend(spark: SparkSession, args: Namespace, retrying: bool) -> Backend:
+    if args.model_url:
+        if not args.calls:
+            raise SystemExit("--model-url needs --calls, the folder of the call log")
+        send = http_endpoint(args.model_url, json.loads(os.environ.get(HEADERS_VARIABLE, "{}")))
+        valid_since = datetime.now(timezone.utc) - timedelta(hours=args.after_hours) if retrying else None
+        return HostedModel(send, Location(spark, args.calls), args.concurrency, args.timeout, valid_since=valid_since)
     if args.terms:
         return Lexicon(_table(spark, args.terms, "aspect_terms"))
     if args.labeler:
         return LearnedLabeler.load(Location(spark, args.labeler))
-    if not args.model_url:
-        return RecordedReplies(_table(spark, args.calls, "model_replies"), latest=retrying)
-    send = http_endpoint(args.model_url, json.loads(os.environ.get(HEADERS_VARIABLE, "{}")))
-    return HostedModel(send, Location(spark, args.calls), args.concurrency, args.timeout, ask_again=retrying)
+    return RecordedReplies(_table(spark, args.calls, "model_replies"), latest=retrying)
+
+
+def _backend(spark: SparkSession, args: Namespace, retrying: bool = False) -> Backend:
+    backend = _chosen_backend(spark, args, retrying)
+    return within_taxonomy(backend) if args.strict else backend
 
 
 def _collect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stage the reviews in landed search and detail responses."""
-    inputs = (Location(spark, path) for path in (args.branches, args.searches, args.details))
-    return collect.run_collection_from_json(*inputs, _staging(spark, args), Location(spark, args.reports))
+    paths = {"branches": args.branches, "place_searches": args.searches, "place_details": args.details}
+    outputs = (_staging(spark, args), Location(spark, args.reports))
+    if args.parquet:
+        return collect.run_collection(*(_table(spark, path, name) for name, path in paths.items()), *outputs)
+    return collect.run_collection_from_json(*(Location(spark, path) for path in paths.values()), *outputs)
+
+
+def _profiles(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge detail responses into the table of listing profiles."""
+    if args.parquet:
+        details = _table(spark, args.details, "place_details")
+    else:
+        details = read_details(Location(spark, args.details)).readable
+    profiles = upkeep.place_profiles(Location(spark, args.output))
+    upkeep.upsert_place_profiles(profiles, details)
+    return profiles.read().groupBy("last_seen").count().orderBy(F.desc("last_seen"))
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the staged values that the store would lose or that are out of range."""
+    staging = _staging(spark, args)
+    staged = {source: staging.read(source, staging.batches(source)) for source in schemas.SOURCES}
+    faulty = ingest.quarantine_faulty_values(staged, Location(spark, args.reports))
+    return faulty.groupBy("data_source", "column_name", "reason").count()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -177,6 +208,7 @@ def _add_backend_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--model-url", help=f"hosted model to call; its headers are JSON in {HEADERS_VARIABLE}")
     command.add_argument("--concurrency", type=int, default=HostedModel.concurrency, help="calls in flight")
     command.add_argument("--timeout", type=float, default=HostedModel.timeout, help="seconds for one call")
+    command.add_argument("--strict", action="store_true", help="drop labels that are not in the taxonomy")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -193,7 +225,11 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--table", default=ReviewStore.table, help="name of the review table")
         return command
 
-    add("collect", _collect, "branches", "searches", "details", "staging", "reports")
+    collector = add("collect", _collect, "branches", "searches", "details", "staging", "reports")
+    for command in (collector, add("profiles", _profiles, "details", "output")):
+        command.add_argument("--parquet", action="store_true", help="the input is Parquet tables and not JSON")
+    add("quarantine", _quarantine, "staging", "reports")
+
     daily = add("ingest", _ingest, "staging", "store")
     backfill = add("backfill", _backfill, "staging", "store", "reports")
     stream = add("stream", _stream, "staging", "store", "progress")
@@ -205,7 +241,9 @@ def _parser() -> argparse.ArgumentParser:
         _add_backend_options(command)
 
     add("load", _load, "reviews", "store")
-    _add_backend_options(add("retry", _retry, "store"))
+    retry = add("retry", _retry, "store")
+    retry.add_argument("--after-hours", type=float, default=12, help="do not call again for a review any sooner")
+    _add_backend_options(retry)
     add("compact", _compact, "store")
     add("view", _view, "store").add_argument("name", choices=[view.name for view in VIEWS])
     add("dashboard", _dashboard, "store", "output")

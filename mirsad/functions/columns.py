@@ -19,10 +19,10 @@ def or_zero(number: Column | str) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Select a costly value so that a later filter on it does not compute it a second time.
+    """Select a costly value so that the steps that use it do not compute it again.
 
-    Spark pushes a filter below a projection by copying the projected expression into it, but it never
-    pushes one below a generator.
+    Spark copies a projected expression into the filters and aggregates above it, but it never looks
+    through a generator.
     """
     return F.explode(F.array(value))
 

@@ -16,6 +16,12 @@ def parse_decimal(text: Column | str) -> Column:
     return F.regexp_substr(F.trim(text), F.lit(r"\A-?[0-9]{1,18}(?:\.[0-9]+)?\z")).cast("double")
 
 
+def decimal_text(number: Column) -> Column:
+    """A double as text without an exponent, which :func:`parse_decimal` would refuse."""
+    text = number.cast("string")
+    return F.when(text.contains("E"), F.format_string("%.40f", number)).otherwise(text)
+
+
 def percentage_sql(part: str, whole: str) -> str:
     """SQL for ``part`` as a percentage of ``whole``, to two places with halves going up.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -23,7 +24,9 @@ class HostedModel:
     """Label texts through a remote model, with at most ``concurrency`` calls in flight on the whole cluster.
 
     Calls cost money, so every response is written to the call ``log`` before it is read, and a review that
-    the log already holds is not asked about again unless ``ask_again`` is set, as it is to retry failures.
+    the log already holds is not asked about again. To retry failures, set ``valid_since`` to a time with a
+    zone: calls from before it do not count.
+
     The work goes in waves of about ``calls_per_thread`` calls for each thread, and each wave is logged
     before the next starts. A lost executor or a stopped run therefore repeats at most one wave.
     Speculative execution would repeat calls too; leave it off.
@@ -34,14 +37,14 @@ class HostedModel:
     concurrency: int = 2
     timeout: float = 180.0
     calls_per_thread: int = 1_000
-    ask_again: bool = False
+    valid_since: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.concurrency < 1 or self.calls_per_thread < 1:
             raise ValueError("concurrency and calls_per_thread must be at least 1")
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        self._ask(texts if self.ask_again else self._never_asked(texts))
+        self._ask(self._not_asked_yet(texts))
         return RecordedReplies(self.calls(), latest=True)(texts)
 
     def calls(self) -> DataFrame:
@@ -49,8 +52,9 @@ class HostedModel:
         self.log.make_folder()
         return self.log.spark.read.schema(schemas.MODEL_REPLIES).parquet(self.log.pattern)
 
-    def _never_asked(self, texts: DataFrame) -> DataFrame:
-        asked = narrow_to_keys(self.calls().select("review_id"), texts, "review_id").distinct()
+    def _not_asked_yet(self, texts: DataFrame) -> DataFrame:
+        calls = self.calls().where(F.col("called_at") >= self.valid_since) if self.valid_since else self.calls()
+        asked = narrow_to_keys(calls.select("review_id"), texts, "review_id").distinct()
         return texts.join(asked, "review_id", "left_anti")
 
     def _ask(self, texts: DataFrame) -> None:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirsad import taxonomy
+from mirsad.functions.annotations import mentions
 from mirsad.labeling.prompts import require_text
 from mirsad.labeling.replies import annotation_or_marker
 from mirsad.operators.relational import lookup_join
@@ -52,3 +53,21 @@ def answers_from_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .select("review_id", "outcome", annotation_or_marker(F.to_json("pairs")).alias("result_json"))
     )
+
+
+def within_taxonomy(backend: Backend) -> Backend:
+    """The same backend without the mentions whose aspect or polarity it made up."""
+
+    def is_known(mention: Column) -> Column:
+        return mention["aspect"].isin(*taxonomy.ASPECTS) & mention["polarity"].isin(*taxonomy.POLARITIES)
+
+    def answer(texts: DataFrame) -> DataFrame:
+        is_emptied = (F.col("outcome") == taxonomy.OK) & (F.size("known") == 0)
+        return (
+            backend(texts)
+            .withColumn("known", F.filter(mentions(), is_known))
+            .withColumn("outcome", F.when(is_emptied, taxonomy.NO_VALID_ASPECTS).otherwise(F.col("outcome")))
+            .select("review_id", "outcome", annotation_or_marker(F.to_json("known")).alias("result_json"))
+        )
+
+    return answer

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import or_zero
+from mirsad.functions.columns import evaluated_once, or_zero
 from mirsad.sources.scratch import materialize
 
 BROADCAST_ROWS = 1_000_000
@@ -22,13 +22,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 
 def _one_per_key(
+    pick: Callable[[Column, str], Column],
     rows: DataFrame,
     keys: Sequence[str],
-    pick: Callable[[Column], Column],
+    order: Sequence[Column | str],
     aggregates: Sequence[Column],
 ) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
-    groups = rows.groupBy(*keys).agg(pick(rest).alias("kept"), *aggregates)
+    ordered = rows.withColumn("sort_key", evaluated_once(F.struct(*order)))
+    groups = ordered.groupBy(*keys).agg(pick(rest, "sort_key").alias("kept"), *aggregates)
     return groups.select(*("kept.*" if name == "kept" else name for name in groups.columns))
 
 
@@ -39,14 +41,12 @@ def first_per_key(
 
     This is an aggregation and not a window, so every task sends on at most one row for each key.
     """
-    return _one_per_key(rows, keys, lambda row: F.min_by(row, F.struct(*order)), aggregates)
+    return _one_per_key(F.min_by, rows, keys, order, aggregates)
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column
-) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *aggregates: Column) -> DataFrame:
     """Like :func:`first_per_key`, for the row that sorts last. Null sorts before any value."""
-    return _one_per_key(rows, keys, lambda row: F.max_by(row, F.struct(*order)), aggregates)
+    return _one_per_key(F.max_by, rows, keys, order, aggregates)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

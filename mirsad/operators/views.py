@@ -102,15 +102,15 @@ top_aspects_by_place = View(
     reviews_parsed,
 )
 
-# Every negative mention with its text, newest first. A whole run shares one processed_at, so the id is
-# part of the order: without it a large backfill would be sorted by a single task.
+# Every negative mention with its text, newest first. A whole run shares one processed_at, and rows that tie
+# go to one task of a sort. So ties are ordered by the input partition, which also tells exact copies apart.
 negative_feedback = View(
     "negative_feedback",
     f"""
     SELECT review_id, data_source, place_name, raw_review, aspect, rating, processed_at
     FROM $input
     WHERE polarity = '{NEGATIVE}'
-    ORDER BY processed_at DESC, review_id
+    ORDER BY processed_at DESC, spark_partition_id()
     """,
     reviews_parsed,
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirsad.functions.numbers import decimal_text
 from mirsad.operators import collection
 from mirsad.sources import place_responses
 from mirsad.sources.files import Location, replace_dataset
@@ -26,7 +27,8 @@ def run_collection(
     written to ``<reports>/runs``.
     """
     resolved = materialize(collection.resolve_branches(branches, searches, details), "resolved-branches")
-    staging.write("gmaps", collection.branch_reviews(resolved).withColumn("file_name", _batch_name()))
+    as_staged = {"overall_rating": decimal_text(F.col("overall_rating")), "file_name": _batch_name()}
+    staging.write("gmaps", collection.branch_reviews(resolved).withColumns(as_staged))
 
     replace_dataset(collection.failed_branches(resolved), reports, "failed_branches")
     return replace_dataset(collection.run_counts(collection.collection_runs(searches), resolved), reports, "runs")

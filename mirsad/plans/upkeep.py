@@ -10,7 +10,7 @@ from mirsad.functions.columns import evaluated_once
 from mirsad.functions.times import processed_timestamp
 from mirsad.labeling.service import Backend
 from mirsad.operators import listings
-from mirsad.operators.relational import broadcast_if_small, last_per_key, union_all
+from mirsad.operators.relational import broadcast_if_small, last_per_key, lookup_join, union_all
 from mirsad.sources.files import Location
 from mirsad.sources.review_store import DAY, ReviewStore, days_of
 from mirsad.sources.scratch import materialize
@@ -27,7 +27,8 @@ def _can_retry() -> Column:
 
 def _with_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Join the answers to the rows that can be retried. All other rows pass by the join."""
-    return union_all([rows.where(_can_retry()).join(answers, "review_id", "left"), rows.where(~_can_retry())])
+    retried = lookup_join(rows.where(_can_retry()), answers, ["review_id"], "left")
+    return union_all([retried, rows.where(~_can_retry())])
 
 
 def retry_failed_labels(store: ReviewStore, backend: Backend) -> DataFrame:
@@ -37,12 +38,8 @@ def retry_failed_labels(store: ReviewStore, backend: Backend) -> DataFrame:
     Returns one row per failed row: its ``old_code``, whether it was ``retried``, and if so the new
     ``outcome`` and ``result_json``.
     """
-    failed = materialize(
-        _with_old_code(store.read().select("review_id", "normalized_text", "result_json", DAY)).where(
-            F.col("old_code").isNotNull()
-        ),
-        "failed-labels",
-    )
+    stored = _with_old_code(store.read().select("review_id", "normalized_text", "result_json", DAY))
+    failed = materialize(stored.dropna(subset="old_code"), "failed-labels")
     texts = failed.where(_can_retry()).groupBy("review_id").agg(F.min("normalized_text").alias("normalized_text"))
     answers = backend(texts).select("review_id", "outcome", F.col("result_json").alias("answer"))
     answers = broadcast_if_small(materialize(answers, "retried-labels"))
@@ -67,22 +64,19 @@ def compact_store(store: ReviewStore) -> DataFrame:
     id cannot be told apart, so all of them stay. Copies are found from the id column alone, and only they
     are compared in full.
     """
-    repeated = materialize(
-        store.read()
-        .where(F.col("review_id").isNotNull())
-        .groupBy("review_id")
-        .agg((F.count("*") - 1).alias("removed"))
-        .where(F.col("removed") > 0),
-        "repeated-ids",
-    )
+    has_id = F.col("review_id").isNotNull()
+    surplus = store.read().where(has_id).groupBy("review_id").agg((F.count("*") - 1).alias("removed"))
+    repeated = materialize(surplus.where(F.col("removed") > 0), "repeated-ids")
     ids = broadcast_if_small(repeated.select("review_id"))
-    days = days_of(store.read().join(ids, "review_id", "left_semi"))
+
+    def against_repeated(rows: DataFrame, how: str) -> DataFrame:
+        return lookup_join(rows.where(has_id), ids, ["review_id"], how)
+
+    days = days_of(against_repeated(store.read(), "left_semi"))
     rows = store.read(days)
     preference = [F.size(mentions()) > 0, processed_timestamp()]
-    survivors = last_per_key(rows.join(ids, "review_id", "left_semi"), ["review_id"], preference)
-    has_id = F.col("review_id").isNotNull()
-    single = rows.where(has_id).join(ids, "review_id", "left_anti")
-    store.rewrite(days, union_all([survivors, single, rows.where(~has_id)]))
+    survivors = last_per_key(against_repeated(rows, "left_semi"), ["review_id"], preference)
+    store.rewrite(days, union_all([survivors, against_repeated(rows, "left_anti"), rows.where(~has_id)]))
     return repeated
 
 

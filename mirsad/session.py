@@ -26,13 +26,14 @@ def build_session(app_name: str = "mirsad", settings: Mapping[str, str] | None =
 
 
 def local_session(cores: int, memory: str = "4g") -> SparkSession:
-    """A session on this machine, with shuffles and file listings sized for its cores."""
+    """A session on this machine, with shuffles sized for its cores."""
     return build_session(
         settings={
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+            # Local folders are listed faster than a job that lists them can start.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             "spark.ui.showConsoleProgress": "false",
         }
     )

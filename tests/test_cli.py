@@ -31,7 +31,9 @@ def test_reviews_from_responses_to_the_dashboard(run, tmp_path, store, odd_dir):
     assert "2025-02-01" in run("load", reviews=f"{odd_dir}/reviews.parquet", **at)
     run("train-labeler", output=tmp_path / "labeler", **at)
     run("collect", branches=branches, searches=searches, details=details, staging=staging, reports=reports)
-    assert "|gmaps|success|5|" in run("ingest", staging=staging, terms=terms, **at)
+    assert "last_seen" in run("profiles", details=details, output=tmp_path / "profiles")
+    assert "|gmaps|overall_rating|not_number|" not in run("quarantine", staging=staging, reports=reports)
+    assert "|gmaps|success|5|" in run("ingest", "--strict", staging=staging, terms=terms, **at)
     assert "|gmaps|20250309_023000|1|13|success|4|" in run(
         "backfill", staging=staging, labeler=tmp_path / "labeler", reports=reports, **at
     )

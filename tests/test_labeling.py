@@ -8,6 +8,7 @@ import time
 import urllib.error
 import urllib.request
 import uuid
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from mirsad.labeling import prompts, replies
 from mirsad.labeling.hosted import HostedModel
 from mirsad.labeling.lexicon import Lexicon
 from mirsad.labeling.recorded import RecordedReplies
-from mirsad.labeling.service import label_reviews
+from mirsad.labeling.service import label_reviews, within_taxonomy
 from mirsad.labeling.transport import http_endpoint
 from mirsad.queries import labeling
 from mirsad.taxonomy import ASPECTS, NEGATIVE, NEUTRAL, POLARITIES, POSITIVE
@@ -122,6 +123,14 @@ def test_recorded_replies_give_every_row_one_answer(spark):
     assert_rows(labels(label_reviews(reviews, RecordedReplies(calls, latest=True))), [("a", "a:p")] * 2 + others)
 
 
+def test_labels_outside_the_taxonomy_can_be_dropped(spark):
+    answers = {"a": annotation((PRICE, NEGATIVE), (PRICE, "bad"), ("Price", NEGATIVE)), "b": PAIR, "c": "not JSON"}
+    calls = [{"review_id": key, "status": 200, "body": reply_body(answer)} for key, answer in answers.items()]
+    strict = within_taxonomy(RecordedReplies(table(spark, "model_replies", calls)))
+    expected = [("a", f"{PRICE}:{NEGATIVE}"), ("b", "System:NO_VALID_ASPECTS"), ("c", "System:JSON_ERROR")]
+    assert_rows(labels(label_reviews(texts(spark, a="", b="", c=""), strict)), expected)
+
+
 def test_lexicon_backend(spark):
     reviews = texts(spark, a="الأرضية نظيفة لكن المدرب غير متعاون", b="السعر غير. نظيفة", c="مرحبا")
     expected = [
@@ -165,11 +174,13 @@ def test_hosted_model_turns_failures_into_markers_and_asks_once(spark, folder, t
     assert "key" not in str(tuples(model.calls().select("error")))
 
 
-def test_hosted_model_can_be_told_to_ask_again(spark, folder, tmp_path):
+def test_hosted_model_asks_once_more_where_earlier_calls_no_longer_count(spark, folder, tmp_path):
     send = fake_model(tmp_path / "trace")
     label_reviews(texts(spark, a="BUSY"), HostedModel(send, folder / "calls"))
-    again = label_reviews(texts(spark, a="fine"), HostedModel(send, folder / "calls", ask_again=True))
-    assert_rows(labels(again), [("a", "a:p")])
+    retrying = HostedModel(send, folder / "calls", valid_since=datetime.now(timezone.utc))
+    for _ in range(2):
+        assert_rows(labels(label_reviews(texts(spark, a="fine"), retrying)), [("a", "a:p")])
+    assert len(traced_calls(tmp_path / "trace")) == 2
 
 
 @pytest.mark.parametrize("concurrency", [2, 9])
