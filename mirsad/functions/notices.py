@@ -10,7 +10,8 @@ import json
 import re
 import sys
 import unicodedata
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
 import pandas as pd
@@ -93,13 +94,13 @@ def _leaves(values: Iterable[object]) -> list[str]:
     return [text for text in texts if text]
 
 
+@dataclass(frozen=True)
 class RecordLayout:
     """Where records keep their title and context, and which field backs up the claim of each portal."""
 
-    def __init__(self, title_fields: Sequence[str], context_fields: Sequence[str], evidence_fields: dict[str, str]):
-        self.title_fields = title_fields
-        self.context_fields = context_fields
-        self.evidence_fields = evidence_fields
+    title_fields: Sequence[str]
+    context_fields: Sequence[str]
+    evidence_fields: Mapping[str, str | None]
 
 
 class _Notice:

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mirsad.functions.columns import evaluated_once
 from mirsad.models.features import text_terms
 from mirsad.sources.files import Location
 from mirsad.sources.scratch import materialize, scratch_scope
@@ -65,4 +66,5 @@ class TextClassifier:
         if "rawPrediction" in scored.columns:
             raw = vector_to_array("rawPrediction")
             score = (raw[1] - raw[0]) / 2
-        return scored.select("row.*", score.alias("score"), F.col("prediction").cast("int").alias("predicted"))
+        opinion = F.struct(score.alias("score"), F.col("prediction").cast("int").alias("predicted"))
+        return scored.select("row", evaluated_once(opinion).alias("opinion")).select("row.*", "opinion.*")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mirsad.functions.columns import evaluated_once, or_zero
 from mirsad.sources.scratch import materialize
 
+# The most that is ever broadcast of a table, and of a Bloom filter.
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 64 * 1024 * 1024
 FILTER_WORDS = 2**21

@@ -31,6 +31,7 @@ def local_session(cores: int, memory: str = "4g") -> SparkSession:
         settings={
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             # Local folders are listed faster than a job that lists them can start.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

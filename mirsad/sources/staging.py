@@ -8,6 +8,7 @@ split a file: a very large batch should arrive in parts.
 from __future__ import annotations
 
 import csv
+import logging
 import re
 import uuid
 from collections import defaultdict
@@ -26,6 +27,8 @@ from mirsad.operators.relational import union_all
 from mirsad.sources.files import Location, OwnFolder
 from mirsad.sources.tables import small_table
 
+logger = logging.getLogger(__name__)
+
 _STAMP = r"_([0-9]{8}_[0-9]{6})\.csv"
 _MAX_HEADER_BYTES = 64 * 1024
 _ROWS_PER_PART = 500_000
@@ -108,13 +111,14 @@ class StagingArea:
         return union_all(self._scan(source, header, paths) for header, paths in paths_by_header.items())
 
     def _scan(self, source: str, header: _Header, paths: list[str]) -> DataFrame:
-        positions = tuple(f"field_{index}" for index in range(len(header.names)))
-        position_of = dict(zip(header.names, positions))
+        # Spark refuses repeated names, in any case, so later namesakes are known by their position.
+        folded = [name.lower() for name in header.names]
+        columns = tuple(name if folded.index(name) == at else f"field_{at}" for at, name in enumerate(folded))
 
         def field(name: str) -> Column:
-            return F.col(position_of[name]) if name in position_of else F.lit(None).cast("string")
+            return F.col(name) if name in columns else F.lit(None).cast("string")
 
-        reader = self.root.spark.read.schema(schemas.text_schema(positions))
+        reader = self.root.spark.read.schema(schemas.text_schema(columns))
         return (
             reader.options(**_DIALECT, multiLine=True, lineSep=header.line_end)
             .csv(paths)
@@ -169,7 +173,9 @@ class StagingArea:
             )
             for name in draft.names():
                 target = folder / unquote(name.removeprefix("entry="))
-                if not target.exists():
+                if target.exists():
+                    logger.warning("%s is already staged and stays as it is", target.path)
+                else:
                     (draft / name).move_to(target)
         finally:
             draft.remove()

@@ -49,7 +49,7 @@ def test_a_staged_batch_never_changes(spark, staging):
 def test_delivered_files_are_read_by_their_own_header(spark, tmp_path):
     staging = StagingArea(Location(spark, str(tmp_path / "odd [root] 100%+")))
     stage_file(staging, "manual/a b+[1].csv", [{"rating": "1", "raw_review": "two\r\nlines"}])
-    stage_file(staging, "manual/b.csv", [{"raw_review": "swapped", "extra": "x", "rating": "2"}], "utf-8-sig")
+    stage_file(staging, "manual/b.csv", [{"raw_review": "swapped", "": "x", "Rating": "2", "RATING": "9"}], "utf-8-sig")
     stage_file(staging, "manual/c.csv", [{"raw_review": "alone"}], "utf-8-sig", quoting=csv.QUOTE_ALL)
     Path(staging.root.path, "manual/empty.csv").touch()
     expected = [
