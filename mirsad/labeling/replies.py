@@ -12,7 +12,7 @@ from mirsad.functions.json_text import elements_at, has_object_at, parse_json, s
 from mirsad.functions.text import WHITESPACE, strip_whitespace
 
 _TEXT_PATH = "$.candidates[0].content.parts[0].text"
-_EMPTY_JSON = ("null", "[]", "{}", '""', "0", "false")
+_EMPTY_JSON = ("null", "[]", "{}", '""')
 
 # Code fences, in the order in which they come off. With (?d), lines end at LF only.
 _FENCES = (

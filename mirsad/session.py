@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the hot key of a join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One batch of the ingest generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # The streams never forget a key, so their state has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
