@@ -9,6 +9,7 @@ import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from mirsad.models import tender_classifier
 from mirsad.models.review_labeler import LearnedLabeler
 from mirsad.models.text_classifier import TextClassifier
 from mirsad.operators.triage import REVIEW_MARGIN
-from mirsad.operators.triage_rules import TriageRules
+from mirsad.operators.triage_rules import DEFAULT_PRIORS, PortalPrior, TriageRules
 from mirsad.operators.views import VIEWS
 from mirsad.plans import collect, ingest, publish, tenders, upkeep
 from mirsad.session import build_session
@@ -55,7 +56,8 @@ def _staging(spark: SparkSession, args: Namespace) -> StagingArea:
 
 
 def _rules(spark: SparkSession, args: Namespace) -> TriageRules:
-    return TriageRules(_table(spark, args.rules, "triage_rules"))
+    priors = [PortalPrior(**prior) for prior in json.loads(args.priors.read_bytes())] if args.priors else DEFAULT_PRIORS
+    return TriageRules(_table(spark, args.rules, "triage_rules"), priors)
 
 
 def _chosen_backend(spark: SparkSession, args: Namespace, retrying: bool) -> Backend:
@@ -146,19 +148,19 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _view(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the views and show the first rows of one."""
-    store = _store(spark, args).open()
+    store = _store(spark, args).open(as_writer=False)
     publish.publish_views(store)
     return spark.table(f"{store.namespace}.{args.name}")
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the datasets behind the dashboard."""
-    publish.refresh_dashboard(_store(spark, args).open().read(), Location(spark, args.output))
+    publish.refresh_dashboard(_store(spark, args).open(as_writer=False).read(), Location(spark, args.output))
 
 
 def _train_labeler(spark: SparkSession, args: Namespace) -> DataFrame:
     """Learn a labelling backend from the stored annotations."""
-    labeler = LearnedLabeler.train(_store(spark, args).open().read(), Location(spark, args.output))
+    labeler = LearnedLabeler.train(_store(spark, args).open(as_writer=False).read(), Location(spark, args.output))
     return labeler.cues.groupBy("aspect").agg(F.count("*").alias("cues"))
 
 
@@ -223,6 +225,8 @@ def _parser() -> argparse.ArgumentParser:
         if "store" in paths:
             command.add_argument("--namespace", default="mirsad", help="catalog namespace of the table and views")
             command.add_argument("--table", default=ReviewStore.table, help="name of the review table")
+        if "rules" in paths:
+            command.add_argument("--priors", type=Path, help="local JSON list with the fields of each PortalPrior")
         return command
 
     collector = add("collect", _collect, "branches", "searches", "details", "staging", "reports")

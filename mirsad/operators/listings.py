@@ -79,7 +79,8 @@ def link_branches(reviews: DataFrame) -> DataFrame:
     A group is named after its smallest branch. Branches are tied only to the smallest branch of each
     listing, and not to each other, so a listing that many branches share adds one edge for each.
     """
-    links = materialize(reviews.groupBy("branch_id", "place_id").count().dropna(), "links")
+    linking = reviews.where(F.col("branch_id").isNotNull() & F.col("place_id").isNotNull())
+    links = materialize(linking.groupBy("branch_id", "place_id").count(), "links")
     anchors = links.groupBy("place_id").agg(F.min("branch_id").alias("anchor"))
     anchored = lookup_join(links, anchors, ["place_id"])
     components = connected_components(anchored.select("branch_id", "anchor")).withColumnRenamed("node", "branch_id")

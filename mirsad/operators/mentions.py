@@ -14,6 +14,11 @@ from mirsad.functions.columns import evaluated_once
 from mirsad.taxonomy import NEGATIVE, POSITIVE
 
 
+def _annotation(reviews: DataFrame) -> tuple[str, Column]:
+    """The column that holds a row's annotation, and the list of mentions read from it."""
+    return ("mentions", F.col("mentions")) if "mentions" in reviews.columns else ("result_json", mentions())
+
+
 def with_mentions(reviews: DataFrame) -> DataFrame:
     """Add ``mentions``, the list of a row's mentions."""
     return reviews if "mentions" in reviews.columns else reviews.withColumn("mentions", evaluated_once(mentions()))
@@ -21,7 +26,8 @@ def with_mentions(reviews: DataFrame) -> DataFrame:
 
 def mention_rows(reviews: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per mention: the given columns of its review, ``aspect`` and ``polarity``."""
-    return with_mentions(reviews).select(*columns, "mentions").select("*", F.inline("mentions")).drop("mentions")
+    annotation, listed = _annotation(reviews)
+    return reviews.select(*columns, annotation).select("*", F.inline(listed)).drop(annotation)
 
 
 def with_mention_counts(reviews: DataFrame) -> DataFrame:
@@ -41,5 +47,5 @@ def label_counts(reviews: DataFrame) -> DataFrame:
     Annotations are short lists from a small vocabulary and repeat heavily, so equal ones are counted
     first and each is parsed only once.
     """
-    annotation = "mentions" if "mentions" in reviews.columns else "result_json"
+    annotation, _ = _annotation(reviews)
     return mention_rows(reviews.groupBy(annotation).agg(F.count("*").alias("copies")), "copies")

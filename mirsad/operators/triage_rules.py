@@ -43,7 +43,7 @@ MATCHES = {
 
 @dataclass(frozen=True)
 class PortalPrior:
-    """A portal that lists only IT tenders, by its own imperfect filter.
+    """A portal, named in lower case, that lists only IT tenders by its own imperfect filter.
 
     A notice that no phrase decides is accepted with ``accept_reason``. If the prior names an
     ``evidence_field``, that field has to contain ``evidence_term``, or be blank if ``trust_blank``;
@@ -59,9 +59,22 @@ class PortalPrior:
 
 
 DEFAULT_PRIORS = (
-    PortalPrior("central_bids", "it_activity", "Activity", "تقنية المعلومات", "activity={value}", True),
-    PortalPrior("coastal_board", "it_category", "المجال_والدرجة", "خدمات تقنية المعلومات", "category_not_confirmed"),
-    PortalPrior("open_market", "it_category_after_guards"),
+    PortalPrior(
+        "central_bids",
+        accept_reason="it_activity",
+        evidence_field="Activity",
+        evidence_term="تقنية المعلومات",
+        doubt_reason="activity={value}",
+        trust_blank=True,
+    ),
+    PortalPrior(
+        "coastal_board",
+        accept_reason="it_category",
+        evidence_field="المجال_والدرجة",
+        evidence_term="خدمات تقنية المعلومات",
+        doubt_reason="category_not_confirmed",
+    ),
+    PortalPrior("open_market", accept_reason="it_category_after_guards"),
 )
 
 

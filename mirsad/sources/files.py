@@ -80,7 +80,7 @@ class Location:
 
 
 class OwnFolder(Location):
-    """A folder that this run has just created. Nothing else can be removed through this library."""
+    """A folder that this run has just created, and so the only kind of location that can be removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)

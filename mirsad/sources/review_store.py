@@ -22,6 +22,9 @@ DAY = "processing_date"
 # The name that Spark gives the partition of rows without a valid processed_at.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Lists the days of a saved rewrite. It is there from when the rows are complete until they are applied.
+_PENDING = "pending.json"
+
 
 def _day_name() -> Column:
     return F.coalesce(F.col(DAY).cast("string"), F.lit(_NO_DAY))
@@ -70,10 +73,11 @@ class ReviewStore:
     def _rewrites(self) -> Location:
         return self.root / f"{self.table}_rewrites"
 
-    def open(self) -> ReviewStore:
-        """Create the namespace and the table if they are absent, and finish a rewrite that was stopped.
+    def open(self, *, as_writer: bool = True) -> ReviewStore:
+        """Create the namespace and the table if they are absent. An existing table elsewhere is an error.
 
-        An existing table is never altered. If it lies somewhere else, that is an error.
+        The one writer also finishes a rewrite that was stopped. A job that only reads must not, since for
+        all it knows the rewrite is still running.
         """
         spark = allow_repeated_json_keys(self.spark)
         self.files.make_folder()
@@ -86,9 +90,8 @@ class ReviewStore:
         found = json.loads(spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
         if Location(spark, found["location"]).uri != self.files.uri or found.get("partition_columns") != [DAY]:
             raise ValueError(f"{self.name} exists, but is not a review store at {self.files.uri}")
-        for name in self._rewrites.names():
-            if (self._rewrites / name / "pending.json").exists():
-                self._apply_rewrite(self._rewrites / name)
+        if as_writer:
+            self._finish_rewrites()
         self._register_files()
         return self
 
@@ -137,13 +140,18 @@ class ReviewStore:
             return
         saved = OwnFolder(self.spark, f"{self._rewrites.path}/{uuid.uuid4().hex}")
         self._conform(reviews).write.parquet((saved / "rows").path)
-        (saved / "pending.json").write_text(json.dumps(sorted(days)))
+        (saved / _PENDING).write_text(json.dumps(sorted(days)))
         self._apply_rewrite(saved)
         self._register_files()
         saved.remove()
 
+    def _finish_rewrites(self) -> None:
+        for name in self._rewrites.names():
+            if (self._rewrites / name / _PENDING).exists():
+                self._apply_rewrite(self._rewrites / name)
+
     def _apply_rewrite(self, saved: Location) -> None:
-        pending = saved / "pending.json"
+        pending = saved / _PENDING
         rows = self.spark.read.parquet((saved / "rows").pattern)
         self._overwrite_days(rows)
         for emptied in set(json.loads(pending.read_bytes(pending.size()))) - set(days_of(rows)):

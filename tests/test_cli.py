@@ -59,5 +59,7 @@ def test_tenders_from_scraped_files_to_routes(run, tmp_path, odd_dir):
     with pytest.raises(FileNotFoundError):
         run("triage", rules=rules, classifier=model, output=tmp_path / "routes", **folders)
     run("train-classifier", tenders=f"{odd_dir}/tenders.parquet", rules=rules, output=model)
-    report = run("triage", rules=rules, classifier=model, output=tmp_path / "routes", **folders)
+    priors = tmp_path / "priors.json"
+    priors.write_text(json.dumps([{"portal": "open_market", "accept_reason": "trusted"}]))
+    report = run("triage", rules=rules, priors=priors, classifier=model, output=tmp_path / "routes", **folders)
     assert f"|city|ok|{len(RECORDS)}|" in report

@@ -156,7 +156,7 @@ def test_compaction_keeps_the_best_copy_and_empties_days_of_copies(spark, store)
     assert tuples(upkeep.compact_store(store)) == []
 
 
-def test_a_rewrite_that_is_killed_after_clearing_a_day_is_finished_on_opening(spark, store, monkeypatch):
+def test_a_rewrite_that_is_killed_after_clearing_a_day_is_finished_by_the_next_writer(spark, store, monkeypatch):
     store.open().load(table(spark, "reviews", KEPT + COPIES))
 
     def die_after_clearing(self, rows):
@@ -168,8 +168,10 @@ def test_a_rewrite_that_is_killed_after_clearing_a_day_is_finished_on_opening(sp
         patch.setattr(ReviewStore, "_overwrite_days", die_after_clearing)
         upkeep.compact_store(store)
 
-    restarted = ReviewStore(store.root, f"{store.namespace}_restarted").open()
-    assert_rows(content(restarted), table(spark, "reviews", KEPT))
+    restarted = ReviewStore(store.root, f"{store.namespace}_restarted")
+    restarted.open(as_writer=False)
+    assert files_of_day(store, 2) == []
+    assert_rows(content(restarted.open()), table(spark, "reviews", KEPT))
 
     restarted.append(table(spark, "reviews", [review("later", 2)]))
     assert restarted.open().read().where(F.col("review_id") == "later").count() == 1

@@ -10,6 +10,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from mirsad.labeling.recorded import RecordedReplies
+from mirsad.labeling.service import label_reviews
 from mirsad.operators import relational
 from mirsad.operators.collection import resolve_branches
 from mirsad.operators.components import connected_components
@@ -71,6 +73,15 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_aggregated(spark)
         assert "skew=true" in executed_plan(relational.lookup_join(rows, lookup, ["key"], "left"))
 
 
+def test_the_copies_of_one_review_get_their_labels_in_several_tasks(spark):
+    reviews = spark.range(90_000, numPartitions=8).selectExpr(
+        "string(if(id % 3 = 0, 0, id)) AS review_id", "md5(string(id)) AS normalized_text"
+    )
+    backend = RecordedReplies(table(spark, "model_replies", [{"review_id": "0", "status": 500}]))
+    with settings(spark, MINIATURE_CLUSTER):
+        assert "skew=true" in executed_plan(label_reviews(reviews, backend))
+
+
 def test_a_search_and_a_listing_that_most_branches_share_are_split_over_tasks(spark):
     name = F.col("id").cast("string")
     query = F.when(F.col("id") % 10 > 0, "north").otherwise(name)
