@@ -7,6 +7,9 @@ polarity is null. Text that is not a valid JSON array holds no mentions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,21 +87,26 @@ def net_sentiment(mention_list: Column | str, aspect: Column) -> Column:
     )
 
 
-def _marker_code(element: Column) -> Column:
-    return F.when(string_at(element, "$.aspect").isin(*FAILURE_MARKERS), string_at(element, "$.polarity"))
+def _could_hold_marker() -> Column:
+    """A cheap test that spares most rows the parser. A marker could also be spelled with escapes."""
+    return reduce(or_, (F.col("result_json").contains(text) for text in (*FAILURE_MARKERS, "\\u00")))
+
+
+def _first_marker_code() -> Column:
+    def code(element: Column) -> Column:
+        return F.when(string_at(element, "$.aspect").isin(*FAILURE_MARKERS), string_at(element, "$.polarity"))
+
+    return F.get(F.array_compact(F.transform(elements_at(parse_json("result_json"), "$"), code)), 0)
 
 
 def first_failure_code() -> Column:
     """The code of the first failure marker in a row's annotation, null if there is none."""
-    could_hold_marker = F.col("result_json").rlike("|".join([*FAILURE_MARKERS, r"\\u00"]))
-    codes = F.transform(elements_at(parse_json("result_json"), "$"), _marker_code)
-    return F.when(could_hold_marker, F.get(F.array_compact(codes), 0))
+    return F.when(_could_hold_marker(), _first_marker_code())
 
 
 def sole_failure_code() -> Column:
     """The failure code of a row whose annotation is one marker and nothing else, otherwise null."""
-    code = first_failure_code()
-    return F.when(code.isNotNull() & (F.json_array_length("result_json") == 1), code)
+    return F.when(_could_hold_marker() & (F.json_array_length("result_json") == 1), _first_marker_code())
 
 
 def failure_annotation(code: Column) -> Column:
