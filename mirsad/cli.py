@@ -6,6 +6,7 @@ import argparse
 import json
 import logging
 import os
+import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -177,15 +178,36 @@ def _train_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
     return tender_classifier.margin_sweep(tender_classifier.train_and_evaluate(audited, _rules(spark, args), model))
 
 
+def _triage_settings(spark: SparkSession, args: Namespace) -> tuple:
+    classifier = TextClassifier.load(Location(spark, args.classifier)) if args.classifier else None
+    return _rules(spark, args), Location(spark, args.output), Location(spark, args.reports), classifier, args.margin
+
+
 def _triage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sort the landed tenders into accepted, to review and rejected."""
-    classifier = TextClassifier.load(Location(spark, args.classifier)) if args.classifier else None
-    output, reports = Location(spark, args.output), Location(spark, args.reports)
-    landed = read_raw_zone(Location(spark, args.raw))
-    return tenders.run_triage(landed, _rules(spark, args), output, reports, classifier, args.margin).summary
+    return tenders.run_triage(read_raw_zone(Location(spark, args.raw)), *_triage_settings(spark, args)).summary
+
+
+def _retriage(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Triage again after a change of rules or classifier, and count the decisions that changed."""
+    changed = tenders.retriage(Location(spark, args.raw), *_triage_settings(spark, args))
+    return changed.groupBy("old_label", "old_method", "new_label", "new_method").count().orderBy(F.desc("count"))
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run any function of mirsad.queries over a folder of Parquet tables, and show its first rows."""
+    return args.query(spark, args.tables)
+
+
+def _find_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"mirsad.queries.{name}")
+    except (AttributeError, ImportError) as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
 
 
 _PATHS = {
+    "tables": "folder of Parquet tables",
     "branches": "JSON file that lists the branches",
     "searches": "search responses as JSON lines",
     "details": "detail responses as JSON lines",
@@ -256,9 +278,12 @@ def _parser() -> argparse.ArgumentParser:
     landing = add("land-tenders", _land_tenders, "scraped", "raw", "reports")
     landing.add_argument("--expect", nargs="*", default=[], help="sources that fail if they have no file")
     add("train-classifier", _train_classifier, "tenders", "rules", "output")
-    triage = add("triage", _triage, "raw", "rules", "output", "reports")
-    triage.add_argument("--classifier", help="saved classifier; without one, undecided tenders go to review")
-    triage.add_argument("--margin", type=float, default=REVIEW_MARGIN, help="scores nearer to 0 go to review")
+    for name, run in {"triage": _triage, "retriage": _retriage}.items():
+        command = add(name, run, "raw", "rules", "output", "reports")
+        command.add_argument("--classifier", help="saved classifier; without one, undecided tenders go to review")
+        command.add_argument("--margin", type=float, default=REVIEW_MARGIN, help="scores nearer to 0 go to review")
+
+    add("query", _query, "tables").add_argument("query", type=_find_query, help="such as insights.complaint_pairs")
     return parser
 
 

@@ -12,6 +12,7 @@ from mirsad.functions.columns import evaluated_once
 from mirsad.functions.notices import match_key
 from mirsad.operators.relational import broadcast_if_small, lookup_join, union_all
 from mirsad.operators.triage_rules import TENDER_KEY, PortalPrior, TriageRules, phrase_hits
+from mirsad.sources.scratch import materialize
 from mirsad.sources.tables import small_table
 
 NONTECHNOLOGY, TECHNOLOGY, REVIEW = 0, 1, 2
@@ -137,7 +138,7 @@ def decide_by_classifier(decided: DataFrame, classifier: Classifier, margin: flo
             "method": F.when(too_close, "model_review").otherwise("model"),
         }
     )
-    return union_all([settled.drop("predicted"), ruled.where(~is_open)])
+    return union_all([materialize(settled.drop("predicted"), "scored-tenders"), ruled.where(~is_open)])
 
 
 def failed_sources(decided: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,12 @@ from mirsad.operators.triage_rules import TriageRules
 from mirsad.sources import tender_zones
 from mirsad.sources.files import Location, replace_dataset
 from mirsad.sources.scratch import materialize
+from mirsad.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
+_DECISION_SCHEMA = "tender_id long, source string, label int, method string, reason string"
+
 
 class Landing(NamedTuple):
     """One row per source with its ``source_status``, and whether any of them is not ok."""
@@ -53,6 +57,11 @@ class Triaged(NamedTuple):
     summary: DataFrame
 
 
+def decision_log(reports: Location) -> SnapshotTable:
+    """What the latest triage decided and why, for rejected tenders too."""
+    return SnapshotTable(reports / "decisions", _DECISION_SCHEMA)
+
+
 def run_triage(
     tenders: DataFrame,
     rules: TriageRules,
@@ -74,13 +83,24 @@ def run_triage(
         decided, methods = triage.decide_by_classifier(decided, classifier, margin), methods + triage.MODEL_METHODS
 
     decisions = triage.without_failed_sources(decided)
-    tender_zones.write_routes(triage.routed_records(decisions), output)
-    return Triaged(decisions, replace_dataset(triage.summarize(decided, methods), reports, "triage", "json"))
+    writes = [
+        partial(replace_dataset, triage.summarize(decided, methods), reports, "triage", "json"),
+        partial(tender_zones.write_routes, triage.routed_records(decisions), output),
+    ]
+    summary, _ = run_together(tenders.sparkSession, writes)
+    decision_log(reports).replace(decisions.select("tender_id", "source", "label", "method", "reason"))
+    return Triaged(decisions, summary)
 
 
 def retriage(
-    zone: Location, earlier: DataFrame, rules: TriageRules, output: Location, reports: Location
+    zone: Location,
+    rules: TriageRules,
+    output: Location,
+    reports: Location,
+    classifier: triage.Classifier | None = None,
+    margin: float = triage.REVIEW_MARGIN,
 ) -> DataFrame:
-    """Triage the raw zone again under new rules, and list the decisions that differ from ``earlier`` ones."""
-    run = run_triage(tender_zones.read_raw_zone(zone), rules, output, reports)
-    return triage.changed_decisions(earlier, run.decisions)
+    """Triage the raw zone again, and list the decisions that differ from those of the triage before."""
+    earlier = decision_log(reports).read()
+    run_triage(tender_zones.read_raw_zone(zone), rules, output, reports, classifier, margin)
+    return triage.changed_decisions(earlier, decision_log(reports).read())

@@ -51,12 +51,12 @@ class Location:
         """The bytes in a file."""
         return self._system.getFileStatus(self._handle).getLen()
 
-    def row_groups(self) -> int:
-        """The row groups in a Parquet file: the most tasks that can share the reading of it."""
+    def parquet_shape(self) -> tuple[int, int]:
+        """The rows and the row groups of a Parquet file. A row group is never shared between tasks."""
         parquet = self.spark._jvm.org.apache.parquet.hadoop
         source = parquet.util.HadoopInputFile.fromPath(self._handle, self._system.getConf())
         with closing(parquet.ParquetFileReader.open(source)) as reader:
-            return reader.getRowGroups().size()
+            return reader.getRecordCount(), reader.getRowGroups().size()
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._handle)

@@ -13,8 +13,15 @@ from mirsad import schemas
 from mirsad.session import allow_repeated_json_keys
 from mirsad.sources.files import Location
 
-# A smaller file is not worth a shuffle, and a larger one has enough row groups.
-_SPREAD_BYTES = range(256 * 1024, 1024**3)
+# Fewer rows are done sooner in one task than they can be shuffled.
+_ROWS_WORTH_SPREADING = 10_000
+
+
+def _leaves_cores_idle(table: Location, cores: int) -> bool:
+    if table.is_folder():
+        return False
+    rows, row_groups = table.parquet_shape()
+    return rows >= _ROWS_WORTH_SPREADING and 2 * row_groups <= cores
 
 
 def read_table(
@@ -30,9 +37,7 @@ def read_table(
         return small_table(spark, [], schemas.TABLES[name])
     rows = spark.read.schema(schemas.TABLES[name]).parquet(table.pattern)
     cores = spark.sparkContext.defaultParallelism
-    if spread and not table.is_folder() and table.size() in _SPREAD_BYTES and 2 * table.row_groups() <= cores:
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores) if spread and _leaves_cores_idle(table, cores) else rows
 
 
 def read_staged_tables(spark: SparkSession, data_dir: str, *, spread: bool = False) -> dict[str, DataFrame]:

@@ -7,8 +7,7 @@ import json
 import pytest
 
 from mirsad.cli import main
-from tests.odd_tables import RECORDS
-from tests.test_collection import write_collector_input
+from tests.odd_tables import RECORDS, write_collector_input
 
 
 @pytest.fixture
@@ -63,3 +62,10 @@ def test_tenders_from_scraped_files_to_routes(run, tmp_path, odd_dir):
     priors.write_text(json.dumps([{"portal": "open_market", "accept_reason": "trusted"}]))
     report = run("triage", rules=rules, priors=priors, classifier=model, output=tmp_path / "routes", **folders)
     assert f"|city|ok|{len(RECORDS)}|" in report
+    assert "|NULL|undecided|" in run("retriage", rules=rules, output=tmp_path / "routes", **folders)
+
+
+def test_any_query_can_be_run_by_name(run, odd_dir):
+    assert "|place_name|rank|aspect|" in run("query", "insights.top_complaints_per_place", tables=odd_dir)
+    with pytest.raises(SystemExit):
+        run("query", "insights.no_such_query", tables=odd_dir)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import csv
-import json
-from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -15,20 +13,7 @@ from mirsad.plans import upkeep
 from mirsad.plans.collect import run_collection_from_json
 from mirsad.queries import collection
 from tests.helpers import assert_rows, table, tuples
-from tests.odd_tables import BRANCHES, PLACE_DETAILS, PLACE_SEARCHES, RUNS
-
-UNREADABLE = ['{"search_id": 1, "run_at"', '{"search_id": "one", "fetch_id": "one"}', "{}", "<html>"]
-
-
-def write_collector_input(folder: Path) -> list[Path]:
-    """The awkward branches and responses as JSON files, with some unreadable lines among the responses."""
-    paths = [folder / name for name in ("branches.json", "searches.jsonl", "details.jsonl")]
-    branches = [{**branch, "id": branch["branch_id"]} for branch in BRANCHES]
-    paths[0].write_text(json.dumps({"branches": branches, "note": "kept by hand"}, indent=2))
-    for path, responses in zip(paths[1:], (PLACE_SEARCHES, PLACE_DETAILS)):
-        lines = [json.dumps(response, default=datetime.isoformat) for response in responses]
-        path.write_text("\n".join([*lines, "", *UNREADABLE]))
-    return paths
+from tests.odd_tables import PLACE_DETAILS, RUNS, UNREADABLE, write_collector_input
 
 
 def test_collector_stages_runs_with_reviews_and_sets_unreadable_lines_aside(spark, folder, staging, tmp_path):

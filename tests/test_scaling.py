@@ -18,7 +18,7 @@ from mirsad.operators.components import connected_components
 from mirsad.queries import collection, dashboard, ingest, insights, labeling, staging, tenders, views
 from mirsad.sources import scratch
 from mirsad.sources.files import OwnFolder
-from mirsad.sources.tables import small_table
+from mirsad.sources.tables import read_table, small_table
 from tests.helpers import assert_matches_sql, assert_rows, executed_plan, settings, table, tuples
 from tests.odd_tables import PLACE_DETAILS, PLACE_SEARCHES
 
@@ -56,6 +56,13 @@ def test_reports_scan_once_read_only_their_columns_and_stay_in_the_jvm(spark, sm
     assert "Python" not in plan and plan.count("arrays_zip") <= 1
 
 
+def test_only_a_table_that_cannot_be_split_is_spread(spark, large_dir, tmp_path):
+    one_row_group = read_table(spark, large_dir, "reviews", spread=True).select("rating")
+    assert "Exchange" in executed_plan(one_row_group)
+    one_row_group.write.parquet(str(tmp_path / "reviews.parquet"))
+    assert "Exchange" not in executed_plan(read_table(spark, str(tmp_path), "reviews", spread=True).select("rating"))
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     assert "EqualTo(data_source,twitter)" in executed_plan(insights.engagement_weighted_sentiment(spark, small_dir))
 

@@ -136,8 +136,8 @@ def test_priors_are_the_callers_to_set(spark, folder):
 def test_retriage_lists_changes_and_replaces_the_outputs(spark, folder, rules):
     zone, output, reports = folder / "raw", folder / "routes", folder / "reports"
     land_tenders(tenders(spark, a=[titled("laptop"), titled("other")], b=[titled("toner")]), zone, reports)
-    earlier = run_triage(read_raw_zone(zone), rules, output, reports).decisions
+    run_triage(read_raw_zone(zone), rules, output, reports)
 
-    changed = retriage(zone, earlier, TriageRules(rules.table.where("phrase != 'laptop'")), output, reports)
+    changed = retriage(zone, TriageRules(rules.table.where("phrase != 'laptop'")), output, reports)
     assert tuples(changed) == [(0, "a", 1, "tech_rule", "laptop", None, "undecided", "")]
     assert_rows(read_routes(output).select("tender_id", "route"), [(0, "review"), (1, "review")])
