@@ -29,11 +29,12 @@ _CALL_TYPES = {
 
 
 def http_endpoint(url: str, headers: Mapping[str, str] | None = None) -> Send:
-    """Send requests by HTTP POST. Credentials belong in ``headers``, which are never logged."""
-    all_headers = {"Content-Type": "application/json", **(headers or {})}
+    """Send requests by HTTP POST. Credentials belong in ``headers``, which are neither logged nor redirected."""
 
     def send(request: str, timeout: float) -> tuple[int, str]:
-        message = urllib.request.Request(url, request.encode(), all_headers)
+        message = urllib.request.Request(url, request.encode(), {"Content-Type": "application/json"})
+        for name, value in (headers or {}).items():
+            message.add_unredirected_header(name, value)
         try:
             response = urllib.request.urlopen(message, timeout=timeout)
         except urllib.error.HTTPError as refusal:

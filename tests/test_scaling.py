@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tempfile
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
@@ -175,6 +176,15 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         scratch.shared_root(session)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_and_keeps_it(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    folders = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_root(session).startswith(str(tmp_path))
+    assert scratch.shared_root(session) == folders[1]
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(spark, str(tmp_path))
