@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mirsad.functions.columns import or_zero
 from mirsad.functions.numbers import percentage_within
 from mirsad.functions.times import review_date
-from mirsad.operators.mentions import label_counts, mention_rows, with_mention_counts
+from mirsad.operators.mentions import label_counts, place_label_counts, with_mention_counts
 from mirsad.taxonomy import NEGATIVE, NEUTRAL, POLARITIES, POSITIVE
 
 
@@ -20,6 +20,10 @@ def _placed(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("place_name").isNotNull())
 
 
+def _mentions_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+
 def executive_totals(reviews: DataFrame) -> DataFrame:
     """One row: distinct reviews, and their mentions in all, positive and negative."""
     return with_mention_counts(reviews).agg(
@@ -44,19 +48,15 @@ def most_mentioned_aspects(reviews: DataFrame, limit: int = 10) -> DataFrame:
 
 def sentiment_per_aspect(reviews: DataFrame) -> DataFrame:
     """Positive, negative, neutral and other mentions of each aspect, side by side."""
-
-    def mentions_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
     polarity = F.col("polarity")
     return (
         label_counts(reviews)
         .groupBy("aspect")
         .agg(
-            mentions_where(polarity == POSITIVE).alias("positive_count"),
-            mentions_where(polarity == NEGATIVE).alias("negative_count"),
-            mentions_where(polarity == NEUTRAL).alias("neutral_count"),
-            mentions_where(polarity.isNull() | ~polarity.isin(*POLARITIES)).alias("other_count"),
+            _mentions_where(polarity == POSITIVE).alias("positive_count"),
+            _mentions_where(polarity == NEGATIVE).alias("negative_count"),
+            _mentions_where(polarity == NEUTRAL).alias("neutral_count"),
+            _mentions_where(polarity.isNull() | ~polarity.isin(*POLARITIES)).alias("other_count"),
             F.sum("copies").alias("mention_count"),
         )
     )
@@ -76,9 +76,9 @@ def review_volume(reviews: DataFrame) -> DataFrame:
 def branch_sentiment(reviews: DataFrame) -> DataFrame:
     """Mentions per place and polarity, and their percentage of the place's mentions."""
     return (
-        mention_rows(_placed(reviews), "place_name")
+        place_label_counts(_placed(reviews))
         .groupBy("place_name", "polarity")
-        .agg(F.count("*").alias("mention_count"))
+        .agg(F.sum("copies").alias("mention_count"))
         .withColumn("percentage", percentage_within("mention_count", "place_name"))
     )
 
@@ -86,12 +86,12 @@ def branch_sentiment(reviews: DataFrame) -> DataFrame:
 def aspect_balance(reviews: DataFrame) -> DataFrame:
     """Positive against negative mentions for each place and aspect."""
     return (
-        mention_rows(_placed(reviews), "place_name")
+        place_label_counts(_placed(reviews))
         .groupBy("place_name", "aspect")
         .agg(
-            F.count("*").alias("mention_count"),
-            F.count_if(F.col("polarity") == POSITIVE).alias("positive_count"),
-            F.count_if(F.col("polarity") == NEGATIVE).alias("negative_count"),
+            F.sum("copies").alias("mention_count"),
+            _mentions_where(F.col("polarity") == POSITIVE).alias("positive_count"),
+            _mentions_where(F.col("polarity") == NEGATIVE).alias("negative_count"),
         )
         .withColumn("balance", F.col("positive_count") - F.col("negative_count"))
     )
@@ -128,5 +128,14 @@ PAGES = {
     "branch": (branch_sentiment, aspect_balance, branch_scorecard),
 }
 
+# The datasets that can be built from one shared :func:`place_label_counts` in place of the reviews.
+FROM_LABEL_COUNTS = (
+    sentiment_distribution,
+    most_mentioned_aspects,
+    sentiment_per_aspect,
+    branch_sentiment,
+    aspect_balance,
+)
+
 # All that the datasets read of a review, apart from its mentions.
 INPUT_COLUMNS = ("review_id", "data_source", "place_name", "rating", "time", "created_at", "processed_at")

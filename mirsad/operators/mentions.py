@@ -45,7 +45,17 @@ def label_counts(reviews: DataFrame) -> DataFrame:
     """Rows of ``aspect``, ``polarity`` and ``copies`` that sum to the mentions of each label.
 
     Annotations are short lists from a small vocabulary and repeat heavily, so equal ones are counted
-    first and each is parsed only once.
+    first and each is parsed only once. Rows from :func:`place_label_counts` are already such rows.
     """
+    if "copies" in reviews.columns:
+        return reviews
     annotation, _ = _annotation(reviews)
     return mention_rows(reviews.groupBy(annotation).agg(F.count("*").alias("copies")), "copies")
+
+
+def place_label_counts(reviews: DataFrame) -> DataFrame:
+    """The ``copies`` of each ``place_name``, ``aspect`` and ``polarity``. Such counts themselves stay as they are."""
+    if "copies" in reviews.columns:
+        return reviews
+    labels = mention_rows(reviews, "place_name").groupBy("place_name", "aspect", "polarity")
+    return labels.agg(F.count("*").alias("copies"))

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from mirsad.operators import dashboard
-from mirsad.operators.mentions import with_mentions
+from mirsad.operators.mentions import place_label_counts, with_mentions
 from mirsad.operators.views import VIEWS
 from mirsad.plans.concurrency import run_together
 from mirsad.sources.files import Location, replace_dataset
@@ -49,13 +49,15 @@ def refresh_dashboard(reviews: DataFrame, output: Location) -> dict[tuple[str, s
     """Replace every dataset under ``<output>/<page>/<dataset>``, and return them by page and name.
 
     The store is read and its annotations are parsed once, into a narrow copy from which all datasets are
-    built. They therefore agree with each other even if reviews are stored in the meantime.
+    built, five of them through one count of its labels. They therefore agree with each other even if reviews
+    are stored in the meantime.
     """
     with scratch_scope():
         state = materialize(with_mentions(reviews).select(*dashboard.INPUT_COLUMNS, "mentions"), "dashboard")
-        writes = {
-            (page, build.__name__): partial(replace_dataset, build(state), output / page, build.__name__)
-            for page, builders in dashboard.PAGES.items()
-            for build in builders
-        }
+        labels = materialize(place_label_counts(state), "dashboard-labels")
+        writes = {}
+        for page, builders in dashboard.PAGES.items():
+            for build in builders:
+                rows = build(labels if build in dashboard.FROM_LABEL_COUNTS else state)
+                writes[page, build.__name__] = partial(replace_dataset, rows, output / page, build.__name__)
         return dict(zip(writes, run_together(reviews.sparkSession, list(writes.values()))))
