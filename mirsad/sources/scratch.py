@@ -6,6 +6,8 @@ Scratch folders go when the application ends, or earlier at the end of a :func:`
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -27,7 +29,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mirsad-"))
+    own_root = tempfile.mkdtemp(prefix="mirsad-")
+    atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 
