@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once. Inside a lambda Spark would compute it for every element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """A whole list or map as one literal. ``lit`` would build one expression for every element."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)

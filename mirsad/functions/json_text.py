@@ -10,8 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mirsad.functions.columns import let
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A string, one bracket or comma, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+
 
 def parse_json_sql(column: str) -> str:
     """SQL for the text of a column as a variant, null unless it is exactly one valid JSON value."""
@@ -26,7 +31,7 @@ def parse_json(column: str) -> Column:
 
 
 def is_json_object(column: str) -> Column:
-    """Whether the text is exactly one valid JSON object. Its content is skipped and not decoded."""
+    """Whether the text is exactly one JSON object within the limits of Spark's parser, such as a depth of 1,000."""
     seal = F.xxhash64(column).cast("string")
     pair = F.concat(F.lit("["), column, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     parsed = F.from_json(pair, "array<struct<seal:string>>", _STANDARD_JSON)
@@ -58,3 +63,27 @@ def elements_at(document: Column | str, path: str) -> Column:
 def has_object_at(document: Column | str, path: str) -> Column:
     """Whether there is a JSON object at a path."""
     return F.try_variant_get(document, path, "map<string,variant>").isNotNull()
+
+
+def top_level_parts(text: Column | str) -> Column:
+    """The exact text of each element of a valid JSON array, or of each member of an object, at any depth.
+
+    Going through a variant would write numbers anew and sort keys.
+    """
+
+    def step(state: Column, token: Column) -> Column:
+        change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).when(token == ",", 0)
+        depth, end = state["depth"] + F.coalesce(change, F.lit(0)), state["end"] + F.length(token)
+        is_cut = change.isNotNull() & (F.greatest(depth, state["depth"]) == 1)
+        cuts = F.when(is_cut, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def parts(whole: Column) -> Column:
+        start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS ARRAY<INT>))")
+        found = F.aggregate(F.regexp_extract_all(whole, F.lit(_TOKEN), 0), start, step)["cuts"]
+        between = let(
+            found, lambda cuts: F.transform(cuts, lambda cut, at: whole.substr(cut + 1, F.get(cuts, at + 1) - cut - 1))
+        )
+        return F.filter(F.transform(between, lambda part: F.btrim(part, F.lit(" \t\r\n"))), lambda part: part != "")
+
+    return let(text, parts)

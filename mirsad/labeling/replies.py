@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from mirsad import taxonomy
 from mirsad.functions.annotations import failure_annotation, is_plain_annotation, labels_text
-from mirsad.functions.columns import evaluated_once
-from mirsad.functions.json_text import elements_at, has_object_at, parse_json, string_at, value_at
+from mirsad.functions.columns import evaluated_once, let
+from mirsad.functions.json_text import elements_at, has_object_at, parse_json, string_at, top_level_parts, value_at
 from mirsad.functions.text import WHITESPACE, strip_whitespace
 
 _TEXT_PATH = "$.candidates[0].content.parts[0].text"
@@ -70,13 +70,17 @@ def unwrap_replies(calls: DataFrame) -> DataFrame:
 def validate_replies(calls: DataFrame) -> DataFrame:
     """Add the ``outcome`` of each call and ``result_json``, its annotation or failure marker.
 
-    An element is kept, whole, if it is an object with both keys. Its values are not checked here; the
+    An element is kept as written if it is an object with both keys. Its values are not checked here; the
     report on off-taxonomy labels finds those that the model made up.
     """
 
     def has_both_keys(element: Column) -> Column:
         return value_at(element, "$.aspect").isNotNull() & value_at(element, "$.polarity").isNotNull()
 
+    def kept_texts(elements: Column) -> Column:
+        texts = F.when(elements.isNotNull(), top_level_parts("repaired"))
+        return F.filter(texts, lambda _, index: has_both_keys(elements[index]))
+
     outcome = (
         F.when(F.col("is_plain"), taxonomy.OK)
         .when(F.col("parsed").isNull(), taxonomy.JSON_ERROR)
@@ -84,13 +88,14 @@ def validate_replies(calls: DataFrame) -> DataFrame:
         .when(F.size("kept") == 0, taxonomy.NO_VALID_ASPECTS)
         .otherwise(taxonomy.OK)
     )
-    annotation = F.when(F.col("is_plain"), F.col("repaired")).otherwise(F.to_json("kept"))
+    rebuilt = F.concat(F.lit("["), F.array_join("kept", ","), F.lit("]"))
+    annotation = F.when(F.col("is_plain"), F.col("repaired")).otherwise(rebuilt)
     return (
         unwrap_replies(calls)
         .withColumn("repaired", repair_text("reply_text"))
         .withColumn("is_plain", is_plain_annotation("repaired"))
         .withColumn("parsed", F.when(~F.col("is_plain"), parse_json("repaired")))
-        .withColumn("kept", F.filter(elements_at("parsed", "$"), has_both_keys))
+        .withColumn("kept", let(elements_at("parsed", "$"), kept_texts))
         .withColumn("outcome", F.coalesce("code", outcome))
         .select(*calls.columns, "outcome", annotation_or_marker(annotation).alias("result_json"))
     )
