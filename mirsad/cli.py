@@ -24,6 +24,8 @@ from mirsad.labeling.transport import http_endpoint
 from mirsad.models import tender_classifier
 from mirsad.models.review_labeler import LearnedLabeler
 from mirsad.models.text_classifier import TextClassifier
+from mirsad.operators.intake import unify
+from mirsad.operators.relational import union_all
 from mirsad.operators.triage import REVIEW_MARGIN
 from mirsad.operators.triage_rules import DEFAULT_PRIORS, PortalPrior, TriageRules
 from mirsad.operators.views import VIEWS
@@ -101,11 +103,13 @@ def _profiles(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
-    """List the staged values that the store would lose or that are out of range."""
+    """List the damaged staged records, and the values that the store would lose or that are out of range."""
     staging = _staging(spark, args)
-    staged = {source: staging.read(source, staging.batches(source)) for source in schemas.SOURCES}
+    staged = {source: staging.read(source, staging.batches(source), with_damaged=True) for source in schemas.SOURCES}
+    staging.quarantine(unify(staged).dropna(subset="damage"))
     faulty = ingest.quarantine_faulty_values(staged, Location(spark, args.reports))
-    return faulty.groupBy("data_source", "column_name", "reason").count()
+    findings = union_all([faulty, staging.quarantined().withColumnRenamed("damage", "reason")])
+    return findings.groupBy("data_source", "column_name", "reason").count()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,9 +133,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a flat Parquet table of reviews into the store, and publish the views."""
-    store = _store(spark, args).open()
-    store.load(_table(spark, args.reviews, "reviews"))
-    publish.publish_views(store)
+    store = _store(spark, args)
+    ingest.import_table(Location(spark, args.reviews), store, dict(args.rename))
     return store.read().groupBy(DAY).count().orderBy(F.desc(DAY))
 
 
@@ -165,11 +168,14 @@ def _train_labeler(spark: SparkSession, args: Namespace) -> DataFrame:
     return labeler.cues.groupBy("aspect").agg(F.count("*").alias("cues"))
 
 
+def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_tender_lists(Location(spark, args.scraped), args.expect).withColumnRenamed("record_index", "tender_id")
+
+
 def _land_tenders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land scraped JSON lists in the raw zone."""
-    scraped = read_tender_lists(Location(spark, args.scraped), args.expect)
-    records = scraped.withColumnRenamed("record_index", "tender_id")
-    return tenders.land_tenders(records, Location(spark, args.raw), Location(spark, args.reports)).report
+    zone, reports = Location(spark, args.raw), Location(spark, args.reports)
+    return tenders.land_tenders(_deliveries(spark, args), zone, reports).report
 
 
 def _train_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -180,7 +186,8 @@ def _train_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _triage_settings(spark: SparkSession, args: Namespace) -> tuple:
     classifier = TextClassifier.load(Location(spark, args.classifier)) if args.classifier else None
-    return _rules(spark, args), Location(spark, args.output), Location(spark, args.reports), classifier, args.margin
+    folders = Location(spark, args.output), Location(spark, args.reports)
+    return _rules(spark, args), *folders, classifier, args.margin, args.plain
 
 
 def _triage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -194,6 +201,19 @@ def _retriage(spark: SparkSession, args: Namespace) -> DataFrame:
     return changed.groupBy("old_label", "old_method", "new_label", "new_method").count().orderBy(F.desc("count"))
 
 
+def _run_tenders(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land scraped JSON lists and triage them, falling back on earlier raw data where a delivery fails."""
+    deliveries, (rules, *settings) = _deliveries(spark, args), _triage_settings(spark, args)
+    return tenders.land_and_triage(deliveries, deliveries, rules, Location(spark, args.raw), *settings).report
+
+
+def _apply_verdicts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge people's verdicts on queued tenders into the outputs."""
+    reports = Location(spark, args.reports)
+    tenders.apply_verdicts(spark.read.parquet(args.verdicts), Location(spark, args.output), reports)
+    return tenders.verdict_log(reports).read().groupBy("source", "verdict").count()
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any function of mirsad.queries over a folder of Parquet tables, and show its first rows."""
     return args.query(spark, args.tables)
@@ -221,6 +241,7 @@ _PATHS = {
     "raw": "raw zone of the tenders",
     "tenders": "Parquet table of tenders with audit_label",
     "rules": "Parquet table of triage rules",
+    "verdicts": "Parquet table of tender_id, source and verdict (1 for technology, else 0)",
 }
 
 
@@ -266,7 +287,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--source", default=ingest.ALL_SOURCES, choices=[ingest.ALL_SOURCES, *schemas.SOURCES])
         _add_backend_options(command)
 
-    add("load", _load, "reviews", "store")
+    load = add("load", _load, "reviews", "store")
+    load.add_argument("--rename", nargs=2, action="append", default=[], metavar=("FROM", "TO"), help="rename a column")
     retry = add("retry", _retry, "store")
     retry.add_argument("--after-hours", type=float, default=12, help="do not call again for a review any sooner")
     _add_backend_options(retry)
@@ -275,13 +297,16 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, "store", "output")
     add("train-labeler", _train_labeler, "store", "output")
 
-    landing = add("land-tenders", _land_tenders, "scraped", "raw", "reports")
-    landing.add_argument("--expect", nargs="*", default=[], help="sources that fail if they have no file")
+    whole_run = add("run-tenders", _run_tenders, "scraped", "raw", "rules", "output", "reports")
+    for command in (whole_run, add("land-tenders", _land_tenders, "scraped", "raw", "reports")):
+        command.add_argument("--expect", nargs="*", default=[], help="sources that fail if they have no file")
     add("train-classifier", _train_classifier, "tenders", "rules", "output")
-    for name, run in {"triage": _triage, "retriage": _retriage}.items():
-        command = add(name, run, "raw", "rules", "output", "reports")
+    folders = ("raw", "rules", "output", "reports")
+    for command in (whole_run, add("triage", _triage, *folders), add("retriage", _retriage, *folders)):
         command.add_argument("--classifier", help="saved classifier; without one, undecided tenders go to review")
         command.add_argument("--margin", type=float, default=REVIEW_MARGIN, help="scores nearer to 0 go to review")
+        command.add_argument("--plain", action="store_true", help="write the records alone, without their ids")
+    add("apply-verdicts", _apply_verdicts, "verdicts", "output", "reports")
 
     add("query", _query, "tables").add_argument("query", type=_find_query, help="such as insights.complaint_pairs")
     return parser

@@ -19,11 +19,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mirsad.functions.json_text import is_json_object
+from mirsad.functions.strict_json import StrictDecoder
+
 # Tasks receive these functions by value, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Record keys that every scraper uses: for the portal that a notice came from, and for its unmapped fields.
+# Record keys that every scraper uses: for the portal that a notice came from, its number, and its unmapped fields.
 PORTAL_FIELD = "_source"
+REFERENCE_FIELD = "Reference"
 RAW_FIELDS = "Raw Fields"
 
 # Punctuation that separates words in a match key. Full stops and ampersands belong to their word.
@@ -49,6 +53,10 @@ _PART_TYPES = {
     "evidence": "string",
     "evidence_key": "string",
     "unescaped": "string",
+    "open_context_key": "string",
+    "has_text": "boolean",
+    "field_count": "int",
+    "reference": "string",
 }
 
 
@@ -63,22 +71,19 @@ def match_key(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def _spelled_out(escapes: re.Match) -> str:
-    letters = json.dumps(json.loads(f'"{escapes[0]}"'), ensure_ascii=False)[1:-1]
-    return escapes[0] if _HALF_OF_A_PAIR.search(letters) else letters
-
-
-class _Number(str):
-    """A JSON number, as it was written."""
+def match_keys(text: Column | str) -> Column:
+    """The :func:`match_key` of a column; '' for null."""
 
+    @F.pandas_udf("string")
+    def keys(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda one: match_key(one or ""))
 
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")
+    return keys(text)
 
 
-def strict_decoder() -> json.JSONDecoder:
-    """A decoder for standard JSON that keeps numbers as text."""
-    return json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
+def _spelled_out(escapes: re.Match) -> str:
+    letters = json.dumps(json.loads(f'"{escapes[0]}"'), ensure_ascii=False)[1:-1]
+    return escapes[0] if _HALF_OF_A_PAIR.search(letters) else letters
 
 
 def _leaves(values: Iterable[object]) -> list[str]:
@@ -142,6 +147,23 @@ class _Notice:
     def context_key(self) -> str:
         return match_key(self.context)
 
+    @property
+    def open_context_key(self) -> str | None:
+        return None if self.portal in self.layout.evidence_fields else self.context_key
+
+    @property
+    def has_text(self) -> bool:
+        return bool(self.title or self.pieces)
+
+    @property
+    def field_count(self) -> int:
+        return len(self.fields)
+
+    @property
+    def reference(self) -> str | None:
+        value = self.fields.get(REFERENCE_FIELD)
+        return value if type(value) is str else None
+
     @property
     def text_key(self) -> str | None:
         text = self.title or self.context
@@ -172,13 +194,15 @@ def notice_parts(record: Column | str, layout: RecordLayout, parts: Sequence[str
     * ``portal``: the case-folded name of the portal; ``evidence`` is the field that should confirm it.
     * ``title_key``, ``context_key``, ``evidence_key``: the :func:`match_key` of those.
     * ``text_key``: the key of the title or else of the context, which is what a classifier reads.
+    * ``open_context_key``: ``context_key``, but null for the portals of the layout, whose context is never read.
+    * ``has_text``: whether the context has anything. ``field_count``: the distinct keys. ``reference``: its number.
     * ``unescaped``: the record with its escaped letters spelled out, or null if it has none.
     """
 
-    def read(decoder: json.JSONDecoder, text: str | None) -> tuple:
+    def read(decoder: StrictDecoder, text: str | None) -> tuple:
         try:
             fields = decoder.decode(text or "")
-        except (ValueError, RecursionError):
+        except ValueError:
             fields = None
         if not isinstance(fields, dict):
             return (False, *[None] * len(parts))
@@ -190,7 +214,13 @@ def notice_parts(record: Column | str, layout: RecordLayout, parts: Sequence[str
 
     @F.pandas_udf(", ".join(["is_object boolean", *(f"{part} {_PART_TYPES[part]}" for part in parts)]))
     def read_notices(records: pd.Series) -> pd.DataFrame:
-        decoder = strict_decoder()
+        decoder = StrictDecoder()
         return pd.DataFrame([read(decoder, text) for text in records], columns=["is_object", *parts], dtype=object)
 
     return read_notices(record)
+
+
+def is_object(column: str) -> Column:
+    """Whether a text is a JSON object. Python sees only what Spark's parser rejects, which may just be too deep."""
+    doubtful = F.when(is_json_object(column), "{}").otherwise(F.col(column))
+    return notice_parts(doubtful, RecordLayout([], [], {}), [])["is_object"]

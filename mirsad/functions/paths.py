@@ -5,21 +5,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import or_empty
+# A name that every file system takes as it is, with room to spare for a prefix.
+PLAIN_NAME = r"[A-Za-z0-9][\w.-]{0,127}"
 
 
-def to_folder_name(text: Column | str) -> Column:
-    """Any text as plain ASCII that every file system accepts. Names like ``city_works`` stay as they are."""
-    return F.url_encode(text)
+def to_folder_name(column: str) -> Column:
+    """A short ASCII name for any text: names like ``city_works`` as they are, and any other as its digest.
 
+    A digest cannot be read back, so the true name has to be kept as data.
+    """
+    text = F.col(column)
+    return F.when(text.rlike(rf"\A{PLAIN_NAME}\z"), text).otherwise(F.concat(F.lit("named@"), F.sha2(text, 256)))
 
-def from_folder_name(name: Column | str) -> Column:
-    """The reverse of :func:`to_folder_name`. Spark reads an empty partition value as null; it is '' again."""
-    return F.url_decode(or_empty(name))
 
+def unescaped(name: Column) -> Column:
+    """Undo the percent escapes of a URI or a partition folder, in which a plus sign is not a space."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
-def input_path(root_uri: str) -> Column:
-    """The path of the file that a row was read from, relative to a folder that holds it."""
-    # Spark gives the path as a URI, in which a plus sign is not a space.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(root_uri) + 2))
+
+def input_path(root_uri: str, file_uri: str = "_metadata.file_path") -> Column:
+    """The path of a file, by default the one that a row was read from, relative to a folder that holds it."""
+    # Spark writes a local URI now with one slash after the scheme and now with three.
+    path = F.regexp_replace(unescaped(F.col(file_uri)), "^[^:]*:/*", "")
+    return F.substr(path, F.lit(len(root_uri.partition(":")[2].lstrip("/")) + 2))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,16 +13,16 @@ from mirsad.functions.columns import constant
 from mirsad.functions.notices import match_key
 
 
-def _longest_at_each_word(keys: Iterable[str]) -> str:
-    """A pattern that captures, after each space, the longest key that is followed by a space.
+def _longest_of(keys: Sequence[str]) -> str:
+    """A pattern for the longest of some sorted, distinct keys.
 
-    Keys are grouped by their first character, so few of them are tried at any one word.
+    It has the shape of their trie, so a match costs the length of a key however many keys there are.
     """
-    branches = []
-    for initial, group in groupby(sorted(keys, key=lambda key: (key[0], -len(key))), lambda key: key[0]):
-        endings = "|".join(rf"\Q{key[1:]} \E" for key in group)
-        branches.append(rf"\Q{initial}\E(?:{endings})")
-    return f" (?=({'|'.join(branches)}))"
+    shared = commonprefix(keys)
+    endings = [key[len(shared) :] for key in keys]
+    groups = [list(group) for _, group in groupby(endings, lambda ending: ending[:1])]
+    branches = f"(?:{'|'.join(map(_longest_of, reversed(groups)))})" if len(keys) > 1 else ""
+    return (rf"\Q{shared}\E" if shared else "") + branches
 
 
 def first_phrase(text_key: Column | str, phrases: Sequence[str]) -> Column:
@@ -42,5 +43,6 @@ def first_phrase(text_key: Column | str, phrases: Sequence[str]) -> Column:
         return min(position[beginning] for beginning in beginnings if beginning in position)
 
     earliest = constant({f"{key} ": earliest_within(key) for key in position}, "map<string,int>")
-    found = F.regexp_extract_all(F.concat(F.lit(" "), text_key, F.lit(" ")), F.lit(_longest_at_each_word(position)))
+    longest_at_each_word = f" (?=({_longest_of(sorted(f'{key} ' for key in position))}))"
+    found = F.regexp_extract_all(F.concat(F.lit(" "), text_key, F.lit(" ")), F.lit(longest_at_each_word))
     return F.get(constant(list(phrases), "array<string>"), F.array_min(F.transform(found, lambda key: earliest[key])))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import math
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -10,72 +10,64 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirsad import schemas
 from mirsad.labeling.prompts import request_body
-from mirsad.labeling.recorded import RecordedReplies
-from mirsad.labeling.transport import CALL_SCHEMA, Send, send_batches
+from mirsad.labeling.recorded import answers_from_calls
+from mirsad.labeling.transport import LOG_SCHEMA, Send, send_and_log
 from mirsad.operators.relational import narrow_to_keys
-from mirsad.sources.files import Location, appending
-from mirsad.sources.scratch import materialize, scratch_folder, scratch_scope
+from mirsad.sources.files import Location
+from mirsad.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
 class HostedModel:
     """Label texts through a remote model, with at most ``concurrency`` calls in flight on the whole cluster.
 
-    Calls cost money, so every response is written to the call ``log`` before it is read, and a review that
+    Calls cost money, so every response is written to the call ``log`` before it is read, and a text that
     the log already holds is not asked about again. To retry failures, set ``valid_since`` to a time with a
     zone: calls from before it do not count.
 
-    The work goes in waves of about ``calls_per_thread`` calls for each thread, and each wave is logged
-    before the next starts. A lost executor or a stopped run therefore repeats at most one wave.
-    Speculative execution would repeat calls too; leave it off.
+    All calls are made in one job, whose tasks write a file to the log after every ``calls_per_chunk`` calls.
+    A lost executor or a stopped run therefore repeats at most one chunk per task. The tasks write through
+    PyArrow, so the log has to be in a store that it can reach. Speculative execution would repeat calls;
+    leave it off.
     """
 
     send: Send
     log: Location
     concurrency: int = 2
     timeout: float = 180.0
-    calls_per_thread: int = 1_000
+    calls_per_chunk: int = 1_000
     valid_since: datetime | None = None
 
     def __post_init__(self) -> None:
-        if self.concurrency < 1 or self.calls_per_thread < 1:
-            raise ValueError("concurrency and calls_per_thread must be at least 1")
+        if self.concurrency < 1 or self.calls_per_chunk < 1:
+            raise ValueError("concurrency and calls_per_chunk must be at least 1")
 
     def __call__(self, texts: DataFrame) -> DataFrame:
         self._ask(self._not_asked_yet(texts))
-        return RecordedReplies(self.calls(), latest=True)(texts)
+        return answers_from_calls(self.calls(), texts, "text_id", latest=True)
 
     def calls(self) -> DataFrame:
         """The call log as it is now."""
         self.log.make_folder()
-        return self.log.spark.read.schema(schemas.MODEL_REPLIES).parquet(self.log.pattern)
+        return self.log.spark.read.schema(LOG_SCHEMA).parquet(self.log.pattern)
 
     def _not_asked_yet(self, texts: DataFrame) -> DataFrame:
         calls = self.calls().where(F.col("called_at") >= self.valid_since) if self.valid_since else self.calls()
-        asked = narrow_to_keys(calls.select("review_id"), texts, "review_id").distinct()
-        return texts.join(asked, "review_id", "left_anti")
+        asked = narrow_to_keys(calls.select("text_id"), texts, "text_id").distinct()
+        return texts.join(asked, "text_id", "left_anti")
 
     def _ask(self, texts: DataFrame) -> None:
-        with scratch_scope():
-            pending = materialize(texts.select("review_id", "normalized_text"), "pending-calls")
-            waves = math.ceil(pending.count() / (self.concurrency * self.calls_per_thread))
-            folder = scratch_folder(texts.sparkSession, "call-waves")
-            numbered = pending.withColumn("wave", F.pmod(F.xxhash64("review_id"), F.lit(max(waves, 1))))
-            numbered.repartitionByRange("wave", "review_id").write.parquet(folder.path, "append", "wave")
-            for name in folder.names():
-                self._send_wave(texts.sparkSession.read.schema(pending.schema).parquet((folder / name).pattern))
-
-    def _send_wave(self, texts: DataFrame) -> None:
         tasks = min(self.concurrency, texts.sparkSession.sparkContext.defaultParallelism)
-        send = partial(send_batches, send=self.send, threads=self.concurrency // tasks, timeout=self.timeout)
-        calls = (
-            texts.repartition(tasks, "review_id")
-            .select("review_id", request_body("normalized_text").alias("request"))
-            .mapInArrow(send, CALL_SCHEMA)
-            .withColumn("call_id", F.xxhash64("review_id", "started_micros"))
-            .withColumn("called_at", F.timestamp_micros("started_micros"))
-            .select(*schemas.MODEL_REPLIES.names)
-        )
-        appending(calls).parquet(self.log.path)
+        threads = [len(range(task, self.concurrency, tasks)) for task in range(tasks)]
+        settings = {"send": self.send, "threads": threads, "timeout": self.timeout, "chunk_size": self.calls_per_chunk}
+        # A task gets its texts in a fixed order, so that another attempt at it can skip the chunks already logged.
+        with scratch_scope():
+            (
+                materialize(texts, "pending-calls")
+                .repartitionById(tasks, F.pmod(F.hash("text_id"), F.lit(self.concurrency)))
+                .sortWithinPartitions("text_id")
+                .select("text_id", "review_id", request_body("normalized_text").alias("request"))
+                .mapInArrow(partial(send_and_log, log=self.log.uri, run=uuid.uuid4().hex, **settings), "calls long")
+                .write.save(format="noop", mode="append")
+            )

@@ -76,4 +76,4 @@ class Lexicon:
     terms: DataFrame
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        return answers_from_labels(texts, score_aspects(texts, self.terms, ["review_id"], "normalized_text"))
+        return answers_from_labels(texts, score_aspects(texts, self.terms, ["text_id"], "normalized_text"))

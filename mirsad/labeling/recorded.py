@@ -7,21 +7,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from mirsad.labeling.replies import validate_replies
-from mirsad.operators.relational import first_per_key, last_per_key, narrow_to_keys
+from mirsad.operators.relational import first_per_key, last_per_key, lookup_join, narrow_to_keys
+
+
+def answers_from_calls(calls: DataFrame, texts: DataFrame, key: str, latest: bool) -> DataFrame:
+    """The answer of the first or the latest call for each ``key``, which is chosen before any body is parsed."""
+    calls = calls.select(key, "called_at", "call_id", "status", "error", "body")
+    choose = last_per_key if latest else first_per_key
+    chosen = choose(narrow_to_keys(calls, texts, key), [key], ["called_at", "call_id"])
+    return validate_replies(chosen).select(key, "outcome", "result_json")
 
 
 @dataclass(frozen=True)
 class RecordedReplies:
-    """Answer each review with its first logged call, or with its ``latest`` when failures are retried.
-
-    One call per review is chosen before any body is parsed.
-    """
+    """Answer each review with the first call logged for its id, or with the ``latest`` when failures are retried."""
 
     calls: DataFrame
     latest: bool = False
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        calls = self.calls.select("review_id", "called_at", "call_id", "status", "error", "body")
-        choose = last_per_key if self.latest else first_per_key
-        chosen = choose(narrow_to_keys(calls, texts, "review_id"), ["review_id"], ["called_at", "call_id"])
-        return validate_replies(chosen).select("review_id", "outcome", "result_json")
+        known = texts.select("text_id", "review_id").dropna(subset="review_id")
+        return lookup_join(known, answers_from_calls(self.calls, known, "review_id", self.latest), ["review_id"])

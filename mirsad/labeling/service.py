@@ -11,47 +11,53 @@ from mirsad import taxonomy
 from mirsad.functions.annotations import mentions
 from mirsad.labeling.prompts import require_text
 from mirsad.labeling.replies import annotation_or_marker
-from mirsad.operators.relational import lookup_join
+from mirsad.operators.relational import lookup_join, union_all
 
 
 class Backend(Protocol):
     """Anything that can label texts: a hosted model, recorded replies, a word list or a learned model."""
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        """Answer rows of a unique ``review_id`` and its non-null ``normalized_text``.
+        """Answer rows of a unique ``text_id``, a ``review_id`` and a non-null ``normalized_text``.
 
-        The answer has ``review_id``, ``outcome`` and ``result_json``, and at most one row for each id.
+        The answer has ``text_id``, ``outcome`` and ``result_json``, and at most one row for each text.
         """
 
 
-def label_reviews(reviews: DataFrame, backend: Backend) -> DataFrame:
-    """Add ``outcome`` and ``result_json`` to every row.
+def with_text_id(reviews: DataFrame) -> DataFrame:
+    """Add ``text_id``, a digest of id and text together: an id may be null, or stored with several texts."""
+    return reviews.withColumn("text_id", F.md5(F.concat_ws(":", F.md5("normalized_text"), "review_id")))
 
-    The backend is asked once per ``review_id``. A review that it leaves unanswered has timed out, and one
-    without an id or a text is an internal error. ``reviews`` is read more than once, so anything costly
-    should be materialized first.
+
+def label_reviews(reviews: DataFrame, backend: Backend, *, distinct: bool = False) -> DataFrame:
+    """Add ``outcome`` and ``result_json`` to every row, from the row's own text.
+
+    The backend is asked once for each id and text; pass ``distinct`` if no two rows share both. A review that it
+    leaves unanswered has timed out, and one without a text is an internal error and passes by the join.
+    ``reviews`` is read more than once, so anything costly should be materialized first.
     """
     require_text(reviews)
-    askable = F.col("review_id").isNotNull() & F.col("normalized_text").isNotNull()
-    texts = reviews.where(askable).groupBy("review_id").agg(F.min("normalized_text").alias("normalized_text"))
-    outcome = F.when(askable, F.coalesce("outcome", F.lit(taxonomy.TIMEOUT))).otherwise(taxonomy.INTERNAL_ERROR)
-    answers = backend(texts).select("review_id", "outcome", "result_json")
+    reviews, has_text = reviews.drop("outcome", "result_json"), F.col("normalized_text").isNotNull()
+    texts = reviews.where(has_text).select("review_id", "normalized_text")
+    answers = backend(with_text_id(texts if distinct else texts.distinct())).select("text_id", "outcome", "result_json")
+    answered = lookup_join(with_text_id(reviews.where(has_text)), answers, ["text_id"], "left")
+    outcome = F.when(has_text, F.coalesce("outcome", F.lit(taxonomy.TIMEOUT))).otherwise(taxonomy.INTERNAL_ERROR)
     return (
-        lookup_join(reviews.drop("outcome", "result_json"), answers, ["review_id"], "left")
+        union_all([answered, reviews.where(~has_text)])
         .withColumn("outcome", outcome)
-        .withColumn("result_json", annotation_or_marker(F.col("result_json")))
+        .select(*reviews.columns, "outcome", annotation_or_marker(F.col("result_json")).alias("result_json"))
     )
 
 
 def answers_from_labels(texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """A backend's answer, given its rows of ``review_id``, ``aspect`` and ``polarity``, one per aspect."""
+    """A backend's answer, given its rows of ``text_id``, ``aspect`` and ``polarity``, one per aspect."""
     pairs = F.sort_array(F.collect_list(F.struct("aspect", "polarity")))
     outcome = F.when(F.col("pairs").isNull(), taxonomy.NO_VALID_ASPECTS).otherwise(taxonomy.OK)
     return (
-        texts.select("review_id")
-        .join(labels.groupBy("review_id").agg(pairs.alias("pairs")), "review_id", "left")
+        texts.select("text_id")
+        .join(labels.groupBy("text_id").agg(pairs.alias("pairs")), "text_id", "left")
         .withColumn("outcome", outcome)
-        .select("review_id", "outcome", annotation_or_marker(F.to_json("pairs")).alias("result_json"))
+        .select("text_id", "outcome", annotation_or_marker(F.to_json("pairs")).alias("result_json"))
     )
 
 
@@ -67,7 +73,7 @@ def within_taxonomy(backend: Backend) -> Backend:
             backend(texts)
             .withColumn("known", F.filter(mentions(), is_known))
             .withColumn("outcome", F.when(is_emptied, taxonomy.NO_VALID_ASPECTS).otherwise(F.col("outcome")))
-            .select("review_id", "outcome", annotation_or_marker(F.to_json("known")).alias("result_json"))
+            .select("text_id", "outcome", annotation_or_marker(F.to_json("known")).alias("result_json"))
         )
 
     return answer

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import secrets
 import sys
+import threading
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import batched
 
 import pyarrow as pa
-from pyspark import cloudpickle
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from mirsad.schemas import MODEL_REPLIES
 
 # Tasks receive these functions by value, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -18,20 +28,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Sends one JSON request with a timeout in seconds, and returns the HTTP status and the body.
 Send = Callable[[str, float], tuple[int, str]]
 
-CALL_SCHEMA = "review_id string, started_micros long, latency_ms int, status int, error string, body string"
-_CALL_TYPES = {
-    "started_micros": pa.int64(),
-    "latency_ms": pa.int32(),
-    "status": pa.int32(),
-    "error": pa.string(),
-    "body": pa.string(),
-}
+LOG_SCHEMA = T.StructType([*MODEL_REPLIES, T.StructField("text_id", T.StringType())])
 
 
 def http_endpoint(url: str, headers: Mapping[str, str] | None = None) -> Send:
-    """Send requests by HTTP POST. Credentials belong in ``headers``, which are neither logged nor redirected."""
+    """Send requests by HTTP POST. Credentials belong in ``headers``, which are neither logged nor redirected.
 
-    def send(request: str, timeout: float) -> tuple[int, str]:
+    The timeout is a deadline for the whole call. A socket's own timeout starts afresh with every byte, so the
+    exchange runs in a thread that the caller can stop waiting for, and that hangs up once the time is over.
+    """
+
+    def exchange(request: str, timeout: float) -> tuple[int, str]:
+        deadline = time.monotonic() + timeout
         message = urllib.request.Request(url, request.encode(), {"Content-Type": "application/json"})
         for name, value in (headers or {}).items():
             message.add_unredirected_header(name, value)
@@ -40,16 +48,33 @@ def http_endpoint(url: str, headers: Mapping[str, str] | None = None) -> Send:
         except urllib.error.HTTPError as refusal:
             response = refusal
         with response:
-            return response.status, response.read().decode(errors="replace")
+            body = bytearray()
+            while piece := response.read1(2**16):
+                if time.monotonic() > deadline:
+                    raise TimeoutError
+                body += piece
+            return response.status, body.decode(errors="replace")
+
+    def send(request: str, timeout: float) -> tuple[int, str]:
+        reply = Future()
+
+        def run() -> None:
+            try:
+                reply.set_result(exchange(request, timeout))
+            except Exception as failure:
+                reply.set_exception(failure)
+
+        threading.Thread(target=run, daemon=True).start()
+        return reply.result(timeout)
 
     return send
 
 
-def _timed_call(send: Send, request: str, timeout: float) -> dict:
-    call = {"started_micros": time.time_ns() // 1000}
+def _logged_call(send: Send, row: dict, timeout: float) -> dict:
+    call = row | {"call_id": secrets.randbits(63), "called_at": time.time_ns() // 1000}
     started = time.monotonic()
     try:
-        call["status"], call["body"] = send(request, timeout)
+        call["status"], call["body"] = send(row["request"], timeout)
     except Exception as failure:
         # Only the kind of failure is kept, because its message may quote a URL that holds a key.
         cause = failure.reason if isinstance(getattr(failure, "reason", None), Exception) else failure
@@ -59,12 +84,29 @@ def _timed_call(send: Send, request: str, timeout: float) -> dict:
     return call
 
 
-def send_batches(
-    batches: Iterator[pa.RecordBatch], send: Send, threads: int, timeout: float
+def send_and_log(
+    batches: Iterator[pa.RecordBatch],
+    send: Send,
+    threads: Sequence[int],
+    timeout: float,
+    log: str,
+    run: str,
+    chunk_size: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Send every ``request`` once, at most ``threads`` at a time, and yield a row of the call log for each."""
-    with ThreadPoolExecutor(threads) as pool:
-        for batch in batches:
-            calls = pool.map(lambda request: _timed_call(send, request, timeout), batch["request"].to_pylist())
-            log = pa.RecordBatch.from_pylist(list(calls), pa.schema(_CALL_TYPES))
-            yield log.add_column(0, "review_id", batch["review_id"])
+    """Send every ``request`` once, with this task's number of ``threads``, and log the calls chunk by chunk.
+
+    A chunk's file appears whole or not at all, and is opened before the first call is paid for.
+    """
+    task = TaskContext.get().partitionId()
+    # Hadoop and PyArrow name the same store by different schemes, and only PyArrow escapes its paths.
+    files, folder = FileSystem.from_uri(urllib.parse.quote(log.replace("s3a://", "s3://", 1), safe=":/@"))
+    rows = (row for batch in batches for row in batch.to_pylist())
+    with ThreadPoolExecutor(threads[task]) as pool:
+        for number, chunk in enumerate(batched(rows, chunk_size)):
+            path, draft = f"{folder}/{run}-{task}-{number}.parquet", f"{folder}/_{secrets.token_hex(16)}"
+            if files.get_file_info(path).type == FileType.NotFound:
+                with files.open_output_stream(draft) as stream:
+                    calls = list(pool.map(lambda row: _logged_call(send, row, timeout), chunk))
+                    pq.write_table(pa.Table.from_pylist(calls, to_arrow_schema(LOG_SCHEMA)), stream)
+                files.move(draft, path)
+                yield pa.record_batch({"calls": [len(calls)]})

@@ -95,12 +95,12 @@ class LearnedLabeler:
     def load(cls, model: Location) -> LearnedLabeler:
         return cls(model.spark.read.schema(_CUE_SCHEMA).parquet(model.pattern))
 
-    def predict(self, texts: DataFrame) -> DataFrame:
-        """One row per ``review_id`` and aspect that a reliable cue names, with its purest cue's polarity."""
-        terms = texts.select("review_id", F.explode(text_terms("normalized_text")).alias("term"))
+    def predict(self, texts: DataFrame, key: str = "review_id") -> DataFrame:
+        """One row per ``key`` and aspect that a reliable cue names, with its purest cue's polarity."""
+        terms = texts.select(key, F.explode(text_terms("normalized_text")).alias("term"))
         return (
             lookup_join(terms, broadcast_if_small(self.cues), ["term"])
-            .groupBy("review_id", "aspect")
+            .groupBy(key, "aspect")
             .agg(
                 F.max("reliability").alias("reliability"),
                 F.max(F.struct("purity", "polarity"))["polarity"].alias("polarity"),
@@ -110,7 +110,7 @@ class LearnedLabeler:
         )
 
     def __call__(self, texts: DataFrame) -> DataFrame:
-        return answers_from_labels(texts, self.predict(texts))
+        return answers_from_labels(texts, self.predict(texts, "text_id"))
 
 
 def unaudited(reviews: DataFrame, audits: DataFrame) -> DataFrame:

@@ -34,45 +34,56 @@ def _attempts(branches: DataFrame, runs: DataFrame) -> DataFrame:
     return dealt.join(runs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
 
 
-def resolve_branches(branches: DataFrame, searches: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per run and branch: its listing, that listing's ``result``, and how the branch fared.
-
-    The listing is the first hit of the run's search for the branch's query. Of repeated responses the last
-    counts. ``status`` is ``not_found``, ``no_details``, ``empty`` or ``ok``.
-    """
+def _located(branches: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each branch with its listing, in the runs that found one: the first hit of the last search for its query."""
     first_hits = searches.groupBy("run_at", "query").agg(
         F.max_by(F.get("results", 0)["place_id"], "search_id").alias("place_id")
     )
+    named = branches.select("branch_id", F.col("name").alias("branch_name"), "query")
+    return lookup_join(named, first_hits.dropna(subset="place_id"), ["query"])
+
+
+def fetched_branches(branches: DataFrame, searches: DataFrame, details: DataFrame) -> DataFrame:
+    """Each branch that a run found a listing for, with the last ``result`` for it and the reviews ``shown`` there."""
     # Counted apart from the result, so that a caller who drops the result does not shuffle review texts.
     shown = F.when(F.col("result").isNotNull(), or_zero(F.array_size("result.reviews")))
     results = details.groupBy("run_at", "place_id").agg(
         F.max_by(shown, "fetch_id").alias("shown"), F.max_by("result", "fetch_id").alias("result")
     )
+    return lookup_join(_located(branches, searches), results, ["run_at", "place_id"], "left")
+
+
+def resolve_branches(branches: DataFrame, searches: DataFrame, details: DataFrame) -> DataFrame:
+    """One narrow row per run and branch: its listing and how it fared.
+
+    ``status`` is ``not_found``, ``no_details``, ``empty`` or ``ok``. The branches that were not found meet the
+    others only on run and branch, so they never share a join key.
+    """
     status = (
         F.when(F.col("place_id").isNull(), "not_found")
         .when(F.col("shown").isNull(), "no_details")
         .when(F.col("shown") == 0, "empty")
         .otherwise("ok")
     )
-    located = lookup_join(_attempts(branches, collection_runs(searches)), first_hits, ["run_at", "query"], "left")
-    return lookup_join(located, results, ["run_at", "place_id"], "left").select(
+    fetched = fetched_branches(branches, searches, details).select("run_at", "branch_id", "place_id", "shown")
+    attempts = _attempts(branches.select("branch_id", "name"), collection_runs(searches))
+    return attempts.join(fetched, ["run_at", "branch_id"], "left").select(
         "run_at",
         "branch_id",
         F.col("name").alias("branch_name"),
         "place_id",
         status.alias("status"),
         F.least(or_zero("shown"), F.lit(REVIEWS_PER_BRANCH)).alias("reviews_taken"),
-        "result",
     )
 
 
-def branch_reviews(resolved: DataFrame) -> DataFrame:
-    """The reviews taken from each resolved branch, in the staged layout of the source ``gmaps``."""
+def branch_reviews(fetched: DataFrame) -> DataFrame:
+    """The reviews taken from the :func:`fetched_branches`, in the staged layout of the source ``gmaps``."""
 
     def cleaned(name: str) -> Column:
         return collapse_whitespace(or_empty(name))
 
-    return resolved.withColumn("review", F.explode(F.slice("result.reviews", 1, REVIEWS_PER_BRANCH))).select(
+    return fetched.withColumn("review", F.explode(F.slice("result.reviews", 1, REVIEWS_PER_BRANCH))).select(
         F.lit("gmaps").alias("data_source"),
         "branch_id",
         "branch_name",

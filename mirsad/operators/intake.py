@@ -13,7 +13,9 @@ from mirsad.functions.columns import or_empty
 from mirsad.functions.numbers import parse_decimal, parse_integer
 from mirsad.functions.text import fold_spelling
 from mirsad.functions.times import created_timestamp
-from mirsad.operators.relational import first_per_key, union_all
+from mirsad.operators.relational import first_per_key, narrow_to_keys, union_all
+from mirsad.sources.csv_files import DAMAGE_COLUMNS
+from mirsad.sources.scratch import materialize
 
 _ADDED_BY_INGEST = ("review_id", "data_source", "normalized_text", "result_json", "processed_at")
 _STAGED_COLUMNS = [field for field in schemas.REVIEWS if field.name not in _ADDED_BY_INGEST]
@@ -44,7 +46,8 @@ def _typed(source: str, staged: DataFrame) -> DataFrame:
         return text(field.name)
 
     values = (value(field).alias(field.name) for field in _STAGED_COLUMNS)
-    return staged.select(F.lit(source).alias("data_source"), "row_id", "file_name", *values)
+    damage = (name for name in DAMAGE_COLUMNS if name in staged.columns)
+    return staged.select(F.lit(source).alias("data_source"), "row_id", "file_name", *values, *damage)
 
 
 def unify(staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -76,11 +79,16 @@ def processed_ids(stored: DataFrame) -> DataFrame:
 def unseen_reviews(sighted: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The first sighting of each review that is not stored, with its number of ``sightings``.
 
-    Both sides are reduced to one row per id before they meet, so neither can be skewed. Sightings that
-    tie in ``order`` are told apart by their content, so a task that is run again picks the same one.
+    Most sightings are of stored reviews, so the unseen ids are found first, from the id columns alone, and of the
+    store only the ids that a filter of the batch lets by are shuffled. ``sighted`` is read more than once.
+    Sightings that tie in ``order`` are told apart by their content, so a task that is run again picks the same one.
     """
-    first = first_per_key(sighted, ["review_id"], [*order, F.xxhash64("*")], F.count("*").alias("sightings"))
-    return first.join(processed_ids(stored), "review_id", "left_anti")
+    ids = sighted.select("review_id")
+    known = processed_ids(narrow_to_keys(stored.select("review_id"), ids, "review_id"))
+    unseen = materialize(ids.distinct().join(known, "review_id", "left_anti"), "unseen-ids")
+    likely = narrow_to_keys(sighted, unseen, "review_id")
+    first = first_per_key(likely, ["review_id"], [*order, F.xxhash64("*")], F.count("*").alias("sightings"))
+    return first.join(unseen, "review_id", "left_semi")
 
 
 def _fault(field: T.StructField) -> Column | None:

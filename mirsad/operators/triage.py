@@ -8,8 +8,10 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import evaluated_once
+from mirsad.functions.columns import evaluated_once, let
+from mirsad.functions.json_text import top_level_parts
 from mirsad.functions.notices import match_key
+from mirsad.functions.text import word_runs
 from mirsad.operators.relational import broadcast_if_small, lookup_join, union_all
 from mirsad.operators.triage_rules import TENDER_KEY, PortalPrior, TriageRules, phrase_hits
 from mirsad.sources.scratch import materialize
@@ -34,6 +36,9 @@ RULE_METHODS = (
 )
 MODEL_METHODS = ("model", "model_review")
 
+# The keys that tell people why a record is in their queue.
+_NOTE_KEYS = ("_review_method", "_review_reason", "_model_score")
+
 
 class Classifier(Protocol):
     """Anything that can score the notices that the rules leave open."""
@@ -98,18 +103,19 @@ def decide_by_rules(tenders: DataFrame, rules: TriageRules, *more_parts: str) ->
     a classifier. All three are null where ``is_object`` is false. ``has_prior`` and ``missing_title`` are
     added for reports, as are any further parts of the record that the caller names.
     """
-    parts = ("title_field", "title_key", "context_key", "piece_count", "portal", "evidence", "evidence_key")
+    parts = ("title_field", "title_key", "open_context_key", "has_text", "portal", "evidence", "evidence_key")
     has_prior = F.col("portal").isin([prior.portal for prior in rules.priors])
     needs_context = ~has_prior & F.coalesce("title_tech", "title_nontech", "title_review").isNull()
     verdict = F.coalesce(
-        F.when(F.col("piece_count") == 0, _verdict(REVIEW, "missing_text")),
+        F.when(~F.col("has_text"), _verdict(REVIEW, "missing_text")),
         F.when(has_prior, _narrowed_verdict(rules.priors)),
         _general_verdict(),
     )
     missing_title = F.col("title_field").isNull()
     text_key = F.when(missing_title, F.col("context_key")).otherwise(F.col("title_key"))
+    notices = rules.read(tenders, *parts, *(part for part in more_parts if part not in parts))
     return (
-        rules.with_matches(rules.read(tenders, *parts, *more_parts), needs_context)
+        rules.with_matches(notices.withColumnRenamed("open_context_key", "context_key"), needs_context)
         .withColumn("verdict", evaluated_once(F.when(F.col("is_object"), verdict)))
         .select(
             *tenders.columns,
@@ -161,19 +167,80 @@ def route() -> Column:
     )
 
 
+def _without_keys(record: Column, keys: Column) -> Column:
+    """The text of a JSON object without these top-level keys; null if it has none of them."""
+
+    def is_listed(member: Column) -> Column:
+        key = F.regexp_extract(member, r'\A"(?:[^"\\]++|\\.)*+"', 0)
+        return F.array_contains(keys, F.from_json(F.concat(F.lit("["), key, F.lit("]")), "array<string>")[0])
+
+    def others(members: Column) -> Column:
+        kept = F.array_join(F.filter(members, lambda member: ~is_listed(member)), ", ")
+        return F.when(F.exists(members, is_listed), F.concat(F.lit("{"), kept, F.lit("}")))
+
+    return let(top_level_parts(record), others)
+
+
 def routed_records(decided: DataFrame) -> DataFrame:
-    """Each tender's ``route`` and ``record``. A record for review gains keys that say why it is there.
+    """Each tender's ``route`` and ``record``. A record for review gains, at its end, keys that say why it is there.
 
-    The keys are spliced into the text, so the order of keys and the form of numbers stay as they were.
+    The keys are spliced into the text, so the order of keys and the form of numbers stay as they were. They
+    replace keys of the same names, and only then is the ``original`` text kept.
     """
-    notes = [F.col("method").alias("_review_method"), F.col("reason").alias("_review_reason")]
-    if "score" in decided.columns:
-        notes.append(F.round("score", 6).alias("_model_score"))
-    unclosed = F.regexp_replace("record", r"\}\s*\z", "")
-    comma = F.when(F.col("record").rlike(r"\A\s*\{\s*\}"), "").otherwise(", ")
-    annotated = F.concat(unclosed, comma, F.substr(F.to_json(F.struct(*notes)), F.lit(2)))
-    record = F.when(route() == "review", annotated).otherwise(F.col("record"))
-    return decided.select("tender_id", "source", route().alias("route"), record.alias("record"))
+    score = F.round("score", 6) if "score" in decided.columns else F.lit(None).cast("double")
+    values = F.col("method"), F.col("reason"), score
+    notes = F.to_json(F.struct(*(value.alias(key) for key, value in zip(_NOTE_KEYS, values))))
+    is_queued = route() == "review"
+    could_clash = is_queued & F.col("record").rlike("|".join([*_NOTE_KEYS, r"\\u00[5-7]"]))
+    cleared = F.when(could_clash, _without_keys(F.col("record"), F.json_object_keys(notes)))
+
+    own = F.coalesce("cleared", "record")
+    comma = F.when(own.rlike(r"\A\s*\{\s*\}"), "").otherwise(", ")
+    annotated = F.concat(F.regexp_replace(own, r"\}\s*\z", ""), comma, F.substr(notes, F.lit(2)))
+    return decided.withColumn("cleared", cleared).select(
+        "tender_id",
+        "source",
+        route().alias("route"),
+        F.when(is_queued, annotated).otherwise(F.col("record")).alias("record"),
+        F.when(F.col("cleared").isNotNull(), F.col("record")).alias("original"),
+    )
+
+
+def _notes_text() -> Column:
+    """The end of a queued record, from the first of its notes."""
+    opening = f'"{_NOTE_KEYS[0]}":'
+    return F.concat(F.lit(opening), F.substring_index("record", opening, -1))
+
+
+def review_notes() -> dict[str, Column]:
+    """The ``review_method`` and ``review_reason`` that a written record is queued with; null on other routes."""
+    text = F.when(F.col("route") == "review", F.concat(F.lit("{"), _notes_text()))
+    return {key.lstrip("_"): F.from_json(text, "map<string,string>")[key] for key in _NOTE_KEYS[:2]}
+
+
+def with_verdicts(routed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Move the queued records that people have judged to ``accepted``, as they came in, or to ``rejected``.
+
+    ``verdicts`` has ``tender_id``, ``source`` and ``verdict``, 1 for technology or 0. Other values, verdicts that
+    contradict each other and verdicts on records outside the queue are ignored. Adds the ``verdict`` that applied.
+    """
+    valid = verdicts.where(F.col("verdict").isin(NONTECHNOLOGY, TECHNOLOGY)).groupBy(TENDER_KEY)
+    agreed = valid.agg(F.when(F.min("verdict") == F.max("verdict"), F.min("verdict")).cast("int").alias("verdict"))
+    verdict = F.col("verdict")
+    own_members = F.left("record", F.length("record") - F.length(_notes_text()))
+    restored = F.coalesce("original", F.concat(F.regexp_replace(own_members, r", \z", ""), F.lit("}")))
+    moved = F.when(verdict == TECHNOLOGY, "accepted").when(verdict == NONTECHNOLOGY, "rejected")
+    return (
+        routed.join(agreed, TENDER_KEY, "left")
+        .withColumn("verdict", F.when(F.col("route") == "review", verdict))
+        .select(
+            *TENDER_KEY,
+            F.coalesce(moved, "route").alias("route"),
+            F.when(verdict.isNull(), F.col("record")).otherwise(restored).alias("record"),
+            F.when(verdict.isNull(), F.col("original")).alias("original"),
+            verdict,
+        )
+    )
 
 
 def summarize(decided: DataFrame, methods: Sequence[str] = RULE_METHODS) -> DataFrame:
@@ -234,3 +301,27 @@ def audit_phrases(tenders: DataFrame, rules: TriageRules) -> DataFrame:
         )
     )
     return phrases.drop("key").join(tallies, "rule_id", "left").fillna(0, ["title_hits", "first_hits", "audited_hits"])
+
+
+def suggest_phrases(
+    tenders: DataFrame, rules: TriageRules, max_words: int = 3, min_audits: int = 5, min_precision: float = 0.9
+) -> DataFrame:
+    """Runs of words in the titles that the rules leave undecided, on which people's verdicts nearly all agree.
+
+    Each is a candidate for the list ``list_name``, and ``undecided_hits`` is how many open tenders it would reach.
+    """
+    undecided = decide_by_rules(tenders, rules, "title_key").where(F.col("method") == UNDECIDED)
+    phrases = F.array_distinct(F.concat(*(word_runs("title_key", length) for length in range(1, max_words + 1))))
+    tech, nontech = (F.count_if(F.col("audit_label") == label) for label in (TECHNOLOGY, NONTECHNOLOGY))
+    return (
+        undecided.select("audit_label", F.explode(phrases).alias("phrase"))
+        .groupBy("phrase")
+        .agg(
+            F.when(tech > nontech, "tech").otherwise("nontech").alias("list_name"),
+            F.count("*").alias("undecided_hits"),
+            tech.alias("tech_hits"),
+            nontech.alias("nontech_hits"),
+            F.try_divide(F.greatest(tech, nontech), tech + nontech).alias("precision"),
+        )
+        .where((F.col("tech_hits") + F.col("nontech_hits") >= min_audits) & (F.col("precision") >= min_precision))
+    )

@@ -11,25 +11,19 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirsad.functions.columns import constant, evaluated_once
-from mirsad.functions.notices import RecordLayout, match_key, notice_parts
+from mirsad.functions.notices import RecordLayout, match_key, match_keys, notice_parts
 from mirsad.functions.phrases import first_phrase
 from mirsad.functions.text import word_runs
 from mirsad.operators.relational import broadcast_if_small, lookup_join
 from mirsad.sources.scratch import materialize
 
-# Up to this many rules are compiled into the query plan. More are matched by a join.
-INLINE_RULES = 2_000
-
 # A tender_id need only be unique within its source.
 TENDER_KEY = ["tender_id", "source"]
 
-_FIELD_LISTS = ("title_field", "context_field")
-
 # Each match column, with the text that it searches and the list that it searches for.
 MATCHES = {
     "title_tech": ("title_key", "tech"),
@@ -79,21 +73,16 @@ DEFAULT_PRIORS = (
 
 
 class TriageRules:
-    """A table of rules, and the priors of the portals that are narrowed to IT."""
+    """A table of rules, and the priors of the portals that are narrowed to IT.
 
-    def __init__(
-        self, table: DataFrame, priors: Sequence[PortalPrior] = DEFAULT_PRIORS, inline_rules: int = INLINE_RULES
-    ):
+    The rules are the job's configuration, not its data: all of them are compiled into its plan.
+    """
+
+    def __init__(self, table: DataFrame, priors: Sequence[PortalPrior] = DEFAULT_PRIORS):
         self.table = table.select("rule_id", "list_name", "phrase")
         self.priors = tuple(priors)
-        rules = self.table.take(inline_rules + 1)
-        self._inline = len(rules) <= inline_rules
-        if not self._inline:
-            rules = self.table.where(F.col("list_name").isin(*_FIELD_LISTS)).take(INLINE_RULES + 1)
-            if len(rules) > INLINE_RULES:
-                raise ValueError(f"the rules name more than {INLINE_RULES} record fields")
         self._lists = defaultdict(list)
-        for _, list_name, phrase in sorted(rules):
+        for _, list_name, phrase in sorted(self.table.collect()):
             self._lists[list_name].append(phrase)
 
     def read(self, tenders: DataFrame, *parts: str) -> DataFrame:
@@ -116,8 +105,6 @@ class TriageRules:
         Contexts are long. Where ``needs_context``, which can read the title's matches, is false, they
         need not be searched.
         """
-        if not self._inline:
-            return self._with_joined_matches(materialize(notices, "notices"))
         vague_titles = constant([match_key(title) for title in self._lists["exact_title"]], "array<string>")
         titled = notices.withColumns(self._first_phrases("title_key"))
         if needs_context is not None:
@@ -131,30 +118,9 @@ class TriageRules:
 
     def keyed_phrases(self, *list_names: str) -> DataFrame:
         """The rules of these lists, with the match ``key`` of their phrase."""
-
-        @F.pandas_udf("string")
-        def match_keys(phrases: pd.Series) -> pd.Series:
-            return phrases.map(match_key)
-
         listed = self.table.where(F.col("list_name").isin(*list_names))
         return materialize(listed.withColumn("key", match_keys("phrase")), "phrases")
 
-    def _with_joined_matches(self, notices: DataFrame) -> DataFrame:
-        def first_hit(text: str, listed: str) -> Column:
-            is_relevant = (F.col("text") == text) & (F.col("list_name") == listed)
-            return F.min_by("phrase", F.when(is_relevant, F.col("rule_id")))
-
-        texts = notices.unpivot(TENDER_KEY, ["title_key", "context_key"], "text", "text_key")
-        matches = (
-            phrase_hits(texts, "text_key", self.keyed_phrases(*{listed for _, listed in MATCHES.values()}))
-            .groupBy(TENDER_KEY)
-            .agg(*(first_hit(*search).alias(name) for name, search in MATCHES.items()))
-        )
-        vague_titles = self.keyed_phrases("exact_title").select(F.col("key").alias("title_key")).distinct()
-        flags = broadcast_if_small(vague_titles.withColumn("exact_title", F.lit(True)))
-        flagged = lookup_join(notices, flags, ["title_key"], "left").fillna(False, ["exact_title"])
-        return flagged.join(matches, TENDER_KEY, "left")
-
 
 def phrase_hits(rows: DataFrame, text_key: str, phrases: DataFrame) -> DataFrame:
     """One row for each row and keyed phrase that occurs in it as whole words, without the text.

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirsad.functions.numbers import decimal_text
+from mirsad.functions.times import millisecond_text
 from mirsad.operators import collection
 from mirsad.sources import place_responses
 from mirsad.sources.files import Location, replace_dataset
-from mirsad.sources.scratch import materialize
+from mirsad.sources.scratch import materialize, scratch_scope
 from mirsad.sources.staging import StagingArea
 
 
@@ -21,17 +22,28 @@ def _batch_name() -> Column:
 def run_collection(
     branches: DataFrame, searches: DataFrame, details: DataFrame, staging: StagingArea, reports: Location
 ) -> DataFrame:
-    """Stage one batch for every run that found reviews, and return the counts of each run.
+    """Stage one batch for every run that found reviews, and return the counts and the ``file`` of each run.
 
-    A branch that fails is a row of ``<reports>/failed_branches`` and stops nothing. The counts are also
-    written to ``<reports>/runs``.
+    Run again after late responses, it adds their reviews to the batch of their own run. ``reviews_collected`` is
+    always the number of rows staged for the run. A branch that fails is a row of ``<reports>/failed_branches`` and
+    stops nothing. The counts are also written to ``<reports>/runs``.
     """
-    resolved = materialize(collection.resolve_branches(branches, searches, details), "resolved-branches")
     as_staged = {"overall_rating": decimal_text(F.col("overall_rating")), "file_name": _batch_name()}
-    staging.write("gmaps", collection.branch_reviews(resolved).withColumns(as_staged))
-
-    replace_dataset(collection.failed_branches(resolved), reports, "failed_branches")
-    return replace_dataset(collection.run_counts(collection.collection_runs(searches), resolved), reports, "runs")
+    reviews = collection.branch_reviews(collection.fetched_branches(branches, searches, details))
+    earlier = staging.write("gmaps", reviews.withColumns(as_staged))
+
+    with scratch_scope():
+        resolved = materialize(collection.resolve_branches(branches, searches, details), "resolved-branches")
+        replace_dataset(collection.failed_branches(resolved), reports, "failed_branches")
+        counts = collection.run_counts(collection.collection_runs(searches), resolved)
+        runs = counts.withColumn("collected_at", millisecond_text("run_at"))
+        if earlier:
+            # A batch also keeps the reviews of responses that have since been superseded.
+            staged = staging.read("gmaps", earlier, with_damaged=True).groupBy("collected_at").count()
+            runs = runs.join(staged, "collected_at", "left")
+            runs = runs.withColumn("reviews_collected", F.coalesce("count", "reviews_collected"))
+        file = F.when(F.col("reviews_collected") > 0, _batch_name())
+        return replace_dataset(runs.select(*counts.columns, file.alias("file")), reports, "runs")
 
 
 def run_collection_from_json(

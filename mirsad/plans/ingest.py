@@ -7,7 +7,7 @@ be repeated, or restarted after a stop at any point, without losing or doubling
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,22 +17,27 @@ from mirsad import schemas
 from mirsad.functions.times import run_time_text
 from mirsad.labeling.service import Backend, label_reviews
 from mirsad.operators import intake
-from mirsad.operators.relational import narrow_to_keys
+from mirsad.operators.relational import union_all
 from mirsad.plans.publish import publish_views
 from mirsad.sources.files import Location, replace_dataset
 from mirsad.sources.review_store import ReviewStore
-from mirsad.sources.scratch import materialize
+from mirsad.sources.scratch import materialize, scratch_scope
 from mirsad.sources.staging import StagingArea, file_stamp
 from mirsad.sources.tables import small_table
 
 ALL_SOURCES = "all"
 
+_REPORT_SCHEMA = (
+    "data_source string, status string, records long, damaged_records long, run_time string, run_status string"
+)
+
 
 class Ingested(NamedTuple):
-    """Every staged row that a run read, and the reviews that it added to the store."""
+    """The sound staged rows that a run read, the reviews that it added to the store, and the damaged records."""
 
     sighted: DataFrame
     added: DataFrame
+    damaged: DataFrame
 
 
 def select_sources(source: str) -> tuple[str, ...]:
@@ -44,19 +49,23 @@ def select_sources(source: str) -> tuple[str, ...]:
     return (source,)
 
 
-def ingest(unified: DataFrame, store: ReviewStore, backend: Backend, run_time: datetime | None = None) -> Ingested:
+def ingest(
+    unified: DataFrame, staging: StagingArea, store: ReviewStore, backend: Backend, run_time: datetime | None = None
+) -> Ingested:
     """Label and store those of the unified staged rows that the open store does not hold.
 
     Reviews are checked against the whole store, because a listing can show the same old review for years.
-    That check reads only the store's id column, and shuffles only the ids that a filter of the batch lets by.
-    A review seen in several batches is taken from the one with the earliest stamp.
+    A review seen in several batches is taken from the one with the earliest stamp. Damaged records go to the
+    quarantine of the staging area and stop nothing.
     """
-    sighted = materialize(intake.with_review_id(unified).withColumn("stamp", file_stamp()), "sighted")
-    stored = narrow_to_keys(store.review_ids(), sighted, "review_id")
-    unseen = intake.unseen_reviews(sighted, stored, ("stamp", *intake.ARRIVAL_ORDER))
+    read = materialize(intake.with_review_id(unified).withColumn("stamp", file_stamp()), "sighted")
+    sighted, damaged = read.where(F.col("damage").isNull()), read.where(F.col("damage").isNotNull())
+    staging.quarantine(damaged)
+    unseen = intake.unseen_reviews(sighted, store.review_ids(), ("stamp", *intake.ARRIVAL_ORDER))
     added = materialize(intake.with_normalized_text(unseen), "unseen")
-    store.append(label_reviews(added, backend).withColumn("processed_at", F.lit(run_time_text(run_time))))
-    return Ingested(sighted, added)
+    labelled = label_reviews(added, backend, distinct=True)
+    store.append(labelled.withColumn("processed_at", F.lit(run_time_text(run_time))))
+    return Ingested(sighted, added, damaged)
 
 
 def _with_outcome(batches: DataFrame, added: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,14 +84,23 @@ def run_daily_ingest(
 ) -> DataFrame:
     """Ingest the latest batches of each source, replace the views, and report per source.
 
-    The store is created if it is absent. A source without batches has no new data and is not an error.
+    The store is created if it is absent. A source without batches has no new data and is not an error. Every row
+    of the report also has the ``run_time`` and the ``run_status``, which is ``warnings`` if any record was damaged.
     """
-    sources = select_sources(source)
-    staged = {name: staging.read(name, staging.latest_batches(name)) for name in sources}
-    result = ingest(intake.unify(staged), store.open(), backend, run_time)
+    sources, run_time = select_sources(source), run_time or datetime.now(timezone.utc)
+    staged = {name: staging.read(name, staging.latest_batches(name), with_damaged=True) for name in sources}
+    with scratch_scope():
+        result = ingest(intake.unify(staged), staging, store.open(), backend, run_time)
+        tallies = union_all([result.added, result.damaged]).groupBy("data_source", F.col("damage").isNotNull()).count()
+        counts = {(name, is_damaged): count for name, is_damaged, count in tallies.collect()}
     publish_views(store)
-    covered = small_table(store.spark, [(name,) for name in sources], "data_source string")
-    return _with_outcome(covered, result.added, ["data_source"])
+
+    run = run_time_text(run_time), "warnings" if any(is_damaged for _, is_damaged in counts) else "success"
+    report = []
+    for name in sources:
+        records = counts.get((name, False))
+        report.append((name, "success" if records else "no_new_data", records, counts.get((name, True), 0), *run))
+    return small_table(store.spark, report, _REPORT_SCHEMA)
 
 
 def run_backfill(
@@ -98,17 +116,39 @@ def run_backfill(
     The result is that of one daily run per stamp, in order. It takes a single pass over the store however
     many days were missed, since each review simply belongs to the earliest batch that has it.
     """
-    staged = {name: staging.read(name, staging.stamped_batches(name)) for name in select_sources(source)}
-    result = ingest(intake.unify(staged), store.open(), backend, run_time)
-    publish_views(store)
-
-    keys = ["data_source", "stamp"]
-    batches = result.sighted.groupBy(*keys).agg(
-        F.count_distinct("file_name").alias("files"), F.count("*").alias("rows_read")
-    )
-    return replace_dataset(_with_outcome(batches, result.added, keys), reports, "backfill", "json")
+    sources, keys = select_sources(source), ["data_source", "stamp"]
+    staged = {name: staging.read(name, staging.stamped_batches(name), with_damaged=True) for name in sources}
+    with scratch_scope():
+        result = ingest(intake.unify(staged), staging, store.open(), backend, run_time)
+        publish_views(store)
+        batches = result.sighted.groupBy(*keys).agg(
+            F.count_distinct("file_name").alias("files"), F.count("*").alias("rows_read")
+        )
+        return replace_dataset(_with_outcome(batches, result.added, keys), reports, "backfill", "json")
 
 
 def quarantine_faulty_values(staged: Mapping[str, DataFrame], reports: Location) -> DataFrame:
     """Write the staged values that the store cannot take to ``<reports>/quarantine``, and return them."""
     return replace_dataset(intake.faulty_values(staged), reports, "quarantine")
+
+
+class MissingColumns(ValueError):
+    """A table lacks the store's columns ``names``."""
+
+    def __init__(self, names: list[str]):
+        super().__init__(f"the table lacks the columns {', '.join(names)}; rename others to them if it has them")
+        self.names = names
+
+
+def import_table(table: Location, store: ReviewStore, renamings: Mapping[str, str] | None = None) -> None:
+    """Take over a flat Parquet table of labelled reviews as it is, and publish the views.
+
+    Columns match by name, after the ``renamings``. A table that lacks one is refused before anything is written,
+    since its reviews would count as seen and never get those values. Importing again adds nothing.
+    """
+    rows = table.spark.read.parquet(table.pattern, mergeSchema=True).withColumnsRenamed(dict(renamings or {}))
+    present = {name.lower() for name in rows.columns}
+    if missing := [name for name in schemas.REVIEWS.names if name not in present]:
+        raise MissingColumns(missing)
+    store.open().load(rows.select(schemas.REVIEWS.names))
+    publish_views(store)

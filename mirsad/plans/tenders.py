@@ -9,13 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirsad.functions.json_text import is_json_object
+from mirsad.functions.notices import is_object
+from mirsad.functions.paths import to_folder_name
 from mirsad.operators import triage
-from mirsad.operators.triage_rules import TriageRules
+from mirsad.operators.relational import broadcast_if_small, lookup_join
+from mirsad.operators.triage_rules import TENDER_KEY, TriageRules
 from mirsad.plans.concurrency import run_together
 from mirsad.sources import tender_zones
 from mirsad.sources.files import Location, replace_dataset
-from mirsad.sources.scratch import materialize
+from mirsad.sources.scratch import materialize, scratch_scope
 from mirsad.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
@@ -23,14 +25,22 @@ logger = logging.getLogger(__name__)
 _DECISION_SCHEMA = "tender_id long, source string, label int, method string, reason string"
 
 
-class Landing(NamedTuple):
-    """One row per source with its ``source_status``, and whether any of them is not ok."""
+class RunReport(NamedTuple):
+    """One row per source with its status, and whether any of them is not ok."""
 
     report: DataFrame
     with_warnings: bool
 
 
-def land_tenders(tenders: DataFrame, zone: Location, reports: Location) -> Landing:
+def _reported(report: DataFrame, status: str, reports: Location, name: str) -> RunReport:
+    report = replace_dataset(report, reports, name, "json")
+    with_warnings = not report.where(F.col(status) != "ok").isEmpty()
+    if with_warnings:
+        logger.warning("the job ended with warnings; see %s", (reports / name).path)
+    return RunReport(report, with_warnings)
+
+
+def land_tenders(tenders: DataFrame, zone: Location, reports: Location) -> RunReport:
     """Land all records, unfiltered, and report on each source to ``<reports>/landing``.
 
     A source is ``damaged`` if one of its records is not a JSON object; it lands all the same. A source
@@ -39,16 +49,12 @@ def land_tenders(tenders: DataFrame, zone: Location, reports: Location) -> Landi
     has_record = F.col("record").isNotNull()
     tender_zones.write_raw_zone(tenders.where(has_record), zone)
 
-    records, broken = F.count("record"), F.count_if(has_record & ~is_json_object("record"))
+    records, broken = F.count("record"), F.count_if(has_record & ~F.col("is_object"))
     status = F.when(records == 0, "failed").when(broken > 0, "damaged").otherwise("ok")
-    report = tenders.groupBy("source").agg(
+    report = tenders.withColumn("is_object", is_object("record")).groupBy("source").agg(
         status.alias("source_status"), records.alias("records"), broken.alias("broken_records")
     )
-    report = replace_dataset(report, reports, "landing", "json")
-    with_warnings = not report.where(F.col("source_status") != "ok").isEmpty()
-    if with_warnings:
-        logger.warning("landing ended with warnings; see %s", (reports / "landing").path)
-    return Landing(report, with_warnings)
+    return _reported(report, "source_status", reports, "landing")
 
 
 class Triaged(NamedTuple):
@@ -59,7 +65,7 @@ class Triaged(NamedTuple):
 
 
 def decision_log(reports: Location) -> SnapshotTable:
-    """What the latest triage decided and why, for rejected tenders too."""
+    """What the latest triage of each source decided and why, for rejected tenders too."""
     return SnapshotTable(reports / "decisions", _DECISION_SCHEMA)
 
 
@@ -70,11 +76,13 @@ def run_triage(
     reports: Location,
     classifier: triage.Classifier | None = None,
     margin: float = triage.REVIEW_MARGIN,
+    plain: bool = False,
 ) -> Triaged:
     """Decide every tender, replace the accepted and to-review outputs, and report to ``<reports>/triage``.
 
     Without a classifier, whatever the rules leave open goes to review. A source with a record that is not
-    a JSON object fails: it is reported, its earlier output stays, and the other sources go on.
+    a JSON object fails: it is reported, its earlier output and logged decisions stay, and the other sources go
+    on. With ``plain``, the outputs hold the records without a wrapper.
     """
     ruled = triage.decide_by_rules(tenders.select("tender_id", "source", "record"), rules, "unescaped")
     # People read the outputs, so Arabic that a scraper wrote as escapes is spelled out.
@@ -86,13 +94,69 @@ def run_triage(
     decisions = triage.without_failed_sources(decided)
     writes = [
         partial(replace_dataset, triage.summarize(decided, methods), reports, "triage", "json"),
-        partial(tender_zones.write_routes, triage.routed_records(decisions), output),
+        partial(tender_zones.write_routes, triage.routed_records(decisions), output, plain=plain),
     ]
     summary, _ = run_together(tenders.sparkSession, writes)
-    decision_log(reports).replace(decisions.select("tender_id", "source", "label", "method", "reason"))
+    log, renewed = decision_log(reports), summary.where(F.col("status") == "ok").select("source")
+    kept = lookup_join(log.read(), renewed, ["source"], "left_anti")
+    log.replace(decisions.select(kept.columns).union(kept))
     return Triaged(decisions, summary)
 
 
+def land_and_triage(
+    expected: DataFrame,
+    deliveries: DataFrame,
+    rules: TriageRules,
+    zone: Location,
+    output: Location,
+    reports: Location,
+    classifier: triage.Classifier | None = None,
+    margin: float = triage.REVIEW_MARGIN,
+    plain: bool = True,
+) -> RunReport:
+    """Land the deliveries, triage the whole raw zone, and report on every source to ``<reports>/run``.
+
+    A source in ``expected`` that has ``delivered`` no record keeps its earlier raw data. Its ``status`` is ``missing``
+    without any, ``failed`` if a raw record is not a JSON object, ``stale`` if it was triaged from earlier data, and
+    else ``ok``. Missing and failed sources keep their earlier outputs and stop nothing.
+    """
+    landing = land_tenders(deliveries, zone, reports).report
+    landed = tender_zones.read_raw_zone(zone)
+    with scratch_scope():
+        summary = run_triage(landed, rules, output, reports, classifier, margin, plain).summary
+
+    delivered = F.coalesce(F.col("records") > 0, F.lit(False))
+    status = F.when((F.col("status") == "ok") & ~delivered, "stale").otherwise(F.coalesce("status", F.lit("missing")))
+    report = (
+        expected.select("source")
+        .distinct()
+        .join(landing, "source", "full")
+        .join(summary.where(F.col("status") != "total"), "source", "full")
+        .select("source", status.alias("status"), delivered.alias("delivered"))
+        .withColumn("folder", to_folder_name("source"))
+    )
+    return _reported(report, "status", reports, "run")
+
+
+def verdict_log(reports: Location) -> SnapshotTable:
+    """The verdicts that have been applied. After a new triage, apply them again from here."""
+    return SnapshotTable(reports / "verdicts", "tender_id long, source string, verdict int")
+
+
+def apply_verdicts(verdicts: DataFrame, output: Location, reports: Location) -> None:
+    """Work off the review queue with people's verdicts; see :func:`triage.with_verdicts`. Nothing is classified.
+
+    Only the sources in whose queue something changes are written again. The verdicts are logged before that, so
+    a job that is stopped loses none, and applying them twice or in portions gives the same outputs.
+    """
+    with scratch_scope():
+        merged = materialize(triage.with_verdicts(tender_zones.read_routes(output), verdicts), "judged")
+        log, applied = verdict_log(reports), merged.select(*TENDER_KEY, "verdict").dropna()
+        log.replace(log.read().join(applied, TENDER_KEY, "left_anti").unionByName(applied))
+        changed = broadcast_if_small(applied.select("source").distinct())
+        tender_zones.write_routes(lookup_join(merged, changed, ["source"], "left_semi"), output)
+
+
 def retriage(
     zone: Location,
     rules: TriageRules,
@@ -100,8 +164,9 @@ def retriage(
     reports: Location,
     classifier: triage.Classifier | None = None,
     margin: float = triage.REVIEW_MARGIN,
+    plain: bool = False,
 ) -> DataFrame:
     """Triage the raw zone again, and list the decisions that differ from those of the triage before."""
     earlier = decision_log(reports).read()
-    run_triage(tender_zones.read_raw_zone(zone), rules, output, reports, classifier, margin)
+    run_triage(tender_zones.read_raw_zone(zone), rules, output, reports, classifier, margin, plain)
     return triage.changed_decisions(earlier, decision_log(reports).read())

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from mirsad.functions.annotations import mentions, sole_failure_code
 from mirsad.functions.columns import evaluated_once
 from mirsad.functions.times import processed_timestamp
-from mirsad.labeling.service import Backend
+from mirsad.labeling.service import Backend, with_text_id
 from mirsad.operators import listings
 from mirsad.operators.relational import broadcast_if_small, last_per_key, lookup_join, union_all
 from mirsad.sources.files import Location
 from mirsad.sources.review_store import DAY, ReviewStore, days_of
-from mirsad.sources.scratch import materialize
+from mirsad.sources.scratch import materialize, scratch_folder, scratch_scope
 from mirsad.sources.snapshots import SnapshotTable
 
 
@@ -27,7 +27,7 @@ def _can_retry() -> Column:
 
 def _with_answers(rows: DataFrame, answers: DataFrame) -> DataFrame:
     """Join the answers to the rows that can be retried. All other rows pass by the join."""
-    retried = lookup_join(rows.where(_can_retry()), answers, ["review_id"], "left")
+    retried = lookup_join(with_text_id(rows.where(_can_retry())), answers, ["text_id"], "left")
     return union_all([retried, rows.where(~_can_retry())])
 
 
@@ -40,8 +40,8 @@ def retry_failed_labels(store: ReviewStore, backend: Backend) -> DataFrame:
     """
     stored = _with_old_code(store.read().select("review_id", "normalized_text", "result_json", DAY))
     failed = materialize(stored.dropna(subset="old_code"), "failed-labels")
-    texts = failed.where(_can_retry()).groupBy("review_id").agg(F.min("normalized_text").alias("normalized_text"))
-    answers = backend(texts).select("review_id", "outcome", F.col("result_json").alias("answer"))
+    texts = with_text_id(failed.where(_can_retry()).select("review_id", "normalized_text").distinct())
+    answers = backend(texts).select("text_id", "outcome", F.col("result_json").alias("answer"))
     answers = broadcast_if_small(materialize(answers, "retried-labels"))
 
     report = _with_answers(failed, answers)
@@ -88,3 +88,14 @@ def place_profiles(root: Location) -> SnapshotTable:
 def upsert_place_profiles(profiles: SnapshotTable, details: DataFrame) -> None:
     """Insert the new listings of these responses and update the known ones. Other listings stay."""
     profiles.replace(listings.merge_profiles(profiles.read(), details))
+
+
+def upsert_run_by_run(profiles: SnapshotTable, details: DataFrame) -> None:
+    """Merge every run of the responses by itself, oldest first. They are divided by run once, not scanned for each."""
+    spark = details.sparkSession
+    results = details.where(F.col("result").isNotNull()).withColumn("result", F.col("result").dropFields("reviews"))
+    with scratch_scope():
+        runs = scratch_folder(spark, "runs")
+        results.withColumn("run", F.unix_micros("run_at")).write.parquet(runs.path, "append", partitionBy="run")
+        for name in runs.names():
+            upsert_place_profiles(profiles, spark.read.schema(results.schema).parquet((runs / name).pattern))

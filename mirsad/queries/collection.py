@@ -14,9 +14,6 @@ from mirsad.queries.private_copy import PrivateCopy
 from mirsad.sources.scratch import scratch_folder
 from mirsad.sources.tables import read_table
 
-# The runs of the last week are merged into the profiles one by one, and anything older in one go.
-_RECENT_RUNS = 7
-
 
 def collection_input(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The branches, the search responses and the detail responses."""
@@ -25,7 +22,7 @@ def collection_input(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def resolve_branch_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's listing in each run, and why a branch gave no reviews."""
-    return collection.resolve_branches(*collection_input(spark, data_dir)).drop("branch_name", "result")
+    return collection.resolve_branches(*collection_input(spark, data_dir)).drop("branch_name")
 
 
 RESOLVE_BRANCH_PLACES_SQL = f"""
@@ -83,15 +80,8 @@ FROM (
 
 def upsert_place_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the runs into an empty table of profiles, and return one current profile per listing."""
-    details = read_table(spark, data_dir, "place_details")
-    run = F.unix_micros("run_at")
-    recent = details.select(run.alias("run")).distinct().orderBy(F.desc("run")).take(_RECENT_RUNS)
-
     profiles = upkeep.place_profiles(scratch_folder(spark, "profiles"))
-    for (started,) in reversed(recent):
-        is_due = F.col("run_at") <= F.timestamp_micros(F.lit(started))
-        upkeep.upsert_place_profiles(profiles, details.where(is_due))
-        details = details.where(~is_due)
+    upkeep.upsert_run_by_run(profiles, read_table(spark, data_dir, "place_details"))
     return profiles.read().drop("fetch_id")
 
 

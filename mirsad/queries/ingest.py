@@ -11,7 +11,7 @@ from mirsad.functions.annotations import mentions
 from mirsad.functions.times import processed_timestamp
 from mirsad.labeling.lexicon import Lexicon
 from mirsad.labeling.recorded import RecordedReplies
-from mirsad.operators.relational import broadcast_if_small
+from mirsad.operators.relational import broadcast_if_small, union_all
 from mirsad.plans import upkeep
 from mirsad.plans.collect import run_collection
 from mirsad.plans.ingest import run_backfill, run_daily_ingest
@@ -52,14 +52,16 @@ ORDER BY row_id
 def daily_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run with the word list as its backend, and return what it reports for each source."""
     copy = PrivateCopy(spark).restore(read_table(spark, data_dir, "reviews"), read_staged_tables(spark, data_dir))
-    return run_daily_ingest(copy.staging, copy.store, Lexicon(read_table(spark, data_dir, "aspect_terms")))
+    word_list = Lexicon(read_table(spark, data_dir, "aspect_terms"))
+    return run_daily_ingest(copy.staging, copy.store, word_list, run_time=RUN_TIME)
 
 
 DAILY_INGEST_REPORT_SQL = f"""
 WITH {STAGED},
 unseen AS (SELECT * FROM latest ANTI JOIN reviews USING (review_id))
 SELECT data_source, if(count(review_id) > 0, 'success', 'no_new_data') AS status,
-       nullif(count(DISTINCT review_id), 0) AS records
+       nullif(count(DISTINCT review_id), 0) AS records, 0::BIGINT AS damaged_records,
+       '2025-06-30 08:30:00.000' AS run_time, 'success' AS run_status
 FROM (SELECT unnest(['gmaps', 'twitter', 'manual']) AS data_source) LEFT JOIN unseen USING (data_source)
 GROUP BY data_source
 """
@@ -178,7 +180,9 @@ def compact_review_store(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining = store.read().select(
         "review_id", (F.size(mentions()) > 0).alias("has_mention"), processed_timestamp().alias("processed_at")
     )
-    return remaining.join(broadcast_if_small(removed), "review_id", "left").fillna(0, ["removed"])
+    has_id = F.col("review_id").isNotNull()
+    counted = remaining.where(has_id).join(broadcast_if_small(removed), "review_id", "left")
+    return union_all([counted, remaining.where(~has_id)]).fillna(0, ["removed"])
 
 
 COMPACT_REVIEW_STORE_SQL = f"""

@@ -60,7 +60,7 @@ def label_new_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         sighted.select("review_id", "row_id", "raw_review"), read_table(spark, data_dir, "reviews"), ["row_id"]
     )
     texts = materialize(intake.with_normalized_text(unseen).select("review_id", "normalized_text"), "unseen")
-    labelled = label_reviews(texts, RecordedReplies(read_table(spark, data_dir, "model_replies")))
+    labelled = label_reviews(texts, RecordedReplies(read_table(spark, data_dir, "model_replies")), distinct=True)
     written = replace_dataset(labelled, scratch_folder(spark, "labels"), "annotations")
     return replies.with_label_summary(written).drop("result_json")
 

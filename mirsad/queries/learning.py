@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mirsad.labeling.lexicon import Lexicon
+from mirsad.labeling.service import label_reviews
 from mirsad.models import review_labeler, sarcasm, tender_classifier
 from mirsad.models.aspect_weights import aspect_weights
 from mirsad.operators.label_quality import audited_texts, compare_labelers
@@ -38,7 +39,9 @@ def compare_label_backends(spark: SparkSession, data_dir: str) -> DataFrame:
     model = scratch_folder(spark, "models") / "review_labeler"
     learned = review_labeler.LearnedLabeler.train(review_labeler.unaudited(reviews, audits), model)
     word_list = Lexicon(read_table(spark, data_dir, "aspect_terms"))
-    return compare_labelers({"stored": reviews, "word_list": word_list(texts), "learned": learned(texts)}, audits)
+    backends = {"word_list": word_list, "learned": learned}
+    labelled = {name: label_reviews(texts, backend, distinct=True) for name, backend in backends.items()}
+    return compare_labelers({"stored": reviews, **labelled}, audits)
 
 
 def learn_sarcasm_detector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,10 +73,10 @@ SELECT DISTINCT review_id, place_name, aspect FROM mentions WHERE sign = -1 AND
 
 def stream_reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the call log into ten-minute windows of failures and latency, and return their table."""
-    health = replies.reply_health_table(scratch_folder(spark, "health"))
+    health = scratch_folder(spark, "health")
     stream = stream_table(spark, data_dir, "model_replies")
     replies.stream_reply_health(stream, health, _from_the_start(spark)).awaitTermination()
-    return health.read()
+    return replies.read_reply_health(health)
 
 
 STREAM_REPLY_HEALTH_SQL = """

@@ -15,9 +15,9 @@ from mirsad.models import tender_classifier
 from mirsad.models.text_classifier import TextClassifier
 from mirsad.operators import triage
 from mirsad.operators.relational import broadcast_if_small
-from mirsad.operators.triage_rules import MATCHES, TriageRules
+from mirsad.operators.triage_rules import MATCHES, TENDER_KEY, TriageRules
 from mirsad.plans.concurrency import run_together
-from mirsad.plans.tenders import Triaged, land_tenders, run_triage
+from mirsad.plans.tenders import Triaged, apply_verdicts, land_tenders, run_triage, verdict_log
 from mirsad.queries.common_sql import strict_json
 from mirsad.sources import tender_zones
 from mirsad.sources.scratch import scratch_folder
@@ -98,21 +98,30 @@ def route_tenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage by the rules alone, and return the accepted and to-review records as they were written."""
     root = scratch_folder(spark, "tenders")
     run_triage(*triage_input(spark, data_dir), root / "routes", root / "reports")
-    notes = F.when(F.col("route") == "review", F.from_json("record", "_review_method string, _review_reason string"))
+    written = tender_zones.read_routes(root / "routes").withColumns(triage.review_notes())
+    return written.select("tender_id", "source", "route", "review_method", "review_reason", "record")
+
+
+def apply_tender_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route by the rules, work off the queue with people's audit labels, and say where every written tender is."""
+    root = scratch_folder(spark, "tenders")
+    tenders, rules = triage_input(spark, data_dir)
+    run_triage(tenders, rules, root / "routes", root / "reports")
+    apply_verdicts(tenders.withColumnRenamed("audit_label", "verdict"), root / "routes", root / "reports")
+    decided_by = F.when(F.col("verdict").isNotNull(), "person").when(F.col("route") == "accepted", "rule")
     return (
         tender_zones.read_routes(root / "routes")
-        .withColumn("notes", notes)
-        .select(
-            "tender_id",
-            "source",
-            "route",
-            F.col("notes._review_method").alias("review_method"),
-            F.col("notes._review_reason").alias("review_reason"),
-            "record",
-        )
+        .join(verdict_log(root / "reports").read(), TENDER_KEY, "full")
+        .fillna("rejected", ["route"])
+        .select(*TENDER_KEY, "route", decided_by.alias("decided_by"), "record")
     )
 
 
+def suggest_triage_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New tech and nontech phrases that the audits support, and how many undecided tenders each would reach."""
+    return triage.suggest_phrases(*triage_input(spark, data_dir))
+
+
 def _hybrid_triage(spark: SparkSession, data_dir: str) -> Triaged:
     """Train and save a classifier, land the tenders, and triage them by the rules and then the classifier."""
     tenders, rules = triage_input(spark, data_dir)

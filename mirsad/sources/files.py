@@ -8,6 +8,9 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# The columns of Spark's ``binaryFile`` format.
+WHOLE_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 class Location:
     """A file or folder, reached through Hadoop so that ``hdfs://`` and ``s3a://`` work like local paths."""
@@ -96,6 +99,18 @@ class OwnFolder(Location):
         self._system.deleteOnExit(self._handle)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that a scan has listed, even of the empty ones that it skips.
+
+    The listing is dealt out to tasks straight from the JVM, and so is neither in Python nor in the plan.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dealt = spark._jsc.parallelize(jvm.scala.jdk.CollectionConverters.SeqHasAsJava(uris).asJava())
+    listing = spark._jsparkSession.createDataset(dealt.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that adds files to a folder without publishing what a killed job left behind.
 

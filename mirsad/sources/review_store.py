@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from mirsad import schemas
 from mirsad.functions.times import processing_date
 from mirsad.operators.relational import union_all
 from mirsad.session import allow_repeated_json_keys
-from mirsad.sources.files import Location, OwnFolder, appending, replacing_partitions
+from mirsad.sources.files import WHOLE_FILES, Location, OwnFolder, appending, replacing_partitions
 from mirsad.sources.tables import small_table
 
 DAY = "processing_date"
@@ -26,7 +27,8 @@ _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "pending.json"
 
 
-def _day_name() -> Column:
+def day_name() -> Column:
+    """The name of the partition that a stored row lies in."""
     return F.coalesce(F.col(DAY).cast("string"), F.lit(_NO_DAY))
 
 
@@ -37,7 +39,7 @@ def _by_day(rows: DataFrame) -> DataFrame:
 
 def days_of(rows: DataFrame) -> list[str]:
     """The partitions that stored rows lie in. The calendar bounds their number."""
-    return [day for (day,) in rows.select(_day_name()).distinct().collect()]
+    return [day for (day,) in rows.select(day_name()).distinct().collect()]
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ class ReviewStore:
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The stored rows with their ``processing_date``: all, or those of some :func:`days_of`."""
         rows = self.spark.table(self.name)
-        return rows if days is None else rows.where(_day_name().isin(list(days)))
+        return rows if days is None else rows.where(day_name().isin(list(days)))
 
     def review_ids(self) -> DataFrame:
         """The ``review_id`` of every stored row. A store that does not exist yet has none.
@@ -113,6 +115,18 @@ class ReviewStore:
         """The stored rows, present and future. A rewritten day arrives again, as new files."""
         return self.spark.readStream.schema(self.read().schema).options(**options).parquet(self.files.path)
 
+    def stream_changed_days(self, **options: str | int) -> DataFrame:
+        """A row with its ``day`` for every file that an append or a rewrite adds, even to a day that it empties."""
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
+        day = F.regexp_extract("path", f"/{DAY}=([^/]+)/[^/]+$", 1)
+        return reader.load(self.files.path, "binaryFile", WHOLE_FILES).select(day.alias("day"))
+
+    def read_files(self, days: Collection[str]) -> DataFrame:
+        """The rows of some days as the files have them now, whatever this session's catalog knows."""
+        folders = [(self.files / f"{DAY}={day}").pattern for day in days]
+        schema = f"{schemas.REVIEWS.toDDL()}, {DAY} date"
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.files.path)
+
     def append(self, reviews: DataFrame) -> None:
         """Add rows. Columns that they lack are null, and columns that the table lacks are dropped."""
         appending(self._conform(reviews)).partitionBy(DAY).parquet(self.files.path)
@@ -166,4 +180,11 @@ class ReviewStore:
         replacing_partitions(_by_day(rows), DAY).parquet(self.files.path)
 
     def _register_files(self) -> None:
-        self.spark.catalog.recoverPartitions(self.name)
+        """Tell the catalog of the days that it does not know yet. No folder of a day is opened."""
+        known = {name for (name,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        found = (re.fullmatch(rf"{DAY}=([\d-]+|{_NO_DAY})", name) for name in self.files.names() if name not in known)
+        values = ["NULL" if day[1] == _NO_DAY else f"'{day[1]}'" for day in found if day]
+        if values:
+            partitions = " ".join(f"PARTITION ({DAY} = {value})" for value in values)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)

@@ -1,44 +1,47 @@
 """The staging area: one folder per review source, holding batches of CSV.
 
 A batch is a single file, as people and other tools deliver it, or a folder of parts, as Spark writes it.
-Its name normally ends in a stamp, ``_yyyyMMdd_HHmmss.csv``. Texts may hold line breaks, so Spark cannot
-split a file: a very large batch should arrive in parts.
+Its name normally ends in a stamp, ``_yyyyMMdd_HHmmss.csv``. Texts may hold line breaks, so a file cannot be
+split and one task reads it whole: a large batch has to arrive in parts.
 """
 
 from __future__ import annotations
 
-import csv
 import logging
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirsad import schemas
 from mirsad.functions.columns import or_empty
-from mirsad.functions.paths import from_folder_name, input_path, to_folder_name
-from mirsad.operators.relational import union_all
-from mirsad.sources.files import Location, OwnFolder
+from mirsad.functions.paths import PLAIN_NAME, input_path, to_folder_name
+from mirsad.operators.relational import broadcast_if_small, lookup_join
+from mirsad.sources.csv_files import DAMAGE_COLUMNS, parse_csv_files
+from mirsad.sources.files import WHOLE_FILES, Location, OwnFolder, appending, replacing_partitions
 from mirsad.sources.tables import small_table
 
 logger = logging.getLogger(__name__)
 
 _STAMP = r"_([0-9]{8}_[0-9]{6})\.csv"
-_MAX_HEADER_BYTES = 64 * 1024
-_ROWS_PER_PART = 500_000
+_ROWS_PER_PART = 50_000
 
 # Standard CSV, where a quote inside a field is doubled. Spark's default is a backslash.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 _VERBATIM = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# The name of a batch is "<source>/<entry>". Any other name is kept whole in the entry, behind this prefix.
+# The name of a batch is "<source>/<entry>". For any other name the entry is this prefix, a digest and the stamp,
+# and the name is kept in a hidden table beside the batches.
 _FOREIGN_NAME = "named@"
+_NAMES, _NAME_SCHEMA = "_names", "entry string, file_name string"
+
+# A delivered file cannot take further parts, so they go to a folder of its name behind this prefix.
+_LATE_PARTS = "late@"
+
+_QUARANTINE_SCHEMA = "file_name string, damage string, damaged_text string, data_source string, batch string"
 
 
 def file_stamp() -> Column:
@@ -46,35 +49,29 @@ def file_stamp() -> Column:
     return F.nullif(F.regexp_extract("file_name", rf"{_STAMP}\z", 1), F.lit(""))
 
 
+def _entry(source: str) -> Column:
+    file_name = F.col("file_name")
+    foreign = F.concat(F.lit(_FOREIGN_NAME), F.sha2(file_name, 256), F.regexp_extract(file_name, rf"{_STAMP}\z", 0))
+    is_plain = file_name.rlike(rf"\A{source}/{PLAIN_NAME}\z")
+    return F.when(is_plain, F.substring_index(file_name, "/", -1)).otherwise(foreign)
+
+
 @dataclass(frozen=True)
 class Batch:
     """One entry of a source's folder."""
 
     location: Location
 
+    @property
+    def entry(self) -> str:
+        return self.location.path.rpartition("/")[2].removeprefix(_LATE_PARTS)
+
     @property
     def stamp(self) -> str | None:
         found = re.search(rf"{_STAMP}\Z", self.location.path)
         return found[1] if found else None
 
 
-class _Header(NamedTuple):
-    names: tuple[str, ...]
-    line_end: str
-
-
-def _read_header(batch: Batch) -> _Header | None:
-    """The header of a batch, None if it is empty. The parts of a batch share one layout."""
-    location = batch.location
-    parts = (location / name for name in location.names()) if location.is_folder() else [location]
-    for part in parts:
-        start = part.read_bytes(_MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-        if line := start.lstrip("\r\n").partition("\n")[0]:
-            names = tuple(name.strip() for name in next(csv.reader([line])))
-            return _Header(names, "\r\n" if line.endswith("\r") else "\n")
-    return None
-
-
 @dataclass(frozen=True)
 class StagingArea:
     """Lists, reads and writes the batches under ``root``."""
@@ -95,87 +92,106 @@ class StagingArea:
         latest = max((batch.stamp for batch in stamped), default=None)
         return [batch for batch in stamped if batch.stamp == latest]
 
-    def read(self, source: str, batches: Iterable[Batch]) -> DataFrame:
+    def read(self, source: str, batches: Iterable[Batch], *, with_damaged: bool = False) -> DataFrame:
         """The rows of these batches: ``row_id``, ``file_name`` and the source's fields as text.
 
-        Spark binds CSV columns by position, so batches are scanned in groups that have the same header.
-        An empty field, or one that a file lacks, is null. ``row_id`` is an optional field that gives the
-        order of arrival.
+        Every part is read by its own header. An empty field, or one that a file lacks, is null. ``row_id`` is an
+        optional field that gives the order of arrival. A damaged record is an error, unless ``with_damaged`` asks
+        for it as a row whose ``damage`` says what is wrong with its ``damaged_text``.
         """
-        paths_by_header = defaultdict(list)
-        for batch in batches:
-            if header := _read_header(batch):
-                paths_by_header[header].append(batch.location.pattern)
-        if not paths_by_header:
-            return small_table(self.root.spark, [], schemas.TABLES[schemas.STAGED_TABLES[source]])
-        return union_all(self._scan(source, header, paths) for header, paths in paths_by_header.items())
-
-    def _scan(self, source: str, header: _Header, paths: list[str]) -> DataFrame:
-        # Spark refuses repeated names, in any case, so later namesakes are known by their position.
-        folded = [name.lower() for name in header.names]
-        columns = tuple(name if folded.index(name) == at else f"field_{at}" for at, name in enumerate(folded))
-
-        def field(name: str) -> Column:
-            return F.col(name) if name in columns else F.lit(None).cast("string")
-
-        reader = self.root.spark.read.schema(schemas.text_schema(columns))
-        return (
-            reader.options(**_DIALECT, multiLine=True, lineSep=header.line_end)
-            .csv(paths)
-            .select(
-                field("row_id").try_cast("long").alias("row_id"),
-                self._file_name(source).alias("file_name"),
-                *(field(name).alias(name) for name in schemas.STAGED_FIELDS[source]),
-            )
-        )
+        spark, batches = self.root.spark, list(batches)
+        if batches:
+            paths = [batch.location.pattern for batch in batches]
+            files = spark.read.load(paths, "binaryFile", WHOLE_FILES, recursiveFileLookup=True)
+            files = files.withColumn("name", self._entry_of_file(source))
+        else:
+            files = small_table(spark, [], "name string, content binary")
+        if any(batch.entry.startswith(_FOREIGN_NAME) for batch in batches) and (self.root / source / _NAMES).exists():
+            names = spark.read.schema(_NAME_SCHEMA).parquet((self.root / source / _NAMES / "table").pattern).distinct()
+            rows = self._parse(source, files, broadcast_if_small(names))
+        else:
+            rows = self._parse(source, files)
+        if with_damaged:
+            return rows
+        complaint = F.concat_ws(": ", F.lit("damaged staged record"), "file_name", "damage")
+        return rows.where(F.assert_true(F.col("damage").isNull(), complaint).isNull()).drop(*DAMAGE_COLUMNS)
 
     def stream(self, source: str, **options: str | int) -> DataFrame:
-        """All files of a source, present and future, with the columns of :meth:`read`.
+        """All files of a source, present and future, as :meth:`read` gives them ``with_damaged``.
 
-        A stream has one layout, so a file whose header differs from the declared one stops it with an
-        error. ``options`` go to the reader, for example ``maxFilesPerTrigger`` or ``lineSep``.
+        A batch with a foreign name goes by its entry. ``options`` go to the reader, such as ``maxFilesPerTrigger``.
         """
         folder = self.root / source
         folder.make_folder()
-        return (
-            self.root.spark.readStream.schema(schemas.text_schema(schemas.STAGED_FIELDS[source]))
-            .options(**_DIALECT, multiLine=True, lineSep="\n", enforceSchema=False, recursiveFileLookup=True)
-            .options(**options)
-            .csv(folder.path)
-            .select(F.lit(None).cast("long").alias("row_id"), self._file_name(source).alias("file_name"), "*")
-        )
-
-    def _file_name(self, source: str) -> Column:
-        entry = F.substring_index(input_path((self.root / source).uri), "/", 1)
-        foreign = from_folder_name(F.substr(entry, F.lit(len(_FOREIGN_NAME) + 1)))
-        return F.when(entry.startswith(_FOREIGN_NAME), foreign).otherwise(F.concat(F.lit(f"{source}/"), entry))
-
-    def write(self, source: str, rows: DataFrame) -> None:
+        reader = self.root.spark.readStream.options(recursiveFileLookup=True, **options)
+        files = reader.load(folder.path, "binaryFile", WHOLE_FILES)
+        return self._parse(source, files.withColumn("name", self._entry_of_file(source)))
+
+    def _entry_of_file(self, source: str) -> Column:
+        return F.regexp_replace(F.substring_index(input_path((self.root / source).uri), "/", 1), f"^{_LATE_PARTS}", "")
+
+    def _parse(self, source: str, files: DataFrame, names: DataFrame | None = None) -> DataFrame:
+        fields = schemas.STAGED_FIELDS[source]
+        rows = parse_csv_files(files, ("row_id", *fields)).withColumnRenamed("name", "entry")
+        file_name = F.concat(F.lit(f"{source}/"), "entry")
+        if names is not None:
+            rows, file_name = lookup_join(rows, names, ["entry"], "left"), F.coalesce("file_name", file_name)
+        row_id = F.col("row_id").try_cast("long")
+        return rows.select(row_id.alias("row_id"), file_name.alias("file_name"), *fields, *DAMAGE_COLUMNS)
+
+    def quarantine(self, damaged: DataFrame) -> None:
+        """Set the damaged records of some batches aside, in place of those that were found in them before."""
+        if not damaged.isEmpty():
+            batch = to_folder_name("file_name").alias("batch")
+            rows = damaged.select("file_name", *DAMAGE_COLUMNS, "data_source", batch)
+            replacing_partitions(rows, "data_source", "batch").parquet((self.root / "damaged").path)
+            logger.warning("some staged records are damaged; see %s", (self.root / "damaged").path)
+
+    def quarantined(self) -> DataFrame:
+        """The damaged records that runs have met, for people to mend and deliver again."""
+        spark, folder = self.root.spark, self.root / "damaged"
+        if not folder.exists():
+            return small_table(spark, [], _QUARANTINE_SCHEMA).drop("batch")
+        return spark.read.schema(_QUARANTINE_SCHEMA).parquet(folder.pattern).drop("batch")
+
+    def write(self, source: str, rows: DataFrame) -> list[Batch]:
         """Stage one batch per ``file_name``, with all other columns as its fields.
 
-        All batches are written in one job, without a shuffle, and each gets its name only when it is
-        complete. A staged batch never changes: rows for a name that is already there are not written.
+        New batches are written in one job, without a shuffle, and each gets its name only when it is complete.
+        A staged row never changes: to a batch that is already there, only the copies of rows that it lacks are
+        added, as further parts. Returns the batches that were already there.
         """
-        file_name = F.col("file_name")
-        entry = F.when(
-            file_name.rlike(rf"\A{source}/[A-Za-z0-9][\w.-]*\z"), F.substring_index(file_name, "/", -1)
-        ).otherwise(F.concat(F.lit(_FOREIGN_NAME), to_folder_name(file_name)))
-        fields = (or_empty(F.col(name).cast("string")).alias(name) for name in rows.columns if name != "file_name")
+        names = [name for name in rows.columns if name != "file_name"]
+        as_text = [or_empty(F.col(name).cast("string")).alias(name) for name in names]
+        rows, earlier = rows.select("file_name", *as_text), self.batches(source)
+        if earlier:
+            entries = {entry for (entry,) in rows.select(_entry(source)).distinct().collect()}
+            earlier = [batch for batch in earlier if batch.entry in entries]
+        if earlier:
+            staged = self.read(source, earlier, with_damaged=True).where(F.col("damage").isNull())
+            rows = rows.exceptAll(staged.select("file_name", *as_text))
 
         folder = self.root / source
         draft = OwnFolder(self.root.spark, f"{folder.path}/_draft-{uuid.uuid4().hex}")
         try:
-            (
-                rows.select(entry.alias("entry"), *fields)
-                .write.partitionBy("entry")
-                .options(**_DIALECT, **_VERBATIM, lineSep="\n", maxRecordsPerFile=_ROWS_PER_PART)
-                .csv(draft.path, mode="append")
-            )
-            for name in draft.names():
-                target = folder / unquote(name.removeprefix("entry="))
-                if target.exists():
-                    logger.warning("%s is already staged and stays as it is", target.path)
-                else:
-                    (draft / name).move_to(target)
+            writer = rows.select(_entry(source).alias("entry"), *names).write.partitionBy("entry")
+            writer.options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=_ROWS_PER_PART).csv(draft.path, mode="append")
+            entries = [name.removeprefix("entry=") for name in draft.names()]
+            if any(entry.startswith(_FOREIGN_NAME) for entry in entries):
+                named = rows.select("file_name").distinct().select(_entry(source).alias("entry"), "file_name")
+                appending(named).parquet((folder / _NAMES / "table").path)
+            for entry in entries:
+                _publish(draft / f"entry={entry}", folder, entry)
         finally:
             draft.remove()
+        return earlier
+
+
+def _publish(parts: Location, folder: Location, entry: str) -> None:
+    target = folder / entry
+    if target.exists() and not target.is_folder():
+        target = folder / f"{_LATE_PARTS}{entry}"
+    if not target.exists():
+        parts.move_to(target)
+    for name in parts.names():
+        (parts / name).move_to(target / name)

@@ -9,19 +9,18 @@ from __future__ import annotations
 import re
 import sys
 from collections.abc import Collection
-from urllib.parse import unquote
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import or_zero
-from mirsad.functions.json_text import string_at
-from mirsad.functions.notices import strict_decoder
-from mirsad.functions.paths import from_folder_name, input_path
+from mirsad.functions.columns import evaluated_once, or_zero
+from mirsad.functions.notices import RecordLayout, notice_parts
+from mirsad.functions.paths import input_path, unescaped
+from mirsad.functions.strict_json import StrictDecoder
 from mirsad.operators.relational import broadcast_if_small, lookup_join, union_all, with_offset
-from mirsad.sources.files import Location
+from mirsad.sources.files import Location, listed_files
 from mirsad.sources.scratch import materialize
 from mirsad.sources.tables import small_table
 
@@ -38,7 +37,7 @@ def _list_elements(content: bytes) -> list[str] | None:
 
     Spark's own parser would write the elements anew, changing numbers and dropping quotes.
     """
-    decoder = strict_decoder()
+    decoder = StrictDecoder()
     elements = []
     try:
         text = content.decode()
@@ -46,19 +45,19 @@ def _list_elements(content: bytes) -> list[str] | None:
         if gap and _CLOSING.match(text, gap.end()):
             return elements
         while gap:
-            _, end = decoder.raw_decode(text, gap.end())
+            _, end = decoder.value_at(text, gap.end())
             elements.append(text[gap.end() : end])
             if _CLOSING.match(text, end):
                 return elements
             gap = _COMMA.match(text, end)
-    except (ValueError, RecursionError):
+    except ValueError:
         pass
     return None
 
 
 def _source(path: Column) -> Column:
     entry = F.substring_index(path, "/", 1)
-    partition = from_folder_name(F.replace(F.substr(entry, F.lit(len("source=") + 1)), F.lit("%25"), F.lit("%")))
+    partition = unescaped(F.substr(entry, F.lit(len("source=") + 1)))
     return (
         F.when(entry == path, F.regexp_replace(entry, r"\.[^.]*\z", ""))
         .when(entry.startswith("source="), partition)
@@ -66,13 +65,6 @@ def _source(path: Column) -> Column:
     )
 
 
-def _listed_paths(scan: DataFrame, root: Location) -> DataFrame:
-    """The files under the root, from the listing that the scan has made. The scan itself skips empty ones."""
-    prefix = len(root.uri.partition(":")[2].lstrip("/")) + 1
-    paths = ((unquote(uri).partition(":")[2].lstrip("/")[prefix:],) for uri in scan.inputFiles())
-    return small_table(root.spark, paths, "path string")
-
-
 def read_tender_lists(root: Location, expected_sources: Collection[str] = ()) -> DataFrame:
     """Rows of ``source``, ``record_index`` (from 0 through the source's files) and ``record``.
 
@@ -96,7 +88,8 @@ def read_tender_lists(root: Location, expected_sources: Collection[str] = ()) ->
     # One row per file and per expected source without files. The length is null unless it is a list.
     lengths = elements.where(or_zero("position") == 0).select("path", "length")
     expected = small_table(root.spark, [(source,) for source in set(expected_sources)], "source string")
-    files = _listed_paths(scan, root).join(lengths, "path", "left").withColumn("source", _source(F.col("path")))
+    listed = listed_files(scan).select(input_path(root.uri, "uri").alias("path"))
+    files = listed.join(lengths, "path", "left").withColumn("source", _source(F.col("path")))
     files = materialize(union_all([files, expected.subtract(files.select("source"))]), "list-files")
 
     failed = files.where(F.col("length").isNull()).select("source").distinct()
@@ -106,14 +99,13 @@ def read_tender_lists(root: Location, expected_sources: Collection[str] = ()) ->
     return union_all([records.select("source", record_index, "record"), failed])
 
 
+def with_inventory(records: DataFrame) -> DataFrame:
+    """Add ``is_object`` and, for an object, its ``field_count`` and ``reference`` to each ``record``."""
+    parts = notice_parts("record", RecordLayout([], [], {}), ["field_count", "reference"])
+    return records.withColumn("inventory", evaluated_once(parts)).select("*", "inventory.*").drop("inventory")
+
+
 def describe_records(records: DataFrame) -> DataFrame:
     """An inventory of what :func:`read_tender_lists` read: each record's kind, keys and ``Reference``."""
-    is_object = F.col("record").startswith("{")
-    status = F.when(F.col("record").isNull(), "failed").when(is_object, "object").otherwise("not_object")
-    return records.withColumn("keyed", F.when(is_object, F.from_json("record", "Reference variant"))).select(
-        "source",
-        "record_index",
-        status.alias("status"),
-        F.when(is_object, F.size(F.array_distinct(F.json_object_keys("record")))).alias("field_count"),
-        string_at("keyed.Reference", "$").alias("reference"),
-    )
+    status = F.when(F.col("record").isNull(), "failed").when(F.col("is_object"), "object").otherwise("not_object")
+    return with_inventory(records).select("source", "record_index", status.alias("status"), "field_count", "reference")

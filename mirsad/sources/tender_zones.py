@@ -1,5 +1,6 @@
 """Where tenders are kept: the raw zone, and the accepted and to-review outputs. Both are divided by source.
 
+A folder is named after its source only if that name is short and plain, so the true name is kept as data.
 Neither write shuffles, so a source that holds much of the data is still written by many tasks.
 """
 
@@ -8,39 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirsad.functions.paths import from_folder_name, to_folder_name
+from mirsad.functions.paths import to_folder_name
 from mirsad.sources.files import Location, replacing_partitions
 from mirsad.sources.tables import small_table
 
 WRITTEN_ROUTES = ("accepted", "review")
 
-_RAW_SCHEMA = "tender_id long, record string, source string"
+_RAW_SCHEMA = "tender_id long, record string, source_name string, source string"
 
-# A line of an output: the tender's id around its record, whose text is never parsed or written anew.
-_LINE = r'(?s)\A\{"tender_id": (-?\d+), "record": (.*)\}\z'
+# A wrapped line of an output: these fields and then the record, whose text is never parsed or written anew.
+_WRAPPER_SCHEMA = "tender_id long, source_name string, original string"
+_WRAPPED = r'(?s)\A(.*?),"record":(.*)\}\z'
 
 
 def write_raw_zone(tenders: DataFrame, zone: Location) -> None:
     """Land the records unchanged. The sources among them are replaced, and other sources stay."""
-    rows = tenders.select("tender_id", "record", to_folder_name("source").alias("source"))
-    replacing_partitions(rows, "source").parquet(zone.path)
+    names = F.col("source").alias("source_name"), to_folder_name("source").alias("source")
+    replacing_partitions(tenders.select("tender_id", "record", *names), "source").parquet(zone.path)
 
 
 def read_raw_zone(zone: Location) -> DataFrame:
     """The landed ``tender_id``, ``source`` and ``record``."""
     rows = zone.spark.read.schema(_RAW_SCHEMA).parquet(zone.pattern)
-    return rows.select("tender_id", from_folder_name("source").alias("source"), "record")
+    return rows.select("tender_id", F.coalesce("source_name", "source").alias("source"), "record")
 
 
-def write_routes(routed: DataFrame, output: Location) -> None:
+def write_routes(routed: DataFrame, output: Location, *, plain: bool = False) -> None:
     """Write JSON lines under ``source=<source>/route=<route>``, replacing both routes of each source given.
 
+    A line is ``{"tender_id", "source_name", "record"}``, with the ``original`` text of a record if queueing it has
+    replaced any of its keys. For a hand-over to other systems, ``plain`` lines are the records alone.
+
     Each route of each source gets a blank line, which JSON readers skip. A route that has become empty is
     thereby replaced like any other, and keeps no stale records.
     """
     # In valid JSON a line break can only be white space between values.
-    one_line = F.translate("record", "\r\n", "  ")
-    line = F.format_string('{"tender_id": %s, "record": %s}', "tender_id", one_line)
+    line = F.translate("record", "\r\n", "  ")
+    if not plain:
+        wrapper = F.to_json(F.struct("tender_id", F.col("source").alias("source_name"), "original"))
+        line = F.concat(F.rtrim(wrapper, F.lit("}")), F.lit(',"record":'), line, F.lit("}"))
     records = routed.where(F.col("route").isin(*WRITTEN_ROUTES)).select("source", "route", line.alias("line"))
     blanks = (
         routed.select("source")
@@ -51,13 +58,21 @@ def write_routes(routed: DataFrame, output: Location) -> None:
     replacing_partitions(lines, "source", "route").text(output.path)
 
 
-def read_routes(output: Location) -> DataFrame:
-    """The written ``tender_id``, ``source``, ``route`` and ``record``."""
+def read_route_lines(output: Location) -> DataFrame:
+    """Every written ``line`` with its ``route`` and the ``folder`` of its source."""
     spark, schema = output.spark, "line string, source string, route string"
     lines = spark.read.schema(schema).text(output.pattern) if output.names() else small_table(spark, [], schema)
-    return lines.where(F.col("line") != "").select(
-        F.regexp_extract("line", _LINE, 1).cast("long").alias("tender_id"),
-        from_folder_name("source").alias("source"),
+    return lines.where(F.col("line") != "").withColumnRenamed("source", "folder")
+
+
+def read_routes(output: Location) -> DataFrame:
+    """The ``tender_id``, ``source``, ``route``, ``record`` and ``original`` of wrapped outputs."""
+    wrapper = F.from_json(F.concat(F.regexp_extract("line", _WRAPPED, 1), F.lit("}")), _WRAPPER_SCHEMA)
+    source = F.coalesce(wrapper["source_name"], F.raise_error("these outputs are plain records, without ids"))
+    return read_route_lines(output).select(
+        wrapper["tender_id"].alias("tender_id"),
+        source.alias("source"),
         "route",
-        F.regexp_extract("line", _LINE, 2).alias("record"),
+        F.regexp_extract("line", _WRAPPED, 2).alias("record"),
+        wrapper["original"].alias("original"),
     )

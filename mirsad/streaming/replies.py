@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mirsad.sources.files import Location
-from mirsad.sources.snapshots import SnapshotTable
+from mirsad.functions.times import utc_date
+from mirsad.operators.relational import last_per_key
+from mirsad.sources.files import Location, replacing_partitions
 from mirsad.streaming.progress import Progress
 
 _HEALTH_SCHEMA = (
     "window_start timestamp, calls long, failures long, timeouts long, throttled long, "
-    "failure_rate double, max_latency_ms int"
+    "failure_rate double, max_latency_ms int, day date, batch long"
 )
 
 
@@ -34,11 +35,21 @@ def reply_health(calls: DataFrame, window: str = "10 minutes") -> DataFrame:
     )
 
 
-def reply_health_table(root: Location) -> SnapshotTable:
-    """The table that :func:`stream_reply_health` keeps."""
-    return SnapshotTable(root, _HEALTH_SCHEMA)
+def stream_reply_health(calls: DataFrame, health: Location, progress: Progress) -> StreamingQuery:
+    """Keep :func:`reply_health` up to date. There is no watermark: a call counts however late it is logged.
 
+    A batch writes only the windows that it changed, under their day and its own number, which a replay replaces.
+    """
 
-def stream_reply_health(calls: DataFrame, health: SnapshotTable, progress: Progress) -> StreamingQuery:
-    """Keep :func:`reply_health` up to date. There is no watermark: a call counts however late it is logged."""
-    return progress.for_each_batch(reply_health(calls), lambda batch, _: health.replace(batch), "complete")
+    def write(changed: DataFrame, number: int) -> None:
+        rows = changed.withColumns({"day": utc_date("window_start"), "batch": F.lit(number)})
+        replacing_partitions(rows.repartition("day"), "day", "batch").parquet(health.path)
+
+    health.make_folder()
+    return progress.for_each_batch(reply_health(calls), write, "update")
+
+
+def read_reply_health(health: Location) -> DataFrame:
+    """The newest figures that :func:`stream_reply_health` has written for each window."""
+    versions = health.spark.read.schema(_HEALTH_SCHEMA).parquet(health.pattern)
+    return last_per_key(versions, ["window_start"], ["batch"]).drop("day", "batch")

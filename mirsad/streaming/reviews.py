@@ -14,7 +14,7 @@ from mirsad.operators.mentions import mention_rows
 from mirsad.plans.ingest import ALL_SOURCES, ingest, select_sources
 from mirsad.plans.publish import publish_views
 from mirsad.sources.files import Location
-from mirsad.sources.review_store import ReviewStore
+from mirsad.sources.review_store import DAY, ReviewStore, day_name
 from mirsad.sources.snapshots import SnapshotTable
 from mirsad.sources.staging import StagingArea
 from mirsad.streaming.progress import Progress
@@ -34,11 +34,12 @@ def stream_ingest(
     """Store every unseen review exactly once, from every staged file as it arrives.
 
     The stream keeps no state of its own and needs no watermark. Each batch is checked against the whole
-    store, so a review that returns years later, or a batch that is replayed, adds nothing.
+    store, so a review that returns years later, or a batch that is replayed, adds nothing. Files are read as
+    the daily run reads them, and a damaged one is set aside without stopping the stream.
     """
     publish_views(store.open())
     staged = intake.unify({name: staging.stream(name, **reader_options) for name in select_sources(source)})
-    return progress.for_each_batch(staged, lambda batch, _: ingest(batch, store, backend))
+    return progress.for_each_batch(staged, lambda batch, _: ingest(batch, staging, store, backend))
 
 
 def aspect_summary_table(root: Location) -> SnapshotTable:
@@ -46,18 +47,41 @@ def aspect_summary_table(root: Location) -> SnapshotTable:
     return SnapshotTable(root, _SUMMARY_SCHEMA)
 
 
-def stream_aspect_summary(reviews: DataFrame, summary: SnapshotTable, progress: Progress) -> StreamingQuery:
+def _mention_counts(reviews: DataFrame, *keys: str) -> DataFrame:
+    return (
+        mention_rows(reviews, *keys, "data_source", processed_timestamp().alias("processed"))
+        .groupBy(*keys, "data_source", "aspect", "polarity")
+        .agg(F.count("*").alias("mention_count"), F.max("processed").alias("last_processed"))
+    )
+
+
+def stream_aspect_summary(
+    reviews: DataFrame | ReviewStore, summary: SnapshotTable, progress: Progress
+) -> StreamingQuery:
     """Keep the mentions per source, aspect and polarity up to date without recounting the history.
 
-    The running counts are the stream's state and the table is a copy of them, so a replayed batch writes
-    the same table again.
+    ``reviews`` is a store, or a stream of rows that are only ever added. For such a stream the running counts are
+    its state and the table is a copy of them. Either way a replayed batch writes the same table again.
     """
-    counts = (
-        mention_rows(reviews, "data_source", processed_timestamp().alias("processed"))
-        .groupBy("data_source", "aspect", "polarity")
-        .agg(F.count("*").alias("mention_count"), F.max("processed").alias("last_processed"))
-    )
-    return progress.for_each_batch(counts, lambda batch, _: summary.replace(batch), "complete")
+    if isinstance(reviews, ReviewStore):
+        return _follow_store(reviews, summary, progress)
+    if DAY in reviews.columns:
+        raise ValueError("pass the store itself: in the stream of its rows, a rewritten day would count twice")
+    return progress.for_each_batch(_mention_counts(reviews), lambda batch, _: summary.replace(batch), "complete")
+
+
+def _follow_store(store: ReviewStore, summary: SnapshotTable, progress: Progress) -> StreamingQuery:
+    """A retry or a compaction rewrites days, so the counts are kept per day and those of a changed day replaced."""
+    by_day = SnapshotTable(summary.root / "by_day", f"day string, {_SUMMARY_SCHEMA}")
+
+    def update(changes: DataFrame, _: int) -> None:
+        if days := [day for (day,) in changes.distinct().collect()]:
+            recounted = _mention_counts(store.read_files(days).withColumn("day", day_name()), "day")
+            by_day.replace(by_day.read().where(~F.col("day").isin(days)).unionByName(recounted))
+            totals = F.sum("mention_count").alias("mention_count"), F.max("last_processed").alias("last_processed")
+            summary.replace(by_day.read().groupBy("data_source", "aspect", "polarity").agg(*totals))
+
+    return progress.for_each_batch(store.stream_changed_days(ignoreMissingFiles=True), update)
 
 
 def stream_complaints(reviews: DataFrame, queue: Location, progress: Progress) -> StreamingQuery:

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mirsad.functions.paths import from_folder_name, to_folder_name
+from mirsad.functions.paths import to_folder_name
 from mirsad.operators import triage
 from mirsad.operators.triage_rules import TriageRules
 from mirsad.sources.files import Location, replacing_partitions
 from mirsad.streaming.progress import Progress
 
 _DECISION_SCHEMA = (
-    "tender_id long, method string, reason string, record string, source string, route string, batch long"
+    "tender_id long, method string, reason string, record string, source_name string, "
+    "source string, route string, batch long"
 )
 
 
@@ -31,6 +32,7 @@ def stream_triage(tenders: DataFrame, rules: TriageRules, output: Location, prog
             "method",
             "reason",
             "record",
+            F.col("source").alias("source_name"),
             to_folder_name("source").alias("source"),
             triage.route().alias("route"),
             F.lit(number).alias("batch"),
@@ -44,4 +46,4 @@ def stream_triage(tenders: DataFrame, rules: TriageRules, output: Location, prog
 def read_decisions(output: Location) -> DataFrame:
     """The decisions that :func:`stream_triage` has written."""
     rows = output.spark.read.schema(_DECISION_SCHEMA).parquet(output.pattern)
-    return rows.select("tender_id", from_folder_name("source").alias("source"), "route", "method", "reason", "record")
+    return rows.select("tender_id", F.col("source_name").alias("source"), "route", "method", "reason", "record")

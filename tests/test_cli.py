@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from mirsad.cli import main
@@ -64,6 +66,13 @@ def test_tenders_from_scraped_files_to_routes(run, tmp_path, odd_dir):
     assert f"|city|ok|{len(RECORDS)}|" in report
     assert "|NULL|undecided|" in run("retriage", rules=rules, output=tmp_path / "routes", **folders)
 
+    verdicts = [{"tender_id": number, "source": "city", "verdict": 1} for number in range(len(RECORDS))]
+    pq.write_table(pa.Table.from_pylist(verdicts), tmp_path / "verdicts")
+    at = {"output": tmp_path / "routes", "reports": folders["reports"]}
+    assert "|city|1|" in run("apply-verdicts", verdicts=tmp_path / "verdicts", **at)
+    report = run("run-tenders", "--plain", scraped=tmp_path / "scraped", expect="port", rules=rules, **folders | at)
+    assert "|port|missing|false|" in report and "|city|ok|true|" in report
+
 
 def test_any_query_can_be_run_by_name(run, odd_dir):
     assert "|place_name|rank|aspect|" in run("query", "insights.top_complaints_per_place", tables=odd_dir)

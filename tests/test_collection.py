@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mirsad import schemas
 from mirsad.plans import upkeep
-from mirsad.plans.collect import run_collection_from_json
+from mirsad.plans.collect import run_collection, run_collection_from_json
 from mirsad.queries import collection
 from tests.helpers import assert_rows, table, tuples
 from tests.odd_tables import PLACE_DETAILS, RUNS, UNREADABLE, write_collector_input
@@ -21,11 +22,12 @@ def test_collector_stages_runs_with_reviews_and_sets_unreadable_lines_aside(spar
     report = run_collection_from_json(*inputs, staging, folder / "reports")
 
     runs = [run.replace(tzinfo=None) for run in RUNS]
-    assert_rows(report, [(runs[0], 13, 3, 7, 3), (runs[1], 10, 2, 7, 5), (runs[2], 0, 0, 7, 7)])
+    stamps = ("20250309_023000", "20250310_080000")
+    first, second = (f"gmaps/reviews_all_branches_{stamp}.csv" for stamp in stamps)
+    assert_rows(report, [(runs[0], 13, 3, 7, 3, first), (runs[1], 10, 2, 7, 5, second), (runs[2], 0, 0, 7, 7, None)])
     assert_rows(spark.read.parquet(f"{tmp_path}/reports/unreadable").select("line"), [(x,) for x in UNREADABLE * 2])
 
     batches = sorted(Path(staging.root.path, "gmaps").iterdir())
-    stamps = ("20250309_023000", "20250310_080000")
     assert [batch.name for batch in batches] == [f"reviews_all_branches_{stamp}.csv" for stamp in stamps]
     rows = [row for part in batches[0].glob("part-*") for row in csv.DictReader(part.read_text("utf-8").splitlines())]
     assert {tuple(row) for row in rows} == {schemas.STAGED_FIELDS["gmaps"]}
@@ -56,3 +58,29 @@ def test_a_failed_merge_leaves_the_profiles_and_earlier_runs_are_never_removed(s
     for _ in range(3):
         upkeep.upsert_place_profiles(profiles, details)
     assert folder.names() == ["1", "2", "4", "5"]
+
+
+def test_a_late_response_is_staged_once_and_the_report_counts_the_staged_rows(spark, folder, staging):
+    branches = table(spark, "branches", [{"branch_id": n, "name": key, "query": key} for n, key in enumerate("ab")])
+    found = [{"search_id": 1, "run_at": RUNS[0], "query": place, "results": [{"place_id": place}]} for place in "ab"]
+    responses = [
+        {"fetch_id": number, "run_at": RUNS[0], "place_id": place, "result": {"reviews": [{"text": text}]}}
+        for number, (place, text) in enumerate([("a", "prompt"), ("b", "late"), ("a", "superseding")])
+    ]
+    for arrived, failed in [(1, 1), (2, 0), (2, 0), (3, 0)]:
+        details = table(spark, "place_details", responses[:arrived])
+        report = run_collection(branches, table(spark, "place_searches", found), details, staging, folder / "reports")
+        staged = staging.read("gmaps", staging.latest_batches("gmaps")).select("raw_review")
+        assert_rows(staged, [("prompt",), ("late",), ("superseding",)][:arrived])
+        assert tuples(report.select("reviews_collected", "branches_failed")) == [(arrived, failed)]
+
+
+def test_ten_runs_are_ten_merges_of_their_own_responses(spark, folder, monkeypatch):
+    rows = [
+        {"fetch_id": day, "run_at": RUNS[0] + timedelta(days=day), "place_id": "p", "result": {"name": f"day {day}"}}
+        for day in range(10)
+    ]
+    merged = []
+    monkeypatch.setattr(upkeep, "upsert_place_profiles", lambda _, run: merged.append(tuples(run.select("fetch_id"))))
+    upkeep.upsert_run_by_run(upkeep.place_profiles(folder), table(spark, "place_details", rows[::-1]))
+    assert merged == [[(day,)] for day in range(10)]

@@ -11,6 +11,7 @@ import pytest
 from mirsad.functions import annotations, json_text, numbers, text, times
 from mirsad.functions.notices import RecordLayout, match_key, notice_parts
 from mirsad.functions.phrases import first_phrase
+from mirsad.functions.strict_json import StrictDecoder
 from tests import brute_force_triage
 from tests.helpers import apply
 from tests.odd_tables import BROKEN_RECORDS, RECORDS, annotation
@@ -124,6 +125,21 @@ def test_notice_survives_deep_nesting_and_half_a_surrogate_pair(spark):
     assert_cases(spark, context, {deep: "leaf", '{"Title": "\\ud83d \\ud83d\\ude00"}': "\ufffd 😀"})
 
 
+def test_the_parser_for_any_depth_agrees_with_the_recursive_one():
+    def outcome(parse, text: str) -> object:
+        try:
+            return parse(text, 0)
+        except ValueError:
+            return "invalid"
+
+    generator, decoder = random.Random(2), StrictDecoder()
+    whole = '{"a": [1.50, {}, [], {"b": null, "b": [true, "x"]}], "": { "c" : [ [ ] ] } }'
+    for _ in range(5_000):
+        at = generator.randrange(1, len(whole))
+        text = whole[:at] + generator.choice(["", *'[]{},:" 1']) + whole[at + generator.randint(0, 2) :]
+        assert outcome(decoder._without_recursion, text) == outcome(decoder.value_at, text), text
+
+
 def test_match_key():
     assert match_key("  Maßtek_ＣＡＦÉ/ﬁre (R&D). ") == "masstek cafe fire r&d ."
     assert match_key("إلى مُؤسسـة، رئيس") == "الي موسسة، رييس"

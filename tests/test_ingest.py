@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from mirsad import schemas
 from mirsad.operators.views import VIEWS
-from mirsad.plans.ingest import run_backfill, run_daily_ingest
+from mirsad.plans.ingest import MissingColumns, import_table, run_backfill, run_daily_ingest
+from mirsad.sources.files import Location
 from mirsad.sources.review_store import ReviewStore
+from mirsad.sources.scratch import shared_root
 from tests.helpers import assert_rows, stage_file, table, tuples
 from tests.odd_tables import GOOD, review_id
 
@@ -25,7 +27,7 @@ class CountingBackend:
 
     def __call__(self, texts):
         self.asked += [row.normalized_text for row in texts.collect()]
-        return texts.select("review_id", F.lit("OK").alias("outcome"), F.lit(GOOD).alias("result_json"))
+        return texts.select("text_id", F.lit("OK").alias("outcome"), F.lit(GOOD).alias("result_json"))
 
 
 def answers(*texts: str) -> list[dict]:
@@ -37,9 +39,9 @@ def test_first_run_creates_the_store_and_a_second_adds_nothing(spark, staging, s
     stage_file(staging, "manual/new_20250701_070000.csv", answers("صالة", "b", "b"))
     backend = CountingBackend()
     idle = [("gmaps", "no_new_data", None), ("twitter", "no_new_data", None)]
-
-    assert_rows(run_daily_ingest(staging, store, backend, run_time=RUN_TIME), [*idle, ("manual", "success", 2)])
-    assert_rows(run_daily_ingest(staging, store, backend), [*idle, ("manual", "no_new_data", None)])
+    for manual in (("manual", "success", 2), ("manual", "no_new_data", None)):
+        expected = [(*row, 0, "2025-07-01 23:59:59.999", "success") for row in (*idle, manual)]
+        assert_rows(run_daily_ingest(staging, store, backend, run_time=RUN_TIME), expected)
 
     assert sorted(backend.asked) == ["b", "صاله"]
     assert store.read().drop("processing_date").schema == schemas.REVIEWS
@@ -53,7 +55,9 @@ def test_first_run_creates_the_store_and_a_second_adds_nothing(spark, staging, s
 def test_one_source_is_ingested_and_reported_alone(staging, store):
     for source in ("manual", "twitter"):
         stage_file(staging, f"{source}/x_20250701_070000.csv", answers("a"))
-    assert tuples(run_daily_ingest(staging, store, CountingBackend(), "twitter")) == [("twitter", "success", 1)]
+    assert [row[:3] for row in tuples(run_daily_ingest(staging, store, CountingBackend(), "twitter"))] == [
+        ("twitter", "success", 1)
+    ]
     assert tuples(store.read().select("data_source")) == [("twitter",)]
     with pytest.raises(ValueError, match="unknown source"):
         run_daily_ingest(staging, store, CountingBackend(), "email")
@@ -104,3 +108,29 @@ def test_backfill_credits_each_review_to_its_earliest_batch(staging, store, fold
 
     again = run_backfill(staging, store, CountingBackend(), folder / "reports")
     assert {row.status for row in again.collect()} == {"no_new_data"} and store.read().count() == 3
+
+
+def test_a_damaged_record_is_reported_and_set_aside_once_and_no_scratch_stays(spark, staging, store):
+    stage_file(staging, "manual/x_20250701_070000.csv", [*answers("a"), {"raw_review": "a row that is cut short"}])
+    shared = Location(spark, shared_root(spark))
+    before = shared.names()
+    reports = [run_daily_ingest(staging, store, CountingBackend(), "manual").drop("run_time") for _ in range(2)]
+    assert tuples(reports[0]) == [("manual", "success", 1, 1, "warnings")]
+    quarantined = ("manual/x_20250701_070000.csv", "wrong_field_count", "a row that is cut short\r\n", "manual")
+    assert tuples(staging.quarantined()) == [quarantined] and shared.names() == before
+
+
+def test_a_table_is_imported_only_with_all_columns_and_then_counts_as_seen(spark, staging, store, folder):
+    reviews = table(spark, "reviews", [{"review_id": review_id("manual", "a"), "result_json": GOOD}] * 2)
+    foreign = reviews.withColumnsRenamed({"result_json": "labels", "time": "written"}).withColumn("extra", F.lit(1))
+    foreign.select(sorted(foreign.columns)).write.parquet((folder / "old").path)
+    with pytest.raises(MissingColumns) as refusal:
+        import_table(folder / "old", store)
+    assert refusal.value.names == ["result_json", "time"] and not store.root.exists()
+
+    for _ in range(2):
+        import_table(folder / "old", store, {"labels": "result_json", "written": "time"})
+    assert_rows(store.read().drop("processing_date"), reviews)
+    assert spark.table(f"{store.namespace}.reviews_parsed").count() == 2
+    stage_file(staging, "manual/x_20250701_070000.csv", answers("a"))
+    assert run_daily_ingest(staging, store, CountingBackend(), "manual").first().status == "no_new_data"

@@ -113,6 +113,13 @@ def test_valid_elements_are_kept_whole(spark):
     assert (row.outcome, json.loads(row.result_json)) == ("OK", kept)
 
 
+def test_kept_elements_keep_their_numbers_as_written(spark):
+    kept = '{"polarity": "a, [b]", "aspect": "}", "sure": 1.0, "odds": [1e400]}'
+    body = reply_body(f'[ 7, {kept} ,\n{{"aspect": 1}}, {kept}]')
+    row = replies.validate_replies(table(spark, "model_replies", [{"status": 200, "body": body}])).first()
+    assert row.result_json == f"[{kept},{kept}]"
+
+
 def test_recorded_replies_give_every_row_one_answer(spark):
     first = {"call_id": 9, "review_id": "a", "called_at": utc(2025, 1, 1), "status": 429}
     second = {"call_id": 1, "review_id": "a", "called_at": utc(2025, 1, 2), "status": 200, "body": reply_body(PAIR)}
@@ -183,13 +190,52 @@ def test_hosted_model_asks_once_more_where_earlier_calls_no_longer_count(spark,
     assert len(traced_calls(tmp_path / "trace")) == 2
 
 
-@pytest.mark.parametrize("concurrency", [2, 9])
-def test_hosted_model_bounds_the_calls_in_flight_over_several_waves(spark, folder, tmp_path, concurrency):
-    model = HostedModel(fake_model(tmp_path / "trace"), folder / "calls", concurrency, calls_per_thread=5)
-    assert label_reviews(texts(spark, **{str(number): "x" for number in range(50)}), model).count() == 50
+@pytest.mark.parametrize("concurrency", [2, 7])
+def test_hosted_model_uses_all_of_its_concurrency_and_no_more(spark, folder, tmp_path, concurrency):
+    model = HostedModel(fake_model(tmp_path / "trace"), folder / "call log 100%", concurrency, calls_per_chunk=10)
+    count = 30 * concurrency
+    assert label_reviews(texts(spark, **{str(number): "x" for number in range(count)}), model).count() == count
     calls = traced_calls(tmp_path / "trace")
     in_flight = [sum(start <= moment < end for start, end, _ in calls) for moment, _, _ in calls]
-    assert len(calls) == 50 and 1 < max(in_flight) <= concurrency
+    assert len(calls) == count and max(in_flight) == concurrency and len(model.log.names()) >= count / 10
+
+
+def test_hosted_model_keeps_the_chunks_that_it_logged_before_a_stop(spark, folder, tmp_path):
+    trace, reviews = tmp_path / "trace", texts(spark, **{str(number): "x" for number in range(10)})
+    send = fake_model(trace)
+
+    def dying(request: str, timeout: float) -> tuple[int, str]:
+        if len(list(trace.iterdir())) >= 7:
+            raise SystemExit
+        return send(request, timeout)
+
+    with pytest.raises(Exception):
+        label_reviews(reviews, HostedModel(dying, folder / "calls", 1, calls_per_chunk=3))
+    labelled = label_reviews(reviews, HostedModel(send, folder / "calls", 1, calls_per_chunk=3))
+    assert labelled.where("outcome = 'OK'").count() == 10 and len(traced_calls(trace)) == 11
+
+
+def test_every_row_is_labelled_from_its_own_text_even_without_an_id(spark, folder, tmp_path):
+    pairs = [("a", "fine"), ("a", "BUSY"), (None, "fine"), (None, "fine"), (None, "SLOW"), (None, None)]
+    reviews = table(spark, "reviews", [{"review_id": key, "normalized_text": text} for key, text in pairs])
+    labelled = label_reviews(reviews, HostedModel(fake_model(tmp_path / "trace"), folder / "calls"))
+    outcomes = {"fine": "OK", "BUSY": "HTTP_503", "SLOW": "TIMEOUT", None: "INTERNAL_ERROR"}
+    assert_rows(labelled.select("review_id", "outcome"), [(key, outcomes[text]) for key, text in pairs])
+    assert len(traced_calls(tmp_path / "trace")) == 4
+
+
+def test_a_reply_that_trickles_in_times_out(monkeypatch):
+    class Trickle(io.BytesIO):
+        def read1(self, size):
+            time.sleep(0.02)
+            return b" "
+
+    reply = Trickle()
+    monkeypatch.setattr(urllib.request, "urlopen", lambda message, timeout: reply)
+    with pytest.raises(TimeoutError):
+        http_endpoint("https://model.example/generate")("text", 0.1)
+    time.sleep(0.3)
+    assert reply.closed
 
 
 def test_http_endpoint_returns_the_status_and_body_of_a_refusal(monkeypatch):

@@ -49,6 +49,17 @@ def test_reading_one_day_does_not_open_the_files_of_another(spark, store):
     assert tuples(store.read(["2025-01-01"]).select("review_id")) == [("a",)]
 
 
+def test_an_append_registers_only_its_new_days(spark, store, monkeypatch):
+    store.open().load(table(spark, "reviews", [review("a", 1), review("b", None)]))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda statement: statements.append(statement) or run(statement))
+    store.append(table(spark, "reviews", [review("c", 1), review("d", 2)]))
+    assert [statement.partition("EXISTS ")[2] for statement in statements if "ADD" in statement] == [
+        "PARTITION (processing_date = '2025-01-02')"
+    ]
+    assert store.read().count() == 4
+
+
 def test_a_missing_store_has_no_ids_but_a_damaged_one_is_an_error(spark, store):
     assert tuples(store.review_ids()) == []
     store.open().load(table(spark, "reviews", [review("a", 1)]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from mirsad.labeling.recorded import RecordedReplies
 from mirsad.labeling.service import label_reviews
 from mirsad.operators import relational
-from mirsad.operators.collection import resolve_branches
+from mirsad.operators.collection import fetched_branches
 from mirsad.operators.components import connected_components
 from mirsad.queries import collection, dashboard, ingest, insights, labeling, staging, tenders, views
 from mirsad.sources import scratch
@@ -83,7 +83,7 @@ def test_a_hot_key_is_split_even_against_a_table_that_was_just_aggregated(spark)
 
 def test_the_copies_of_one_review_get_their_labels_in_several_tasks(spark):
     reviews = spark.range(90_000, numPartitions=8).selectExpr(
-        "string(if(id % 3 = 0, 0, id)) AS review_id", "md5(string(id)) AS normalized_text"
+        "string(if(id % 3 = 0, 0, id)) AS review_id", "'text' AS normalized_text", "md5(string(id)) AS query"
     )
     backend = RecordedReplies(table(spark, "model_replies", [{"review_id": "0", "status": 500}]))
     with settings(spark, MINIATURE_CLUSTER):
@@ -96,9 +96,10 @@ def test_a_search_and_a_listing_that_most_branches_share_are_split_over_tasks(sp
     branches = spark.range(60_000, numPartitions=8).select("id", name, query).toDF("branch_id", "name", "query")
     searches = table(spark, "place_searches", PLACE_SEARCHES[:1])
     with settings(spark, MINIATURE_CLUSTER):
-        resolved = resolve_branches(branches, searches, table(spark, "place_details", PLACE_DETAILS))
-        plan = executed_plan(resolved.drop("result"))
-    assert plan.count("skew=true") == 2 and not re.search("Cartesian|NestedLoop", plan)
+        fetched = fetched_branches(branches, searches, table(spark, "place_details", PLACE_DETAILS)).drop("result")
+        plan = executed_plan(fetched)
+    assert plan.count("skew=true") == plan.count("Join") == 2
+    assert fetched.where("place_id IS NULL").isEmpty() and fetched.count() == 54_000
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,8 @@ import csv
 import random
 from pathlib import Path
 
+import pytest
+
 from mirsad.sources.files import Location
 from mirsad.sources.staging import StagingArea
 from tests.helpers import assert_rows, stage_file, table, tuples
@@ -38,14 +40,51 @@ def test_batches_are_standard_csv_with_every_field_quoted(spark, staging):
     assert part.read_bytes().decode() == header + '"","","","5","نص ""x""\\\n",""\n'
 
 
-def test_a_staged_batch_never_changes(spark, staging):
-    for text in ("first", "second"):
-        rows = [{"file_name": name, "raw_review": text} for name in ("manual/a.csv", f"manual/{text}.csv")]
+def test_a_staged_batch_gains_only_the_copies_of_rows_that_it_lacks(spark, staging):
+    stage_file(staging, "manual/delivered.csv", [{"raw_review": "a"}])
+    names = ("manual/own.csv", "manual/delivered.csv")
+    for texts in ("ab", "aac", "aac"):
+        rows = [{"file_name": name, "raw_review": text} for name in names for text in texts]
         staging.write("manual", table(spark, "staged_surveys", rows))
-    expected = [("manual/a.csv", "first"), ("manual/first.csv", "first"), ("manual/second.csv", "second")]
+    expected = [(name, text) for name in names for text in "aabc"]
     assert_rows(read_all(staging).select("file_name", "raw_review"), expected)
 
 
+def test_a_name_of_any_length_is_staged_once_and_read_back(spark, staging):
+    names = [f"manual/{'استبيان رضا ' * 40}{end}_20250630_070000.csv" for end in "اب"]
+    for _ in range(2):
+        staging.write("manual", table(spark, "staged_surveys", [{"file_name": name, "rating": "1"} for name in names]))
+    assert_rows(staging.read("manual", staging.latest_batches("manual")).select("file_name"), zip(names))
+
+
+def test_each_part_of_a_batch_is_read_by_its_own_whole_header(staging):
+    stage_file(staging, "manual/a.csv/1.csv", [{"author_name": "Ali", "raw_review": "good"}])
+    stage_file(staging, "manual/a.csv/2.csv", [{"x" * 200_000: "", "raw_review": "bad", "author_name": "Huda"}])
+    assert_rows(read_all(staging).select("author_name", "raw_review"), [("Ali", "good"), ("Huda", "bad")])
+
+
+def test_damage_costs_only_its_own_record_and_is_never_silent(staging):
+    sound = [f"{number},text {number}\n".encode() for number in range(100)]
+    damaged = [b'1,"never closed\n', b"2,stray, comma\n", b"3\n", b"4,caf\xe9\n"]
+    stage_file(staging, "manual/other.csv", [{"colour": "red"}])
+    lines = [b"rating,raw_review\n", *damaged, *sound, b'5,"a,b"']
+    Path(staging.root.path, "manual/a.csv").write_bytes(b"".join(lines))
+
+    rows = staging.read("manual", staging.batches("manual"), with_damaged=True)
+    texts = [(f"text {number}",) for number in range(100)]
+    assert_rows(rows.where("damage IS NULL").select("raw_review"), [*texts, ("a,b",)])
+    expected = [
+        ("manual/a.csv", "bad_quoting", '1,"never closed\n'),
+        ("manual/a.csv", "wrong_field_count", "2,stray, comma\n"),
+        ("manual/a.csv", "wrong_field_count", "3\n"),
+        ("manual/a.csv", "not_utf8", "4,caf\ufffd\n"),
+        ("manual/other.csv", "unknown_header", "red\r\n"),
+    ]
+    assert_rows(rows.select("file_name", "damage", "damaged_text").dropna(), expected)
+    with pytest.raises(Exception, match="damaged staged record: manual/"):
+        read_all(staging).collect()
+
+
 def test_delivered_files_are_read_by_their_own_header(spark, tmp_path):
     staging = StagingArea(Location(spark, str(tmp_path / "odd [root] 100%+")))
     stage_file(staging, "manual/a b+[1].csv", [{"rating": "1", "raw_review": "two\r\nlines"}])

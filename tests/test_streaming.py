@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import csv
 import random
 from collections.abc import Callable
+from itertools import product
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from mirsad import schemas
 from mirsad.labeling.recorded import RecordedReplies
+from mirsad.operators import intake, views
 from mirsad.operators.triage_rules import TriageRules
+from mirsad.plans import upkeep
 from mirsad.queries import streams
 from mirsad.sources.tables import read_table, stream_table
 from mirsad.streaming import replies, reviews, tenders
 from mirsad.streaming.progress import Progress
 from tests.helpers import assert_matches_sql, assert_rows, stage_file, table, tuples
-from tests.odd_tables import GOOD, TABLES, TENDERS
+from tests.odd_tables import GOOD, TABLES, TENDERS, annotation, reply_body, review_id, utc
 
 
 def forget_last_commit(progress: Progress) -> None:
@@ -52,11 +57,43 @@ def test_complaint_queue(spark, folder, odd_dir):
 
 
 def test_reply_health(spark, folder, odd_dir):
-    def health():
-        return replies.reply_health_table(folder / "health")
-
-    feed_with_stops(spark, folder, "model_replies", lambda rows, at: replies.stream_reply_health(rows, health(), at))
-    assert_matches_sql(health().read(), odd_dir, streams.STREAM_REPLY_HEALTH_SQL)
+    health = folder / "health"
+    feed_with_stops(spark, folder, "model_replies", lambda rows, at: replies.stream_reply_health(rows, health, at))
+    assert_matches_sql(replies.read_reply_health(health), odd_dir, streams.STREAM_REPLY_HEALTH_SQL)
+
+
+def test_reply_health_writes_only_the_days_that_change(spark, folder):
+    health, written = folder / "health", []
+    for day in (1, 2):
+        calls = table(spark, "model_replies", [{"call_id": day, "called_at": utc(2025, 1, day)}])
+        calls.write.parquet(f"{folder.path}/model_replies.parquet", mode="append")
+        stream = stream_table(spark, folder.path, "model_replies")
+        replies.stream_reply_health(stream, health, Progress(folder / "progress")).awaitTermination()
+        written.append(sorted(Path(health.path).glob("day=2025-01-01/*/*.parquet")))
+    assert written[0] == written[1] != [] and replies.read_reply_health(health).count() == 2
+
+
+def test_the_summary_of_a_store_stays_right_after_a_retry_and_a_compaction(spark, folder, store):
+    summary, progress = reviews.aspect_summary_table(folder / "summary"), Progress(folder / "progress")
+    stored = [("a", GOOD, 1), ("a", GOOD, 2), ("b", annotation(("System", "TIMEOUT")), 2), ("c", GOOD, 0)]
+    rows = [
+        {"review_id": key, "result_json": result, "processed_at": f"2025-01-0{day} 08:00:00"}
+        for key, result, day in stored
+    ]
+    calls = table(spark, "model_replies", [{"review_id": "b", "status": 200, "body": reply_body(GOOD)}])
+    steps = [
+        (lambda: store.open().append(table(spark, "reviews", rows).fillna("x", "normalized_text")), 3),
+        (lambda: upkeep.retry_failed_labels(store, RecordedReplies(calls)), 4),
+        (lambda: upkeep.compact_store(store), 3),
+    ]
+    for change, mentions in steps:
+        change()
+        reviews.stream_aspect_summary(store, summary, progress).awaitTermination()
+        forget_last_commit(progress)
+        counts = (rows.select("mention_count") for rows in (summary.read(), views.aspect_summary(store.read())))
+        assert list(map(tuples, counts)) == [[(mentions,)]] * 2
+    with pytest.raises(ValueError, match="store itself"):
+        reviews.stream_aspect_summary(store.stream(), summary, progress)
 
 
 def test_tender_triage_keeps_the_text_of_every_record(spark, folder, odd_dir):
@@ -71,12 +108,30 @@ def test_ingest_stores_each_review_once(spark, folder, staging, store):
     backend, progress = RecordedReplies(table(spark, "model_replies", [])), Progress(folder / "progress")
     blank = dict.fromkeys(schemas.STAGED_FIELDS["manual"], "")
     for name, texts in {"b_20250702_070000.csv": "aab", "a_20250701_070000.csv": "bc", "draft.csv": "ad"}.items():
-        stage_file(staging, f"manual/{name}", [{**blank, "raw_review": text} for text in texts], lineterminator="\n")
+        stage_file(staging, f"manual/{name}", [{**blank, "raw_review": text} for text in texts])
         reviews.stream_ingest(staging, store, backend, progress).awaitTermination()
         forget_last_commit(progress)
     assert_rows(store.read().select("raw_review"), [(text,) for text in "abcd"])
 
 
+def test_the_stream_reads_what_the_daily_run_reads_and_a_bad_file_stops_nothing(spark, folder, staging, store):
+    dialects = list(product(("\n", "\r\n"), ("utf-8", "utf-8-sig"), (csv.QUOTE_MINIMAL, csv.QUOTE_ALL)))
+    texts = [f"text {number}\r\nwith\rline\nends" for number in range(len(dialects))]
+    for number, (line_end, encoding, quoting) in enumerate(dialects):
+        row = {"raw_review": texts[number], "created_at": "1970-01-01 00:00:07"}
+        stage_file(staging, f"manual/{number}.csv", [row], encoding, lineterminator=line_end, quoting=quoting)
+    # Deliberately corrupted for the test.
+    Path(staging.root.path, "manual/bad.csv").write_bytes(b"\xff\xfe\x00\n\x89PNG\n")
+
+    backend = RecordedReplies(table(spark, "model_replies", []))
+    reviews.stream_ingest(staging, store, backend, Progress(folder / "progress")).awaitTermination()
+    expected = [(review_id("manual", text, time=7),) for text in texts]
+    in_batch = intake.with_review_id(intake.unify({"manual": staging.read("manual", staging.batches("manual")[:-1])}))
+    assert_rows(store.read().select("review_id"), expected)
+    assert_rows(in_batch.select("review_id"), expected)
+    assert tuples(staging.quarantined().select("file_name", "damage")) == [("manual/bad.csv", "unknown_header")]
+
+
 def test_a_running_stream_follows_the_store(spark, folder, store):
     queue = folder / "queue"
     query = reviews.stream_complaints(store.open().stream(), queue, Progress(folder / "progress", "100 milliseconds"))

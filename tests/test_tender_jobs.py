@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirsad.operators.triage_rules import PortalPrior, TriageRules
-from mirsad.plans.tenders import land_tenders, retriage, run_triage
+from mirsad.plans.tenders import apply_verdicts, land_and_triage, land_tenders, retriage, run_triage, verdict_log
+from mirsad.sources.tables import small_table
 from mirsad.sources.tender_files import describe_records, read_tender_lists
 from mirsad.sources.tender_zones import read_raw_zone, read_routes
 from tests.helpers import assert_rows, table, tuples
@@ -141,3 +142,56 @@ def test_retriage_lists_changes_and_replaces_the_outputs(spark, folder, rules):
     changed = retriage(zone, TriageRules(rules.table.where("phrase != 'laptop'")), output, reports)
     assert tuples(changed) == [(0, "a", 1, "tech_rule", "laptop", None, "undecided", "")]
     assert_rows(read_routes(output).select("tender_id", "route"), [(0, "review"), (1, "review")])
+
+
+def test_a_source_that_failed_in_between_still_has_its_changes_listed(spark, folder, rules):
+    zone, output, reports = folder / "raw", folder / "routes", folder / "reports"
+    land_tenders(tenders(spark, a=[titled("laptop")]), zone, reports)
+    run_triage(read_raw_zone(zone), rules, output, reports)
+    run_triage(tenders(spark, a=['{"cut'], b=["{}"]), rules, output, reports)
+    changed = retriage(zone, TriageRules(rules.table.where("phrase != 'laptop'")), output, reports)
+    assert tuples(changed.select("source", "old_method", "new_method")) == [("a", "tech_rule", "undecided")]
+
+
+def test_a_very_long_name_and_a_very_deep_record_land_and_are_routed(spark, folder, rules, tmp_path):
+    zone, output, reports = folder / "raw", folder / "routes", folder / "reports"
+    name, deep = "وزارة الاتصالات " * 20, '{"Raw Fields": ' + '{"a": [' * 20_000 + '"laptop"' + "]}" * 20_000 + "}"
+    assert not land_tenders(tenders(spark, **{name: [deep], "": ["{}"]}), zone, reports).with_warnings
+    run_triage(read_raw_zone(zone), rules, output, reports)
+    assert_rows(read_raw_zone(zone), [(0, name, deep), (0, "", "{}")])
+    assert_rows(read_routes(output).where("route = 'accepted'").select("source", "record"), [(name, deep)])
+
+    (tmp_path / "scraped").mkdir()
+    (tmp_path / "scraped/a.json").write_text(f"[{deep}]")
+    assert tuples(describe_records(read_tender_lists(folder / "scraped"))) == [("a", 0, "object", 1, None)]
+
+
+def test_a_run_falls_back_on_earlier_raw_data_and_hands_over_plain_records(spark, folder, rules):
+    places = folder / "raw", folder / "routes", folder / "reports"
+    expected = small_table(spark, zip(["stale", "broken", "fresh", "silent"]), "source string")
+    laptop, servers = titled("laptop"), titled("خوادم")
+    land_and_triage(expected, tenders(spark, stale=[laptop], broken=[laptop], fresh=[laptop]), rules, *places)
+    run = land_and_triage(expected, tenders(spark, stale=[None], broken=["[]"], fresh=[servers]), rules, *places)
+
+    statuses = [("stale", "stale", False), ("broken", "failed", True), ("silent", "missing", False)]
+    assert_rows(run.report.drop("folder"), [("fresh", "ok", True), *statuses])
+    parts = Path(places[1].path).glob("*/route=accepted/part-*")
+    lines = [(path.parts[-3], line) for path in parts for line in path.read_text("utf-8").split("\n") if line]
+    assert_rows(lines, [("source=broken", laptop), ("source=fresh", '{"Title": "خوادم"}'), ("source=stale", laptop)])
+    assert run.with_warnings
+
+
+def test_notes_replace_their_namesakes_and_verdicts_can_come_in_portions(spark, folder, rules):
+    output, reports = folder / "routes", folder / "reports"
+    noted = '{"_review_method": [1, "x"], "n": 1.50, "_review_re\\u0061son": 2, "in": {"_review_method":3}}'
+    run_triage(tenders(spark, a=[noted, "{}", titled("laptop")], b=["{}"]), rules, output, reports)
+    queued = '{"n": 1.50, "in": {"_review_method":3}, "_review_method":"missing_text","_review_reason":""}'
+    assert tuples(read_routes(output).where("source = 'a' AND tender_id = 0").select("record")) == [(queued,)]
+
+    untouched = sorted(Path(output.path).glob("source=b/*/part-*"))
+    for portion in ([(0, "a", 1), (2, "a", 0), (0, "b", 0), (0, "b", 1)], [(0, "a", 1), (1, "a", 0), (0, "b", 7)]):
+        apply_verdicts(small_table(spark, portion, "tender_id long, source string, verdict int"), output, reports)
+    accepted = [("accepted", noted.replace("\\u0061", "a")), ("accepted", titled("laptop"))]
+    assert_rows(read_routes(output).where("source = 'a'").select("route", "record"), accepted)
+    assert_rows(verdict_log(reports).read(), [(0, "a", 1), (1, "a", 0)])
+    assert sorted(Path(output.path).glob("source=b/*/part-*")) == untouched

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 
 import pytest
 
@@ -52,8 +53,10 @@ def test_rule_decisions(spark, data_dir, expected, query, narrowed):
     assert_rows(query(spark, data_dir), [(tender.id, *tender.decision()) for tender in chosen])
 
 
-def test_rules_too_many_for_the_plan_decide_the_same_by_a_join(spark, data_dir, expected):
-    rules = TriageRules(read_table(spark, data_dir, "triage_rules"), inline_rules=0)
+def test_thousands_of_further_rules_change_nothing_that_they_do_not_match(spark, data_dir, expected):
+    list_name = "if(id < 2001, if(id % 2 = 0, 'title_field', 'context_field'), if(id % 2 = 0, 'tech', 'nontech'))"
+    further = spark.range(5_000).selectExpr("-1 - id", list_name, "concat('unheard ', id, ' of')")
+    rules = TriageRules(read_table(spark, data_dir, "triage_rules").union(further))
     decided = triage.decide_by_rules(read_table(spark, data_dir, "tenders"), rules).where("is_object")
     rows = [(tender.id, *tender.decision()) for tender in expected.objects]
     assert_rows(decided.select("tender_id", "label", "method", "reason"), rows)
@@ -127,3 +130,30 @@ def test_hybrid_report_moves_only_the_undecided_counts(spark, data_dir):
         hybrid.selectExpr(*same, "model + model_review", "technology + review + nontechnology"),
         by_rules.select(*same, "undecided", "total"),
     )
+
+
+def test_verdicts_move_only_queued_records(spark, data_dir, expected):
+    rows = []
+    for tender in expected.sound:
+        content, (_, method, reason) = json.loads(tender.record), tender.decision()
+        queued = ("review", None, {**content, "_review_method": method, "_review_reason": reason})
+        judged = {1: ("accepted", "person", content), 0: ("rejected", "person", None)}.get(tender.audit_label, queued)
+        if outcome := {"accepted": ("accepted", "rule", content), "review": judged}.get(tender.route()):
+            rows.append((tender.id, tender.source, *outcome))
+    written = tuples(tenders.apply_tender_verdicts(spark, data_dir))
+    assert_rows([(*row[:-1], json.loads(row[-1] or "null")) for row in written], rows)
+
+
+def test_suggested_phrases(spark, data_dir, expected):
+    labels = defaultdict(list)
+    for tender in expected.objects:
+        words = key(tender.title).split() if tender.decision()[1] == "undecided" else []
+        for phrase in {" ".join(words[start : start + size]) for start in range(len(words)) for size in (1, 2, 3)}:
+            labels[phrase].append(tender.audit_label)
+    tallies = [(phrase, len(found), found.count(1), found.count(0)) for phrase, found in labels.items()]
+    rows = [
+        (phrase, "tech" if tech > nontech else "nontech", hits, tech, nontech, max(tech, nontech) / (tech + nontech))
+        for phrase, hits, tech, nontech in tallies
+        if tech + nontech >= 5 and 10 * max(tech, nontech) >= 9 * (tech + nontech)
+    ]
+    assert_rows(tenders.suggest_triage_phrases(spark, data_dir), rows)
