@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirsad.operators import estimates, insights
+from mirsad.operators import estimates, identity, insights
 from mirsad.queries.common_sql import MENTIONS
 from mirsad.sources.tables import read_table
 
@@ -161,3 +161,31 @@ FROM (SELECT *, unnest(regexp_extract_all(normalized_text, '\p{{L}}+')) AS word
 GROUP BY ALL
 HAVING approx_rows * 20 >= complaint_rows
 """
+
+
+def match_survey_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch behind the hand-typed place name of every survey, or why there is none."""
+    tables = (read_table(spark, data_dir, name) for name in ("staged_surveys", "branches", "reviews"))
+    return identity.match_branches(*tables)
+
+
+def review_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of every map review that was rewritten: which is current, and how the stars moved."""
+    return identity.edit_history(read_table(spark, data_dir, "reviews"))
+
+
+REVIEW_EDIT_HISTORY_SQL = """
+WITH versions AS (
+    SELECT place_id, author_url, review_id, max(time) FILTER (time BETWEEN 0 AND 4102444800) AS time,
+           max(rating) FILTER (rating BETWEEN 1 AND 5) AS rating
+    FROM reviews
+    WHERE place_id <> '' AND author_url <> '' AND review_id <> ''
+    GROUP BY ALL
+)
+SELECT place_id, author_url, row_number() OVER in_order AS version, review_id, time, rating,
+       rating - lag(rating) OVER in_order AS rating_change, lead(review_id) OVER in_order IS NULL AS is_current,
+       lead(review_id) OVER in_order AS replaced_by
+FROM versions
+WINDOW in_order AS (PARTITION BY place_id, author_url ORDER BY time NULLS FIRST, review_id)
+QUALIFY count(*) OVER (PARTITION BY place_id, author_url) > 1
+"""
