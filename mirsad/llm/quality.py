@@ -19,6 +19,7 @@ from mirsad.functions.columns import evaluated_once, or_empty
 from mirsad.llm.checkpoints import checkpoint
 from mirsad.llm.columns import unpack_row, whole_row
 from mirsad.llm.quality_features import as_views, features
+from mirsad.operators.relational import union_all
 from mirsad.sources.scratch import scratch_scope
 
 _SCORES = ("text_score", "metadata_score", "score")
@@ -80,20 +81,21 @@ class Linear:
         return cls(solution[:-1], solution[-1])
 
 
-def _fit_view(
-    vectors: np.ndarray, labels: np.ndarray, taught: np.ndarray, taught_labels: np.ndarray
-) -> tuple[Linear, np.ndarray]:
+def _fit_view(view: int, labelled: pa.Table, taught: pa.Table) -> tuple[Linear, np.ndarray]:
     """One view's calibrated classifier, and its log odds for each true label from a fit that did not see it."""
+    vectors, labels = as_views(labelled["vector"])[view], labelled["label"].to_numpy()
 
     def fit(own: np.ndarray) -> Linear:
+        examples = np.vstack([vectors[own], as_views(taught["vector"])[view]])
         trust = np.append(np.ones(own.sum()), np.full(len(taught), _PSEUDO_LABEL_WEIGHT))
-        return Linear.fit(np.vstack([vectors[own], taught]), np.append(labels[own], taught_labels), _VIEW_PENALTY, trust)
+        return Linear.fit(examples, np.append(labels[own], taught["label"].to_numpy()), _VIEW_PENALTY, trust)
 
     folds = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS
     unseen = np.zeros((len(labels), 1))
     for fold in range(_FOLDS):
         unseen[folds == fold, 0] = fit(folds != fold)(vectors[folds == fold])
-    whole, calibration = fit(folds >= 0), Linear.fit(unseen, labels, _CALIBRATION_PENALTY)
+    whole = fit(folds >= 0)
+    calibration = Linear.fit(unseen, labels, _CALIBRATION_PENALTY, labelled["trust"].to_numpy())
     (slope,) = calibration.weights
     return Linear(slope * whole.weights, slope * whole.intercept + calibration.intercept), calibration(unseen)
 
@@ -147,18 +149,28 @@ def _lot(*columns: str) -> Column:
 
 
 def _labelled_sample(described: DataFrame, verdicts: DataFrame, size: int) -> pa.Table:
+    """At most ``size`` examples, up to half of them of the rarer class. Their ``trust`` restores the true shares."""
     verdicts = checkpoint(verdicts.join(described.select("doc_id").distinct(), "doc_id", "left_semi"), "verdicts")
-    likely = verdicts.where(_lot("doc_id") * verdicts.count() < 2 * size)
-    chosen = likely.orderBy(_lot("doc_id"), "doc_id").limit(size)
-    examples = described.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    counts = dict(verdicts.groupBy("label").count().collect())
+    total, samples = sum(counts.values()), [verdicts.limit(0).withColumn("trust", F.lit(1.0))]
+    for label, count in counts.items():
+        quota = min(count, max(size // 2, size - (total - count)))
+        likely = verdicts.where((F.col("label") == label) & (_lot("doc_id") * count < 2 * quota))
+        trust = count / total * min(size, total) / quota
+        samples.append(likely.orderBy(_lot("doc_id"), "doc_id").limit(quota).withColumn("trust", F.lit(trust)))
+    examples = described.join(F.broadcast(union_all(samples)), "doc_id").groupBy("doc_id", "label", "trust")
     return examples.agg(F.min("vector").alias("vector")).toArrow().sort_by("doc_id")
 
 
 def _confident(unlabelled: DataFrame, model: QualityModel, confidence: float, quotas: list[float]) -> list[pa.Table]:
-    """For each view, a sample by hash of all documents that it is sure about, with about a quota for each class."""
+    """For each view, a sample by hash of all documents that it is sure about, with about a quota for each class.
+
+    A view is not sure where the combined opinion doubts it, or it would teach the other its own blind spots.
+    """
     scored = unlabelled.withColumn("scores", evaluated_once(model.scores_of(F.col("vector"))))
-    opinions = scored.select("*", F.posexplode(F.array("scores.text_score", "scores.metadata_score")).alias("view", "p"))
-    sure = opinions.where(F.greatest("p", 1 - F.col("p")) >= confidence).withColumn("label", F.round("p").cast("int"))
+    opinions = scored.select("*", F.posexplode(F.array("scores.text_score", "scores.metadata_score")))
+    is_good, is_bad = F.least("col", "scores.score") >= confidence, F.greatest("col", "scores.score") <= 1 - confidence
+    sure = opinions.where(is_good | is_bad).withColumns({"view": F.col("pos"), "label": is_good.cast("int")})
     rate = F.lit(0.0)
     for view, label, count in sure.groupBy("view", "label").count().collect():
         rate = F.when((F.col("view") == view) & (F.col("label") == label), quotas[label] / count).otherwise(rate)
@@ -169,13 +181,9 @@ def _confident(unlabelled: DataFrame, model: QualityModel, confidence: float, qu
 
 def _fit(labelled: pa.Table, by_text: pa.Table, by_metadata: pa.Table, tags: list[str]) -> QualityModel:
     """Fit each view on the true labels and on those that the other view has given."""
-    labels, lessons = labelled["label"].to_numpy(), (by_metadata, by_text)
-    fits = [
-        _fit_view(vectors, labels, as_views(lessons[view]["vector"])[view], lessons[view]["label"].to_numpy())
-        for view, vectors in enumerate(as_views(labelled["vector"]))
-    ]
-    views, unseen = zip(*fits)
-    combination = Linear.fit(np.column_stack(unseen), labels, _CALIBRATION_PENALTY)
+    views, unseen = zip(_fit_view(0, labelled, by_metadata), _fit_view(1, labelled, by_text))
+    labels, trust = labelled["label"].to_numpy(), labelled["trust"].to_numpy()
+    combination = Linear.fit(np.column_stack(unseen), labels, _CALIBRATION_PENALTY, trust)
     return QualityModel(views, combination, tags, (len(by_text), len(by_metadata)))
 
 
