@@ -137,7 +137,9 @@ class LineIndex:
 
     def _merged(self, runs: list[Run]) -> DataFrame:
         counts = union_all(map(self._read, runs)) if runs else small_table(self.root.spark, [], _RUN_SCHEMA)
-        return counts.groupBy("line_hash").agg(F.sum("documents").alias("documents"))
+        # Spark 4.1 plans no shuffle here, but lines up the buckets of a union only if its inputs come as rows and
+        # not as column batches. The filter drops nothing and sees to that.
+        return counts.where(F.col("documents") > 0).groupBy("line_hash").agg(F.sum("documents").alias("documents"))
 
     def _compact(self) -> None:
         for level in range(max(run.level for run in self.runs()) + 1):

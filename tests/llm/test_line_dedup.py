@@ -37,7 +37,8 @@ def test_runs_are_compacted_by_level_and_a_replay_counts_nothing(spark, folder):
     for number, batch in enumerate(batches[:4]):
         index.add(batch, number)
     assert [(run.level, run.first, run.last) for run in index.runs()] == [(2, 0, 3)]
-    assert len(index.root.names()) == 1
+    (merged,) = index.root.names()
+    assert sorted(row.documents for row in spark.read.parquet((index.root / merged).path).collect()) == [1, 1, 1, 1, 4]
 
     # What a job leaves that is stopped while it writes a run.
     Path(index.root.path, "0-4-4-4-unfinished").mkdir()
