@@ -10,12 +10,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mirsad.llm.batches import map_to_rows
 from mirsad.llm.checkpoints import checkpoint, checkpoint_result
 from mirsad.llm.columns import unpack_row, whole_row
 from mirsad.llm.genetic import Island
@@ -45,24 +47,13 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     gives its pieces again, a null id stays null, and further columns are left behind.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, offsets in Encoder(vocabulary).encode_batches(batches):
-            counts = -(-np.diff(offsets) // capacity)
-            owner = np.repeat(np.arange(len(rows)), counts)
-            following = np.cumsum(counts)[owner] - 1 - np.arange(len(owner))
-            cuts = np.append(0, offsets[owner + 1] - following * capacity)
-            buffers = [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(ids.astype("<u4", copy=False))]
-            columns = {
-                "doc_id": rows["doc_id"].take(owner),
-                "piece": (counts[owner] - 1 - following).astype(np.int32),
-                "start": cuts[:-1] - offsets[owner],
-                "length": np.diff(cuts),
-                "ids": pa.Array.from_buffers(pa.binary(), len(owner), buffers),
-            }
-            yield pa.record_batch(columns)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for doc_id, ids in Encoder(vocabulary).encode_rows(batches, "doc_id"):
+            for piece, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -capacity))])):
+                yield doc_id, piece, start, end - start, ids[start:end].astype("<u4").tobytes()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_to_rows(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _run_epoch(islands: DataFrame, epoch: int, capacity: int, evolution: Evolution) -> DataFrame:

@@ -5,6 +5,8 @@ Where an operator gives texts, ids or files, these functions report digests of t
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(Location(spark, f"{data_dir}/{name}.parquet").pattern)
 
 
+@cache
 def training_vocabulary() -> Vocabulary:
     """The byte-level tokenizer of 50,000 ids in ``TOKENIZER_DIR``, with id 2 after every document."""
     return Vocabulary.load("byte_bpe_50k.json", end_id=2)

@@ -1,26 +1,52 @@
-"""Token ids of whole texts, for the tasks of the packing and shard-writing jobs."""
+"""Token ids of whole texts, for the tasks of the packing and shard-writing jobs.
+
+The ``tokenizers`` library defines the ids. Where its file describes a plain byte-level BPE, ``tiktoken`` computes
+the same ids from the same merges in a tenth of the time, and so takes every text on which the two cannot differ.
+"""
 
 from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-_BYTES_PER_STEP = 8 * 2**20
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 256
+# How the byte-level pre-tokenizer cuts a text into words.
+_WORD = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# A byte-level vocabulary writes a printable byte as itself, and the others as the characters from U+0100 on.
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF_CHARACTER = dict(enumerate(sorted(set(range(0x100)) - set(_PRINTABLE_BYTES)), 0x100))
+
+_BEYOND_LATIN = re.compile(r"[^\x00-ɏ]")
+_LONG_RUN = 2_000
+
 
-# Bytes that open an ASCII letter or digit, or a longer UTF-8 character that cannot be white space.
-_OPENS_WORD = np.array([bytes([byte]).isalnum() or byte > 0xC2 and not 0xE1 <= byte <= 0xE3 for byte in range(256)])
+def _merge_ranks(settings: dict, tokenizer: Tokenizer) -> dict[bytes, int] | None:
+    """The id of every token by its bytes, if always merging to the least id is all that the tokenizer does."""
+    model = settings["model"]
+    splitting = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    if settings["normalizer"] or not splitting.items() <= (settings["pre_tokenizer"] or {}).items():
+        return None
+    if model["type"] != "BPE" or any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))):
+        return None
+    merged = ("".join(pair).replace(" ", "") for pair in model["merges"])
+    tokens = [*map(chr, [*_PRINTABLE_BYTES, *_BYTE_OF_CHARACTER]), *merged]
+    ids = [model["vocab"].get(token) for token in tokens]
+    if None in ids or ids[0x100:] != sorted(set(ids[0x100:])):
+        return None
+    if any(len(tokenizer.model.tokenize(token)) != 1 for token in tokens):
+        return None
+    return {token.translate(_BYTE_OF_CHARACTER).encode("latin-1"): number for token, number in zip(tokens, ids)}
 
 
 @dataclass(frozen=True)
@@ -33,105 +59,57 @@ class Vocabulary:
     definition: str
     end_id: int
     size: int
-    cuts_at_spaces: bool
+    added_tokens: tuple[str, ...]
+    merge_ranks: dict[bytes, int] | None
 
     @classmethod
     def load(cls, file_name: str, end_id: int, folder: str | None = None) -> Vocabulary:
         """Read a tokenizer file from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
         definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
-        settings = json.loads(definition)
-        splitter = settings["pre_tokenizer"] or {}
-        cuts_at_spaces = (
-            settings["normalizer"] is None
-            and {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items() <= splitter.items()
-            and not any(settings["model"].get(affix) for affix in ("continuing_subword_prefix", "end_of_word_suffix"))
-            and all(
-                token["content"].startswith("<")
-                and token["content"].isascii()
-                and not (" " in token["content"] or token["lstrip"] or token["rstrip"])
-                for token in settings["added_tokens"]
-            )
-        )
-        size = max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) + 1
-        return cls(definition, end_id, size, cuts_at_spaces)
-
-
-def _offsets_and_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
-
-
-def _word_starts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
-    """Mark each space that a word follows within one text: no byte-level token reaches back across it."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = (data[:-1] == ord(" ")) & _OPENS_WORD[data[1:]]
-    starts[offsets - 1] = False
-    return starts
+        settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        added_tokens = tuple(token["content"] for token in settings["added_tokens"])
+        size = max(end_id, *tokenizer.get_vocab().values()) + 1
+        return cls(definition, end_id, size, added_tokens, _merge_ranks(settings, tokenizer))
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives, several times faster where it is a plain byte-level one.
-
-    Such a tokenizer treats every word by itself, so each distinct word is encoded once and then looked up.
-    """
+    """Encodes the texts of one task."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._token_bytes = np.array([len(self._tokenizer.id_to_token(n) or "") for n in range(vocabulary.size)])
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
-
-    def _tokenize(self, texts: Iterable[str]) -> pa.LargeListArray:
-        calls = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
-        return pa.array([np.array(each.ids, np.uint32) for each in chain.from_iterable(calls)], self._word_ids.type)
-
-    def _tokenize_words(self, words: pa.Array) -> pa.LargeListArray:
-        """Encode runs of words in one call each, and part the ids again by the bytes that they stand for."""
-        offsets, data = _offsets_and_bytes(words)
-        opens_run = ~_word_starts(offsets, data)[offsets]
-        opens_run[::_WORDS_PER_CALL] = True
-        runs = (data[start:end].tobytes().decode() for start, end in pairwise(offsets[opens_run]))
-        ids = self._tokenize(runs).flatten()
-        token_ends = np.cumsum(self._token_bytes[ids.to_numpy()])
-        return pa.LargeListArray.from_arrays(np.searchsorted(token_ends, offsets, "right"), ids)
-
-    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        offsets, data = _offsets_and_bytes(texts)
-        starts = _word_starts(offsets, data)
-        starts[offsets] = True
-        cuts = np.flatnonzero(starts)
-        words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(coded.dictionary[known:])])
-        ids = word_ids.take(coded.indices[known:])
-
-        # Frequent words are met early, so the first ones are the ones worth remembering.
-        fitting = np.searchsorted(_offsets_and_bytes(coded.dictionary)[0], _REMEMBERED_BYTES) - 1
-        remembered = slice(min(fitting, _REMEMBERED_WORDS))
-        self._words, self._word_ids = coded.dictionary[remembered], word_ids[remembered]
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each followed by the end id, and the offsets at which they part."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        if self._vocabulary.cuts_at_spaces:
-            ids, offsets = self._by_words(texts)
+
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _fast(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("own", pat_str=_WORD, mergeable_ranks=self._vocabulary.merge_ranks, special_tokens={})
+
+    def _is_ordinary(self, text: str) -> bool:
+        """No added token, no character so new that the libraries may class it differently, and no endless word."""
+        stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+        rare = () if text.isascii() else set(_BEYOND_LATIN.findall(text))
+        return (
+            not any(token in text for token in self._vocabulary.added_tokens)
+            and all(unicodedata.category(character) != "Cn" for character in rare)
+            and all(" " in stretch and not stretch.isspace() for stretch in stretches)
+        )
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The ids of a whole text and then the end id, as unsigned 32-bit integers."""
+        text = text or ""
+        if self._vocabulary.merge_ranks and self._is_ordinary(text):
+            ids = self._fast.encode_to_numpy(text, disallowed_special=())
         else:
-            lists = self._tokenize(texts.to_pylist())
-            ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
-        return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
-
-    def encode_batches(
-        self, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Slices of the batches with a few megabytes of ``text``, each with what :meth:`encode` gives for it."""
+            ids = np.array(self._general.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        return np.append(ids, np.uint32(self._vocabulary.end_id))
+
+    def encode_rows(self, batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+        """For each row, the values of the named columns and the ids of its ``text``."""
         for batch in batches:
-            steps = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy()) // _BYTES_PER_STEP
-            for start, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(batch)]):
-                rows = batch[start:end]
-                yield rows, *self.encode(rows["text"])
+            texts = (text.as_py() for text in batch["text"])
+            yield from zip(*(batch[name].to_pylist() for name in columns), map(self.encode, texts))

@@ -16,18 +16,17 @@ import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from mirsad.functions.columns import evaluated_once, or_zero
 from mirsad.llm.bag_minhash import scramble
+from mirsad.llm.batches import map_to_rows
 from mirsad.llm.checkpoints import checkpoint, releasing_shuffles
 from mirsad.llm.columns import let
 from mirsad.llm.ordering import shuffle_partitions
@@ -108,9 +107,11 @@ class TokenShards:
 
     def read(self, first_slot: int = 0) -> DataFrame:
         """The ``slot``, ``shard``, ``byte_offset`` and ``ids`` of the records from a slot on."""
-        layout = self.layout
-        schema = "path string, modificationTime timestamp, length long, content binary, shard long"
-        files = self.folder.spark.read.load((self.folder / "shards").pattern, "binaryFile", schema)
+        spark, layout = self.folder.spark, self.layout
+        files = small_table(spark, [], "content binary, shard long")
+        if layout.shards:
+            files = spark.read.load((self.folder / "shards").pattern, "binaryFile")
+            files = files.withColumn("shard", F.col("shard").cast("long"))
 
         def records(content: Column) -> Column:
             starts = F.sequence(F.lit(1), F.length(content), F.lit(layout.stride))
@@ -142,36 +143,25 @@ def _cut_stream(documents: Iterable[tuple], length: int) -> Iterator[list[tuple]
 
 
 def _sequences(docs: DataFrame, vocabulary: Vocabulary, length: int, id_bytes: int, key: int) -> DataFrame:
-    schema = T.StructType.fromDDL(_SEQUENCE_SCHEMA)
-    arrow_schema = to_arrow_schema(schema)
-
-    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for rows, ids, offsets in Encoder(vocabulary).encode_batches(batches):
-            per_document = np.split(ids.astype(f"<u{id_bytes}"), offsets[1:-1])
-            yield from zip(rows["block"].to_pylist(), rows["doc_id"].to_pylist(), per_document)
-
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        padding = vocabulary.end_id.to_bytes(id_bytes, "little")
-        for block, documents in groupby(tokenized(batches), itemgetter(0)):
+        for block, documents in groupby(Encoder(vocabulary).encode_rows(batches, "block", "doc_id"), itemgetter(0)):
             for number, parts in enumerate(_cut_stream(documents, length)):
                 doc_ids, starts, ids = zip(*parts)
                 lengths = [len(part) for part in ids]
-                yield block, number, doc_ids, starts[0], lengths, b"".join(ids) + padding * (length - sum(lengths))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(records(batches), 2048):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
+                padding = vocabulary.end_id.to_bytes(id_bytes, "little") * (length - sum(lengths))
+                content = np.concatenate(ids).astype(f"<u{id_bytes}").tobytes()
+                yield block, number, doc_ids, starts[0], lengths, content + padding
 
     size = docs.agg(or_zero(F.sum(or_zero(F.octet_length("text")) + 1))).first()[0]
     blocks = min(max(1, math.ceil(size / _BLOCK_BYTES)), _MOST_BLOCKS)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return (
+    in_order = (
         texts.withColumn("lot", F.xxhash64(F.lit(key), "doc_id", "text"))
         .withColumn("block", F.pmod("lot", F.lit(blocks)).cast("int"))
         .repartitionById(min(blocks, shuffle_partitions(docs.sparkSession)), "block")
         .sortWithinPartitions("block", "lot", "doc_id")
-        .mapInArrow(cut, schema)
     )
+    return map_to_rows(in_order, records, _SEQUENCE_SCHEMA)
 
 
 def _with_slots(sequences: DataFrame, key: int) -> tuple[DataFrame, int]:
