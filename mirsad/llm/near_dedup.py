@@ -6,9 +6,9 @@ are exactly the connected components of these links, but a bucket's pairs are ne
 1. Copies of a text become one node.
 2. The members of a bucket are compared with its most central member only. That joins a group of near copies of
    any size with a linear number of comparisons.
-3. Where a bucket still holds several components, the shingles that a member shares with any other component
-   bound what it can be linked to. Only pairs across components that pass this bound are compared. It rules out,
-   also in linear time, the many documents that merely have a passage in common.
+3. Where a bucket still holds several components, an exact prefix filter on the members' rarest shingles finds
+   the pairs across components that could be linked, and only those are compared. It rules out the many documents
+   that merely have a passage in common without ever pairing them.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirsad.functions.columns import or_empty
@@ -139,36 +139,41 @@ def _across_components(rows: DataFrame, key: str, *aggregates: Column) -> DataFr
     return lookup_join(rows, keys.where("mixed").drop("mixed"), [key])
 
 
-def _open_members(spokes: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that could still be linked to another component in their bucket.
+def _prefixes(spokes: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the members of mixed buckets, each ``shingle`` that could be the rarest one of a link across components.
 
-    A link needs an overlap of ``t / (1 + t)`` of both weights together. The overlap cannot exceed the shingles that
-    a member shares with other components at all, so these give the ``heaviest`` partner that it can have.
+    After Xiao et al., "Efficient similarity joins for near duplicate detection" (WWW 2008). A link needs an overlap
+    of ``t / (1 + t)`` of both weights together. The overlap lies in the shingles that are no rarer than its rarest
+    one, so at each shingle these give the ``heaviest`` partner that a member can have.
     """
-    members = lookup_join(spokes.drop("hub"), components, ["node"])
-    members = checkpoint(_across_components(members, "bucket"), "mixed-buckets")
-    involved = texts.join(members.select("node", "weight", "component").distinct(), "node")
+    mixed = _across_components(lookup_join(spokes.drop("hub"), components, ["node"]), "bucket")
+    involved = texts.join(mixed.select("node", "weight", "component").distinct(), "node")
     bags = involved.select("node", "weight", "component", _bag(F.col("text"), similarity).alias("bag"))
     bags = checkpoint(bags.select("node", "weight", "component", "bag.*"), "bags")
     shingles = bags.select("node", "weight", "component", F.inline(F.arrays_zip("shingle", "count")))
-    shared = _across_components(shingles, "shingle").groupBy("node", "weight").agg(F.sum("count").alias("shared"))
-    heaviest = F.ceil(F.col("shared") * (1 + 1 / similarity.threshold)) - F.col("weight")
-    reaching = shared.where(F.col("shared") / F.col("weight") >= similarity.threshold)
-    members = checkpoint(lookup_join(members, reaching.select("node", heaviest.alias("heaviest")), ["node"]), "reach")
-    members = _across_components(members, "bucket", F.min("weight").alias("lightest"))
-    return checkpoint(members.where(F.col("lightest") <= F.col("heaviest")).drop("lightest"), "open-members")
-
-
-def _open_pairs(members: DataFrame) -> DataFrame:
-    """The pairs across components that the bounds allow. A bucket's largest component never meets itself."""
-    parts = members.groupBy("bucket", "component").count()
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = lookup_join(members, largest, ["bucket"]).where(F.col("component") != F.col("largest"))
-    partners = members.select("bucket", F.struct("node", "component", "weight", "heaviest").alias("partner"))
+
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
+    heaviest = F.ceil(F.col("overlap") * (1 + 1 / similarity.threshold)) - F.col("weight")
+    prefixes = (
+        _across_components(shingles, "shingle", F.count("*").alias("texts"))
+        .withColumn("overlap", F.sum("count").over(commonest_first))
+        .where(F.col("overlap") / F.col("weight") >= similarity.threshold)
+        .select("shingle", "node", "component", "weight", heaviest.alias("heaviest"))
+    )
+    prefixes = _across_components(checkpoint(prefixes, "prefixes"), "shingle", F.min("weight").alias("lightest"))
+    return checkpoint(prefixes.where(F.col("lightest") <= F.col("heaviest")).drop("lightest"), "open-prefixes")
+
+
+def _open_pairs(prefixes: DataFrame) -> DataFrame:
+    """The pairs across components that the bounds allow. A shingle's largest component never meets itself."""
+    parts = prefixes.groupBy("shingle", "component").count()
+    largest = parts.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    outsiders = lookup_join(prefixes, largest, ["shingle"]).where(F.col("component") != F.col("largest"))
+    partners = prefixes.select("shingle", F.struct("node", "component", "weight", "heaviest").alias("partner"))
     partner = F.col("partner")
     return (
         checkpoint(outsiders, "outsiders")
-        .join(partners, "bucket")
+        .join(partners, "shingle")
         .where((partner["component"] == F.col("largest")) | (partner["component"] < F.col("component")))
         .where((partner["weight"] <= F.col("heaviest")) & (F.col("weight") <= partner["heaviest"]))
         .select("node", partner["node"].alias("other"), "component", partner["component"].alias("other_component"))
@@ -190,7 +195,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _texts_of(members, nodes, texts)
     spokes = _spokes(members)
     components = _hub_components(spokes, texts, similarity)
-    links = _verified(_open_pairs(_open_members(spokes, components, texts, similarity)), texts, similarity)
+    links = _verified(_open_pairs(_prefixes(spokes, components, texts, similarity)), texts, similarity)
     components = _relabel(components, "component", connected_components(links.select("component", "other_component")))
 
     nodes = nodes.select("node", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest").alias("keeper"))
