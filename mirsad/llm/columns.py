@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def lot(*columns: Column | str) -> Column:
+    """A number from 0 to 1 that looks random but is fixed by the values, so that a task that is run again agrees."""
+    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
 
 
 def whole_row(rows: DataFrame, *without: str) -> Column:
@@ -19,6 +17,12 @@ def whole_row(rows: DataFrame, *without: str) -> Column:
     return F.struct(*(f"`{name}`" for name in quoted)).alias("row")
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A struct named ``row_key`` that is equal, in joins too, only for rows that are repeats of each other."""
+    content = F.xxhash64("text", F.to_json(whole_row(docs, "text")))
+    return F.struct("doc_id", content.alias("content")).alias("row_key")
+
+
 def unpack_row(rows: DataFrame, *added: str) -> DataFrame:
     """The columns kept in ``row`` and the ``added`` ones, each of which takes the place of its namesake."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}

@@ -15,9 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import evaluated_once, or_empty
+from mirsad.functions.columns import evaluated_once, let, or_empty
 from mirsad.llm.checkpoints import checkpoint
-from mirsad.llm.columns import let, unpack_row, whole_row
+from mirsad.llm.columns import row_key, unpack_row, whole_row
 from mirsad.operators.relational import broadcast_if_small
 
 # Each family draws its subsets with its own bits of a term's 64-bit id.
@@ -68,23 +68,28 @@ def fingerprint(
     rows and null ids stay. If the rows are already partitioned by some columns, name them to save the shuffle that
     regroups the terms.
     """
-    keys = [F.xxhash64(or_empty("text")).alias("text_hash"), "doc_id", *partitioned_by]
+    text_hash = F.xxhash64(or_empty("text")).alias("text_hash")
+    keys = row_key(docs)["content"].alias("content"), text_hash, *partitioned_by
     terms = docs.select(*keys, whole_row(docs, "text"), _distinct_terms().alias("terms"))
     terms = terms.select("*", F.posexplode_outer("terms").alias("place", "term"))
     # Only the first term of a text carries its row, and is kept for that even if the lexicon lacks it.
     is_first = F.coalesce(F.col("place") == 0, F.lit(True))
-    kept = terms.join(broadcast_if_small(lexicon.toDF("known")), F.col("term") == F.col("known"), "left").where(
-        is_first | F.col("known").isNotNull()
-    )
     texts = (
-        kept.withColumn("row", F.when(is_first, F.col("row")))
-        .groupBy("text_hash", *keys[1:])
-        .agg(F.collect_list("row").alias("rows"), F.sort_array(F.collect_set("known")).alias("terms"))
+        terms.join(broadcast_if_small(lexicon.toDF("known")), F.col("term") == F.col("known"), "left")
+        .where(is_first | F.col("known").isNotNull())
+        .withColumn("row", F.when(is_first, F.col("row")))
+        .groupBy("content", "text_hash", *partitioned_by)
+        .agg(
+            F.first("row", ignorenulls=True).alias("row"),
+            F.count("row").alias("repeats"),
+            F.sort_array(F.collect_set("known")).alias("terms"),
+        )
     )
     whole = F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.col("text_hash"))
     signatures = F.concat(F.array(whole), *(_family_signatures(F.col("terms"), number) for number in range(FAMILIES)))
-    signed = texts.withColumn("signatures", evaluated_once(signatures)).withColumn("row", F.explode("rows"))
-    return unpack_row(signed, *partitioned_by, "signatures")
+    signed = texts.withColumn("signatures", evaluated_once(signatures))
+    repeated = signed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
+    return unpack_row(repeated, *partitioned_by, "signatures")
 
 
 def likeness(left: Column | str, right: Column | str) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mirsad.functions.columns import constant, or_zero
 from mirsad.llm.checkpoints import checkpoint, checkpoint_result
-from mirsad.llm.columns import unpack_row, whole_row
+from mirsad.llm.columns import row_key, unpack_row, whole_row
 from mirsad.llm.ordering import numbered
 from mirsad.operators.relational import broadcast_if_small, lookup_join
 
@@ -42,12 +42,6 @@ def word_count(text: Column | str) -> Column:
     return or_zero(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
 
 
-def _row_key(docs: DataFrame) -> Column:
-    """Equal for rows that are repeats of each other."""
-    content = F.xxhash64("text", F.to_json(whole_row(docs, "text")))
-    return F.struct("doc_id", content.alias("content")).alias("row_key")
-
-
 @dataclass(frozen=True)
 class Mixture:
     """A planned mix of ``docs``.
@@ -71,7 +65,7 @@ class Mixture:
 
     def documents(self, *, with_order: bool = True) -> DataFrame:
         """The mix itself: an input row for each use. The order is its ``epoch`` and gapless ``position`` from 0."""
-        distinct = self.docs.select(_row_key(self.docs), whole_row(self.docs)).dropDuplicates(["row_key"])
+        distinct = self.docs.select(row_key(self.docs), whole_row(self.docs)).dropDuplicates(["row_key"])
         uses = self.schedule.join(self.sized.select("item", "row_key"), "item")
         return unpack_row(uses.join(distinct, "row_key"), *(("epoch", "position") if with_order else ()))
 
@@ -124,7 +118,7 @@ def mix_sources(
     """
     size = word_count("text") if size is None else F.greatest(size, F.lit(0)).cast("long")
     # In a struct, the null source is equal to itself in joins.
-    keys = _row_key(docs), F.struct("source").alias("queue"), F.monotonically_increasing_id().alias("item")
+    keys = row_key(docs), F.struct("source").alias("queue"), F.monotonically_increasing_id().alias("item")
     sized = checkpoint(docs.select(*keys, size.alias("size")), "sizes")
     sources = checkpoint(sized.groupBy("queue").agg(F.sum("size").alias("source_size")), "sources")
     budget = budget_share * sources.agg(or_zero(F.sum("source_size"))).first()[0]

@@ -9,6 +9,8 @@ are exactly the connected components of these links, but a bucket's pairs are ne
 3. Where a bucket still holds several components, an exact prefix filter on the members' rarest shingles finds
    the pairs across components that could be linked, and only those are compared. It rules out the many documents
    that merely have a passage in common without ever pairing them.
+4. If a shingle would still pair many members, each first meets only a few of the others, and then ever more.
+   Every link that is found removes pairs, so a loosely knit group has shrunk by the time that all are let through.
 """
 
 from __future__ import annotations
@@ -25,11 +27,13 @@ from pyspark.sql import functions as F
 from mirsad.functions.columns import or_empty
 from mirsad.llm.bag_minhash import band_keys, shingle_bag, signatures, weighted_jaccard
 from mirsad.llm.checkpoints import checkpoint, checkpoint_result
-from mirsad.llm.columns import unpack_row, whole_row
+from mirsad.llm.columns import lot, unpack_row, whole_row
 from mirsad.operators.components import connected_components
 from mirsad.operators.relational import lookup_join, narrow_to_keys
 
 _TEXTS_SIGNED_AT_ONCE = 48
+_FIRST_LANE_WIDTH = 64
+_WIDENING = 8
 
 
 @dataclass(frozen=True)
@@ -160,20 +164,31 @@ def _prefixes(spokes: DataFrame, components: DataFrame, texts: DataFrame, simila
         .where(F.col("overlap") / F.col("weight") >= similarity.threshold)
         .select("shingle", "node", "component", "weight", heaviest.alias("heaviest"))
     )
-    prefixes = _across_components(checkpoint(prefixes, "prefixes"), "shingle", F.min("weight").alias("lightest"))
-    return checkpoint(prefixes.where(F.col("lightest") <= F.col("heaviest")).drop("lightest"), "open-prefixes")
+    return checkpoint(prefixes, "prefixes")
 
 
-def _open_pairs(prefixes: DataFrame) -> DataFrame:
-    """The pairs across components that the bounds allow. A shingle's largest component never meets itself."""
-    parts = prefixes.groupBy("shingle", "component").count()
-    largest = parts.groupBy("shingle").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
-    outsiders = lookup_join(prefixes, largest, ["shingle"]).where(F.col("component") != F.col("largest"))
-    partners = prefixes.select("shingle", F.struct("node", "component", "weight", "heaviest").alias("partner"))
+def _still_open(prefixes: DataFrame, lane_width: int) -> DataFrame:
+    """The prefixes that can have a partner, with their shingle's ``largest`` component and its number of ``lanes``.
+
+    A lane has about ``lane_width`` members from outside that component.
+    """
+    mixed = _across_components(prefixes, "shingle", F.min("weight").alias("lightest"))
+    viable = checkpoint(mixed.where(F.col("lightest") <= F.col("heaviest")).drop("lightest"), "viable-prefixes")
+    largest = F.max(F.struct("count", "component"))
+    lanes = F.ceil((F.sum("count") - largest["count"]) / lane_width)
+    parts = viable.groupBy("shingle", "component").count()
+    shingles = parts.groupBy("shingle").agg(largest["component"].alias("largest"), lanes.alias("lanes"))
+    return checkpoint(lookup_join(viable, shingles.where(F.col("lanes") > 0), ["shingle"]), "open-prefixes")
+
+
+def _pairs_in_lanes(prefixes: DataFrame, seed: int) -> DataFrame:
+    """The pairs across components that share a lane and that the bounds allow. The largest never meets itself."""
+    members = prefixes.withColumn("lane", F.floor(lot(F.lit(seed), "node") * F.col("lanes")))
+    partners = members.select("shingle", "lane", F.struct("node", "component", "weight", "heaviest").alias("partner"))
     partner = F.col("partner")
     return (
-        checkpoint(outsiders, "outsiders")
-        .join(partners, "shingle")
+        members.where(F.col("component") != F.col("largest"))
+        .join(partners, ["shingle", "lane"])
         .where((partner["component"] == F.col("largest")) | (partner["component"] < F.col("component")))
         .where((partner["weight"] <= F.col("heaviest")) & (F.col("weight") <= partner["heaviest"]))
         .select("node", partner["node"].alias("other"), "component", partner["component"].alias("other_component"))
@@ -181,6 +196,20 @@ def _open_pairs(prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _completed(components: DataFrame, prefixes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Merge the components that any link still joins, in ever wider lanes until every shingle has just one."""
+    lane_width = _FIRST_LANE_WIDTH
+    while True:
+        still_open = _still_open(prefixes, lane_width)
+        links = _verified(_pairs_in_lanes(still_open, seed=lane_width), texts, similarity)
+        merged = connected_components(links.select("component", "other_component"))
+        components = _relabel(components, "component", merged)
+        if still_open.where(F.col("lanes") > 1).isEmpty():
+            return components
+        prefixes = checkpoint(_relabel(still_open.select(prefixes.columns), "component", merged), "prefixes")
+        lane_width *= _WIDENING
+
+
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For the ``digest`` of every distinct text, the ``keeper`` of its class: its least ``doc_id`` and digest."""
     texts = docs.select("doc_id", _digest(), F.make_valid_utf8(or_empty("text")).alias("text"))
@@ -195,8 +224,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _texts_of(members, nodes, texts)
     spokes = _spokes(members)
     components = _hub_components(spokes, texts, similarity)
-    links = _verified(_open_pairs(_prefixes(spokes, components, texts, similarity)), texts, similarity)
-    components = _relabel(components, "component", connected_components(links.select("component", "other_component")))
+    components = _completed(components, _prefixes(spokes, components, texts, similarity), texts, similarity)
 
     nodes = nodes.select("node", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest").alias("keeper"))
     linked = checkpoint(components.join(nodes, "node"), "linked")

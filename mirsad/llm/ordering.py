@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mirsad.functions.columns import constant, or_zero
+from mirsad.llm.columns import lot
 
 _SAMPLED_KEYS_PER_RANGE = 40
 
@@ -48,7 +49,7 @@ class Ranges:
         total, total_size = rows.agg(F.count("*"), F.sum(size)).first()
         count = min(shuffle_partitions(rows.sparkSession), math.ceil(total / _SAMPLED_KEYS_PER_RANGE))
         share = (1 / (total or 1) + size / (total_size or 1)) / 2
-        sampled = F.pmod(F.xxhash64(key), F.lit(2**52)) / 2**52 < share * count * _SAMPLED_KEYS_PER_RANGE
+        sampled = lot(key) < share * count * _SAMPLED_KEYS_PER_RANGE
         sample = F.sort_array(F.collect_set(F.when(sampled, key)))
         cuts = F.filter(sample, lambda _, place: (place + 1) % _SAMPLED_KEYS_PER_RANGE == 0)
         return cls.ending_at(rows.agg(F.array_union(cuts, F.array_compact(F.array(F.max(key)))).alias("ends")))

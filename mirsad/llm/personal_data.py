@@ -13,8 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import evaluated_once, or_empty, or_zero
-from mirsad.llm.columns import let
+from mirsad.functions.columns import evaluated_once, let, or_empty, or_zero
 
 _CONTEXT_CHARACTERS = 48
 _SUPPORT = 0.35

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from mirsad.functions.columns import evaluated_once, or_empty
 from mirsad.llm.checkpoints import checkpoint
-from mirsad.llm.columns import unpack_row, whole_row
+from mirsad.llm.columns import lot, unpack_row, whole_row
 from mirsad.llm.quality_features import as_views, features
-from mirsad.operators.relational import union_all
+from mirsad.operators.relational import lookup_join, union_all
 from mirsad.sources.scratch import scratch_scope
 
 _SCORES = ("text_score", "metadata_score", "score")
@@ -111,11 +111,12 @@ class QualityModel:
 
     def scores_of(self, vectors: Column) -> Column:
         """A struct of the probabilities of good quality: by the text, by the metadata, and by both."""
+        views, combination = self.views, self.combination
 
         @F.arrow_udf(", ".join(f"{name} double" for name in _SCORES))
         def score(column: pa.Array) -> pa.Array:
-            log_odds = [view(matrix) for view, matrix in zip(self.views, as_views(column))]
-            log_odds.append(self.combination(np.column_stack(log_odds)))
+            log_odds = [view(matrix) for view, matrix in zip(views, as_views(column))]
+            log_odds.append(combination(np.column_stack(log_odds)))
             return pa.StructArray.from_arrays([_probability(each).round(9) for each in log_odds], _SCORES)
 
         return score(vectors)
@@ -143,11 +144,6 @@ def _has_text() -> Column:
     return or_empty("text").rlike(r"\S")
 
 
-def _lot(*columns: str) -> Column:
-    """A number from 0 to 1 that is fixed for a row."""
-    return F.pmod(F.xxhash64(*columns), F.lit(2**52)) / 2**52
-
-
 def _labelled_sample(described: DataFrame, verdicts: DataFrame, size: int) -> pa.Table:
     """At most ``size`` examples, up to half of them of the rarer class. Their ``trust`` restores the true shares."""
     verdicts = checkpoint(verdicts.join(described.select("doc_id").distinct(), "doc_id", "left_semi"), "verdicts")
@@ -155,9 +151,9 @@ def _labelled_sample(described: DataFrame, verdicts: DataFrame, size: int) -> pa
     total, samples = sum(counts.values()), [verdicts.limit(0).withColumn("trust", F.lit(1.0))]
     for label, count in counts.items():
         quota = min(count, max(size // 2, size - (total - count)))
-        likely = verdicts.where((F.col("label") == label) & (_lot("doc_id") * count < 2 * quota))
+        likely = verdicts.where((F.col("label") == label) & (lot("doc_id") * count < 2 * quota))
         trust = count / total * min(size, total) / quota
-        samples.append(likely.orderBy(_lot("doc_id"), "doc_id").limit(quota).withColumn("trust", F.lit(trust)))
+        samples.append(likely.orderBy(lot("doc_id"), "doc_id").limit(quota).withColumn("trust", F.lit(trust)))
     examples = described.join(F.broadcast(union_all(samples)), "doc_id").groupBy("doc_id", "label", "trust")
     return examples.agg(F.min("vector").alias("vector")).toArrow().sort_by("doc_id")
 
@@ -174,8 +170,8 @@ def _confident(unlabelled: DataFrame, model: QualityModel, confidence: float, qu
     rate = F.lit(0.0)
     for view, label, count in sure.groupBy("view", "label").count().collect():
         rate = F.when((F.col("view") == view) & (F.col("label") == label), quotas[label] / count).otherwise(rate)
-    drawn = sure.where(_lot("doc_id", "vector") < rate).select("view", "label", "vector").distinct()
-    drawn = drawn.orderBy(_lot("vector"), "view").limit(int(4 * sum(quotas))).toArrow()
+    drawn = sure.where(lot("doc_id", "vector") < rate).select("view", "label", "vector").distinct()
+    drawn = drawn.orderBy(lot("vector"), "view").limit(int(4 * sum(quotas))).toArrow()
     return [drawn.filter(drawn["view"].to_numpy() == view) for view in (0, 1)]
 
 
@@ -199,11 +195,12 @@ def co_train(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTraini
         .groupBy("doc_id")
         .agg(F.avg(F.col("quality").cast("int")).alias("label"))
         .where(F.col("label").isin(0, 1))
+        .hint("merge")
     )
     with scratch_scope():
         described = checkpoint(docs.where(_has_text()).select("doc_id", features(tags).alias("vector")), "features")
         labelled = _labelled_sample(described, verdicts, settings.max_labelled)
-        unlabelled = checkpoint(described.join(checkpoint(verdicts, "labels"), "doc_id", "left_anti"), "unlabelled")
+        unlabelled = checkpoint(lookup_join(described, verdicts, ["doc_id"], "left_anti"), "unlabelled")
         good = (labelled["label"].to_numpy().sum() + 1) / (len(labelled) + 2)
         model = _fit(labelled, labelled[:0], labelled[:0], tags)
         for exchange in range(1, settings.exchanges + 1):

@@ -9,6 +9,7 @@ of the queries, both of bounded size, and only the best k of every shard are mer
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from mirsad.llm.ordering import shuffle_partitions
 _LEADING_TERMS = 8
 _TRIALS_PER_RESULT = 3
 
+# A partial score plus a bound has to fit into 64 bits.
+_SCORE_LIMIT = 2**62 - 2**32
+
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """Turn each ``embedding`` into ``terms``, its dimensions, and ``weights``, ``floor(scale * x)``, by ``vec_id``.
@@ -40,8 +44,6 @@ def _flattened(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     terms, weights = (vectors[name].combine_chunks() for name in ("terms", "weights"))
     rows, terms = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
     weights = weights.flatten().fill_null(0).to_numpy()
-    if np.bincount(rows, weights.astype(float) ** 2).max(initial=0) >= 2.0**48:
-        raise OverflowError("a vector is too long for exact 64-bit scores and bounds: its norm must be below 2 ** 24")
     return rows[weights != 0], terms[weights != 0], weights[weights != 0]
 
 
@@ -59,6 +61,7 @@ class Shard:
         self._postings = list(zip(np.split(rows[by_term], ends), np.split(self._weights[by_term], ends)))[:-1]
         self._lowest = np.array([min(impacts.min(), 0) for _, impacts in self._postings], np.int64)
         self._highest = np.array([max(impacts.max(), 0) for _, impacts in self._postings], np.int64)
+        self._longest = math.sqrt(np.bincount(rows, self._weights.astype(float) ** 2).max(initial=0))
         self.postings_read = 0
 
     def _traverse(self, scores: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> None:
@@ -87,10 +90,12 @@ class Shard:
         places = np.searchsorted(self._vocabulary, terms)
         known = places < np.searchsorted(self._vocabulary, terms, "right")
         terms, weights = places[known], weights[known]
+        if np.linalg.norm(weights) * self._longest >= _SCORE_LIMIT:
+            raise OverflowError("these vectors are too long for exact 64-bit scores")
         bounds = np.maximum(weights * self._lowest[terms], weights * self._highest[terms])
         strongest_first = np.argsort(-bounds)
         terms, weights, bounds = terms[strongest_first], weights[strongest_first], bounds[strongest_first]
-        remaining = bounds.sum() - np.append(0, np.cumsum(bounds))
+        remaining = np.array([min(total, _SCORE_LIMIT) for total in accumulate(bounds[::-1].tolist(), initial=0)])[::-1]
 
         scores = np.zeros(len(self.ids), np.int64)
         leading = min(_LEADING_TERMS, math.ceil(len(terms) / 4))
@@ -134,7 +139,7 @@ def top_k(
     Both tables have ``vec_id``, ``terms`` and ``weights``. Ranks start at 1 and ties go to the smaller id. A term
     that a vector lacks has weight 0, so vectors may differ in length or be empty, and a row that shares no term
     with a query still competes with the score 0. Rows without an id or a vector take no part, and of the rows with
-    one id the least vector counts, once. A norm of 2 ** 24 or more is refused rather than scored wrongly.
+    one id the least vector counts, once. Norms whose product reaches 2 ** 62 are refused, not scored wrongly.
     """
 
     def search(block: pa.Table, vectors: pa.Table) -> pa.Table:

@@ -13,9 +13,9 @@ from operator import xor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import constant, evaluated_once, or_zero
+from mirsad.functions.columns import constant, evaluated_once, let, or_zero
 from mirsad.llm.checkpoints import checkpoint
-from mirsad.llm.columns import let, unpack_row, whole_row
+from mirsad.llm.columns import unpack_row, whole_row
 from mirsad.llm.ordering import GlobalOrder, Ranges, numbered
 from mirsad.sources.files import Location
 from mirsad.sources.scratch import scratch_scope

@@ -24,11 +24,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mirsad.functions.columns import evaluated_once, or_zero
+from mirsad.functions.columns import evaluated_once, let, or_zero
 from mirsad.llm.bag_minhash import scramble
 from mirsad.llm.batches import map_to_rows
 from mirsad.llm.checkpoints import checkpoint, releasing_shuffles
-from mirsad.llm.columns import let
 from mirsad.llm.ordering import shuffle_partitions
 from mirsad.llm.tokens import Encoder, Vocabulary
 from mirsad.sources.files import Location, appending

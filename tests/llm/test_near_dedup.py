@@ -72,22 +72,36 @@ def test_odd_rows_match_brute_force(spark):
     assert clashes_survive(found + kept) and list(kept[0]) == docs.columns
 
 
-def test_hot_groups_take_a_linear_number_of_comparisons(spark, monkeypatch):
-    base, passage = prose(1, 200), prose(2, 150)
-    texts = [*[base] * 300, *(edited(base, n, 3) for n in range(400))]
-    texts += [f"{passage} {prose(n, 50, 10**6)}" for n in range(10, 410)]
-    compared, verified = [], near_dedup._verified
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """Fills with the numbers of pairs whose texts are compared."""
+    counts, verified = [], near_dedup._verified
 
     def counting(pairs, *rest):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *rest)
 
     monkeypatch.setattr(near_dedup, "_verified", counting)
+    return counts
+
+
+def test_hot_groups_take_a_linear_number_of_comparisons(spark, compared):
+    base, passage = prose(1, 200), prose(2, 150)
+    texts = [*[base] * 300, *(edited(base, n, 3) for n in range(400))]
+    texts += [f"{passage} {prose(n, 50, 10**6)}" for n in range(10, 410)]
     found = near_dedup.near_duplicate_classes(documents(spark, enumerate(texts))).select("doc_id", "class_id")
     assert dict(found.collect()) == {n: 0 if n < 700 else n for n in range(1_100)}
     assert sum(compared) < 12 * len(texts)
 
 
+def test_a_loosely_knit_group_without_a_centre_loses_no_link(spark, compared, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_FIRST_LANE_WIDTH", 4)
+    rows = [(n, edited(prose(1, 120), n, 2)) for n in range(300)]
+    found = near_dedup.near_duplicate_classes(documents(spark, rows)).select("doc_id", "text", "class_id")
+    assert Counter(map(tuple, found.collect())) == brute_force(rows)
+    assert len(compared) > 2
+
+
 def test_no_rows(spark):
     assert near_dedup.near_duplicate_classes(documents(spark, [])).collect() == []
 

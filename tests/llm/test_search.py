@@ -51,9 +51,11 @@ def test_weak_terms_are_only_probed():
     assert shard.postings_read < 500
 
 
-def test_a_vector_too_long_for_exact_scores_is_refused():
+def test_large_weights_are_scored_exactly_or_refused():
+    vectors, query = [{term: 2**30 + term} for term in range(100)], dict.fromkeys(range(100), 2**28 + 1)
+    assert best(shard_of(vectors), query, 3) == brute_force(vectors, query, 3)
     with pytest.raises(OverflowError):
-        shard_of([{0: 2**40}])
+        best(shard_of(vectors), {0: 2**40}, 1)
 
 
 def test_odd_rows_match_brute_force_across_shards_and_blocks(spark):
