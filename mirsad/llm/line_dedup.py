@@ -52,12 +52,15 @@ def _hashed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame, with_counts: bool) -> DataFrame:
-    """Remove the lines whose numbers are listed for a document."""
+    """Remove the lines whose numbers are listed for a document.
+
+    The list grows with the corpus but compresses very well, so Spark must not go by its file size and broadcast it.
+    """
     numbers = F.coalesce("numbers", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), numbers)
     cleaned = (
         docs.select(whole_row(docs), _document_key())
-        .join(dropped, "document", "left")
+        .join(dropped.hint("merge"), "document", "left")
         .withColumn("text", F.col("row.text"))
         .withColumn("lines", evaluated_once(_lines()))
         .select(
