@@ -53,6 +53,18 @@ def weighted_jaccard(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarra
     return overlap / (counts.sum() + other_counts.sum() - overlap)
 
 
+def parity_bitmap(bag: tuple[np.ndarray, np.ndarray], words: int) -> np.ndarray:
+    """So many 64-bit words, in which every occurrence of a shingle flips one bit.
+
+    Two bitmaps differ in no more bits than their bags do in occurrences. After Sandes, Teodoro and Melo, "Bitmap
+    filter: speeding up exact set similarity joins with bitwise operations" (Information Systems, 2020).
+    """
+    shingles, counts = bag
+    occurrences = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    bits = scramble(np.repeat(shingles, counts) + occurrences.view(np.uint64)) % (64 * words)
+    return np.packbits(np.bincount(bits.view(np.int64), minlength=64 * words) & 1).view(np.int64)
+
+
 def _processes(shingles: np.ndarray, weights: np.ndarray, owners: np.ndarray) -> list[np.ndarray]:
     """Split the weight levels of each shingle into the nodes (0, 1], (1, 2], (2, 4] and so on that it reaches.
 

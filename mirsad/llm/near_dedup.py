@@ -25,13 +25,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirsad.functions.columns import or_empty
-from mirsad.llm.bag_minhash import band_keys, shingle_bag, signatures, weighted_jaccard
+from mirsad.llm.bag_minhash import band_keys, parity_bitmap, shingle_bag, signatures, weighted_jaccard
 from mirsad.llm.checkpoints import checkpoint, checkpoint_result
 from mirsad.llm.columns import lot, unpack_row, whole_row
 from mirsad.operators.components import connected_components
 from mirsad.operators.relational import lookup_join, narrow_to_keys
 
 _TEXTS_SIGNED_AT_ONCE = 48
+_BITMAP_WORDS = 16
 _FIRST_LANE_WIDTH = 64
 _WIDENING = 8
 
@@ -71,13 +72,15 @@ def _sign(text: Column, similarity: Similarity) -> Column:
 
 
 def _bag(text: Column, similarity: Similarity) -> Column:
-    """The arrays ``shingle`` and ``count`` of a text."""
+    """The arrays ``shingle``, ``count`` and ``bitmap`` of a text."""
+    names = ("shingle", "count", "bitmap")
 
-    @F.arrow_udf("shingle array<long>, count array<long>")
+    @F.arrow_udf(", ".join(f"{name} array<long>" for name in names))
     def bag(texts: pa.Array) -> pa.Array:
-        bags = [shingle_bag(each.as_py(), similarity.shingle_words) for each in texts]
-        columns = [pa.array([each[part].view(np.int64) for each in bags], pa.list_(pa.int64())) for part in (0, 1)]
-        return pa.StructArray.from_arrays(columns, ["shingle", "count"])
+        bags = (shingle_bag(each.as_py(), similarity.shingle_words) for each in texts)
+        rows = [(*each, parity_bitmap(each, _BITMAP_WORDS)) for each in bags]
+        columns = ([row[part].view(np.int64) for row in rows] for part in range(len(names)))
+        return pa.StructArray.from_arrays([pa.array(column, pa.list_(pa.int64())) for column in columns], names)
 
     return bag(text)
 
@@ -111,7 +114,7 @@ def _texts_of(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFra
 
 
 def _spokes(members: DataFrame) -> DataFrame:
-    """Pair the members of each bucket with its hub, ``other``: the one whose buckets are fullest in all."""
+    """Pair the members of each bucket with its ``hub``: the one whose buckets are fullest in all."""
     centrality = members.groupBy("node").agg(F.sum("size").alias("centrality"))
     standing = F.struct("centrality", (-F.col("weight")).alias("lightness"), "node")
     hubs = lookup_join(members, centrality, ["node"]).groupBy("bucket").agg(F.max(standing).alias("hub"))
@@ -143,17 +146,21 @@ def _across_components(rows: DataFrame, key: str, *aggregates: Column) -> DataFr
     return lookup_join(rows, keys.where("mixed").drop("mixed"), [key])
 
 
-def _prefixes(spokes: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For the members of mixed buckets, each ``shingle`` that could be the rarest one of a link across components.
+def _undecided_bags(spokes: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The bags of the members of buckets that hold more than one component."""
+    mixed = _across_components(lookup_join(spokes.drop("hub"), components, ["node"]), "bucket")
+    involved = texts.join(mixed.select("node", "weight", "component").distinct(), "node")
+    bags = involved.select("node", "weight", "component", _bag(F.col("text"), similarity).alias("bag"))
+    return checkpoint(bags.select("node", "weight", "component", "bag.*"), "bags")
+
+
+def _prefixes(bags: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` of a bag that could be the rarest one of a link across components.
 
     After Xiao et al., "Efficient similarity joins for near duplicate detection" (WWW 2008). A link needs an overlap
     of ``t / (1 + t)`` of both weights together. The overlap lies in the shingles that are no rarer than its rarest
     one, so at each shingle these give the ``heaviest`` partner that a member can have.
     """
-    mixed = _across_components(lookup_join(spokes.drop("hub"), components, ["node"]), "bucket")
-    involved = texts.join(mixed.select("node", "weight", "component").distinct(), "node")
-    bags = involved.select("node", "weight", "component", _bag(F.col("text"), similarity).alias("bag"))
-    bags = checkpoint(bags.select("node", "weight", "component", "bag.*"), "bags")
     shingles = bags.select("node", "weight", "component", F.inline(F.arrays_zip("shingle", "count")))
 
     commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
@@ -181,27 +188,31 @@ def _still_open(prefixes: DataFrame, lane_width: int) -> DataFrame:
     return checkpoint(lookup_join(viable, shingles.where(F.col("lanes") > 0), ["shingle"]), "open-prefixes")
 
 
-def _pairs_in_lanes(prefixes: DataFrame, seed: int) -> DataFrame:
+def _pairs_in_lanes(prefixes: DataFrame, bags: DataFrame, threshold: float, seed: int) -> DataFrame:
     """The pairs across components that share a lane and that the bounds allow. The largest never meets itself."""
-    members = prefixes.withColumn("lane", F.floor(lot(F.lit(seed), "node") * F.col("lanes")))
-    partners = members.select("shingle", "lane", F.struct("node", "component", "weight", "heaviest").alias("partner"))
+    members = lookup_join(prefixes, bags.select("node", "bitmap"), ["node"])
+    members = members.withColumn("lane", F.floor(lot(F.lit(seed), "node") * F.col("lanes")))
+    described = F.struct("node", "component", "weight", "heaviest", "bitmap")
     partner = F.col("partner")
+    differences = (F.col("bitmap")[word].bitwiseXOR(partner["bitmap"][word]) for word in range(_BITMAP_WORDS))
+    most_differences = F.ceil((F.col("weight") + partner["weight"]) * (1 - threshold) / (1 + threshold))
     return (
         members.where(F.col("component") != F.col("largest"))
-        .join(partners, ["shingle", "lane"])
+        .join(members.select("shingle", "lane", described.alias("partner")), ["shingle", "lane"])
         .where((partner["component"] == F.col("largest")) | (partner["component"] < F.col("component")))
         .where((partner["weight"] <= F.col("heaviest")) & (F.col("weight") <= partner["heaviest"]))
+        .where(sum(map(F.bit_count, differences)) <= most_differences)
         .select("node", partner["node"].alias("other"), "component", partner["component"].alias("other_component"))
         .distinct()
     )
 
 
-def _completed(components: DataFrame, prefixes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _completed(components: DataFrame, bags: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Merge the components that any link still joins, in ever wider lanes until every shingle has just one."""
-    lane_width = _FIRST_LANE_WIDTH
+    prefixes, lane_width = _prefixes(bags, similarity), _FIRST_LANE_WIDTH
     while True:
         still_open = _still_open(prefixes, lane_width)
-        links = _verified(_pairs_in_lanes(still_open, seed=lane_width), texts, similarity)
+        links = _verified(_pairs_in_lanes(still_open, bags, similarity.threshold, seed=lane_width), texts, similarity)
         merged = connected_components(links.select("component", "other_component"))
         components = _relabel(components, "component", merged)
         if still_open.where(F.col("lanes") > 1).isEmpty():
@@ -224,7 +235,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = _texts_of(members, nodes, texts)
     spokes = _spokes(members)
     components = _hub_components(spokes, texts, similarity)
-    components = _completed(components, _prefixes(spokes, components, texts, similarity), texts, similarity)
+    components = _completed(components, _undecided_bags(spokes, components, texts, similarity), texts, similarity)
 
     nodes = nodes.select("node", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "digest").alias("keeper"))
     linked = checkpoint(components.join(nodes, "node"), "linked")

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from mirsad.llm import near_dedup, queries
-from mirsad.llm.bag_minhash import shingle_bag, signatures, weighted_jaccard
+from mirsad.llm.bag_minhash import parity_bitmap, shingle_bag, signatures, weighted_jaccard
 from tests.helpers import read_rows
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, records, with_clashes
 
@@ -55,6 +55,14 @@ def test_a_signature_does_not_depend_on_its_batch():
     assert np.array_equal(signatures(bags, 252), np.vstack([signatures([one], 252) for one in bags]))
 
 
+def test_bitmaps_never_overstate_the_difference_of_two_bags():
+    texts = [*(edited(prose(1, 150), seed, seed) for seed in range(8)), "again " * 20, "again " * 31, prose(2, 5_000)]
+    for one, other in combinations(texts, 2):
+        bitmaps = [parity_bitmap(shingle_bag(text, 5), 16).view(np.uint64) for text in (one, other)]
+        difference = (bag(one) - bag(other)).total() + (bag(other) - bag(one)).total()
+        assert min(difference, 200) / 2 < np.bitwise_count(bitmaps[0] ^ bitmaps[1]).sum() <= difference
+
+
 def test_odd_rows_match_brute_force(spark):
     long, base, passage, words = prose(1, 40_000), prose(2, 200), prose(3, 120), prose(4, 400).split()
     texts = [*ODD_TEXTS, "ONE", long, edited(long, 0, 300), long[: len(long) // 2] + prose(5, 20_000)]
@@ -99,7 +107,7 @@ def test_a_loosely_knit_group_without_a_centre_loses_no_link(spark, compared, mo
     rows = [(n, edited(prose(1, 120), n, 2)) for n in range(300)]
     found = near_dedup.near_duplicate_classes(documents(spark, rows)).select("doc_id", "text", "class_id")
     assert Counter(map(tuple, found.collect())) == brute_force(rows)
-    assert len(compared) > 2
+    assert len(compared) > 2 and sum(compared[1:]) < 10 * len(rows)
 
 
 def test_no_rows(spark):
