@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirsad.models.text_classifier import TextClassifier
 from mirsad.operators.triage import NONTECHNOLOGY, TECHNOLOGY
 from mirsad.operators.triage_rules import TriageRules
+from mirsad.plans.concurrency import run_together
 from mirsad.sources.files import Location
-from mirsad.sources.scratch import materialize
+from mirsad.sources.scratch import materialize, scratch_scope
 
 
 def is_held_out() -> Column:
@@ -23,9 +28,29 @@ def examples(tenders: DataFrame, rules: TriageRules) -> DataFrame:
     return audited.select("tender_id", "audit_label", "text_key").dropna()
 
 
+def _candidates() -> list[Estimator]:
+    regressions = (LogisticRegression(regParam=penalty, standardization=False, maxIter=25) for penalty in (1e-3, 1e-4))
+    return [*regressions, NaiveBayes(smoothing=0.1)]
+
+
+def choose_estimator(training: DataFrame) -> Estimator:
+    """The candidate that, fitted on three quarters of the training rows, is right most often on the rest."""
+    validates = F.pmod("tender_id", F.lit(5)) == 1
+
+    def hits(estimator: Estimator) -> int:
+        classifier = TextClassifier.train(training.where(~validates), "text_key", "audit_label", estimator)
+        return classifier.score(training.where(validates), "text_key").where("predicted = audit_label").count()
+
+    candidates = _candidates()
+    results = run_together(training.sparkSession, [partial(hits, candidate) for candidate in candidates])
+    return candidates[results.index(max(results))]
+
+
 def train(audited: DataFrame, model: Location) -> None:
-    """Train on those of the :func:`examples` that are not held out, and save the classifier."""
-    TextClassifier.train(audited.where(~is_held_out()), "text_key", "audit_label").save(model)
+    """Choose and train a classifier on those of the :func:`examples` that are not held out, and save it."""
+    with scratch_scope():
+        training = materialize(audited.where(~is_held_out()), "tender-training")
+        TextClassifier.train(training, "text_key", "audit_label", choose_estimator(training)).save(model)
 
 
 def train_and_evaluate(tenders: DataFrame, rules: TriageRules, model: Location) -> DataFrame:
