@@ -76,19 +76,24 @@ def processed_ids(stored: DataFrame) -> DataFrame:
     return stored.select("review_id").dropna().distinct()
 
 
-def unseen_reviews(sighted: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+def unseen_reviews(
+    sighted: DataFrame, stored: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, *, ids_first: bool = False
+) -> DataFrame:
     """The first sighting of each review that is not stored, with its number of ``sightings``.
 
-    Most sightings are of stored reviews, so the unseen ids are found first, from the id columns alone, and of the
-    store only the ids that a filter of the batch lets by are shuffled. ``sighted`` is read more than once.
+    Of the store, only the ids that a filter of the batch lets by are shuffled. Most sightings are of stored
+    reviews, so for wide rows whose ids are cheap to read, ``ids_first`` drops those before any row is sorted.
     Sightings that tie in ``order`` are told apart by their content, so a task that is run again picks the same one.
     """
-    ids = sighted.select("review_id")
-    known = processed_ids(narrow_to_keys(stored.select("review_id"), ids, "review_id"))
-    unseen = materialize(ids.distinct().join(known, "review_id", "left_anti"), "unseen-ids")
-    likely = narrow_to_keys(sighted, unseen, "review_id")
-    first = first_per_key(likely, ["review_id"], [*order, F.xxhash64("*")], F.count("*").alias("sightings"))
-    return first.join(unseen, "review_id", "left_semi")
+
+    def first_sightings(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["review_id"], [*order, F.xxhash64("*")], F.count("*").alias("sightings"))
+
+    known = processed_ids(narrow_to_keys(stored, sighted, "review_id"))
+    if not ids_first:
+        return first_sightings(sighted).join(known, "review_id", "left_anti")
+    unseen = materialize(sighted.select("review_id").distinct().join(known, "review_id", "left_anti"), "unseen-ids")
+    return first_sightings(narrow_to_keys(sighted, unseen, "review_id")).join(unseen, "review_id", "left_semi")
 
 
 def _fault(field: T.StructField) -> Column | None:

@@ -61,7 +61,7 @@ def ingest(
     read = materialize(intake.with_review_id(unified).withColumn("stamp", file_stamp()), "sighted")
     sighted, damaged = read.where(F.col("damage").isNull()), read.where(F.col("damage").isNotNull())
     staging.quarantine(damaged)
-    unseen = intake.unseen_reviews(sighted, store.review_ids(), ("stamp", *intake.ARRIVAL_ORDER))
+    unseen = intake.unseen_reviews(sighted, store.review_ids(), ("stamp", *intake.ARRIVAL_ORDER), ids_first=True)
     added = materialize(intake.with_normalized_text(unseen), "unseen")
     labelled = label_reviews(added, backend, distinct=True)
     store.append(labelled.withColumn("processed_at", F.lit(run_time_text(run_time))))

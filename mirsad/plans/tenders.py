@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mirsad.functions.notices import is_object
 from mirsad.functions.paths import to_folder_name
 from mirsad.operators import triage
-from mirsad.operators.relational import broadcast_if_small, lookup_join
+from mirsad.operators.relational import broadcast_if_small, last_per_key, lookup_join
 from mirsad.operators.triage_rules import TENDER_KEY, TriageRules
 from mirsad.plans.concurrency import run_together
 from mirsad.sources import tender_zones
@@ -92,14 +92,14 @@ def run_triage(
         decided, methods = triage.decide_by_classifier(decided, classifier, margin), methods + triage.MODEL_METHODS
 
     decisions = triage.without_failed_sources(decided)
+    log = decision_log(reports)
+    kept = lookup_join(log.read(), decisions.select("source").distinct(), ["source"], "left_anti")
     writes = [
         partial(replace_dataset, triage.summarize(decided, methods), reports, "triage", "json"),
         partial(tender_zones.write_routes, triage.routed_records(decisions), output, plain=plain),
+        partial(log.replace, decisions.select(kept.columns).union(kept)),
     ]
-    summary, _ = run_together(tenders.sparkSession, writes)
-    log, renewed = decision_log(reports), summary.where(F.col("status") == "ok").select("source")
-    kept = lookup_join(log.read(), renewed, ["source"], "left_anti")
-    log.replace(decisions.select(kept.columns).union(kept))
+    summary, *_ = run_together(tenders.sparkSession, writes)
     return Triaged(decisions, summary)
 
 
@@ -150,7 +150,9 @@ def apply_verdicts(verdicts: DataFrame, output: Location, reports: Location) ->
     a job that is stopped loses none, and applying them twice or in portions gives the same outputs.
     """
     with scratch_scope():
-        merged = materialize(triage.with_verdicts(tender_zones.read_routes(output), verdicts), "judged")
+        # A job that was stopped between the two routes of a source can have left a record in both.
+        merged = triage.with_verdicts(tender_zones.read_routes(output), verdicts)
+        merged = materialize(last_per_key(merged, TENDER_KEY, ["verdict"]), "judged")
         log, applied = verdict_log(reports), merged.select(*TENDER_KEY, "verdict").dropna()
         log.replace(log.read().join(applied, TENDER_KEY, "left_anti").unionByName(applied))
         changed = broadcast_if_small(applied.select("source").distinct())
