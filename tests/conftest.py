@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import uuid
 from pathlib import Path
+from types import FunctionType
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from mirsad.session import local_session
@@ -26,6 +28,20 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_package(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Workers on this machine could import the library, which those of a cluster cannot. Fail if they would."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def by_value_only(pickler: cloudpickle.Pickler, value: object) -> object:
+        reduced = reduce(pickler, value)
+        if reduced is NotImplemented and isinstance(value, (type, FunctionType)):
+            assert not value.__module__.startswith("mirsad"), f"a task would have to import {value}"
+        return reduced
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", by_value_only)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -58,8 +58,8 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
 
 def duckdb_result(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in schemas.TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
