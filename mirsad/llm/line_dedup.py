@@ -155,7 +155,9 @@ class LineIndex:
     def _new_counts(self, hashed: DataFrame) -> DataFrame:
         """The documents per key of a batch, less the keys that a run already shows to be common."""
         keys = hashed.select(F.explode(F.array_compact(F.array_distinct("hashes"))).alias("hash"))
-        counts = keys.groupBy(F.unhex("hash").alias("line_hash")).agg(F.count("*").alias("documents"))
+        counts = keys.groupBy("hash").agg(F.count("*").alias("documents"))
+        # Spark would otherwise join before it counts, and send every copy of a hot line to one task.
+        counts = counts.select(evaluated_once(F.unhex("hash")).alias("line_hash"), "documents")
         counts = counts.repartition(self._buckets, "line_hash")
         for run in self.runs():
             common = self._read(run).where(F.col("documents") >= self.min_documents)
@@ -164,12 +166,15 @@ class LineIndex:
 
     def add_hashed(self, hashed: DataFrame, number: int) -> None:
         """Like :meth:`add`, for a batch whose lines are already hashed."""
-        if all(run.last < number for run in self.runs()):
+        due = max((run.last + 1 for run in self.runs()), default=0)
+        if not 0 <= number <= due:
+            raise ValueError(f"batch {due} has to be added before batch {number}")
+        if number == due:
             self._write(self._new_counts(hashed), 0, number, number)
         self._compact()
 
     def add(self, batch: DataFrame, number: int) -> None:
-        """Count the lines of a batch. Batches are numbered upwards from 0; one that is not the newest is a replay."""
+        """Count the lines of a batch. Batches are numbered from 0 without gaps, and a replayed one adds nothing."""
         self.add_hashed(_hashed(batch), number)
 
     def common_line_numbers(self, hashed: DataFrame) -> DataFrame:

@@ -5,13 +5,10 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirsad.sources.tables import small_table
-from tests.helpers import assert_rows, tuples
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -63,13 +60,3 @@ def clashes_survive(rows: list[dict]) -> bool:
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "Arrow"))
-
-
-def assert_matches_corpus_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """The result has the columns and rows that DuckDB gives for the statement."""
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(statement))
-    assert actual.columns == expected.column_names
-    assert_rows(actual, tuples(expected))

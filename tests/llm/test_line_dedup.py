@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from mirsad.llm import queries
 from mirsad.llm.line_dedup import LineIndex, _hashed, drop_repeated_lines
-from tests.helpers import executed_plan, tuples
-from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, clashes_survive, documents, records, with_clashes
+from tests.helpers import assert_matches_sql, executed_plan, tuples
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, records, with_clashes
 
 
 def brute_force(rows: list[tuple], min_documents: int) -> Counter:
@@ -44,6 +46,8 @@ def test_runs_are_compacted_by_level_and_a_replay_counts_nothing(spark, folder):
     Path(index.root.path, "0-4-4-4-unfinished").mkdir()
     reopened = LineIndex(folder / "index", min_documents=5, runs_per_level=2)
     reopened.add(batches[3], 3)
+    with pytest.raises(ValueError, match="batch 4 has to be added"):
+        reopened.add(batches[4], 5)
     assert tuples(reopened.drop_common_lines(batches[0]).select("text")) == [("everywhere\nonly 0",)]
     reopened.add(batches[4], 4)
     assert tuples(reopened.drop_common_lines(batches[0]).select("text")) == [("only 0",)]
@@ -68,4 +72,4 @@ def test_no_rows(spark):
 
 
 def test_the_corpus_matches_its_statement(spark, medium_dir):
-    assert_matches_corpus_sql(queries.deduplicated_lines(spark, medium_dir), medium_dir, queries.DEDUPLICATED_LINES_SQL)
+    assert_matches_sql(queries.deduplicated_lines(spark, medium_dir), medium_dir, queries.DEDUPLICATED_LINES_SQL)

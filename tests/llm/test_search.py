@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from mirsad.llm import queries
 from mirsad.llm.search import Shard, quantize, top_k
 from mirsad.sources.tables import small_table
-from tests.helpers import assert_rows
-from tests.llm.corpus import assert_matches_corpus_sql, with_clashes
+from tests.helpers import assert_matches_sql, assert_rows
+from tests.llm.corpus import with_clashes
 
 EMBEDDINGS = "vec_id long, embedding array<double>"
 SPARSE_VECTORS = st.dictionaries(st.integers(0, 15), st.integers(-4, 4))
@@ -81,4 +81,4 @@ def test_fewer_candidates_than_wanted_and_no_rows(spark):
 
 
 def test_the_embeddings_match_their_statement(spark, large_dir):
-    assert_matches_corpus_sql(queries.nearest_embeddings(spark, large_dir), large_dir, queries.NEAREST_EMBEDDINGS_SQL)
+    assert_matches_sql(queries.nearest_embeddings(spark, large_dir), large_dir, queries.NEAREST_EMBEDDINGS_SQL)
