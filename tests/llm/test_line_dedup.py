@@ -57,7 +57,7 @@ def test_a_batch_is_merged_against_the_runs_without_shuffling_them(spark, folder
     index = LineIndex(folder / "index", min_documents=1)
     index.add(documents(spark, [(1, "first\nsecond")]), 0)
     index.add(documents(spark, [(2, "second\nthird")]), 1)
-    later = documents(spark, [(3, "First\nfourth\nthird")], 1)
+    later = documents(spark, [(3, "First\nfourth\nthird")])
     assert tuples(index.drop_common_lines(later).select("text")) == [("fourth",)]
     assert [index._read(run).count() for run in index.runs()] == [2, 1]
 
@@ -65,6 +65,7 @@ def test_a_batch_is_merged_against_the_runs_without_shuffling_them(spark, folder
     assert plan.count("SortMergeJoin") == plan.count("Bucketed: true") == 2
     # The batch is shuffled once to be counted and once into the buckets.
     assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.rindex("Exchange hashpartitioning") < plan.index("partial_count")
 
 
 def test_no_rows(spark):
