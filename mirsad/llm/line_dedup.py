@@ -113,7 +113,10 @@ class LineIndex:
 
     @cached_property
     def _buckets(self) -> int:
-        return next((run.buckets for run in self.runs()), shuffle_partitions(self.root.spark))
+        """Those of the runs so far. A new index gets one per shuffle partition, as far as Spark allows."""
+        spark = self.root.spark
+        allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return next((run.buckets for run in self.runs()), min(shuffle_partitions(spark), allowed))
 
     def _read(self, run: Run) -> DataFrame:
         """Spark knows of buckets only through its catalog, so the folder is a table just long enough to be opened."""

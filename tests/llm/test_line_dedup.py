@@ -9,7 +9,7 @@ import pytest
 
 from mirsad.llm import queries
 from mirsad.llm.line_dedup import LineIndex, _hashed, drop_repeated_lines
-from tests.helpers import assert_matches_sql, executed_plan, tuples
+from tests.helpers import assert_matches_sql, executed_plan, settings, tuples
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, records, with_clashes
 
 
@@ -68,6 +68,13 @@ def test_a_batch_is_merged_against_the_runs_without_shuffling_them(spark, folder
     assert plan.rindex("Exchange hashpartitioning") < plan.index("partial_count")
 
 
+def test_a_session_may_have_more_partitions_than_a_table_may_have_buckets(spark, folder):
+    index, docs = LineIndex(folder / "index", min_documents=2), documents(spark, [(1, "both\none"), (2, "both\ntwo")])
+    with settings(spark, {"spark.sql.shuffle.partitions": "5", "spark.sql.sources.bucketing.maxBuckets": "2"}):
+        index.add(docs, 0)
+        assert sorted(tuples(index.drop_common_lines(docs).select("text"))) == [("one",), ("two",)]
+
+
 def test_no_rows(spark):
     assert drop_repeated_lines(documents(spark, []), 2).collect() == []
 
