@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from mirsad.functions.columns import constant, or_zero
 from mirsad.llm.columns import lot
 
+# Ranges grow once there are this many, which bounds the sample of keys and the cuts. A range's sort can spill.
+_MOST_RANGES = 2**15
 _SAMPLED_KEYS_PER_RANGE = 40
 
 
@@ -47,12 +49,17 @@ class Ranges:
         """
         size = F.lit(1) if size is None else size
         total, total_size = rows.agg(F.count("*"), F.sum(size)).first()
-        count = min(shuffle_partitions(rows.sparkSession), math.ceil(total / _SAMPLED_KEYS_PER_RANGE))
+        count = min(shuffle_partitions(rows.sparkSession), _MOST_RANGES, math.ceil(total / _SAMPLED_KEYS_PER_RANGE))
         share = (1 / (total or 1) + size / (total_size or 1)) / 2
         sampled = lot(key) < share * count * _SAMPLED_KEYS_PER_RANGE
-        sample = F.sort_array(F.collect_set(F.when(sampled, key)))
-        cuts = F.filter(sample, lambda _, place: (place + 1) % _SAMPLED_KEYS_PER_RANGE == 0)
-        return cls.ending_at(rows.agg(F.array_union(cuts, F.array_compact(F.array(F.max(key)))).alias("ends")))
+        keys = rows.agg(F.sort_array(F.collect_set(F.when(sampled, key))).alias("sample"), F.max(key).alias("last"))
+
+        def is_cut(candidate: Column, place: Column) -> Column:
+            return ((place + 1) % _SAMPLED_KEYS_PER_RANGE == 0) & (candidate < F.col("last"))
+
+        # Not ``array_union``, which compares every struct with every other.
+        ends = F.concat(F.filter("sample", is_cut), F.array_compact(F.array("last")))
+        return cls.ending_at(keys.select(ends.alias("ends")))
 
     def number_of(self, key: Column) -> Column:
         """The range of a key, from 0, by binary search."""

@@ -8,11 +8,11 @@ from itertools import accumulate
 from pyspark.sql import functions as F
 
 from mirsad.llm.checkpoints import checkpoint, checkpoint_result
-from mirsad.llm.ordering import numbered
+from mirsad.llm.ordering import Ranges, numbered
 from mirsad.sources.files import Location
 from mirsad.sources.scratch import shared_root
 from mirsad.sources.tables import small_table
-from tests.helpers import tuples
+from tests.helpers import settings, tuples
 
 
 def test_running_totals_follow_the_order_and_a_hot_key_is_split(spark):
@@ -27,6 +27,11 @@ def test_running_totals_follow_the_order_and_a_hot_key_is_split(spark):
     assert max(Counter(row[6] for row in result).values()) < 1_300
 
 
+def test_the_cuts_stay_few_enough_for_a_plan_however_many_partitions_the_session_has(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000000"}):
+        assert 30_000 < Ranges.balanced(spark.range(2_000_000), F.struct("id")).count < 35_000
+
+
 def test_no_rows(spark):
     assert numbered(small_table(spark, [], "n long"), ["n"], ["n"]).collect() == []
 
