@@ -1,7 +1,8 @@
 """Reading CSV files that each have their own header and line ends, and may be damaged.
 
 Spark's CSV reader binds the columns of all files by position, wants one line end for all of them, and reads on
-past a quote that never closes. So Spark lists the files and deals them out whole, and a task parses each strictly.
+past a quote that never closes. So Spark deals out small files whole and large ones in pieces, and a task parses
+each strictly.
 """
 
 from __future__ import annotations
@@ -16,8 +17,11 @@ from itertools import batched, islice
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from mirsad.operators.relational import broadcast_if_small, lookup_join
 from mirsad.schemas import text_schema
+from mirsad.sources.scratch import materialize
 
 # Tasks receive these functions by value, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +34,7 @@ _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
 def _records(lines: list[str]) -> Iterator[tuple[list[str] | None, slice]]:
     """The fields of each record with its lines. Bad quoting costs one line, whose fields are None, and no more."""
+    csv.field_size_limit(2**31 - 1)
     start = 0
     while start < len(lines):
         first, reader = start, csv.reader(map(lines.__getitem__, range(start, len(lines))), strict=True)
@@ -43,11 +48,24 @@ def _records(lines: list[str]) -> Iterator[tuple[list[str] | None, slice]]:
             start += 1
 
 
-def _rows(content: bytes, names: Sequence[str]) -> Iterator[list[str | None]]:
-    """For each record after the header: the named fields, and what is wrong with it and its text, if anything is."""
-    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", "surrogateescape", newline="").readlines()
+def _lines(content: bytes, *, starts_file: bool) -> list[str]:
+    encoding = "utf-8-sig" if starts_file else "utf-8"
+    return io.TextIOWrapper(io.BytesIO(content), encoding, "surrogateescape", newline="").readlines()
+
+
+def _take_header(records: Iterator[tuple[list[str] | None, slice]]) -> list[str]:
+    names = (name for fields, _ in islice(records, 1) for name in fields or ())
+    return [_UNDECODED_BYTE.sub("\ufffd", name).strip().lower() for name in names]
+
+
+def _rows(content: bytes, names: Sequence[str], header: list[str] | None) -> Iterator[list[str | None]]:
+    """For each record: the named fields, and what is wrong with it and its text, if anything is.
+
+    Without a ``header``, the first record is taken for it.
+    """
+    lines = _lines(content, starts_file=header is None)
     records = _records(lines)
-    header = [name.strip().lower() for fields, _ in islice(records, 1) for name in fields or ()]
+    header = _take_header(records) if header is None else header
     places = [header.index(name) if name in header else None for name in names]
     is_foreign = not set(header) & set(names)
     for fields, span in records:
@@ -66,19 +84,38 @@ def _rows(content: bytes, names: Sequence[str]) -> Iterator[list[str | None]]:
         yield [*[None] * len(names), damage, _UNDECODED_BYTE.sub("\ufffd", text)]
 
 
+def _parse(contents: DataFrame, names: Sequence[str]) -> DataFrame:
+    columns = ("name", *names, *DAMAGE_COLUMNS)
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str | None]]:
+        for batch in batches:
+            for name, content, header in zip(batch["name"].to_pylist(), batch["content"], batch["header"].to_pylist()):
+                yield from ([name, *row] for row in _rows(content.as_py(), names, header))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(rows_of(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*some)], names=columns)
+
+    return contents.select("name", "content", "header").mapInArrow(parse, text_schema(columns))
+
+
 def parse_csv_files(files: DataFrame, names: Sequence[str]) -> DataFrame:
     """From rows of a ``name`` and a file's ``content``, in batch or stream, one row per record of those files.
 
     A row has the ``name``, the wanted fields as text, and the :data:`DAMAGE_COLUMNS`. Fields are found by the file's
     whole header, whatever their case or order; of namesakes the first counts. An empty or absent field is null.
     """
-    columns = ("name", *names, *DAMAGE_COLUMNS)
+    return _parse(files.withColumn("header", F.lit(None).cast("array<string>")), names)
 
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(2**31 - 1)
-        contents = (pair for batch in batches for pair in zip(batch["name"].to_pylist(), batch["content"]))
-        rows = ([name, *row] for name, content in contents for row in _rows(content.as_py(), names))
-        for some in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*some)], names=columns)
 
-    return files.select("name", "content").mapInArrow(parse, text_schema(columns))
+def parse_csv_pieces(pieces: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Like :func:`parse_csv_files`, for the pieces of large files. The first of each file lends its header."""
+
+    @F.arrow_udf("array<string>")
+    def header_of(contents: pa.Array) -> pa.Array:
+        headers = [_take_header(_records(_lines(content.as_py(), starts_file=True))) for content in contents]
+        return pa.array(headers, pa.list_(pa.string()))
+
+    headers = materialize(pieces.where("is_first").select("file", header_of("content").alias("header")), "csv-headers")
+    headed = lookup_join(pieces, broadcast_if_small(headers), ["file"])
+    return _parse(headed.withColumn("header", F.when(~F.col("is_first"), F.col("header"))), names)

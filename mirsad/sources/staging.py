@@ -1,8 +1,8 @@
 """The staging area: one folder per review source, holding batches of CSV.
 
 A batch is a single file, as people and other tools deliver it, or a folder of parts, as Spark writes it.
-Its name normally ends in a stamp, ``_yyyyMMdd_HHmmss.csv``. Texts may hold line breaks, so a file cannot be
-split and one task reads it whole: a large batch has to arrive in parts.
+Its name normally ends in a stamp, ``_yyyyMMdd_HHmmss.csv``. Texts may hold line breaks. A file may have any
+size: one task reads a small one whole, and a large one is first cut at the ends of its records.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from mirsad import schemas
 from mirsad.functions.columns import or_empty
 from mirsad.functions.paths import PLAIN_NAME, input_path, to_folder_name
-from mirsad.operators.relational import broadcast_if_small, lookup_join
-from mirsad.sources.csv_files import DAMAGE_COLUMNS, parse_csv_files
+from mirsad.operators.relational import broadcast_if_small, lookup_join, union_all
+from mirsad.sources.csv_files import DAMAGE_COLUMNS, parse_csv_files, parse_csv_pieces
+from mirsad.sources.csv_pieces import cut_into_pieces
 from mirsad.sources.files import WHOLE_FILES, Location, OwnFolder, appending, replacing_partitions
 from mirsad.sources.tables import small_table
 
@@ -41,6 +42,9 @@ _NAMES, _NAME_SCHEMA = "_names", "entry string, file_name string"
 # A delivered file cannot take further parts, so they go to a folder of its name behind this prefix.
 _LATE_PARTS = "late@"
 
+# The ``damage`` of the one row that stands for a large file in a stream. Its ``damaged_text`` is the file's path.
+UNREAD_FILE = "unread_file"
+
 _QUARANTINE_SCHEMA = "file_name string, damage string, damaged_text string, data_source string, batch string"
 
 
@@ -49,6 +53,10 @@ def file_stamp() -> Column:
     return F.nullif(F.regexp_extract("file_name", rf"{_STAMP}\z", 1), F.lit(""))
 
 
+def _fields(source: str) -> tuple[str, ...]:
+    return ("row_id", *schemas.STAGED_FIELDS[source])
+
+
 def _entry(source: str) -> Column:
     file_name = F.col("file_name")
     foreign = F.concat(F.lit(_FOREIGN_NAME), F.sha2(file_name, 256), F.regexp_extract(file_name, rf"{_STAMP}\z", 0))
@@ -74,9 +82,10 @@ class Batch:
 
 @dataclass(frozen=True)
 class StagingArea:
-    """Lists, reads and writes the batches under ``root``."""
+    """Lists, reads and writes the batches under ``root``. Files above ``whole_file_bytes`` are read in pieces."""
 
     root: Location
+    whole_file_bytes: int = 64 * 2**20
 
     def batches(self, source: str) -> list[Batch]:
         """All batches of a source; none if its folder is empty or missing."""
@@ -101,16 +110,14 @@ class StagingArea:
         """
         spark, batches = self.root.spark, list(batches)
         if batches:
-            paths = [batch.location.pattern for batch in batches]
-            files = spark.read.load(paths, "binaryFile", WHOLE_FILES, recursiveFileLookup=True)
-            files = files.withColumn("name", self._entry_of_file(source))
+            records = self._records(source, [batch.location.pattern for batch in batches])
         else:
-            files = small_table(spark, [], "name string, content binary")
+            records = small_table(spark, [], schemas.text_schema(("name", *_fields(source), *DAMAGE_COLUMNS)))
         if any(batch.entry.startswith(_FOREIGN_NAME) for batch in batches) and (self.root / source / _NAMES).exists():
             names = spark.read.schema(_NAME_SCHEMA).parquet((self.root / source / _NAMES / "table").pattern).distinct()
-            rows = self._parse(source, files, broadcast_if_small(names))
+            rows = self._as_staged(source, records, broadcast_if_small(names))
         else:
-            rows = self._parse(source, files)
+            rows = self._as_staged(source, records)
         if with_damaged:
             return rows
         complaint = F.concat_ws(": ", F.lit("damaged staged record"), "file_name", "damage")
@@ -120,19 +127,32 @@ class StagingArea:
         """All files of a source, present and future, as :meth:`read` gives them ``with_damaged``.
 
         A batch with a foreign name goes by its entry. ``options`` go to the reader, such as ``maxFilesPerTrigger``.
+        A stream cannot cut a large file, so it gives one row of :data:`UNREAD_FILE` for it, to be passed to ``read``.
         """
         folder = self.root / source
         folder.make_folder()
         reader = self.root.spark.readStream.options(recursiveFileLookup=True, **options)
-        files = reader.load(folder.path, "binaryFile", WHOLE_FILES)
-        return self._parse(source, files.withColumn("name", self._entry_of_file(source)))
-
-    def _entry_of_file(self, source: str) -> Column:
-        return F.regexp_replace(F.substring_index(input_path((self.root / source).uri), "/", 1), f"^{_LATE_PARTS}", "")
-
-    def _parse(self, source: str, files: DataFrame, names: DataFrame | None = None) -> DataFrame:
+        files = self._named(source, reader.load(folder.path, "binaryFile", WHOLE_FILES))
+        is_large = F.col("length") > self.whole_file_bytes
+        unread = files.where(is_large).select("name", F.lit(UNREAD_FILE), "path").toDF("name", *DAMAGE_COLUMNS)
+        return self._as_staged(source, union_all([parse_csv_files(files.where(~is_large), _fields(source)), unread]))
+
+    def _records(self, source: str, paths: list[str]) -> DataFrame:
+        spark, is_large = self.root.spark, F.col("_metadata.file_size") > self.whole_file_bytes
+        files = spark.read.load(paths, "binaryFile", WHOLE_FILES, recursiveFileLookup=True)
+        records = parse_csv_files(self._named(source, files.where(~is_large)), _fields(source))
+        if files.where(is_large).isEmpty():
+            return records
+        pieces = cut_into_pieces(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large))
+        return records.unionByName(parse_csv_pieces(self._named(source, pieces, "file"), _fields(source)))
+
+    def _named(self, source: str, files: DataFrame, uri: str = "_metadata.file_path") -> DataFrame:
+        entry = F.substring_index(input_path((self.root / source).uri, uri), "/", 1)
+        return files.withColumn("name", F.regexp_replace(entry, f"^{_LATE_PARTS}", ""))
+
+    def _as_staged(self, source: str, records: DataFrame, names: DataFrame | None = None) -> DataFrame:
         fields = schemas.STAGED_FIELDS[source]
-        rows = parse_csv_files(files, ("row_id", *fields)).withColumnRenamed("name", "entry")
+        rows = records.withColumnRenamed("name", "entry")
         file_name = F.concat(F.lit(f"{source}/"), "entry")
         if names is not None:
             rows, file_name = lookup_join(rows, names, ["entry"], "left"), F.coalesce("file_name", file_name)

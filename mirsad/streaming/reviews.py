@@ -11,18 +11,30 @@ from mirsad.functions.times import processed_timestamp
 from mirsad.labeling.service import Backend
 from mirsad.operators import intake
 from mirsad.operators.mentions import mention_rows
+from mirsad.operators.relational import union_all
 from mirsad.plans.ingest import ALL_SOURCES, ingest, select_sources
 from mirsad.plans.publish import publish_views
 from mirsad.sources.files import Location
 from mirsad.sources.review_store import DAY, ReviewStore, day_name
+from mirsad.sources.scratch import materialize
 from mirsad.sources.snapshots import SnapshotTable
-from mirsad.sources.staging import StagingArea
+from mirsad.sources.staging import UNREAD_FILE, Batch, StagingArea
 from mirsad.streaming.progress import Progress
 
 _SUMMARY_SCHEMA = "data_source string, aspect string, polarity string, mention_count long, last_processed timestamp"
 _COMPLAINT_SCHEMA = "review_id string, place_name string, aspect string"
 
 
+def _with_large_files(batch: DataFrame, staging: StagingArea) -> DataFrame:
+    """Put the records of each large file in place of the row that stands for it."""
+    batch, is_unread = materialize(batch, "arrived"), F.col("damage").eqNullSafe(UNREAD_FILE)
+    rows = [batch.where(~is_unread)]
+    for source, paths in batch.where(is_unread).groupBy("data_source").agg(F.collect_list("damaged_text")).collect():
+        files = (Batch(Location(staging.root.spark, path)) for path in paths)
+        rows.append(intake.unify({source: staging.read(source, files, with_damaged=True)}))
+    return union_all(rows)
+
+
 def stream_ingest(
     staging: StagingArea,
     store: ReviewStore,
@@ -39,7 +51,11 @@ def stream_ingest(
     """
     publish_views(store.open())
     staged = intake.unify({name: staging.stream(name, **reader_options) for name in select_sources(source)})
-    return progress.for_each_batch(staged, lambda batch, _: ingest(batch, staging, store, backend))
+
+    def take_in(batch: DataFrame, _: int) -> None:
+        ingest(_with_large_files(batch, staging), staging, store, backend)
+
+    return progress.for_each_batch(staged, take_in)
 
 
 def aspect_summary_table(root: Location) -> SnapshotTable:

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from mirsad.session import local_session
+from mirsad.sources import csv_pieces
 from mirsad.sources.files import Location
 from mirsad.sources.review_store import ReviewStore
 from mirsad.sources.staging import StagingArea
@@ -90,6 +91,13 @@ def staging(folder: Location) -> StagingArea:
     return StagingArea(folder / "staging")
 
 
+@pytest.fixture
+def cutting_staging(staging: StagingArea, monkeypatch: pytest.MonkeyPatch) -> StagingArea:
+    """The same staging area, in which a file of over 200 bytes is large and is cut every few lines."""
+    monkeypatch.setattr(csv_pieces, "LINES_PER_PIECE", 3)
+    return StagingArea(staging.root, whole_file_bytes=200)
+
+
 @pytest.fixture
 def store(folder: Location) -> ReviewStore:
     """A store that does not exist yet."""

@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pytest
 
+from mirsad.sources.csv_pieces import LINES_PER_PIECE, cut_into_pieces
 from mirsad.sources.files import Location
 from mirsad.sources.staging import StagingArea
-from tests.helpers import assert_rows, stage_file, table, tuples
+from tests.helpers import assert_rows, settings, stage_file, table, tuples
 
 
 def read_all(staging: StagingArea, source: str = "manual"):
@@ -99,6 +100,30 @@ def test_delivered_files_are_read_by_their_own_header(spark, tmp_path):
     assert_rows(read_all(staging).select("file_name", "rating", "raw_review"), expected)
 
 
+def test_files_read_in_pieces_give_the_records_and_the_damage_of_whole_files(spark, staging, cutting_staging):
+    generator, folder = random.Random(2), Path(staging.root.path, "manual")
+    sound = [b"1,plain\n", b'2,"a,""b"""\r\n', b'3,"one\n\ntwo,2\n3,""\nfour"\n', b'"",""\n', b'4,"a\rb"\n']
+    scraps = [b'"', b'""', b",", b"\n", b"\n", b"\r", b"\r\n", b"x", b"\xe9", b"\0", b"\xef\xbb\xbf"]
+    headers = [b"rating,raw_review\n", b'\xef\xbb\xbf"raw_review","a\n\n\nb"\r\n', b"\n" * 9 + b"rating,\xe9\n", b'"']
+    folder.mkdir(parents=True)
+    for number in range(48):
+        parts = generator.choices(sound * (number % 3) + scraps * (number % 5 > 0) + [b"\n"], k=number * 12)
+        (folder / f"a [{number}].csv").write_bytes(b"".join([headers[number % 4], *parts, b"\n"]))
+
+    whole = tuples(staging.read("manual", staging.batches("manual"), with_damaged=True))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "0"}):
+        assert_rows(cutting_staging.read("manual", staging.batches("manual"), with_damaged=True), whole)
+
+
+@pytest.mark.parametrize("record", ["1,no quotes\n", '"1","quoted"\r\n', '1,"three\nshort\nlines"\n'])
+def test_the_pieces_of_a_large_file_stay_small(spark, tmp_path, record):
+    text = "rating,raw_review\n" + record * 3 * LINES_PER_PIECE
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    pieces = cut_into_pieces(spark.read.text(str(tmp_path), lineSep="\n")).collect()
+    assert sum(len(piece.content) for piece in pieces) == len(text) and sum(piece.is_first for piece in pieces) == 1
+    assert max(piece.content.count(b"\n") for piece in pieces) <= LINES_PER_PIECE + 2
+
+
 def test_only_the_batches_with_the_greatest_stamp_are_read(staging):
     names = ["z_20250101_235959.csv", "a_20250102_000000.csv", "b_20250102_000000.csv", "z_20250103.csv", "draft.csv"]
     for name in names:

@@ -21,7 +21,7 @@ from mirsad.queries import streams
 from mirsad.sources.tables import read_table, stream_table
 from mirsad.streaming import replies, reviews, tenders
 from mirsad.streaming.progress import Progress
-from tests.helpers import assert_matches_sql, assert_rows, stage_file, table, tuples
+from tests.helpers import assert_matches_sql, assert_rows, settings, stage_file, table, tuples
 from tests.odd_tables import GOOD, TABLES, TENDERS, annotation, reply_body, review_id, utc
 
 
@@ -132,6 +132,19 @@ def test_the_stream_reads_what_the_daily_run_reads_and_a_bad_file_stops_nothing(
     assert tuples(staging.quarantined().select("file_name", "damage")) == [("manual/bad.csv", "unknown_header")]
 
 
+def test_a_file_too_large_for_one_task_is_streamed_in_once(spark, folder, cutting_staging, store):
+    backend, progress = RecordedReplies(table(spark, "model_replies", [])), Progress(folder / "progress")
+    texts = [f'text "{number}"\nin two lines' for number in range(50)]
+    stage_file(cutting_staging, "manual/large 100%[1].csv", [{"raw_review": text} for text in texts])
+    stage_file(cutting_staging, "manual/small.csv", [{"raw_review": texts[0]}, {"raw_review": "small"}])
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": str(cutting_staging.whole_file_bytes)}):
+        for _ in range(2):
+            reviews.stream_ingest(cutting_staging, store, backend, progress).awaitTermination()
+            forget_last_commit(progress)
+    assert_rows(store.read().select("raw_review"), zip([*texts, "small"]))
+    assert cutting_staging.quarantined().isEmpty()
+
+
 def test_a_running_stream_follows_the_store(spark, folder, store):
     queue = folder / "queue"
     query = reviews.stream_complaints(store.open().stream(), queue, Progress(folder / "progress", "100 milliseconds"))
