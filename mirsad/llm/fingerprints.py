@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirsad.functions.columns import evaluated_once, let, or_empty
-from mirsad.llm.checkpoints import checkpoint
+from mirsad.llm.checkpoints import checkpoint, checkpoint_result
 from mirsad.llm.columns import row_key, unpack_row, whole_row
 from mirsad.operators.relational import broadcast_if_small
 
@@ -24,22 +24,65 @@ from mirsad.operators.relational import broadcast_if_small
 FAMILIES = 4
 SUBSETS_PER_FAMILY = 12
 
+# Texts count as near copies if any one of so many keys agrees.
+_COPY_KEYS = 6
 
-def _distinct_terms() -> Column:
+
+def _words() -> Column:
     """The ids of the lower-cased runs of letters, marks and digits."""
     words = F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _copy_keys(words: Column) -> Column:
+    """Keys that near copies mostly share, each from the least and the greatest hash of three words in a row.
+
+    Either is a MinHash. One alone would also join texts that have no more than a phrase in common.
+    """
+
+    def key(shingles: Column, seed: int) -> Column:
+        hashes = F.transform(shingles, lambda shingle: F.xxhash64(shingle, F.lit(seed)))
+        return let(hashes, lambda values: F.xxhash64(F.array_min(values), F.array_max(values)))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+    triples = F.transform(starts, lambda start: F.xxhash64(*(F.get(words, start + n) for n in range(3))))
+    return let(triples, lambda shingles: F.array(*(key(shingles, seed) for seed in range(_COPY_KEYS))))
+
+
+def _representatives(texts: DataFrame) -> DataFrame:
+    """The ``digest`` of each text that sorts before all its near copies, if it has any."""
+    firsts = texts.withColumn("key", F.explode("keys")).groupBy("key").agg(F.min("digest").alias("digest"))
+    return firsts.groupBy("digest").count().where(F.col("count") == _COPY_KEYS).select("digest")
+
+
+def _frequencies(texts: DataFrame, total: int) -> DataFrame:
+    """Each ``term`` with the ``count`` of the texts that have it, and its ``idf`` among ``total`` texts."""
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return counts.withColumn("idf", F.log(total / F.col("count")))
 
 
 def build_lexicon(docs: DataFrame, min_idf: float = 1.5, max_idf: float = 9.0) -> DataFrame:
-    """The ``term`` ids with ``ln(documents / documents with the term)`` in the band, counted over all rows.
+    """The ``term`` ids with ``ln(texts / texts with the term)`` in the band, counted over distinct texts.
 
-    The term of a single document is never included. Beyond that, the lexicon does not grow with the corpus: it has
-    at most ``exp(max_idf)`` times as many terms as the mean document.
+    Against ``min_idf`` a group of near copies counts as one text too, or the terms of a text that is copied often
+    would pass for filler. The term of a single text is never included. Beyond that, the lexicon does not grow with
+    the corpus: it has at most ``exp(max_idf)`` times as many terms as the mean text.
     """
-    idf = F.log(docs.count() / F.col("count"))
-    frequencies = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
-    return checkpoint(frequencies.where((F.col("count") > 1) & idf.between(min_idf, max_idf)).select("term"), "lexicon")
+
+    def in_band() -> DataFrame:
+        words = docs.select(_words().alias("words"))
+        described = words.select(
+            F.xxhash64("words").alias("digest"),
+            _copy_keys(F.col("words")).alias("keys"),
+            F.array_distinct("words").alias("terms"),
+        )
+        texts = checkpoint(described.distinct(), "terms")
+        groups = checkpoint(_representatives(texts), "groups")
+        filler = _frequencies(texts.join(groups, "digest", "left_semi"), groups.count()).where(F.col("idf") < min_idf)
+        recurring = _frequencies(texts, texts.count()).where((F.col("count") > 1) & (F.col("idf") <= max_idf))
+        return recurring.join(filler, "term", "left_anti").select("term")
+
+    return checkpoint_result(docs.sparkSession, "lexicon", in_band)
 
 
 def _family_signatures(terms: Column, family: int) -> Column:
@@ -64,28 +107,30 @@ def fingerprint(
     """Each row with ``signatures``, an array of hashes, in place of its whole ``text``.
 
     Equal texts get equal signatures, and a null text those of an empty one. With fewer than ``min_terms`` terms in
-    the lexicon, too little is known of a text, and its first signature is the hash of the text itself. Repeated
-    rows and null ids stay. If the rows are already partitioned by some columns, name them to save the shuffle that
-    regroups the terms.
+    the lexicon, too little is known of a text, and all its own terms are signed instead. If it has no term at all,
+    its first signature is the hash of the text itself. Repeated rows and null ids stay. If the rows are already
+    partitioned by some columns, name them to save the shuffle that regroups the terms.
     """
     text_hash = F.xxhash64(or_empty("text")).alias("text_hash")
     keys = row_key(docs)["content"].alias("content"), text_hash, *partitioned_by
-    terms = docs.select(*keys, whole_row(docs, "text"), _distinct_terms().alias("terms"))
-    terms = terms.select("*", F.posexplode_outer("terms").alias("place", "term"))
-    # Only the first term of a text carries its row, and is kept for that even if the lexicon lacks it.
+    terms = docs.select(*keys, whole_row(docs, "text"), F.array_distinct(_words()).alias("own"))
+    terms = terms.select("*", F.posexplode_outer("own").alias("place", "term"))
+    # Only the first term of a text carries its row and own terms, and is kept for that even if the lexicon lacks it.
     is_first = F.coalesce(F.col("place") == 0, F.lit(True))
+    terms = terms.withColumns({name: F.when(is_first, F.col(name)) for name in ("row", "own")})
     texts = (
         terms.join(broadcast_if_small(lexicon.toDF("known")), F.col("term") == F.col("known"), "left")
         .where(is_first | F.col("known").isNotNull())
-        .withColumn("row", F.when(is_first, F.col("row")))
         .groupBy("content", "text_hash", *partitioned_by)
         .agg(
             F.first("row", ignorenulls=True).alias("row"),
             F.count("row").alias("repeats"),
-            F.sort_array(F.collect_set("known")).alias("terms"),
+            F.first("own", ignorenulls=True).alias("own"),
+            F.collect_set("known").alias("known"),
         )
+        .withColumn("terms", F.sort_array(F.when(F.size("known") >= min_terms, F.col("known")).otherwise(F.col("own"))))
     )
-    whole = F.when(F.size("terms") >= min_terms, F.xxhash64("terms")).otherwise(F.col("text_hash"))
+    whole = F.when(F.size("terms") > 0, F.xxhash64("terms")).otherwise(F.col("text_hash"))
     signatures = F.concat(F.array(whole), *(_family_signatures(F.col("terms"), number) for number in range(FAMILIES)))
     signed = texts.withColumn("signatures", evaluated_once(signatures))
     repeated = signed.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))

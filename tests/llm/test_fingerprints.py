@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from statistics import mean
 
@@ -37,7 +38,8 @@ def digest(subset: list[int]) -> int | None:
 
 def brute_force(text: str | None, known: set[int]) -> list[int | None]:
     kept = list(terms(text) & known)
-    signatures = [digest(kept) if len(kept) >= 5 else signed(xxh64_intdigest((text or "").encode(), 42))]
+    kept = kept if len(kept) >= 5 else list(terms(text))
+    signatures = [digest(kept) if kept else signed(xxh64_intdigest((text or "").encode(), 42))]
     for family in range(FAMILIES):
         for level in range(SUBSETS_PER_FAMILY):
             own = [term for term in kept if (term >> family * SUBSETS_PER_FAMILY) % 2 ** (level + 1) == 2**level]
@@ -84,6 +86,47 @@ def test_likeness_ignores_noise_and_follows_the_shared_terms(spark, known):
     assert mean(likenesses(TEXTS[1:])) < 0.12
 
 
+def test_exact_copies_do_not_change_the_lexicon(spark, known):
+    docs = documents(spark, enumerate([*TEXTS, *[TEXTS[0]] * 60]))
+    assert {row.term for row in build_lexicon(docs).collect()} == known
+
+
+@pytest.mark.parametrize(("near", "exact"), [(60, 0), (120, 120), (480, 0)])
+def test_a_large_group_of_near_copies_keeps_its_terms(spark, near, exact):
+    # The typing errors and the edit are made up for the test.
+    copies = [f"{TEXTS[0].upper() if n % 2 else TEXTS[0]} typo{n}" for n in range(near)]
+    edited = f"{TEXTS[0][: len(TEXTS[0]) * 2 // 3]} {prose(1000, 100)}"
+    lexicon = build_lexicon(documents(spark, enumerate([*TEXTS, *copies, *[TEXTS[1]] * exact])))
+    result = fingerprint(documents(spark, enumerate([TEXTS[0], edited, TEXTS[2], *copies])), lexicon)
+    original, changed, other, *copied = (row.signatures for row in result.orderBy("doc_id").collect())
+    assert copied == [original] * near
+    pairs = small_table(spark, [(original, changed, other)], "own array<long>, edited array<long>, other array<long>")
+    to_edited, to_other = pairs.select(likeness("own", "edited"), likeness("own", "other")).first()
+    assert to_edited > 0.25 > to_other
+
+
+def test_near_copies_with_many_edits_keep_their_terms(spark, known):
+    # Made up for the test: each copy has a tenth of its words mistyped.
+    draw = random.Random(0)
+    copies = [" ".join(f"{word}{n}" if draw.random() < 0.1 else word for word in TEXTS[0].split()) for n in range(120)]
+    found = {row.term for row in build_lexicon(documents(spark, enumerate([*TEXTS, *copies]))).collect()}
+    shared = terms(TEXTS[0]) & known
+    assert len(shared & found) > 0.95 * len(shared) and not found & terms("the")
+
+
+def test_a_text_with_few_lexicon_terms_is_signed_by_its_own(spark, lexicon):
+    # The words and the typing error are made up for the test.
+    text = " ".join(f"unseen{n}" for n in range(100))
+    docs = documents(spark, enumerate([text, text.upper(), f"{text} typoo", "other unseen words", "?!", "..."]))
+    own, upper, mistyped, other, marks, dots = (
+        row.signatures for row in fingerprint(docs, lexicon).orderBy("doc_id").collect()
+    )
+    pairs = [(own, upper), (own, mistyped), (own, other), (marks, dots)]
+    table = small_table(spark, pairs, "left array<long>, right array<long>")
+    found = [value for (value,) in table.select(likeness("left", "right")).collect()]
+    assert found == [1, pytest.approx(1, abs=0.1), 0, 0]
+
+
 def test_no_rows(spark):
     docs = documents(spark, [])
     assert fingerprint(docs, build_lexicon(docs)).collect() == []
