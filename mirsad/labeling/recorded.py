@@ -11,11 +11,15 @@ from mirsad.operators.relational import first_per_key, last_per_key, lookup_join
 
 
 def answers_from_calls(calls: DataFrame, texts: DataFrame, key: str, latest: bool) -> DataFrame:
-    """The answer of the first or the latest call for each ``key``, which is chosen before any body is parsed."""
+    """The answer of the first or the latest call for each ``key``, which is chosen before any body is parsed.
+
+    The answers are marked for a merge join. Spark takes what is drawn from parsed JSON for a tiny share of the log,
+    and would gather millions of answers in one process to broadcast them.
+    """
     calls = calls.select(key, "called_at", "call_id", "status", "error", "body")
     choose = last_per_key if latest else first_per_key
     chosen = choose(narrow_to_keys(calls, texts, key), [key], ["called_at", "call_id"])
-    return validate_replies(chosen).select(key, "outcome", "result_json")
+    return validate_replies(chosen).select(key, "outcome", "result_json").hint("merge")
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import re
 import time
 import urllib.error
 import urllib.request
@@ -21,7 +22,7 @@ from mirsad.labeling.service import label_reviews, within_taxonomy
 from mirsad.labeling.transport import http_endpoint
 from mirsad.queries import labeling
 from mirsad.taxonomy import ASPECTS, NEGATIVE, NEUTRAL, POLARITIES, POSITIVE
-from tests.helpers import apply, assert_rows, read_rows, table, tuples
+from tests.helpers import apply, assert_rows, executed_plan, read_rows, settings, table, tuples
 from tests.odd_tables import ASPECT_TERMS, CLEANLINESS, PRICE, STAFF, annotation, reply_body, utc
 
 PAIR = annotation(("a", "p"))
@@ -224,6 +225,20 @@ def test_every_row_is_labelled_from_its_own_text_even_without_an_id(spark, folde
     assert len(traced_calls(tmp_path / "trace")) == 4
 
 
+@pytest.mark.parametrize("replayed", [False, True])
+def test_answers_larger_than_the_broadcast_limit_are_not_broadcast(spark, folder, replayed):
+    body, ids = reply_body(PAIR), [f"{number:032}" for number in range(3_000)]
+    reviews = texts(spark, **dict.fromkeys(ids, "x")).select("review_id", "normalized_text")
+    model = HostedModel(lambda request, timeout: (200, body), folder / "calls")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        labelled = label_reviews(reviews, model)
+        if replayed:
+            labelled = label_reviews(reviews, RecordedReplies(model.calls()))
+        broadcast_joins = re.findall("Broadcast.*Join .*", executed_plan(labelled))
+        assert_rows(labels(labelled), [(key, "a:p") for key in ids])
+    assert all("filter_word" in join for join in broadcast_joins)
+
+
 def test_a_reply_that_trickles_in_times_out(monkeypatch):
     class Trickle(io.BytesIO):
         def read1(self, size):
