@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds the columns of all files by position, wants one line end for all of them, and reads on
 past a quote that never closes. So Spark deals out small files whole and large ones in pieces, and a task parses
-each strictly.
+each strictly, as a stream of short slices, so that its Python worker never holds a whole file.
 """
 
 from __future__ import annotations
@@ -11,14 +11,16 @@ import csv
 import io
 import re
 import sys
+from collections import deque
 from collections.abc import Iterator, Sequence
-from itertools import batched, islice
+from itertools import batched, chain, islice, takewhile
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirsad.functions.columns import let
 from mirsad.operators.relational import broadcast_if_small, lookup_join
 from mirsad.schemas import text_schema
 from mirsad.sources.scratch import materialize
@@ -31,34 +33,63 @@ DAMAGE_COLUMNS = ("damage", "damaged_text")
 _ROWS_PER_BATCH = 4096
 _UNDECODED_BYTE = re.compile("[\udc80-\udcff]")
 
+# Spark sends Python 10,000 rows at a time, so the size of a slice sets that of a batch.
+_SLICE_BYTES = 512
 
-def _records(lines: list[str]) -> Iterator[tuple[list[str] | None, slice]]:
-    """The fields of each record with its lines. Bad quoting costs one line, whose fields are None, and no more."""
+
+class _SliceStream(io.BufferedIOBase):
+    """The slices of one content as a file that can be read once."""
+
+    def __init__(self, slices: Iterator[bytes]):
+        self._slices = slices
+
+    def readable(self) -> bool:
+        return True
+
+    def read1(self, size: int = -1) -> bytes:
+        return next(self._slices, b"")
+
+
+def _slices(content: Column) -> Column:
+    """The content in slices, followed by one empty slice that marks its end."""
+    starts = F.sequence(F.lit(1), F.length(content) + _SLICE_BYTES, F.lit(_SLICE_BYTES))
+    return F.transform(starts, lambda start: F.substring(content, start, _SLICE_BYTES))
+
+
+def _records(lines: Iterator[str]) -> Iterator[tuple[list[str] | None, str]]:
+    """The fields of each record with its text. Bad quoting costs one line, whose fields are None, and no more."""
     csv.field_size_limit(2**31 - 1)
-    start = 0
-    while start < len(lines):
-        first, reader = start, csv.reader(map(lines.__getitem__, range(start, len(lines))), strict=True)
+    taken, put_back = [], deque()
+
+    def feed() -> Iterator[str]:
+        while line := put_back.popleft() if put_back else next(lines, ""):
+            taken.append(line)
+            yield line
+
+    while True:
         try:
-            for fields in reader:
+            for fields in csv.reader(feed(), strict=True):
                 if fields:
-                    yield fields, slice(start, first + reader.line_num)
-                start = first + reader.line_num
+                    yield fields, "".join(taken)
+                taken.clear()
+            return
         except csv.Error:
-            yield None, slice(start, start + 1)
-            start += 1
+            yield None, taken[0]
+            put_back.extendleft(reversed(taken[1:]))
+            taken.clear()
 
 
-def _lines(content: bytes, *, starts_file: bool) -> list[str]:
+def _lines(content: io.BufferedIOBase, *, starts_file: bool) -> Iterator[str]:
     encoding = "utf-8-sig" if starts_file else "utf-8"
-    return io.TextIOWrapper(io.BytesIO(content), encoding, "surrogateescape", newline="").readlines()
+    return io.TextIOWrapper(content, encoding, "surrogateescape", newline="")
 
 
-def _take_header(records: Iterator[tuple[list[str] | None, slice]]) -> list[str]:
+def _take_header(records: Iterator[tuple[list[str] | None, str]]) -> list[str]:
     names = (name for fields, _ in islice(records, 1) for name in fields or ())
     return [_UNDECODED_BYTE.sub("\ufffd", name).strip().lower() for name in names]
 
 
-def _rows(content: bytes, names: Sequence[str], header: list[str] | None) -> Iterator[list[str | None]]:
+def _rows(content: io.BufferedIOBase, names: Sequence[str], header: list[str] | None) -> Iterator[list[str | None]]:
     """For each record: the named fields, and what is wrong with it and its text, if anything is.
 
     Without a ``header``, the first record is taken for it.
@@ -68,8 +99,7 @@ def _rows(content: bytes, names: Sequence[str], header: list[str] | None) -> Ite
     header = _take_header(records) if header is None else header
     places = [header.index(name) if name in header else None for name in names]
     is_foreign = not set(header) & set(names)
-    for fields, span in records:
-        text = "".join(lines[span])
+    for fields, text in records:
         if is_foreign:
             damage = "unknown_header"
         elif fields is None:
@@ -88,15 +118,18 @@ def _parse(contents: DataFrame, names: Sequence[str]) -> DataFrame:
     columns = ("name", *names, *DAMAGE_COLUMNS)
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str | None]]:
-        for batch in batches:
-            for name, content, header in zip(batch["name"].to_pylist(), batch["content"], batch["header"].to_pylist()):
-                yield from ([name, *row] for row in _rows(content.as_py(), names, header))
+        slices = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for name, header, first in slices:
+            content = _SliceStream(takewhile(len, chain([first], (later for _, _, later in slices))))
+            yield from ([name, *row] for row in _rows(content, names, header))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(rows_of(batches), _ROWS_PER_BATCH):
             yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*some)], names=columns)
 
-    return contents.select("name", "content", "header").mapInArrow(parse, text_schema(columns))
+    sliced = contents.select("name", "header", F.posexplode(let("content", _slices)).alias("position", "slice"))
+    with_first_slice = (F.when(F.col("position") == 0, F.col(name)).alias(name) for name in ("name", "header"))
+    return sliced.select(*with_first_slice, "slice").mapInArrow(parse, text_schema(columns))
 
 
 def parse_csv_files(files: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -113,7 +146,8 @@ def parse_csv_pieces(pieces: DataFrame, names: Sequence[str]) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def header_of(contents: pa.Array) -> pa.Array:
-        headers = [_take_header(_records(_lines(content.as_py(), starts_file=True))) for content in contents]
+        files = (io.BytesIO(content.as_py()) for content in contents)
+        headers = [_take_header(_records(_lines(file, starts_file=True))) for file in files]
         return pa.array(headers, pa.list_(pa.string()))
 
     headers = materialize(pieces.where("is_first").select("file", header_of("content").alias("header")), "csv-headers")

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import csv
 import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
 
+from mirsad.sources import csv_files
 from mirsad.sources.csv_pieces import LINES_PER_PIECE, cut_into_pieces
 from mirsad.sources.files import Location
 from mirsad.sources.staging import StagingArea
@@ -124,6 +126,30 @@ def test_the_pieces_of_a_large_file_stay_small(spark, tmp_path, record):
     assert max(piece.content.count(b"\n") for piece in pieces) <= LINES_PER_PIECE + 2
 
 
+def test_a_python_worker_holds_less_than_half_of_the_file_that_it_parses(spark, staging, monkeypatch):
+    stage_file(staging, "manual/a.csv", [{"rating": "1", "unread": "x" * 1_000}] * 40_000)
+    frame = type(spark.range(0))
+    map_in_arrow, limit = frame.mapInArrow, (staging.root / "manual/a.csv").size() // 2
+
+    def watched(rows, parse, schema):
+        def checked(batch):
+            assert batch.nbytes < limit
+            return batch
+
+        def within_limit(batches):
+            tracemalloc.start()
+            try:
+                yield from parse(map(checked, batches))
+                assert tracemalloc.get_traced_memory()[1] < limit
+            finally:
+                tracemalloc.stop()
+
+        return map_in_arrow(rows, within_limit, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", watched)
+    assert tuples(read_all(staging).groupBy("rating").count()) == [("1", 40_000)]
+
+
 def test_only_the_batches_with_the_greatest_stamp_are_read(staging):
     names = ["z_20250101_235959.csv", "a_20250102_000000.csv", "b_20250102_000000.csv", "z_20250103.csv", "draft.csv"]
     for name in names:
@@ -133,5 +159,14 @@ def test_only_the_batches_with_the_greatest_stamp_are_read(staging):
     assert_rows(latest.select("raw_review"), [(name,) for name in names[1:3]])
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 2, 7])
+def test_characters_and_line_ends_survive_the_ends_of_slices(staging, monkeypatch, slice_bytes):
+    monkeypatch.setattr(csv_files, "_SLICE_BYTES", slice_bytes)
+    texts = {f"manual/{number}.csv": "x" * number + 'ع😀\r\n"' for number in range(8)}
+    for name, text in texts.items():
+        stage_file(staging, name, [{"raw_review": text}] * 2, "utf-8-sig")
+    assert_rows(read_all(staging).select("file_name", "raw_review"), [*texts.items()] * 2)
+
+
 def test_a_missing_folder_has_no_rows(staging):
     assert tuples(staging.read("gmaps", staging.latest_batches("gmaps"))) == []
