@@ -94,7 +94,8 @@ def with_offset(rows: DataFrame, group: str, order: Sequence[str], size: Column)
     """Add ``offset``: the total ``size`` of the rows that sort before this one in its non-null group.
 
     A window over the group would put all of it in one task. Instead the rows are cut into sorted ranges,
-    each range is summed by itself, and only the totals of the ranges meet.
+    each range is summed by itself, and only the totals of the ranges meet. Only the first group of a range can
+    have begun in an earlier one, so at most one start for each range is broadcast, however many groups there are.
     """
     count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = rows.repartitionByRange(group, *order).withColumns({"range": F.spark_partition_id(), "size": size})
@@ -107,11 +108,13 @@ def with_offset(rows: DataFrame, group: str, order: Sequence[str], size: Column)
         ranges.groupBy(group, "range")
         .agg(F.sum("size").alias("size"))
         .select(group, "range", preceding(Window.partitionBy(group).orderBy("range")).alias("start"))
+        .where(F.col("start") != 0)
     )
     within_range = preceding(Window.partitionBy(group, "range").orderBy(*order))
     return (
-        ranges.repartitionById(count, "range")
+        ranges.where(F.col(group).isNotNull())
+        .repartitionById(count, "range")
         .withColumn("offset", within_range)
-        .join(starts, [group, "range"])
-        .select(*rows.columns, (F.col("start") + F.col("offset")).alias("offset"))
+        .join(F.broadcast(starts), [group, "range"], "left")
+        .select(*rows.columns, (or_zero("start") + F.col("offset")).alias("offset"))
     )

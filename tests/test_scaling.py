@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import tempfile
+from collections import Counter
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
@@ -152,6 +153,16 @@ def test_offsets_of_a_group_that_spans_all_tasks(spark):
     assert_rows(relational.with_offset(shuffled, "name", ["place"], F.col("length")), expected)
 
 
+def test_rows_stay_spread_over_tasks_while_they_get_their_offsets(spark):
+    rows = spark.range(200_000, numPartitions=8).selectExpr("string(id % 2) AS name", "id", "md5(string(id)) AS text")
+    few_ranges = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    with settings(spark, {**few_ranges, "spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        numbered = relational.with_offset(rows, "name", ["id"], F.lit(1))
+        found = tuples(numbered.select(F.spark_partition_id(), "id", "offset", "text"))
+    assert sorted(row[1:3] for row in found) == [(number, number // 2) for number in range(200_000)]
+    assert max(Counter(row[0] for row in found).values()) < 200_000 / 4
+
+
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     chain, hub = list(range(-500, 500)), list(range(1_000, 3_000))
     pairs = [[node, node + 1] for node in range(5_000, 5_100, 2)]
